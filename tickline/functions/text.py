@@ -36,7 +36,7 @@ def strip_line_end(line) -> Column:
 
 def is_blank(line) -> Column:
     """True for empty or white-space-only text."""
-    return F.trim(_col(line), " \t\r\n\f") == F.lit("")
+    return F.trim(_col(line), F.lit(" \t\r\n\f\u000b")) == F.lit("")
 
 
 def parse_decimal(field) -> Column:

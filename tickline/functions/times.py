@@ -55,7 +55,7 @@ def is_weekday(d) -> Column:
 
 def seconds_between(later, earlier) -> Column:
     """``later - earlier`` in seconds as a double, exact to the microsecond."""
-    return (F.unix_micros(_col(later).cast("timestamp")) - F.unix_micros(_col(earlier).cast("timestamp"))) / 1e6
+    return F.timestamp_diff("MICROSECOND", _col(earlier), _col(later)) / F.lit(1e6)
 
 
 def parse_time_of_day(text) -> Column:
@@ -64,7 +64,7 @@ def parse_time_of_day(text) -> Column:
     Surrounding white space is ignored; each part has one or two digits; hours
     run 0-23, minutes and seconds 0-59.
     """
-    t = F.trim(_col(text), " \t\r\n")
+    t = F.trim(_col(text), F.lit(" \t\r\n"))
     pattern = r"^(\d{1,2}):(\d{1,2})(?::(\d{1,2}))?$"
     h = F.regexp_extract(t, pattern, 1)
     m = F.regexp_extract(t, pattern, 2)
