@@ -88,3 +88,86 @@ def session_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ticker_activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last trading date, trading days and trades per ticker."""
     return quality.ticker_activity_span(read_table(spark, tables_dir, "trades"))
+
+
+# DuckDB restatements over views named like the tables; used to check the plans.
+_DEDUPED_TRADES = "SELECT DISTINCT ON (trade_id) * FROM trades ORDER BY trade_id, received_at"
+
+_OHLCV = """first(price ORDER BY ts, seq) FILTER (WHERE price IS NOT NULL) AS open,
+       max(price) AS high, min(price) AS low,
+       last(price ORDER BY ts, seq) FILTER (WHERE price IS NOT NULL) AS close,
+       sum(volume) AS volume"""
+
+HOURLY_BARS_SQL = f"""
+WITH t AS ({_DEDUPED_TRADES})
+SELECT date_trunc('hour', ts) AS time, {_OHLCV}, ticker
+FROM t GROUP BY ticker, date_trunc('hour', ts)
+"""
+
+DAILY_BARS_FROM_TRADES_SQL = f"""
+WITH t AS ({_DEDUPED_TRADES})
+SELECT CAST(ts AS DATE) AS time, {_OHLCV}, ticker
+FROM t GROUP BY ticker, CAST(ts AS DATE)
+"""
+
+RESTRICT_TO_UNIVERSE_SQL = """
+WITH u AS (
+  SELECT DISTINCT unnest(string_split_regex(line, '[ \\t\\r\\n\\f\\v]+')) AS ticker
+  FROM symbol_files WHERE list_name = 'universe'
+)
+SELECT * FROM trades WHERE ticker IN (SELECT ticker FROM u WHERE ticker <> '')
+"""
+
+LATEST_TRADES_SQL = f"""
+WITH t AS ({_DEDUPED_TRADES}),
+r AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY ts DESC, seq DESC, trade_id DESC) AS rank FROM t)
+SELECT ticker, rank, trade_id, ts, seq, price, volume FROM r WHERE rank <= 3
+"""
+
+SCHEDULED_POLL_SNAPSHOTS_SQL = f"""
+WITH t AS (SELECT * FROM ({_DEDUPED_TRADES}) WHERE price IS NOT NULL),
+days AS (SELECT DISTINCT ticker, CAST(ts AS DATE) AS d FROM t WHERE isodow(ts) <= 5),
+polls AS (
+  SELECT ticker, d, CAST(d AS TIMESTAMP) + to_hours(h) AS poll_time
+  FROM days, (VALUES (10), (11), (14), (15)) AS v(h)
+),
+c AS (
+  SELECT polls.ticker, polls.poll_time, t.ts, t.seq, t.price,
+         row_number() OVER (PARTITION BY polls.ticker, polls.poll_time ORDER BY t.ts DESC, t.seq DESC, t.price DESC) AS rn
+  FROM polls JOIN t ON t.ticker = polls.ticker AND CAST(t.ts AS DATE) = polls.d AND t.ts <= polls.poll_time
+)
+SELECT ticker, poll_time, ts AS time, price, seq FROM c WHERE rn = 1
+"""
+
+VENDOR_TRADE_BAR_DIFF_SQL = f"""
+WITH t AS ({_DEDUPED_TRADES}),
+tb AS (
+  SELECT ticker, CAST(ts AS DATE) AS time,
+         last(price ORDER BY ts, seq) FILTER (WHERE price IS NOT NULL) AS trade_close, sum(volume) AS trade_volume
+  FROM t GROUP BY 1, 2
+),
+vd AS (SELECT DISTINCT * FROM daily_bars WHERE time IS NOT NULL),
+vb AS (SELECT ticker, time, count(*) AS n, any_value(close) AS vc, any_value(volume) AS vv FROM vd GROUP BY ticker, time)
+SELECT coalesce(vb.ticker, tb.ticker) AS ticker, coalesce(vb.time, tb.time) AS time,
+       CASE WHEN n > 1 THEN NULL ELSE vc END AS vendor_close,
+       CASE WHEN n > 1 THEN NULL ELSE vv END AS vendor_volume,
+       trade_close, trade_volume,
+       CASE WHEN n > 1 THEN 'conflict'
+            WHEN vb.ticker IS NOT NULL AND tb.ticker IS NOT NULL THEN 'both'
+            WHEN vb.ticker IS NOT NULL THEN 'vendor_only' ELSE 'trades_only' END AS status
+FROM vb FULL OUTER JOIN tb ON vb.ticker = tb.ticker AND vb.time = tb.time
+"""
+
+SESSION_CALENDAR_SQL = f"""
+WITH t AS ({_DEDUPED_TRADES}),
+g AS (SELECT CAST(ts AS DATE) AS date, count(*) AS trades, count(DISTINCT ticker) AS tickers, sum(volume) AS volume
+      FROM t GROUP BY 1)
+SELECT date, trades, tickers, volume, isodow(date) <= 5 AS weekday FROM g
+"""
+
+TICKER_ACTIVITY_SPAN_SQL = f"""
+WITH t AS ({_DEDUPED_TRADES})
+SELECT ticker, min(CAST(ts AS DATE)) AS first_date, max(CAST(ts AS DATE)) AS last_date,
+       count(DISTINCT CAST(ts AS DATE)) AS days, count(*) AS trades
+FROM t GROUP BY ticker
+"""
