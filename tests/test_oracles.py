@@ -32,3 +32,23 @@ def test_query_matches_sql(spark, request, name, which):
     tables = request.getfixturevalue(which)
     fn, sql = CASES[name]
     assert_same(fn(spark, tables), duck(tables), sql)
+
+from tickline.plans import screens  # noqa: E402
+
+SCREEN_CASES = {
+    "bar_moves": (screens.bar_moves, screens.BAR_MOVES_SQL),
+    "screen_feature_table": (screens.screen_feature_table, screens.SCREEN_FEATURE_TABLE_SQL),
+    "preview_screen": (screens.preview_screen, screens.PREVIEW_SCREEN_SQL),
+    "daily_top_movers": (screens.daily_top_movers, screens.DAILY_TOP_MOVERS_SQL),
+    "screen_threshold_sweep": (screens.screen_threshold_sweep, screens.SCREEN_THRESHOLD_SWEEP_SQL),
+    "quarterly_growth_screen": (screens.quarterly_growth_screen, screens.QUARTERLY_GROWTH_SCREEN_SQL),
+    "screen_history_by_week": (screens.screen_history_by_week, screens.SCREEN_HISTORY_BY_WEEK_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(SCREEN_CASES))
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_screen_query_matches_sql(spark, request, name, which):
+    tables = request.getfixturevalue(which)
+    fn, sql = SCREEN_CASES[name]
+    assert_same(fn(spark, tables), duck(tables), sql)

@@ -238,3 +238,107 @@ f AS (
 SELECT time, ticker, close, min_volume FROM f
 WHERE max_diff_close < 10 AND last_close - first_close > 0 AND min_volume > 2000
 """
+
+
+def _features_sql(source: str, partition: str = "ticker") -> str:
+    """DuckDB CTEs ``feat`` (per bar) over ``source``: collapsed bars of conflict-free
+    groups with lag_close, diff_close, first/last close, max_diff_close and min_volume."""
+    return f"""
+d AS (SELECT DISTINCT * FROM ({source})),
+bad AS (SELECT DISTINCT {partition} FROM d GROUP BY {partition}, time HAVING count(*) > 1),
+m AS (
+  SELECT d.*, lag(close) OVER w AS lag_close,
+         first_value(close) OVER wa AS first_close, last_value(close) OVER wa AS last_close
+  FROM d WHERE ({partition}) NOT IN (SELECT {partition} FROM bad)
+  WINDOW w AS (PARTITION BY {partition} ORDER BY time ASC NULLS FIRST),
+         wa AS (PARTITION BY {partition} ORDER BY time ASC NULLS FIRST
+                ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+),
+r AS (SELECT *, (close - lag_close) * 100 / nullif(lag_close, 0) AS raw FROM m),
+mv AS (SELECT *, abs(CASE WHEN isnan(raw) THEN raw ELSE round(raw::DECIMAL(38,10), 2)::DOUBLE END) AS diff_close FROM r),
+feat AS (
+  SELECT *, max(diff_close) OVER (PARTITION BY {partition}) AS max_diff_close,
+            min(volume) OVER (PARTITION BY {partition}) AS min_volume,
+            last_close - first_close AS trending,
+            count(*) OVER (PARTITION BY {partition}) AS n_bars
+  FROM mv
+)"""
+
+
+_DAILY = "SELECT time, open, high, low, close, volume, ticker FROM daily_bars"
+
+BAR_MOVES_SQL = f"WITH {_features_sql(_DAILY)} SELECT ticker, time, close, lag_close, diff_close FROM feat"
+
+SCREEN_FEATURE_TABLE_SQL = f"""
+WITH {_features_sql(_DAILY)},
+ok AS (
+  SELECT ticker, any_value(max_diff_close) AS max_diff_close, any_value(first_close) AS first_close,
+         any_value(last_close) AS last_close, any_value(trending) AS trending, any_value(min_volume) AS min_volume
+  FROM feat GROUP BY ticker
+),
+n AS (SELECT ticker, count(*) AS n_bars FROM d GROUP BY ticker)
+SELECT n.ticker, n.n_bars, ok.ticker IS NULL AS conflict, max_diff_close, first_close, last_close, trending, min_volume,
+       CASE WHEN ok.ticker IS NULL THEN NULL ELSE coalesce(max_diff_close < 10, false) END AS stable,
+       CASE WHEN ok.ticker IS NULL THEN NULL ELSE coalesce(trending > 0, false) END AS rising,
+       CASE WHEN ok.ticker IS NULL THEN NULL ELSE coalesce(min_volume > 2000, false) END AS liquid,
+       CASE WHEN ok.ticker IS NULL THEN NULL
+            ELSE coalesce(max_diff_close < 10, false) AND coalesce(trending > 0, false)
+                 AND coalesce(min_volume > 2000, false) END AS passes
+FROM n LEFT JOIN ok USING (ticker)
+"""
+
+PREVIEW_SCREEN_SQL = f"""
+WITH s AS ({STEADY_GROWTH_SCREEN_SQL})
+SELECT row_number() OVER (ORDER BY ticker, time NULLS FIRST) AS rank, time, ticker, close, min_volume
+FROM s ORDER BY ticker, time NULLS FIRST LIMIT 20
+"""
+
+OVERWRITE_RESULT_TABLE_SQL = STEADY_GROWTH_SCREEN_SQL.replace("max_diff_close < 10", "max_diff_close < 5")
+
+DAILY_TOP_MOVERS_SQL = f"""
+WITH {_features_sql(_DAILY)},
+ranked AS (
+  SELECT time, ticker, diff_close AS move,
+         row_number() OVER (PARTITION BY time ORDER BY diff_close DESC, ticker ASC) AS rank
+  FROM feat WHERE time IS NOT NULL AND diff_close IS NOT NULL AND NOT isnan(diff_close)
+)
+SELECT time, rank, ticker, move FROM ranked WHERE rank <= 10
+"""
+
+SCREEN_THRESHOLD_SWEEP_SQL = f"""
+WITH {_features_sql(_DAILY)},
+t AS (SELECT ticker, any_value(max_diff_close) AS mx, any_value(trending) AS tr, any_value(min_volume) AS mv,
+             count(*) AS n FROM feat GROUP BY ticker),
+g AS (SELECT l::DOUBLE AS limit_pct, f::DOUBLE AS floor FROM (VALUES (5), (7), (10), (15)) a(l), (VALUES (1000), (2000), (5000)) b(f))
+SELECT limit_pct, floor,
+       count(t.ticker) FILTER (WHERE mx < limit_pct AND tr > 0 AND mv > floor) AS passing_tickers,
+       coalesce(sum(n) FILTER (WHERE mx < limit_pct AND tr > 0 AND mv > floor), 0) AS passing_rows
+FROM g LEFT JOIN t ON true GROUP BY limit_pct, floor
+"""
+
+QUARTERLY_GROWTH_SCREEN_SQL = """
+WITH cut AS (SELECT * FROM daily_bars WHERE time BETWEEN DATE '2023-12-01' AND DATE '2024-03-01'),
+d AS (SELECT DISTINCT * FROM cut),
+bad AS (SELECT DISTINCT ticker FROM d GROUP BY ticker, time HAVING count(*) > 1),
+m AS (SELECT d.*, lag(close) OVER (PARTITION BY ticker ORDER BY time) AS prev FROM d
+      WHERE ticker NOT IN (SELECT ticker FROM bad)),
+r AS (SELECT *, (close - prev) * 100 / nullif(prev, 0) AS raw FROM m),
+mv AS (SELECT *, CASE WHEN isnan(raw) THEN raw ELSE round(raw::DECIMAL(38,10), 2)::DOUBLE END AS s FROM r),
+t AS (
+  SELECT ticker, count(s) AS n, count(*) FILTER (WHERE isnan(s)) AS nans,
+         sum(CASE WHEN NOT isnan(s) THEN s::DECIMAL(38,2) END) AS total, max(abs(s)) AS mx, min(volume) AS min_volume
+  FROM mv GROUP BY ticker
+)
+SELECT mv.time, mv.ticker, mv.close, t.min_volume FROM mv JOIN t USING (ticker)
+WHERE t.n > 0 AND t.nans = 0 AND t.total > 0 AND t.mx <= 10 AND t.min_volume >= 1000
+"""
+
+SCREEN_HISTORY_BY_WEEK_SQL = f"""
+WITH fr AS (SELECT CAST(f AS DATE) AS as_of FROM generate_series(DATE '2023-12-01', DATE '2024-03-01', INTERVAL 1 DAY) g(f)
+            WHERE isodow(f) = 5),
+src AS (SELECT fr.as_of, b.* FROM fr JOIN daily_bars b ON b.time BETWEEN fr.as_of - INTERVAL 360 DAY AND fr.as_of),
+{_features_sql("SELECT * FROM src", "as_of, ticker")}
+SELECT as_of, ticker, count(*) AS n_bars, any_value(min_volume) AS min_volume FROM feat
+WHERE max_diff_close < 10 AND trending > 0 AND min_volume > 2000
+GROUP BY as_of, ticker
+"""
