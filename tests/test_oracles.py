@@ -52,3 +52,40 @@ def test_screen_query_matches_sql(spark, request, name, which):
     tables = request.getfixturevalue(which)
     fn, sql = SCREEN_CASES[name]
     assert_same(fn(spark, tables), duck(tables), sql)
+
+from tickline.plans import io, quotes  # noqa: E402
+
+FILE_AND_QUOTE_CASES = {
+    "read_daily_bar_csv": (io.read_daily_bar_csv, io.READ_DAILY_BAR_CSV_SQL),
+    "split_bad_bar_rows": (io.split_bad_bar_rows, io.SPLIT_BAD_BAR_ROWS_SQL),
+    "read_symbol_list": (io.read_symbol_list, io.READ_SYMBOL_LIST_SQL),
+    "union_bar_batches": (io.union_bar_batches, io.UNION_BAR_BATCHES_SQL),
+    "write_bar_csv_roundtrip": (io.write_bar_csv_roundtrip, io.WRITE_BAR_CSV_ROUNDTRIP_SQL),
+    "land_history_snapshot": (io.land_history_snapshot, io.LAND_HISTORY_SNAPSHOT_SQL),
+    "publish_quote_messages": (io.publish_quote_messages, io.PUBLISH_QUOTE_MESSAGES_SQL),
+    "stamp_trade_time": (quotes.stamp_trade_time, quotes.STAMP_TRADE_TIME_SQL),
+    "decode_quotes": (quotes.decode_quotes, quotes.DECODE_QUOTES_SQL),
+    "quote_time_anomalies": (quotes.quote_time_anomalies, quotes.QUOTE_TIME_ANOMALIES_SQL),
+    "hourly_chart_dataset_job": (quotes.hourly_chart_dataset_job, quotes.HOURLY_CHART_DATASET_JOB_SQL),
+}
+
+PARTIAL_COLUMN_CASES = {
+    "encode_poll_messages": (quotes.encode_poll_messages, quotes.ENCODE_POLL_MESSAGES_SQL, ["poll_id", "ticker", "time", "price"]),
+    "encode_quotes_roundtrip": (quotes.encode_quotes_roundtrip, quotes.ENCODE_QUOTES_ROUNDTRIP_SQL, ["msg_id", "ticker", "time", "price"]),
+}
+
+
+@pytest.mark.parametrize("name", sorted(FILE_AND_QUOTE_CASES))
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_file_and_quote_query_matches_sql(spark, request, name, which):
+    tables = request.getfixturevalue(which)
+    fn, sql = FILE_AND_QUOTE_CASES[name]
+    assert_same(fn(spark, tables), duck(tables), sql)
+
+
+@pytest.mark.parametrize("name", sorted(PARTIAL_COLUMN_CASES))
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_message_rows_match_sql(spark, request, name, which):
+    tables = request.getfixturevalue(which)
+    fn, sql, cols = PARTIAL_COLUMN_CASES[name]
+    assert_same(fn(spark, tables), duck(tables), sql, cols)

@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 # other ASCII white-space characters.
 WHITESPACE_RUN = r"[ \t\r\n\f\u000B]+"
 
+# Patterns are anchored with ``\z`` (true end of text): ``$`` would also accept a
+# trailing line terminator.
 # A decimal number with optional sign, fraction and exponent (``1.23E+05``).
-DECIMAL_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 # A calendar date at the start of a field; any time part after it is ignored.
 LEADING_DATE = r"^(\d{4}-\d{2}-\d{2})"
 
 # The exact hourly-bar time form.
-HOUR_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-DATE_ONLY = r"^\d{4}-\d{2}-\d{2}$"
+HOUR_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+DATE_ONLY = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def _col(c) -> Column:

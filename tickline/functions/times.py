@@ -65,7 +65,7 @@ def parse_time_of_day(text) -> Column:
     run 0-23, minutes and seconds 0-59.
     """
     t = F.trim(_col(text), F.lit(" \t\r\n"))
-    pattern = r"^(\d{1,2}):(\d{1,2})(?::(\d{1,2}))?$"
+    pattern = r"^(\d{1,2}):(\d{1,2})(?::(\d{1,2}))?\z"
     h = F.regexp_extract(t, pattern, 1)
     m = F.regexp_extract(t, pattern, 2)
     s = F.regexp_extract(t, pattern, 3)

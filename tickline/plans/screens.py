@@ -245,11 +245,13 @@ def _features_sql(source: str, partition: str = "ticker") -> str:
     groups with lag_close, diff_close, first/last close, max_diff_close and min_volume."""
     return f"""
 d AS (SELECT DISTINCT * FROM ({source})),
-bad AS (SELECT DISTINCT {partition} FROM d GROUP BY {partition}, time HAVING count(*) > 1),
+dc AS (SELECT *, count(*) OVER (PARTITION BY {partition}, time) AS _versions FROM d),
+dk AS (SELECT * EXCLUDE (_versions, _worst) FROM (
+         SELECT *, max(_versions) OVER (PARTITION BY {partition}) AS _worst FROM dc) WHERE _worst = 1),
 m AS (
-  SELECT d.*, lag(close) OVER w AS lag_close,
+  SELECT dk.*, lag(close) OVER w AS lag_close,
          first_value(close) OVER wa AS first_close, last_value(close) OVER wa AS last_close
-  FROM d WHERE ({partition}) NOT IN (SELECT {partition} FROM bad)
+  FROM dk
   WINDOW w AS (PARTITION BY {partition} ORDER BY time ASC NULLS FIRST),
          wa AS (PARTITION BY {partition} ORDER BY time ASC NULLS FIRST
                 ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
