@@ -89,3 +89,40 @@ def test_message_rows_match_sql(spark, request, name, which):
     tables = request.getfixturevalue(which)
     fn, sql, cols = PARTIAL_COLUMN_CASES[name]
     assert_same(fn(spark, tables), duck(tables), sql, cols)
+
+from tickline.plans import jobs, streams  # noqa: E402
+
+JOB_CASES = {
+    "daily_rollup_from_hourly": (bars.daily_rollup_from_hourly, bars.DAILY_ROLLUP_FROM_HOURLY_SQL),
+    "landed_vs_trade_hourly_diff": (bars.landed_vs_trade_hourly_diff, bars.LANDED_VS_TRADE_HOURLY_DIFF_SQL),
+    "dedupe_trades": (bars.dedupe_trades, bars.DEDUPE_TRADES_SQL),
+    "land_session_partition": (io.land_session_partition, io.LAND_SESSION_PARTITION_SQL),
+    "overwrite_result_table": (io.overwrite_result_table, io.OVERWRITE_RESULT_TABLE_SQL),
+    "weekly_growth_screen_job": (jobs.weekly_growth_screen_job, jobs.WEEKLY_GROWTH_SCREEN_JOB_SQL),
+    "screen_from_landed_csv": (io.screen_from_landed_csv, jobs.SCREEN_FROM_LANDED_CSV_SQL),
+    "quarter_chart_dataset_job": (jobs.quarter_chart_dataset_job, jobs.QUARTER_CHART_DATASET_JOB_SQL),
+    "history_snapshot_job": (jobs.history_snapshot_job, jobs.HISTORY_SNAPSHOT_JOB_SQL),
+    "screen_from_trades": (screens.screen_from_trades, jobs.SCREEN_FROM_TRADES_SQL),
+    "session_bars_landing_job": (jobs.session_bars_landing_job, jobs.SESSION_BARS_LANDING_JOB_SQL),
+    "session_backfill_job": (jobs.session_backfill_job, jobs.SESSION_BACKFILL_JOB_SQL),
+    "quote_topic_load_job": (streams.quote_topic_load_job, streams.QUOTE_TOPIC_LOAD_JOB_SQL),
+    "latest_quote_upsert_job": (streams.latest_quote_upsert_job, streams.LATEST_QUOTE_UPSERT_JOB_SQL),
+    "landed_bar_file_load_job": (streams.landed_bar_file_load_job, streams.LANDED_BAR_FILE_LOAD_JOB_SQL),
+    "live_latest_quote_job": (streams.live_latest_quote_job, streams.LIVE_LATEST_QUOTE_JOB_SQL),
+    "trade_stream_daily_bars": (streams.trade_stream_daily_bars, streams.TRADE_STREAM_DAILY_BARS_SQL),
+    "trade_stream_ingest_counts": (streams.trade_stream_ingest_counts, streams.TRADE_STREAM_INGEST_COUNTS_SQL),
+    "quote_stream_dedup": (streams.quote_stream_dedup, streams.QUOTE_STREAM_DEDUP_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(JOB_CASES))
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_job_matches_sql(spark, request, name, which):
+    tables = request.getfixturevalue(which)
+    fn, sql = JOB_CASES[name]
+    assert_same(fn(spark, tables), duck(tables), sql)
+
+
+def test_watchlist_poll_matches_sql(spark, sf001):
+    df = jobs.watchlist_quote_poll_job(spark, sf001)
+    assert_same(df, duck(sf001), jobs.WATCHLIST_QUOTE_POLL_JOB_SQL, ["ticker", "time", "price"])

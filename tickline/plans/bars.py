@@ -171,3 +171,40 @@ SELECT ticker, min(CAST(ts AS DATE)) AS first_date, max(CAST(ts AS DATE)) AS las
        count(DISTINCT CAST(ts AS DATE)) AS days, count(*) AS trades
 FROM t GROUP BY ticker
 """
+
+DAILY_ROLLUP_FROM_HOURLY_SQL = f"SELECT *, true AS matches FROM ({DAILY_BARS_FROM_TRADES_SQL})"
+
+LANDED_VS_TRADE_HOURLY_DIFF_SQL = f"""
+WITH l AS (SELECT file_name, line_no, line_id, regexp_replace(line, '\\r$', '') AS text FROM bar_files
+           WHERE starts_with(file_name, 'daily/') AND line_no <> 1),
+f AS (SELECT *, string_split(text, ',') AS fs FROM l WHERE trim(text, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) <> ''),
+acc AS (
+  SELECT try_cast(fs[1] AS TIMESTAMP) AS time, fs[7] AS ticker, line_id,
+         CASE WHEN fs[5] = '' THEN NULL ELSE try_cast(fs[5] AS DOUBLE) END AS close,
+         CASE WHEN fs[6] = '' THEN NULL ELSE try_cast(fs[6] AS DOUBLE) END AS volume
+  FROM f
+  WHERE len(fs) = 7 AND NOT contains(text, '"') AND fs[7] <> ''
+    AND regexp_full_match(fs[1], '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') AND try_cast(fs[1] AS TIMESTAMP) IS NOT NULL
+    AND (fs[2] = '' OR regexp_full_match(fs[2], '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?'))
+    AND (fs[3] = '' OR regexp_full_match(fs[3], '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?'))
+    AND (fs[4] = '' OR regexp_full_match(fs[4], '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?'))
+    AND (fs[5] = '' OR regexp_full_match(fs[5], '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?'))
+    AND (fs[6] = '' OR regexp_full_match(fs[6], '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?'))
+),
+landed AS (SELECT ticker, time, arg_max(close, line_id) AS landed_close, arg_max(volume, line_id) AS landed_volume
+           FROM acc GROUP BY ticker, time),
+dates AS (SELECT DISTINCT try_cast(regexp_extract(file_name, '^daily/daily_(\\d{{4}}-\\d{{2}}-\\d{{2}})/', 1) AS DATE) AS d
+          FROM bar_files WHERE regexp_matches(file_name, '^daily/daily_\\d{{4}}-\\d{{2}}-\\d{{2}}/')),
+t AS (SELECT * FROM ({_DEDUPED_TRADES}) WHERE CAST(ts AS DATE) IN (SELECT d FROM dates)),
+rebuilt AS (SELECT ticker, date_trunc('hour', ts) AS time,
+                   last(price ORDER BY ts, seq) FILTER (WHERE price IS NOT NULL) AS trade_close, sum(volume) AS trade_volume
+            FROM t GROUP BY 1, 2)
+SELECT coalesce(landed.ticker, rebuilt.ticker) AS ticker, coalesce(landed.time, rebuilt.time) AS time,
+       landed_close, landed_volume, trade_close, trade_volume,
+       CASE WHEN landed.ticker IS NOT NULL AND rebuilt.ticker IS NOT NULL THEN 'both'
+            WHEN landed.ticker IS NOT NULL THEN 'landed_only' ELSE 'trades_only' END AS status
+FROM landed FULL OUTER JOIN rebuilt ON landed.ticker = rebuilt.ticker AND landed.time = rebuilt.time
+"""
+
+DEDUPE_TRADES_SQL = _DEDUPED_TRADES
+

@@ -154,3 +154,72 @@ def quarter_chart_dataset_job(spark: SparkSession, tables_dir: str, as_of="2024-
     passed = screen_ops.steady_growth_screen(window)
     start = months_back(as_of_d, months)
     return passed.where(F.col("time").between(F.lit(start), F.lit(as_of_d))).select("time", "ticker", "close")
+
+
+# DuckDB restatements over views named like the tables; used to check the plans.
+from tickline.plans.bars import _DEDUPED_TRADES, _OHLCV  # noqa: E402
+from tickline.plans.io import READ_DAILY_BAR_CSV_SQL  # noqa: E402
+from tickline.plans.screens import _features_sql  # noqa: E402
+
+
+def _symbols_sql(list_name: str) -> str:
+    return f"""SELECT DISTINCT tok AS ticker FROM (
+  SELECT unnest(string_split_regex(line, '[ \\t\\r\\n\\f\\v]+')) AS tok FROM symbol_files WHERE list_name = '{list_name}'
+) WHERE tok <> ''"""
+
+
+def _screen_over(source: str) -> str:
+    return f"""WITH {_features_sql(source)}
+SELECT time, ticker, close, min_volume FROM feat
+WHERE max_diff_close < 10 AND trending > 0 AND min_volume > 2000"""
+
+
+_UNIVERSE_WINDOW = f"""SELECT time, open, high, low, close, volume, ticker FROM daily_bars
+WHERE ticker IN ({_symbols_sql('universe')}) AND time BETWEEN DATE '2024-03-01' - INTERVAL 360 DAY AND DATE '2024-03-01'"""
+
+WEEKLY_GROWTH_SCREEN_JOB_SQL = _screen_over(_UNIVERSE_WINDOW)
+
+SCREEN_FROM_LANDED_CSV_SQL = _screen_over(
+    f"SELECT time, open, high, low, close, volume, ticker FROM ({READ_DAILY_BAR_CSV_SQL})"
+)
+
+QUARTER_CHART_DATASET_JOB_SQL = f"""
+SELECT time, ticker, close FROM ({_screen_over(_UNIVERSE_WINDOW)})
+WHERE time BETWEEN DATE '2023-12-01' AND DATE '2024-03-01'
+"""
+
+HISTORY_SNAPSHOT_JOB_SQL = f"""
+WITH t AS ({_DEDUPED_TRADES})
+SELECT CAST(ts AS DATE) AS time, {_OHLCV}, ticker FROM t
+WHERE ticker IN ({_symbols_sql('universe')})
+  AND CAST(ts AS DATE) BETWEEN DATE '2024-03-01' - INTERVAL 360 DAY AND DATE '2024-03-01'
+GROUP BY ticker, CAST(ts AS DATE)
+"""
+
+SCREEN_FROM_TRADES_SQL = _screen_over(HISTORY_SNAPSHOT_JOB_SQL)
+
+
+def _session_sql(where: str) -> str:
+    return f"""
+WITH t AS ({_DEDUPED_TRADES})
+SELECT date_trunc('hour', ts) AS time, {_OHLCV}, ticker, CAST(ts AS DATE) AS session_date FROM t
+WHERE {where}
+GROUP BY ticker, date_trunc('hour', ts), CAST(ts AS DATE)
+"""
+
+
+SESSION_BARS_LANDING_JOB_SQL = _session_sql(
+    f"ticker IN ({_symbols_sql('universe')}) AND CAST(ts AS DATE) = DATE '2024-01-15'"
+)
+
+SESSION_BACKFILL_JOB_SQL = _session_sql(
+    f"ticker IN ({_symbols_sql('universe')}) AND CAST(ts AS DATE) BETWEEN DATE '2024-01-08' AND DATE '2024-01-19'"
+    " AND isodow(ts) <= 5"
+)
+
+WATCHLIST_QUOTE_POLL_JOB_SQL = f"""
+WITH t AS (SELECT * FROM ({_DEDUPED_TRADES}) WHERE price IS NOT NULL AND ts <= TIMESTAMP '2024-01-15 10:00:00'
+           AND ticker IN ({_symbols_sql('watchlist')})),
+r AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY ts DESC, seq DESC, price DESC) AS rn FROM t)
+SELECT ticker, date_trunc('second', ts) AS time, price FROM r WHERE rn = 1
+"""

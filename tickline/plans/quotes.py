@@ -116,10 +116,4 @@ r AS (SELECT ticker, date_trunc('hour', time) AS hour, time, price,
 SELECT ticker, hour, time, price FROM r WHERE rn = 1
 """
 
-QUOTE_TOPIC_LOAD_JOB_SQL = _VALID + " SELECT ticker, time, price, min(msg_id) AS msg_id FROM valid GROUP BY ticker, time, price"
 
-LATEST_QUOTE_UPSERT_JOB_SQL = _VALID + """,
-best AS (SELECT ticker, time, price, min(msg_id) AS msg_id FROM valid GROUP BY ticker, time, price),
-r AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY time DESC, price DESC) AS rn FROM best)
-SELECT ticker, time, price, msg_id FROM r WHERE rn = 1
-"""

@@ -295,7 +295,6 @@ SELECT row_number() OVER (ORDER BY ticker, time NULLS FIRST) AS rank, time, tick
 FROM s ORDER BY ticker, time NULLS FIRST LIMIT 20
 """
 
-OVERWRITE_RESULT_TABLE_SQL = STEADY_GROWTH_SCREEN_SQL.replace("max_diff_close < 10", "max_diff_close < 5")
 
 DAILY_TOP_MOVERS_SQL = f"""
 WITH {_features_sql(_DAILY)},

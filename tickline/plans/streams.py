@@ -93,3 +93,54 @@ def live_watchlist_poll_stream(spark: SparkSession, tables_dir: str) -> DataFram
     base = fresh_location(spark, "live-poll")
     stream_jobs.live_poll_messages(_stream(spark, tables_dir, "trades"), _list(spark, tables_dir, "watchlist"), f"{base}/topic", f"{base}/ckpt")
     return stream_jobs.poll_topic(spark, f"{base}/topic")
+
+
+# DuckDB restatements over views named like the tables; used to check the plans.
+from tickline.plans.bars import _DEDUPED_TRADES, _OHLCV  # noqa: E402
+from tickline.plans.io import _NUM, _field_ok, _lines_sql, _num  # noqa: E402
+from tickline.plans.jobs import _symbols_sql  # noqa: E402
+from tickline.plans.quotes import _VALID  # noqa: E402
+
+QUOTE_TOPIC_LOAD_JOB_SQL = _VALID + " SELECT ticker, time, price, min(msg_id) AS msg_id FROM valid GROUP BY ticker, time, price"
+
+LATEST_QUOTE_UPSERT_JOB_SQL = _VALID + """,
+best AS (SELECT ticker, time, price, min(msg_id) AS msg_id FROM valid GROUP BY ticker, time, price),
+r AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY time DESC, price DESC) AS rn FROM best)
+SELECT ticker, time, price, msg_id FROM r WHERE rn = 1
+"""
+
+LANDED_BAR_FILE_LOAD_JOB_SQL = f"""
+WITH {_lines_sql('daily/')}
+SELECT try_cast(fs[1] AS TIMESTAMP) AS time, {_num(2)} AS open, {_num(3)} AS high, {_num(4)} AS low,
+       {_num(5)} AS close, {_num(6)} AS volume, fs[7] AS ticker, file_name, line_no
+FROM f
+WHERE len(fs) = 7 AND NOT contains(text, '"')
+  AND regexp_full_match(fs[1], '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') AND try_cast(fs[1] AS TIMESTAMP) IS NOT NULL
+  AND {_field_ok(2)} AND {_field_ok(3)} AND {_field_ok(4)} AND {_field_ok(5)} AND {_field_ok(6)} AND fs[7] <> ''
+"""
+
+LIVE_LATEST_QUOTE_JOB_SQL = f"""
+WITH t AS (SELECT * FROM trades WHERE price IS NOT NULL AND ticker IN ({_symbols_sql('watchlist')})),
+r AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY ts DESC, seq DESC, price DESC) AS rn FROM t)
+SELECT ticker, ts AS time, price, seq FROM r WHERE rn = 1
+"""
+
+TRADE_STREAM_DAILY_BARS_SQL = f"""
+WITH t AS (SELECT * FROM ({_DEDUPED_TRADES}) WHERE ticker IN ({_symbols_sql('universe')}))
+SELECT CAST(ts AS DATE) AS time, {_OHLCV}, ticker FROM t GROUP BY ticker, CAST(ts AS DATE)
+"""
+
+TRADE_STREAM_INGEST_COUNTS_SQL = f"""
+WITH r AS (SELECT date_trunc('hour', received_at) AS arrival_hour, count(*) AS rows FROM trades GROUP BY 1),
+t AS ({_DEDUPED_TRADES}),
+n AS (SELECT date_trunc('hour', received_at) AS arrival_hour, count(*) AS new_trades,
+             count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(ts) > 900000000) AS late FROM t GROUP BY 1)
+SELECT r.arrival_hour, rows, coalesce(new_trades, 0) AS new_trades, coalesce(late, 0) AS late
+FROM r LEFT JOIN n USING (arrival_hour)
+"""
+
+QUOTE_STREAM_DEDUP_SQL = """
+WITH o AS (SELECT *, lag(publish_time) OVER (PARTITION BY value ORDER BY publish_time, msg_id) AS prev FROM quote_messages)
+SELECT msg_id, publish_time, value FROM o
+WHERE prev IS NULL OR epoch_us(publish_time) - epoch_us(prev) > 3600000000
+"""
