@@ -1,0 +1,47 @@
+"""An exact numeric order key for trades.
+
+Trades are ordered by ``(ts, seq)``. Aggregating with a struct as the ordering
+forces Spark onto sort-based aggregation, which sorts every input row of every
+task. Packing the pair into one ``DECIMAL(38,0)``,
+
+    key = wall_micros(ts) * 2**64 + (seq + 2**63),
+
+keeps the order exact (``seq + 2**63`` lies in ``[0, 2**64)`` for every BIGINT)
+and lets ``min_by``/``max_by``/``max`` run as hash aggregates with map-side
+combine. Both parts can be read back from the key.
+"""
+
+from __future__ import annotations
+
+from decimal import Decimal
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tickline.functions.times import from_wall_micros, wall_micros
+
+_SPAN = Decimal(2**64)
+_OFFSET = Decimal(2**63)
+KEY_TYPE = "decimal(38,0)"
+
+
+def _col(c) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def trade_order_key(ts="ts", seq="seq") -> Column:
+    """The ``(ts, seq)`` order as one exact decimal; NULL when either part is NULL."""
+    micros = wall_micros(_col(ts)).cast(KEY_TYPE)
+    return (micros * F.lit(_SPAN) + (_col(seq).cast(KEY_TYPE) + F.lit(_OFFSET))).cast(KEY_TYPE)
+
+
+def key_ts(key) -> Column:
+    """The wall-clock timestamp packed in a key."""
+    micros = F.floor(_col(key) / F.lit(_SPAN)).cast("long")
+    return from_wall_micros(micros)
+
+
+def key_seq(key) -> Column:
+    """The sequence number packed in a key."""
+    k = _col(key)
+    return (k - F.floor(k / F.lit(_SPAN)).cast(KEY_TYPE) * F.lit(_SPAN) - F.lit(_OFFSET)).cast("long")

@@ -53,9 +53,29 @@ def is_weekday(d) -> Column:
     return F.dayofweek(_col(d)).between(2, 6)
 
 
+def wall_micros(ts) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a wall-clock timestamp.
+
+    Built from the date and time-of-day fields, so no time zone enters.
+    """
+    ts = _col(ts)
+    return (
+        F.unix_date(F.to_date(ts)).cast("long") * F.lit(86_400_000_000)
+        + F.hour(ts).cast("long") * F.lit(3_600_000_000)
+        + F.minute(ts).cast("long") * F.lit(60_000_000)
+        + (F.extract(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("long")
+    )
+
+
+def from_wall_micros(micros) -> Column:
+    """The wall-clock timestamp ``micros`` microseconds after 1970-01-01 00:00:00."""
+    epoch = F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", _col(micros), epoch)
+
+
 def seconds_between(later, earlier) -> Column:
     """``later - earlier`` in seconds as a double, exact to the microsecond."""
-    return F.timestamp_diff("MICROSECOND", _col(earlier), _col(later)) / F.lit(1e6)
+    return (wall_micros(later) - wall_micros(earlier)) / F.lit(1e6)
 
 
 def parse_time_of_day(text) -> Column:

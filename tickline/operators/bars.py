@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickline.functions.ordering import trade_order_key
 from tickline.functions.times import hour_start, trade_date
 from tickline.schemas import BAR_COLUMNS, TRADE_COLUMNS
 
@@ -38,13 +39,20 @@ def dedupe_trades(trades: DataFrame) -> DataFrame:
 
 
 def distinct_trades(trades: DataFrame) -> DataFrame:
-    """Trades with each ``trade_id`` once, for aggregates where copies must not count twice."""
-    return trades.dropDuplicates(["trade_id"])
+    """Trades with each ``trade_id`` once, for aggregates where copies must not count twice.
+
+    Copies of a trade are identical rows, so grouping on ``(trade_id, ticker)``
+    and keeping any copy's values is exact. Every buffer is fixed-width, so this
+    is a hash aggregate that combines copies map-side; columns a caller never
+    reads are pruned out of the shuffle.
+    """
+    others = [c for c in trades.columns if c not in ("trade_id", "ticker")]
+    return trades.groupBy("trade_id", "ticker").agg(*[F.first(c).alias(c) for c in others])
 
 
 def _order_key() -> Column:
     """Order of trades within a bar: by time, then exchange sequence; priced trades only."""
-    return F.when(F.col("price").isNotNull(), F.struct("ts", "seq"))
+    return F.when(F.col("price").isNotNull(), trade_order_key("ts", "seq"))
 
 
 def ohlcv_aggregates() -> list[Column]:

@@ -13,15 +13,15 @@ ids of a bounded arrival horizon, not every trade ever seen.
 
 from __future__ import annotations
 
-import datetime as _dt
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, BooleanType, DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import BinaryType, BooleanType, DateType, DecimalType, DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
+from tickline.functions.ordering import key_seq, key_ts, trade_order_key
 from tickline.functions.quotes import decoded_quote, encode_quote
-from tickline.functions.times import at_hour, is_weekday, seconds_between, trade_date, whole_second
+from tickline.functions.times import at_hour, from_wall_micros, is_weekday, seconds_between, trade_date, wall_micros, whole_second
 from tickline.operators import bars as bar_ops
 from tickline.operators import screen as screen_ops
 from tickline.operators.quotes import POLL_HOURS, distinct_quotes
@@ -30,18 +30,9 @@ from tickline.schemas import BAR_COLUMNS, HOURLY_BAR_SCHEMA, PRICE_COLUMNS
 from tickline.sources.bar_csv import accepted_hourly_lines
 from tickline.streaming.io import batch_writer, ensure_log, latest_per_key, read_log, run_available
 
-_EPOCH = _dt.datetime(1970, 1, 1)
 LATE_AFTER_S = 900
 
 
-def _epoch() -> Column:
-    return F.lit(_EPOCH).cast("timestamp_ntz")
-
-
-def wall_micros(ts) -> Column:
-    """Microseconds from 1970-01-01 00:00 to a wall-clock timestamp."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_diff("MICROSECOND", _epoch(), ts)
 
 
 def event_instant(ts) -> Column:
@@ -52,7 +43,7 @@ def event_instant(ts) -> Column:
 def wall_clock(instant) -> Column:
     """The inverse of ``event_instant``."""
     instant = F.col(instant) if isinstance(instant, str) else instant
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
+    return from_wall_micros(F.unix_micros(instant))
 
 
 # ---------------------------------------------------------------- quote topic
@@ -166,8 +157,9 @@ def live_latest_quotes(trades: DataFrame, watchlist: DataFrame, log_path: str, c
     one row per watched ticker.
     """
     watched = restrict_to_symbols(trades.where(F.col("price").isNotNull()), watchlist)
-    latest = watched.groupBy("ticker").agg(F.max(F.struct("ts", "seq", "price")).alias("s"))
-    flat = latest.select("ticker", F.col("s.ts").alias("time"), F.col("s.price").alias("price"), F.col("s.seq").alias("seq"))
+    k = trade_order_key("ts", "seq")
+    latest = watched.groupBy("ticker").agg(F.max(k).alias("_k"), F.max_by("price", k).alias("price"))
+    flat = latest.select("ticker", key_ts("_k").alias("time"), "price", key_seq("_k").alias("seq"))
     schema = StructType(
         [StructField("ticker", StringType()), StructField("time", TimestampNTZType()), StructField("price", DoubleType()), StructField("seq", LongType())]
     )
@@ -206,8 +198,10 @@ PARTIAL_BAR_SCHEMA = StructType(
     [
         StructField("ticker", StringType()),
         StructField("time", DateType()),
-        StructField("first", StructType([StructField("ts", TimestampNTZType()), StructField("seq", LongType()), StructField("price", DoubleType())])),
-        StructField("last", StructType([StructField("ts", TimestampNTZType()), StructField("seq", LongType()), StructField("price", DoubleType())])),
+        StructField("first_key", DecimalType(38, 0)),
+        StructField("open", DoubleType()),
+        StructField("last_key", DecimalType(38, 0)),
+        StructField("close", DoubleType()),
         StructField("high", DoubleType()),
         StructField("low", DoubleType()),
         StructField("volume", DoubleType()),
@@ -216,11 +210,13 @@ PARTIAL_BAR_SCHEMA = StructType(
 
 
 def partial_daily_bars(trades: DataFrame) -> DataFrame:
-    """Mergeable daily bar pieces: first and last priced trade, extremes and volume."""
-    priced = F.when(F.col("price").isNotNull(), F.struct("ts", "seq", "price"))
+    """Mergeable daily bar pieces: first and last priced trade (by order key), extremes, volume."""
+    k = F.when(F.col("price").isNotNull(), trade_order_key("ts", "seq"))
     return trades.groupBy("ticker", trade_date("ts").alias("time")).agg(
-        F.min(priced).alias("first"),
-        F.max(priced).alias("last"),
+        F.min(k).alias("first_key"),
+        F.min_by("price", k).alias("open"),
+        F.max(k).alias("last_key"),
+        F.max_by("price", k).alias("close"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
         F.sum("volume").alias("volume"),
@@ -228,13 +224,15 @@ def partial_daily_bars(trades: DataFrame) -> DataFrame:
 
 
 def merge_partial_bars(partials: DataFrame) -> DataFrame:
+    """Combine pieces of the same (ticker, date); associative, so batching never matters."""
     merged = partials.groupBy("ticker", "time").agg(
-        F.min("first").alias("first"), F.max("last").alias("last"), F.max("high").alias("high"),
-        F.min("low").alias("low"), F.sum("volume").alias("volume"),
-    )
-    return merged.select(
-        "time", F.col("first.price").alias("open"), "high", "low", F.col("last.price").alias("close"), "volume", "ticker"
+        F.min_by("open", "first_key").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "last_key").alias("close"),
+        F.sum("volume").alias("volume"),
     )
+    return merged.select(*BAR_COLUMNS)
 
 
 def stream_daily_bars(trades: DataFrame, universe: DataFrame, log_path: str, checkpoint: str, horizon: str = "1 day") -> None:
@@ -352,7 +350,7 @@ def dedup_quote_stream(messages: DataFrame, output_path: str, checkpoint: str, w
 
 def dedup_table(spark: SparkSession, output_path: str) -> DataFrame:
     kept = spark.read.schema(DEDUP_OUT_SCHEMA).parquet(output_path)
-    return kept.select("msg_id", F.timestamp_add("MICROSECOND", F.col("pt_us"), _epoch()).alias("publish_time"), "value")
+    return kept.select("msg_id", from_wall_micros(F.col("pt_us")).alias("publish_time"), "value")
 
 
 # ------------------------------------------------------------ continuous screen
