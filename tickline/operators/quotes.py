@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tickline.functions.ordering import key_seq, key_ts, trade_order_key
 from tickline.functions.quotes import decoded_quote, encode_quote
 from tickline.functions.times import at_hour, hour_start, is_weekday, seconds_between, stamp_on_date, trade_date, whole_second
+from tickline.operators.bars import distinct_trades
 from tickline.operators.selection import restrict_to_symbols
 
 # Weekday poll times of the watchlist quote job, in exchange hours.
@@ -33,7 +34,7 @@ def latest_trades(trades: DataFrame, n: int = 3) -> DataFrame:
     order = [F.col("ts").desc(), F.col("seq").desc(), F.col("trade_id").desc()]
     by_ticker = Window.partitionBy("ticker").orderBy(*order)
     candidates = trades.withColumn("_dr", F.dense_rank().over(by_ticker)).where(F.col("_dr") <= n).drop("_dr")
-    unique = candidates.dropDuplicates(["trade_id"])
+    unique = distinct_trades(candidates)
     ranked = unique.withColumn("rank", F.row_number().over(by_ticker).cast("int"))
     return ranked.where(F.col("rank") <= n).select("ticker", "rank", "trade_id", "ts", "seq", "price", "volume")
 
