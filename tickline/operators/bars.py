@@ -22,20 +22,15 @@ from tickline.schemas import BAR_COLUMNS, TRADE_COLUMNS
 
 
 def dedupe_trades(trades: DataFrame) -> DataFrame:
-    """One row per ``trade_id``: the delivery with the earliest ``received_at``.
+    """One row per trade: the delivery with the earliest ``received_at``.
 
-    Copies of one trade carry the same values, so the kept row is the feed as it
-    would look without retries. Rows without ``received_at`` lose to any row
-    that has one.
+    Copies of a trade carry the same values apart from when they reached us, so
+    grouping on every other column and keeping the earliest ``received_at`` keeps
+    exactly one row per trade. Grouping keys may be strings while the only
+    buffer is a timestamp, so this runs as a hash aggregate with map-side combine.
     """
-    others = [c for c in trades.columns if c != "trade_id"]
-    kept = F.min_by(F.struct(*others), F.col("received_at"))
-    first = F.first(F.struct(*others))
-    return (
-        trades.groupBy("trade_id")
-        .agg(F.coalesce(kept, first).alias("_row"))
-        .select("trade_id", *[F.col("_row")[c].alias(c) for c in others])
-    )
+    keys = [c for c in trades.columns if c != "received_at"]
+    return trades.groupBy(*keys).agg(F.min("received_at").alias("received_at")).select(*trades.columns)
 
 
 def distinct_trades(trades: DataFrame) -> DataFrame:

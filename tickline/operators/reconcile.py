@@ -56,9 +56,9 @@ def landed_vs_trade_hourly_diff(landed: DataFrame, trades: DataFrame, landed_dat
     more than once the line with the largest line_id wins.
     """
     latest = landed.groupBy("ticker", "time").agg(
-        F.max(F.struct("line_id", "close", "volume")).alias("s")
-    ).select("ticker", "time", F.col("s.close").alias("landed_close"), F.col("s.volume").alias("landed_volume"),
-             F.lit(True).alias("_l"))
+        F.max_by("close", "line_id").alias("landed_close"),
+        F.max_by("volume", "line_id").alias("landed_volume"),
+    ).withColumn("_l", F.lit(True))
     dates = bounded_broadcast(landed_dates.select(F.col("date").alias("_date")).distinct())
     on_dates = trades.join(dates, trade_date("ts") == F.col("_date"), "left_semi")
     rebuilt = hourly_bars(on_dates).select(

@@ -10,7 +10,8 @@ from tickline.operators import quality, quotes, reconcile
 from tickline.operators.selection import restrict_to_symbols
 from tickline.sources.bar_csv import accepted_hourly_lines
 from tickline.sources.symbols import symbol_list
-from tickline.sources.tables import read_table
+from tickline.schemas import TRADE_COLUMNS, TRADE_SCHEMA
+from tickline.sources.tables import fresh_location, read_table
 
 
 def hourly_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,8 +50,12 @@ def restrict_to_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The tick feed with each trade once, keeping its earliest delivery."""
-    return bar_ops.dedupe_trades(read_table(spark, tables_dir, "trades"))
+    """The tick feed with each trade once, keeping its earliest delivery, written as a table
+    partitioned by trade date and read back."""
+    location = fresh_location(spark, "deduped-trades")
+    deduped = bar_ops.dedupe_trades(read_table(spark, tables_dir, "trades"))
+    deduped.withColumn("trade_date", F.to_date("ts")).write.mode("overwrite").partitionBy("trade_date").parquet(location)
+    return spark.read.schema(TRADE_SCHEMA).parquet(location).select(*TRADE_COLUMNS)
 
 
 def latest_trades(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
