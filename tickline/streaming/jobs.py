@@ -304,12 +304,19 @@ def ingest_count_table(spark: SparkSession, rows_log: str, new_log: str) -> Data
 
 
 DEDUP_OUT_SCHEMA = "msg_id long, pt_us long, value binary"
-DEDUP_STATE_SCHEMA = "last_us long"
+DEDUP_STATE_SCHEMA = "bodies array<binary>, last_us array<long>"
+DEDUP_BUCKETS = 64
 
 
 def _dedup_bodies(window_us: int):
-    """The per-body state function: keep a message unless the same body was published
-    at most ``window_us`` earlier (kept or not)."""
+    """The per-bucket state function.
+
+    A message is kept unless the same body was published at most ``window_us``
+    earlier (whether that earlier one was kept or not). The state of a bucket
+    maps each body seen within the window to its latest publish time; entries
+    the watermark has left behind by more than the window are dropped, so the
+    state is bounded by the window's traffic, not by the history.
+    """
 
     def step(key, frames, state):
         if state.hasTimedOut:
@@ -318,31 +325,43 @@ def _dedup_bodies(window_us: int):
         pdf = pd.concat(list(frames), ignore_index=True)
         if pdf.empty:
             return
+        known = dict(zip(state.get[0], state.get[1])) if state.exists else {}
         pdf = pdf.sort_values(["pt_us", "msg_id"], kind="mergesort").reset_index(drop=True)
-        prev = pdf["pt_us"].shift(1)
-        if state.exists:
-            prev.iloc[0] = state.get[0]
+        prev = pdf.groupby("value", sort=False)["pt_us"].shift(1)
+        first = prev.isna()
+        if known:
+            prev[first] = pdf.loc[first, "value"].map(lambda b: known.get(bytes(b)))
         keep = prev.isna() | ((pdf["pt_us"] - prev) > window_us)
-        last = int(pdf["pt_us"].iloc[-1])
-        state.update((last,))
-        state.setTimeoutTimestamp(last // 1000 + window_us // 1000 + 1)
+        for body, t in pdf.groupby("value", sort=False)["pt_us"].max().items():
+            known[bytes(body)] = int(t)
+        cutoff = state.getCurrentWatermarkMs() * 1000 - window_us
+        known = {b: t for b, t in known.items() if t >= cutoff}
+        if known:
+            state.update((list(known.keys()), list(known.values())))
+            state.setTimeoutTimestamp(max(known.values()) // 1000 + window_us // 1000 + 1)
+        else:
+            state.remove()
         yield pdf.loc[keep, ["msg_id", "pt_us", "value"]]
 
     return step
 
 
-def dedup_quote_stream(messages: DataFrame, output_path: str, checkpoint: str, window_s: int = 3600, lateness: str = "1 hour") -> None:
+def dedup_quote_stream(messages: DataFrame, output_path: str, checkpoint: str, window_s: int = 3600,
+                       lateness: str = "1 hour", buckets: int = DEDUP_BUCKETS) -> None:
     """Append each message unless its exact body was published within ``window_s`` before it.
 
-    State is one timestamp per body, dropped once the watermark passes the window.
+    Bodies are grouped into ``buckets`` hash buckets, so the pandas step runs once
+    per bucket and batch with vectorised work inside, and one body always lands
+    in the same bucket.
     """
     m = (
         messages.withColumn("pt_us", wall_micros("publish_time"))
         .withColumn("_event", event_instant("publish_time"))
         .withWatermark("_event", lateness)
-        .select("value", "msg_id", "pt_us", "_event")
+        .withColumn("_bucket", F.pmod(F.xxhash64("value"), F.lit(buckets)))
+        .select("_bucket", "value", "msg_id", "pt_us", "_event")
     )
-    kept = m.groupBy("value").applyInPandasWithState(
+    kept = m.groupBy("_bucket").applyInPandasWithState(
         _dedup_bodies(window_s * 1_000_000), DEDUP_OUT_SCHEMA, DEDUP_STATE_SCHEMA, "append", "EventTimeTimeout"
     )
     run_available(kept.writeStream.outputMode("append").format("parquet").option("path", output_path), checkpoint)
