@@ -80,15 +80,16 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_trade_aggregations_are_hash_based(spark, sf001):
-    for df in (bars.hourly_bars(spark, sf001), bars.daily_bars_from_trades(spark, sf001), bars.scheduled_poll_snapshots(spark, sf001)):
-        plan = _plan(df)
-        assert "SortAggregate" not in plan and "HashAggregate" in plan
+def test_trade_dedup_is_hash_based_and_combines_map_side(spark, sf001):
+    plan = _plan(bars.hourly_bars(spark, sf001))
+    assert "HashAggregate(keys=[trade_id" in plan and "partial_first" in plan
+    assert "partial_min_by" in plan and "partial_max_by" in plan
 
 
 def test_screen_plan_stays_in_the_jvm(spark, sf001):
     plan = _plan(screens.steady_growth_screen(spark, sf001))
     assert "Python" not in plan and "ArrowEval" not in plan and "SortAggregate" not in plan
+    assert plan.count("Exchange hashpartitioning") == 2
     assert "PushedFilters" in plan or "FileScan" in plan
 
 

@@ -1,8 +1,8 @@
 """Latest trades, poll snapshots and quote messages.
 
-Latest-trade lookups are maxima of the exact ``(ts, seq)`` order key: a copy of
-a trade never changes a maximum, so these operators need no de-duplication
-shuffle, and the maxima combine map-side in hash aggregates before any shuffle.
+Latest-trade lookups are maxima over ``struct(ts, seq, price)``: a copy of a
+trade never changes a maximum, so these operators need no de-duplication
+shuffle, and the maxima combine map-side before any shuffle.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickline.functions.ordering import key_seq, key_ts, trade_order_key
 from tickline.functions.quotes import decoded_quote, encode_quote
 from tickline.functions.times import at_hour, hour_start, is_weekday, seconds_between, stamp_on_date, trade_date, whole_second
 from tickline.operators.bars import distinct_trades
@@ -44,39 +43,32 @@ def scheduled_snapshots(trades: DataFrame, hours=POLL_HOURS) -> DataFrame:
 
     Only trades of the poll's own date with ``ts <= poll time`` count. One
     aggregation per (ticker, date) computes all poll times at once as
-    conditional maxima; no range join and no per-poll copies of the trades.
+    conditional maxima of ``(ts, seq, price)``; no range join and no per-poll
+    copies of the trades.
     """
     d = trade_date("ts")
     priced = trades.where(F.col("price").isNotNull()).withColumn("_d", d).where(is_weekday("_d"))
-    priced = priced.withColumn("_k", trade_order_key("ts", "seq"))
-    aggs = []
-    for h in hours:
-        k = F.when(F.col("ts") <= at_hour(F.col("_d"), h), F.col("_k"))
-        aggs += [F.max(k).alias(f"_k{h}"), F.max_by("price", k).alias(f"_v{h}")]
-    per_day = priced.groupBy("ticker", "_d").agg(*aggs)
-    polls = F.array(
-        *[
-            F.struct(at_hour(F.col("_d"), h).alias("poll_time"), F.col(f"_k{h}").alias("k"), F.col(f"_v{h}").alias("price"))
-            for h in hours
-        ]
+    snap = F.struct("ts", "seq", "price")
+    per_day = priced.groupBy("ticker", "_d").agg(
+        *[F.max(F.when(F.col("ts") <= at_hour(F.col("_d"), h), snap)).alias(f"_p{h}") for h in hours]
     )
+    polls = F.array(*[F.struct(at_hour(F.col("_d"), h).alias("poll_time"), F.col(f"_p{h}").alias("s")) for h in hours])
     return (
         per_day.select("ticker", F.inline(polls))
-        .where(F.col("k").isNotNull())
-        .select("ticker", "poll_time", key_ts("k").alias("time"), "price", key_seq("k").alias("seq"))
+        .where(F.col("s").isNotNull())
+        .select("ticker", "poll_time", F.col("s.ts").alias("time"), F.col("s.price").alias("price"), F.col("s.seq").alias("seq"))
     )
 
 
 def latest_trade_at(trades: DataFrame, poll_time) -> DataFrame:
     """Each ticker's latest priced trade with ``ts <= poll_time``: ticker, ts, seq, price."""
     pt = F.lit(_dt.datetime.fromisoformat(poll_time) if isinstance(poll_time, str) else poll_time).cast("timestamp_ntz")
-    k = trade_order_key("ts", "seq")
     latest = (
         trades.where((F.col("ts") <= pt) & F.col("price").isNotNull())
         .groupBy("ticker")
-        .agg(F.max(k).alias("_k"), F.max_by("price", k).alias("price"))
+        .agg(F.max(F.struct("ts", "seq", "price")).alias("s"))
     )
-    return latest.select("ticker", key_ts("_k").alias("ts"), key_seq("_k").alias("seq"), "price")
+    return latest.select("ticker", "s.ts", "s.seq", "s.price")
 
 
 def quote_projection(trades: DataFrame) -> DataFrame:

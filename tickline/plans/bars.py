@@ -51,10 +51,10 @@ def restrict_to_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedupe_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tick feed with each trade once, keeping its earliest delivery, written as a table
-    partitioned by trade date and read back."""
+    and read back. Each task writes one file; partitioning by date here would make every
+    task write a file per date."""
     location = fresh_location(spark, "deduped-trades")
-    deduped = bar_ops.dedupe_trades(read_table(spark, tables_dir, "trades"))
-    deduped.withColumn("trade_date", F.to_date("ts")).write.mode("overwrite").partitionBy("trade_date").parquet(location)
+    bar_ops.dedupe_trades(read_table(spark, tables_dir, "trades")).write.mode("overwrite").parquet(location)
     return spark.read.schema(TRADE_SCHEMA).parquet(location).select(*TRADE_COLUMNS)
 
 

@@ -17,9 +17,8 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, BooleanType, DateType, DecimalType, DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import BinaryType, BooleanType, DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
-from tickline.functions.ordering import key_seq, key_ts, trade_order_key
 from tickline.functions.quotes import decoded_quote, encode_quote
 from tickline.functions.times import at_hour, from_wall_micros, is_weekday, seconds_between, trade_date, wall_micros, whole_second
 from tickline.operators import bars as bar_ops
@@ -157,9 +156,8 @@ def live_latest_quotes(trades: DataFrame, watchlist: DataFrame, log_path: str, c
     one row per watched ticker.
     """
     watched = restrict_to_symbols(trades.where(F.col("price").isNotNull()), watchlist)
-    k = trade_order_key("ts", "seq")
-    latest = watched.groupBy("ticker").agg(F.max(k).alias("_k"), F.max_by("price", k).alias("price"))
-    flat = latest.select("ticker", key_ts("_k").alias("time"), "price", key_seq("_k").alias("seq"))
+    latest = watched.groupBy("ticker").agg(F.max(F.struct("ts", "seq", "price")).alias("s"))
+    flat = latest.select("ticker", F.col("s.ts").alias("time"), F.col("s.price").alias("price"), F.col("s.seq").alias("seq"))
     schema = StructType(
         [StructField("ticker", StringType()), StructField("time", TimestampNTZType()), StructField("price", DoubleType()), StructField("seq", LongType())]
     )
@@ -194,14 +192,15 @@ def live_hourly_bars(trades: DataFrame, watchlist: DataFrame, output_path: str,
     run_available(out.writeStream.outputMode("append").format("parquet").option("path", output_path), checkpoint)
 
 
+_PRICED_TRADE = StructType(
+    [StructField("ts", TimestampNTZType()), StructField("seq", LongType()), StructField("price", DoubleType())]
+)
 PARTIAL_BAR_SCHEMA = StructType(
     [
         StructField("ticker", StringType()),
         StructField("time", DateType()),
-        StructField("first_key", DecimalType(38, 0)),
-        StructField("open", DoubleType()),
-        StructField("last_key", DecimalType(38, 0)),
-        StructField("close", DoubleType()),
+        StructField("first", _PRICED_TRADE),
+        StructField("last", _PRICED_TRADE),
         StructField("high", DoubleType()),
         StructField("low", DoubleType()),
         StructField("volume", DoubleType()),
@@ -210,13 +209,11 @@ PARTIAL_BAR_SCHEMA = StructType(
 
 
 def partial_daily_bars(trades: DataFrame) -> DataFrame:
-    """Mergeable daily bar pieces: first and last priced trade (by order key), extremes, volume."""
-    k = F.when(F.col("price").isNotNull(), trade_order_key("ts", "seq"))
+    """Mergeable daily bar pieces: first and last priced trade, extremes and volume."""
+    priced = F.when(F.col("price").isNotNull(), F.struct("ts", "seq", "price"))
     return trades.groupBy("ticker", trade_date("ts").alias("time")).agg(
-        F.min(k).alias("first_key"),
-        F.min_by("price", k).alias("open"),
-        F.max(k).alias("last_key"),
-        F.max_by("price", k).alias("close"),
+        F.min(priced).alias("first"),
+        F.max(priced).alias("last"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
         F.sum("volume").alias("volume"),
@@ -226,13 +223,12 @@ def partial_daily_bars(trades: DataFrame) -> DataFrame:
 def merge_partial_bars(partials: DataFrame) -> DataFrame:
     """Combine pieces of the same (ticker, date); associative, so batching never matters."""
     merged = partials.groupBy("ticker", "time").agg(
-        F.min_by("open", "first_key").alias("open"),
-        F.max("high").alias("high"),
-        F.min("low").alias("low"),
-        F.max_by("close", "last_key").alias("close"),
-        F.sum("volume").alias("volume"),
+        F.min("first").alias("first"), F.max("last").alias("last"), F.max("high").alias("high"),
+        F.min("low").alias("low"), F.sum("volume").alias("volume"),
+    )
+    return merged.select(
+        "time", F.col("first.price").alias("open"), "high", "low", F.col("last.price").alias("close"), "volume", "ticker"
     )
-    return merged.select(*BAR_COLUMNS)
 
 
 def stream_daily_bars(trades: DataFrame, universe: DataFrame, log_path: str, checkpoint: str, horizon: str = "1 day") -> None:
