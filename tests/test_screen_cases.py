@@ -150,3 +150,41 @@ def test_matches_brute_force(spark, raw):
         c = r.close if r.close is None or not math.isnan(r.close) else "nan"
         got.add((r.time, r.ticker, c, r.min_volume))
     assert got == brute_force_screen(rows)
+
+
+def test_screen_in_spark_sql_matches_dataframe_plan(spark, sf001):
+    from tickline.operators.selection import sql_over_bars
+    from tickline.sources.tables import read_table
+
+    bars = read_table(spark, sf001, "daily_bars")
+    # the screen written as one SQL statement over a named view, windows over windows
+    sql = """
+    SELECT time, ticker, close, min_volume FROM (
+      SELECT *, max(diff_close) OVER (PARTITION BY ticker) AS max_diff_close,
+                min(volume) OVER (PARTITION BY ticker) AS min_volume,
+                count(*) OVER (PARTITION BY ticker, time) AS dup
+      FROM (
+        SELECT *, abs(round(try_divide((close - lag(close) OVER w) * 100, lag(close) OVER w), 2)) AS diff_close,
+               last_value(close) OVER wa - first_value(close) OVER wa AS trending
+        FROM (SELECT DISTINCT * FROM bars)
+        WINDOW w AS (PARTITION BY ticker ORDER BY time),
+               wa AS (PARTITION BY ticker ORDER BY time ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+      )
+    )
+    WHERE max_diff_close < 10 AND trending > 0 AND min_volume > 2000
+      AND ticker NOT IN (SELECT ticker FROM (SELECT DISTINCT * FROM bars) GROUP BY ticker, time HAVING count(*) > 1)
+    """
+    got = sorted(map(tuple, sql_over_bars(bars, sql).collect()))
+    want = sorted(map(tuple, screen.steady_growth_screen(bars).collect()))
+    assert got == want and got
+
+
+def test_preview_and_union(spark):
+    from tickline.operators.selection import preview, union_batches
+
+    rows = [(dt.date(2024, 1, 3), 1.0, 1.0, 1.0, 1.0, 1.0, "B"), (None, 1.0, 1.0, 1.0, 1.0, 1.0, "B"),
+            (dt.date(2024, 1, 2), 1.0, 1.0, 1.0, 1.0, 1.0, "A")]
+    df = spark.createDataFrame(rows, DAILY_BAR_SCHEMA)
+    both = union_batches(df, df)
+    assert both.count() == 6
+    assert [(r.ticker, r.time) for r in preview(both, 3).collect()] == [("A", dt.date(2024, 1, 2)), ("A", dt.date(2024, 1, 2)), ("B", None)]

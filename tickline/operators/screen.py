@@ -79,6 +79,21 @@ def last_close(partition=("ticker",)) -> Column:
     return F.last("close", ignorenulls=False).over(_whole(partition))
 
 
+def net_trend(partition=("ticker",)) -> Column:
+    """``trending``: last close minus first close, in price units."""
+    return last_close(partition) - first_close(partition)
+
+
+def max_abs_change(partition=("ticker",)) -> Column:
+    """``max_diff_close``: the ticker's largest move (a window over ``diff_close``)."""
+    return F.max("diff_close").over(_whole(partition))
+
+
+def least_volume(partition=("ticker",)) -> Column:
+    """``min_volume``: the ticker's smallest non-NULL bar volume."""
+    return F.min("volume").over(_whole(partition))
+
+
 def bar_moves(collapsed: DataFrame, partition=("ticker",)) -> DataFrame:
     """Adds ``lag_close`` and ``diff_close`` to collapsed bars."""
     return collapsed.withColumn("lag_close", previous_close(partition)).withColumn(

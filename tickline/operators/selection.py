@@ -77,3 +77,31 @@ def ingest_coverage(symbols: DataFrame, rows: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("listed"), F.col("n"))), F.lit(0)).cast("bigint").alias("rows_loaded"),
         F.coalesce(F.sum(F.when(F.col("listed").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("rows_outside"),
     )
+
+
+def union_batches(*frames: DataFrame) -> DataFrame:
+    """``UNION ALL`` by column name of per-source extracts; duplicates are kept.
+
+    For many files of one layout, read them in one multi-path scan instead of
+    unioning one frame per file.
+    """
+    if not frames:
+        raise ValueError("union_batches needs at least one frame")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def preview(df: DataFrame, n: int = 20, order_by=("ticker", "time")) -> DataFrame:
+    """The first ``n`` rows in a fixed order (ascending, NULLs first), so a preview can be checked.
+
+    Planned as a distributed top-k: each task keeps its own first ``n``.
+    """
+    return df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by]).limit(n)
+
+
+def sql_over_bars(bars: DataFrame, sql: str, view: str = "bars") -> DataFrame:
+    """Name a frame as a temporary view and run Spark SQL over it."""
+    bars.createOrReplaceTempView(view)
+    return bars.sparkSession.sql(sql)
