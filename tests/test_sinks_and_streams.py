@@ -177,3 +177,20 @@ def test_live_poll_messages(spark, scratch):
     t = spark.createDataFrame(rows, TRADE_SCHEMA).where("ticker = 'AAA'")
     want = {r.poll_time.hour: r.price for r in quotes.scheduled_snapshots(t).collect() if r.poll_time.day == 15}
     assert got == want and F is not None
+
+
+def test_bar_files_load_on_arrival_exactly_once(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    # two landed hourly bar files made up for the test
+    with open(os.path.join(landing, "a.csv"), "w") as f:
+        f.write("Time,O,H,L,C,V,T\n2024-01-15 09:00:00,1,2,0.5,1.5,100,AAA\n2024-01-15 10:00:00,1,2,0.5,oops,100,AAA\n")
+    table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
+    sj.load_bars_on_arrival(spark, landing, table, ckpt)
+    with open(os.path.join(landing, "b.csv"), "w") as f:
+        f.write("time,open,high,low,close,volume,ticker\n2024-01-16 09:00:00,3,3,3,3,5,BBB\n")
+    sj.load_bars_on_arrival(spark, landing, table, ckpt)
+    sj.load_bars_on_arrival(spark, landing, table, ckpt)
+    got = sorted((r.ticker, r.time, r.close) for r in spark.read.parquet(table).collect())
+    assert got == [("AAA", dt.datetime(2024, 1, 15, 9), 1.5), ("AAA", dt.datetime(2024, 1, 15, 10), None),
+                   ("BBB", dt.datetime(2024, 1, 16, 9), 3.0)]
