@@ -4,6 +4,9 @@ import pytest
 
 from tests.helpers import assert_same, duck
 from tickline.plans import bars, quality
+from tickline.plans import screens
+from tickline.plans import io, quotes
+from tickline.plans import jobs, streams
 
 CASES = {
     "hourly_bars": (bars.hourly_bars, bars.HOURLY_BARS_SQL),
@@ -33,7 +36,6 @@ def test_query_matches_sql(spark, request, name, which):
     fn, sql = CASES[name]
     assert_same(fn(spark, tables), duck(tables), sql)
 
-from tickline.plans import screens  # noqa: E402
 
 SCREEN_CASES = {
     "bar_moves": (screens.bar_moves, screens.BAR_MOVES_SQL),
@@ -53,7 +55,6 @@ def test_screen_query_matches_sql(spark, request, name, which):
     fn, sql = SCREEN_CASES[name]
     assert_same(fn(spark, tables), duck(tables), sql)
 
-from tickline.plans import io, quotes  # noqa: E402
 
 FILE_AND_QUOTE_CASES = {
     "read_daily_bar_csv": (io.read_daily_bar_csv, io.READ_DAILY_BAR_CSV_SQL),
@@ -90,7 +91,6 @@ def test_message_rows_match_sql(spark, request, name, which):
     fn, sql, cols = PARTIAL_COLUMN_CASES[name]
     assert_same(fn(spark, tables), duck(tables), sql, cols)
 
-from tickline.plans import jobs, streams  # noqa: E402
 
 JOB_CASES = {
     "daily_rollup_from_hourly": (bars.daily_rollup_from_hourly, bars.DAILY_ROLLUP_FROM_HOURLY_SQL),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickline.operators.bars import distinct_trades, hourly_bars, daily_bars
+from tickline.operators.bars import daily_bars, hourly_bars
 from tickline.operators.screen import collapse_bars
 from tickline.operators.selection import bounded_broadcast
 from tickline.functions.times import trade_date
@@ -69,5 +69,3 @@ def landed_vs_trade_hourly_diff(landed: DataFrame, trades: DataFrame, landed_dat
     status = _status(F.col("_l").isNotNull(), F.col("_t").isNotNull(), "landed", "trades")
     return j.select("ticker", "time", "landed_close", "landed_volume", "trade_close", "trade_volume", status.alias("status"))
 
-
-__all__ = ["vendor_trade_bar_diff", "landed_vs_trade_hourly_diff", "distinct_trades"]

@@ -23,6 +23,9 @@ from tickline.schemas import BAR_COLUMNS, DAILY_BAR_SCHEMA, SCREEN_COLUMNS
 from tickline.sources import sinks
 from tickline.sources.symbols import symbol_list
 from tickline.sources.tables import fresh_location, read_table
+from tickline.plans.bars import _DEDUPED_TRADES, _OHLCV
+from tickline.plans.io import READ_DAILY_BAR_CSV_SQL
+from tickline.plans.screens import _features_sql
 
 
 def _date(value) -> _dt.date:
@@ -157,9 +160,6 @@ def quarter_chart_dataset_job(spark: SparkSession, tables_dir: str, as_of="2024-
 
 
 # DuckDB restatements over views named like the tables; used to check the plans.
-from tickline.plans.bars import _DEDUPED_TRADES, _OHLCV  # noqa: E402
-from tickline.plans.io import READ_DAILY_BAR_CSV_SQL  # noqa: E402
-from tickline.plans.screens import _features_sql  # noqa: E402
 
 
 def _symbols_sql(list_name: str) -> str:

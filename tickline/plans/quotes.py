@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tickline.functions.quotes import decoded_quote
 from tickline.operators import quotes
 from tickline.sources.symbols import symbol_list
 from tickline.sources.tables import read_table
@@ -46,8 +44,6 @@ def hourly_chart_dataset_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quotes.hourly_chart_series(valid, watchlist)
 
 
-__all__ = ["decoded_quote", "F"]
-
 
 # DuckDB restatements over views named like the tables; used to check the plans.
 _WS = "' ' || chr(9) || chr(10) || chr(13)"

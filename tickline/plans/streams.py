@@ -10,6 +10,10 @@ from tickline.sources.symbols import symbol_list
 from tickline.sources.tables import fresh_location, read_table, table_path
 from tickline.streaming import jobs as stream_jobs
 from tickline.streaming.io import parquet_stream
+from tickline.plans.bars import _DEDUPED_TRADES, _OHLCV
+from tickline.plans.io import _field_ok, _lines_sql, _num
+from tickline.plans.jobs import _symbols_sql
+from tickline.plans.quotes import _VALID
 
 
 def _stream(spark, tables_dir, name):
@@ -96,10 +100,6 @@ def live_watchlist_poll_stream(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 # DuckDB restatements over views named like the tables; used to check the plans.
-from tickline.plans.bars import _DEDUPED_TRADES, _OHLCV  # noqa: E402
-from tickline.plans.io import _NUM, _field_ok, _lines_sql, _num  # noqa: E402
-from tickline.plans.jobs import _symbols_sql  # noqa: E402
-from tickline.plans.quotes import _VALID  # noqa: E402
 
 QUOTE_TOPIC_LOAD_JOB_SQL = _VALID + " SELECT ticker, time, price, min(msg_id) AS msg_id FROM valid GROUP BY ticker, time, price"
 
