@@ -69,7 +69,7 @@ def wall_micros(ts) -> Column:
 
 def from_wall_micros(micros) -> Column:
     """The wall-clock timestamp ``micros`` microseconds after 1970-01-01 00:00:00."""
-    epoch = F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    epoch = timestamp_literal(_dt.datetime(1970, 1, 1))
     return F.timestamp_add("MICROSECOND", _col(micros), epoch)
 
 
@@ -114,7 +114,15 @@ def date_literal(value) -> Column:
 
 
 def timestamp_literal(value) -> Column:
-    """A wall-clock TIMESTAMP_NTZ literal from a ``datetime`` or ISO text."""
-    if isinstance(value, str):
-        value = _dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    """A wall-clock TIMESTAMP_NTZ literal from a ``datetime``, a ``date`` (midnight) or ISO text.
+
+    The literal is cast from text: a Python ``datetime`` literal would be read in
+    the session time zone and shifted by its offset.
+    """
+    if isinstance(value, _dt.datetime):
+        text = value.isoformat(sep=" ")
+    elif isinstance(value, _dt.date):
+        text = f"{value.isoformat()} 00:00:00"
+    else:
+        text = str(value)
+    return F.lit(text).cast("timestamp_ntz")

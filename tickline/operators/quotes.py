@@ -7,13 +7,21 @@ shuffle, and the maxima combine map-side before any shuffle.
 
 from __future__ import annotations
 
-import datetime as _dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickline.functions.quotes import decoded_quote, encode_quote
-from tickline.functions.times import at_hour, hour_start, is_weekday, seconds_between, stamp_on_date, trade_date, whole_second
+from tickline.functions.times import (
+    at_hour,
+    hour_start,
+    is_weekday,
+    seconds_between,
+    stamp_on_date,
+    timestamp_literal,
+    trade_date,
+    whole_second,
+)
 from tickline.operators.bars import distinct_trades
 from tickline.operators.selection import restrict_to_symbols
 
@@ -62,7 +70,7 @@ def scheduled_snapshots(trades: DataFrame, hours=POLL_HOURS) -> DataFrame:
 
 def latest_trade_at(trades: DataFrame, poll_time) -> DataFrame:
     """Each ticker's latest priced trade with ``ts <= poll_time``: ticker, ts, seq, price."""
-    pt = F.lit(_dt.datetime.fromisoformat(poll_time) if isinstance(poll_time, str) else poll_time).cast("timestamp_ntz")
+    pt = timestamp_literal(poll_time)
     latest = (
         trades.where((F.col("ts") <= pt) & F.col("price").isNotNull())
         .groupBy("ticker")

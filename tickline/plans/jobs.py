@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickline.functions.times import trade_date
+from tickline.functions.times import timestamp_literal, trade_date
 from tickline.operators import bars as bar_ops
 from tickline.operators import quotes as quote_ops
 from tickline.operators import screen as screen_ops
@@ -38,8 +38,8 @@ def _ts(value) -> _dt.datetime:
 
 def _trade_range(trades: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
     """Trades with date(ts) in [start, end], written as a ts range so the scan can prune."""
-    lo = F.lit(_dt.datetime.combine(start, _dt.time())).cast("timestamp_ntz")
-    hi = F.lit(_dt.datetime.combine(end + _dt.timedelta(days=1), _dt.time())).cast("timestamp_ntz")
+    lo = timestamp_literal(start)
+    hi = timestamp_literal(end + _dt.timedelta(days=1))
     return trades.where((F.col("ts") >= lo) & (F.col("ts") < hi))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickline.functions.moves import pct_change
+from tickline.functions.times import timestamp_literal
 from tickline.operators import bars as bar_ops
 from tickline.operators import screen as screen_ops
 from tickline.operators.selection import restrict_to_symbols
@@ -172,8 +173,8 @@ def screen_from_trades(
     as_of_d = _dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
     start = as_of_d - _dt.timedelta(days=days)
     in_range = trades.where(
-        (F.col("ts") >= F.lit(_dt.datetime.combine(start, _dt.time())).cast("timestamp_ntz"))
-        & (F.col("ts") < F.lit(_dt.datetime.combine(as_of_d + _dt.timedelta(days=1), _dt.time())).cast("timestamp_ntz"))
+        (F.col("ts") >= timestamp_literal(start))
+        & (F.col("ts") < timestamp_literal(as_of_d + _dt.timedelta(days=1)))
     )
     bars = bar_ops.daily_bars(restrict_to_symbols(in_range, universe))
     return screen_ops.steady_growth_screen(bars, limit_pct, min_gain, floor)
