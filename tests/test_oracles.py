@@ -45,6 +45,8 @@ SCREEN_CASES = {
     "screen_threshold_sweep": (screens.screen_threshold_sweep, screens.SCREEN_THRESHOLD_SWEEP_SQL),
     "quarterly_growth_screen": (screens.quarterly_growth_screen, screens.QUARTERLY_GROWTH_SCREEN_SQL),
     "screen_history_by_week": (screens.screen_history_by_week, screens.SCREEN_HISTORY_BY_WEEK_SQL),
+    "screen_membership_changes": (screens.screen_membership_changes, screens.SCREEN_MEMBERSHIP_CHANGES_SQL),
+    "screen_forward_returns": (screens.screen_forward_returns, screens.SCREEN_FORWARD_RETURNS_SQL),
 }
 
 

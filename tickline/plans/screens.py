@@ -329,3 +329,31 @@ SELECT as_of, ticker, count(*) AS n_bars, any_value(min_volume) AS min_volume FR
 WHERE max_diff_close < 10 AND trending > 0 AND min_volume > 2000
 GROUP BY as_of, ticker
 """
+
+
+def _weekly_passes_sql(from_date: str, to_date: str) -> str:
+    """CTEs ending in ``pass``: (as_of, ticker, base, last_time) for each Friday's passing tickers."""
+    return f"""WITH fr AS (SELECT CAST(f AS DATE) AS as_of
+            FROM generate_series(DATE '{from_date}', DATE '{to_date}', INTERVAL 1 DAY) g(f) WHERE isodow(f) = 5),
+src AS (SELECT fr.as_of, b.* FROM fr JOIN daily_bars b ON b.time BETWEEN fr.as_of - INTERVAL 360 DAY AND fr.as_of),
+{_features_sql("SELECT * FROM src", "as_of, ticker")},
+pass AS (SELECT as_of, ticker, any_value(last_close) AS base, max(time) AS last_time FROM feat
+         WHERE max_diff_close < 10 AND trending > 0 AND min_volume > 2000 GROUP BY as_of, ticker)"""
+
+
+SCREEN_MEMBERSHIP_CHANGES_SQL = _weekly_passes_sql("2023-12-01", "2024-03-01") + """,
+prev AS (SELECT as_of + INTERVAL 7 DAY AS as_of, ticker FROM pass WHERE as_of < (SELECT max(as_of) FROM fr))
+SELECT CAST(coalesce(p.as_of, q.as_of) AS DATE) AS as_of, coalesce(p.ticker, q.ticker) AS ticker,
+       CASE WHEN p.ticker IS NULL THEN 'left' ELSE 'entered' END AS change
+FROM pass p FULL OUTER JOIN prev q ON p.as_of = q.as_of AND p.ticker = q.ticker
+WHERE (p.ticker IS NULL OR q.ticker IS NULL) AND coalesce(p.as_of, q.as_of) > (SELECT min(as_of) FROM fr)
+"""
+
+SCREEN_FORWARD_RETURNS_SQL = _weekly_passes_sql("2023-09-01", "2024-01-26") + """,
+dated AS (SELECT ticker, time, min(close) AS close FROM daily_bars WHERE time IS NOT NULL GROUP BY ticker, time),
+idx AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY time) AS i FROM dated)
+SELECT p.as_of, p.ticker, p.base, f.close AS future,
+       (f.close - p.base) * 100 / nullif(p.base, 0) AS ret_pct
+FROM pass p JOIN idx b ON b.ticker = p.ticker AND b.time = p.last_time
+LEFT JOIN idx f ON f.ticker = p.ticker AND f.i = b.i + 20
+"""
