@@ -279,23 +279,27 @@ def fridays(from_date, to_date) -> list:
 
 
 def as_of_windows(collapsed: DataFrame, as_ofs, days: int = 360) -> DataFrame:
-    """Collapsed bars copied into every ``[as_of - days, as_of]`` window that holds them.
+    """Collapsed bars copied into every weekly ``[as_of - days, as_of]`` window that holds them.
 
-    Each bar goes to at most one window per listed date, so the copy factor is
-    bounded by the schedule, and all windows are screened in one job with one
-    shuffle instead of one job per date.
+    ``as_ofs`` are consecutive dates seven days apart (the Fridays of a range).
+    A bar dated ``t`` belongs to the as-of dates in ``[t, t + days]``; they are
+    generated arithmetically with ``sequence``, so each bar costs work in
+    proportion to its copies (at most ``days / 7 + 1``), however long the range.
+    All windows are then screened in one job with one shuffle.
     """
     import datetime as _dt
 
     if not as_ofs:
         return collapsed.where(F.lit(False)).withColumn("as_of", F.lit(None).cast("date"))
-    lo = min(as_ofs) - _dt.timedelta(days=days)
-    hi = max(as_ofs)
-    dates = F.array(*[F.lit(d) for d in as_ofs])
+    first, last = min(as_ofs), max(as_ofs)
+    lo = first - _dt.timedelta(days=days)
     t = F.col("time")
-    covering = F.filter(dates, lambda a: (t >= F.date_sub(a, days)) & (t <= a))
+    offset = F.pmod(F.lit(first.toordinal()) - (F.unix_date(t) + F.lit(_dt.date(1970, 1, 1).toordinal())), F.lit(7))
+    start = F.greatest(F.date_add(t, offset.cast("int")), F.lit(first))
+    stop = F.least(F.date_add(t, days), F.lit(last))
+    covering = F.when(start <= stop, F.sequence(start, stop, F.expr("INTERVAL 7 DAYS")))
     return (
-        collapsed.where(t.isNotNull() & (t >= F.lit(lo)) & (t <= F.lit(hi)))
+        collapsed.where(t.isNotNull() & (t >= F.lit(lo)) & (t <= F.lit(last)))
         .withColumn("as_of", F.explode(covering))
     )
 

@@ -30,9 +30,13 @@ def land_session(bars: DataFrame, path: str, partition_col: str = "session_date"
 
     Dynamic partition overwrite replaces exactly the dates present in ``bars``
     and leaves every other date untouched, so re-landing a date is idempotent.
+    A session's bars are bounded by tickers times trading hours, so they are
+    gathered into one task per date first: one file per date instead of one per
+    task and date.
     """
     (
-        bars.write.mode("overwrite")
+        bars.repartition(partition_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .format(format)
