@@ -17,7 +17,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, BooleanType, DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import BinaryType, BooleanType, DateType, IntegerType, DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from tickline.functions.quotes import decoded_quote, encode_quote
 from tickline.functions.times import at_hour, from_wall_micros, is_weekday, seconds_between, trade_date, wall_micros, whole_second
@@ -107,10 +107,10 @@ def current_quote_table(spark: SparkSession, log_path: str) -> DataFrame:
 # ------------------------------------------------------------ landed bar files
 
 LANDED_BAR_SCHEMA = StructType(
-    HOURLY_BAR_SCHEMA.fields + [StructField("file_name", StringType()), StructField("line_no", LongType())]
+    HOURLY_BAR_SCHEMA.fields + [StructField("file_name", StringType()), StructField("line_no", IntegerType())]
 )
 REJECTED_LINE_SCHEMA = StructType(
-    [StructField("file_name", StringType()), StructField("line_no", LongType()), StructField("reason", StringType()), StructField("line", StringType())]
+    [StructField("file_name", StringType()), StructField("line_no", IntegerType()), StructField("reason", StringType()), StructField("line", StringType())]
 )
 
 
