@@ -158,13 +158,21 @@ def passes(limit_pct=LIMIT_PCT, min_gain=MIN_GAIN, floor=FLOOR) -> Column:
 
 
 def steady_growth_screen(
-    bars: DataFrame, limit_pct: float = LIMIT_PCT, min_gain: float = MIN_GAIN, floor: float = FLOOR
+    bars: DataFrame,
+    limit_pct: float = LIMIT_PCT,
+    min_gain: float = MIN_GAIN,
+    floor: float = FLOOR,
+    unique_keys: bool = False,
 ) -> DataFrame:
     """Every bar of the tickers that are stable, rising and liquid.
 
     Columns: time, ticker, close, min_volume. One row per distinct bar.
+    ``unique_keys=True`` declares that ``bars`` already has one row per
+    (ticker, time), as bars built by aggregation do; the collapse step and its
+    shuffle are then skipped.
     """
-    features = screen_features(collapse_bars(bars))
+    collapsed = bars.withColumn("conflict", F.lit(False)) if unique_keys else collapse_bars(bars)
+    features = screen_features(collapsed)
     return screen_projection(features.where(passes(limit_pct, min_gain, floor)))
 
 

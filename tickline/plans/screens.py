@@ -177,7 +177,7 @@ def screen_from_trades(
         & (F.col("ts") < timestamp_literal(as_of_d + _dt.timedelta(days=1)))
     )
     bars = bar_ops.daily_bars(restrict_to_symbols(in_range, universe))
-    return screen_ops.steady_growth_screen(bars, limit_pct, min_gain, floor)
+    return screen_ops.steady_growth_screen(bars, limit_pct, min_gain, floor, unique_keys=True)
 
 
 def daily_top_movers(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
