@@ -13,6 +13,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="tickline-warehouse-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
