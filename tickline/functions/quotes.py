@@ -1,8 +1,8 @@
 """Quote messages: UTF-8 JSON objects ``{"ticker": ..., "time": "yyyy-MM-dd HH:mm:ss", "price": ...}``.
 
-Decoding is strict. A body must be valid UTF-8 and one JSON object that a
-standard parser accepts (no single quotes, ``nan`` or ``None``, no duplicate
-keys); ``ticker`` must be a non-empty JSON string, ``time`` a string of exactly
+Decoding is strict. A body must be valid UTF-8 and exactly one JSON object that
+a standard parser accepts (no single quotes, ``nan`` or ``None``, no duplicate
+keys, nothing after the object); ``ticker`` must be a non-empty JSON string, ``time`` a string of exactly
 ``yyyy-MM-dd HH:mm:ss`` naming a real time, and ``price`` a JSON number. Other
 keys and key order do not matter. Parsing goes through Spark's VARIANT type,
 which keeps each value's JSON type so that ``5`` is not taken for ``"5"``.
@@ -37,7 +37,10 @@ def decoded_quote(value) -> Column:
     """
     body = _col(value)
     text = body.cast("string")
-    doc = F.when(F.is_valid_utf8(text), F.try_parse_json(text))
+    # Exactly one JSON value: wrapped in brackets it must be a one-element array
+    # (text after a complete object makes the array invalid).
+    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    doc = F.when(F.is_valid_utf8(text) & F.coalesce(single, F.lit(False)), F.try_parse_json(text))
     is_object = F.schema_of_variant(doc).startswith("OBJECT")
     ticker_v = F.try_variant_get(doc, "$.ticker", "variant")
     time_v = F.try_variant_get(doc, "$.time", "variant")
