@@ -19,10 +19,13 @@ is bounded by the calendar, not by how many copies a feed delivered.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickline.functions.moves import abs_pct_move
+from tickline.functions.moves import abs_pct_move, pct_move
+from tickline.operators.selection import months_back, trailing_range
 from tickline.schemas import PRICE_COLUMNS, SCREEN_COLUMNS
 
 LIMIT_PCT = 10.0
@@ -239,9 +242,6 @@ def quarterly_growth_screen(
     absolute move is at most ``limit_pct`` (a NaN move fails), it has at least
     one move, and its smallest volume is at least ``floor``.
     """
-    from tickline.functions.moves import pct_move
-    from tickline.operators.selection import months_back, trailing_range
-    import datetime as _dt
 
     as_of_d = _dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
     start = months_back(as_of_d, months)
@@ -273,7 +273,6 @@ def quarterly_growth_screen(
 
 def fridays(from_date, to_date) -> list:
     """The Fridays in ``[from_date, to_date]``; a schedule parameter, not data."""
-    import datetime as _dt
 
     start = _dt.date.fromisoformat(from_date) if isinstance(from_date, str) else from_date
     end = _dt.date.fromisoformat(to_date) if isinstance(to_date, str) else to_date
@@ -295,7 +294,6 @@ def as_of_windows(collapsed: DataFrame, as_ofs, days: int = 360) -> DataFrame:
     proportion to its copies (at most ``days / 7 + 1``), however long the range.
     All windows are then screened in one job with one shuffle.
     """
-    import datetime as _dt
 
     if not as_ofs:
         return collapsed.where(F.lit(False)).withColumn("as_of", F.lit(None).cast("date"))

@@ -20,12 +20,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, DateType, IntegerType, DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from tickline.functions.quotes import decoded_quote, encode_quote
-from tickline.functions.times import at_hour, from_wall_micros, is_weekday, seconds_between, trade_date, wall_micros, whole_second
+from tickline.functions.times import (
+    at_hour,
+    from_wall_micros,
+    hour_start,
+    is_weekday,
+    seconds_between,
+    trade_date,
+    wall_micros,
+    whole_second,
+)
 from tickline.operators import bars as bar_ops
 from tickline.operators import screen as screen_ops
 from tickline.operators.quotes import POLL_HOURS, distinct_quotes
 from tickline.operators.selection import bounded_broadcast, restrict_to_symbols
-from tickline.schemas import BAR_COLUMNS, HOURLY_BAR_SCHEMA, PRICE_COLUMNS
+from tickline.schemas import BAR_COLUMNS, DAILY_BAR_SCHEMA, HOURLY_BAR_SCHEMA, PRICE_COLUMNS, bar_schema
 from tickline.sources.bar_csv import accepted_hourly_lines
 from tickline.streaming.io import batch_writer, ensure_log, latest_per_key, read_log, run_available
 
@@ -140,8 +149,6 @@ def landed_bar_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 def load_bars_on_arrival(spark: SparkSession, csv_folder: str, table_path: str, checkpoint: str, resolution: str = "1H") -> None:
     """Add each newly landed bar CSV file to the bar table (file sink, exactly once)."""
-    from tickline.schemas import bar_schema
-
     stream = spark.readStream.schema(bar_schema(resolution)).option("header", True).csv(csv_folder)
     run_available(stream.writeStream.format("parquet").option("path", table_path), checkpoint)
 
@@ -253,8 +260,6 @@ INGEST_NEW_SCHEMA = StructType(
 
 
 def _arrival_hour() -> Column:
-    from tickline.functions.times import hour_start
-
     return hour_start("received_at")
 
 
@@ -389,8 +394,6 @@ def continuous_screen(bars: DataFrame, store_path: str, result_log: str, checkpo
     (a marker row plus the passing rows). A ticker's latest evaluation is its state.
     """
     spark = bars.sparkSession
-    from tickline.schemas import DAILY_BAR_SCHEMA
-
     ensure_log(spark, store_path, DAILY_BAR_SCHEMA)
     ensure_log(spark, result_log, SCREEN_LOG_SCHEMA)
 
