@@ -10,7 +10,7 @@ which keeps each value's JSON type so that ``5`` is not taken for ``"5"``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickline.functions.text import HOUR_TIME
@@ -29,44 +29,82 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def decoded_quote(value) -> Column:
-    """A struct ``(ticker, time, price, reason)`` for a message body.
-
-    ``reason`` is NULL for a valid quote; otherwise it names the first failed
-    check (not_json, no_ticker, bad_time, bad_price) and the other fields are NULL.
-    """
-    body = _col(value)
-    text = body.cast("string")
-    # Exactly one JSON value: wrapped in brackets it must be a one-element array
-    # (text after a complete object makes the array invalid).
-    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    doc = F.when(F.is_valid_utf8(text) & F.coalesce(single, F.lit(False)), F.try_parse_json(text))
-    is_object = F.schema_of_variant(doc).startswith("OBJECT")
+def _checks(doc: Column):
+    """Per-field checks and parsed values over a parsed document column."""
     ticker_v = F.try_variant_get(doc, "$.ticker", "variant")
     time_v = F.try_variant_get(doc, "$.time", "variant")
     price_v = F.try_variant_get(doc, "$.price", "variant")
     ticker = F.try_variant_get(doc, "$.ticker", "string")
     time_text = F.try_variant_get(doc, "$.time", "string")
     price = F.try_variant_get(doc, "$.price", "double")
-    ticker_ok = (F.schema_of_variant(ticker_v) == "STRING") & (F.length(ticker) > 0)
     time_ts = time_text.try_cast("timestamp_ntz")
-    time_ok = (F.schema_of_variant(time_v) == "STRING") & time_text.rlike(HOUR_TIME) & time_ts.isNotNull()
-    price_ok = F.schema_of_variant(price_v).rlike(_NUMBER_TYPE) & price.isNotNull()
+    return {
+        "_is_object": F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False)),
+        "_ticker_ok": F.coalesce((F.schema_of_variant(ticker_v) == "STRING") & (F.length(ticker) > 0), F.lit(False)),
+        "_time_ok": F.coalesce(
+            (F.schema_of_variant(time_v) == "STRING") & time_text.rlike(HOUR_TIME) & time_ts.isNotNull(), F.lit(False)
+        ),
+        "_price_ok": F.coalesce(F.schema_of_variant(price_v).rlike(_NUMBER_TYPE) & price.isNotNull(), F.lit(False)),
+        "_ticker": ticker,
+        "_time": time_ts,
+        "_price": price,
+    }
+
+
+def _parsed(value) -> Column:
+    """The message body as a VARIANT when it is UTF-8 and exactly one JSON value, else NULL."""
+    text = _col(value).cast("string")
+    # Exactly one JSON value: wrapped in brackets it must be a one-element array
+    # (text after a complete object makes the array invalid).
+    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(F.is_valid_utf8(text) & F.coalesce(single, F.lit(False)), F.try_parse_json(text))
+
+
+def _packed(doc: Column, checks: dict) -> Column:
     reason = (
-        F.when(doc.isNull() | ~F.coalesce(is_object, F.lit(False)), F.lit(NOT_JSON))
-        .when(~F.coalesce(ticker_ok, F.lit(False)), F.lit(NO_TICKER))
-        .when(~F.coalesce(time_ok, F.lit(False)), F.lit(BAD_TIME))
-        .when(~F.coalesce(price_ok, F.lit(False)), F.lit(BAD_PRICE))
+        F.when(doc.isNull() | ~checks["_is_object"], F.lit(NOT_JSON))
+        .when(~checks["_ticker_ok"], F.lit(NO_TICKER))
+        .when(~checks["_time_ok"], F.lit(BAD_TIME))
+        .when(~checks["_price_ok"], F.lit(BAD_PRICE))
     )
     valid = reason.isNull()
     return F.struct(
-        F.when(valid, ticker).alias("ticker"),
-        F.when(valid, time_ts).alias("time"),
-        F.when(valid, price).alias("price"),
+        F.when(valid, checks["_ticker"]).alias("ticker"),
+        F.when(valid, checks["_time"]).alias("time"),
+        F.when(valid, checks["_price"]).alias("price"),
         reason.alias("reason"),
     )
 
 
+def decoded_quote(value) -> Column:
+    """A struct ``(ticker, time, price, reason)`` for a message body.
+
+    ``reason`` is NULL for a valid quote; otherwise it names the first failed
+    check (not_json, no_ticker, bad_time, bad_price) and the other fields are NULL.
+    As one expression the parse is repeated for every field; over a frame,
+    ``with_decoded_quote`` parses each body once.
+    """
+    doc = _parsed(value)
+    return _packed(doc, _checks(doc))
+
+
+def with_decoded_quote(df: DataFrame, value_col: str = "value", out: str = "q") -> DataFrame:
+    """``df`` with a ``(ticker, time, price, reason)`` struct column ``out`` decoded from ``value_col``.
+
+    The parsed document and the field checks are separate columns, so the
+    optimizer keeps one parse per message instead of inlining it into every use.
+    """
+    staged = df.withColumn("_doc", _parsed(value_col))
+    checks = _checks(F.col("_doc"))
+    staged = staged.withColumns(checks)
+    packed = _packed(F.col("_doc"), {k: F.col(k) for k in checks})
+    # The decoded struct leaves through a generator: filters on it (valid only,
+    # reason) then stay above the parse instead of being pushed below it with
+    # the whole parse inlined into the predicate.
+    generated = staged.select(*df.columns, F.inline(F.array(F.struct(packed.alias("_decoded")))))
+    return generated.withColumnRenamed("_decoded", out)
+
+
 def quote_json(ticker, time, price) -> Column:
     """The JSON text of a quote; ``time`` is written as ``yyyy-MM-dd HH:mm:ss``."""
     return F.to_json(

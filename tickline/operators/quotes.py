@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickline.functions.quotes import decoded_quote, encode_quote
+from tickline.functions.quotes import encode_quote, with_decoded_quote
 from tickline.functions.times import (
     at_hour,
     hour_start,
@@ -101,14 +101,14 @@ def watchlist_quotes(trades: DataFrame, watchlist: DataFrame, poll_time) -> Data
 
 def decode_quotes(messages: DataFrame) -> DataFrame:
     """Every message as ``msg_id, ticker, time, price, reason``; reason NULL means valid."""
-    return messages.select("msg_id", decoded_quote("value").alias("q")).select(
+    return with_decoded_quote(messages.select("msg_id", "value")).select(
         "msg_id", "q.ticker", "q.time", "q.price", "q.reason"
     )
 
 
 def valid_quotes(messages: DataFrame, keep=("msg_id",)) -> DataFrame:
     """Valid decoded quotes with the listed message columns kept."""
-    decoded = messages.select(*keep, decoded_quote("value").alias("q"))
+    decoded = with_decoded_quote(messages.select(*keep, "value"))
     return decoded.where(F.col("q.reason").isNull()).select(*keep, "q.ticker", "q.time", "q.price")
 
 

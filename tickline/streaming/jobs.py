@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, DateType, IntegerType, DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
-from tickline.functions.quotes import decoded_quote, encode_quote
+from tickline.functions.quotes import encode_quote, with_decoded_quote
 from tickline.functions.times import (
     at_hour,
     from_wall_micros,
@@ -77,7 +77,7 @@ def load_quote_topic(messages: DataFrame, table_path: str, quarantine_path: str,
     spark = messages.sparkSession
     ensure_log(spark, table_path, QUOTE_TABLE_SCHEMA)
     ensure_log(spark, quarantine_path, QUARANTINE_SCHEMA)
-    decoded = messages.select("msg_id", decoded_quote("value").alias("q"))
+    decoded = with_decoded_quote(messages.select("msg_id", "value")).drop("value")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         valid = batch.where(F.col("q.reason").isNull()).select("q.ticker", "q.time", "q.price", "msg_id")
@@ -99,7 +99,7 @@ def upsert_latest_quotes(messages: DataFrame, log_path: str, checkpoint: str) ->
     A streaming aggregation in update mode holds one row of state per ticker;
     each batch appends the tickers it changed.
     """
-    valid = messages.select("msg_id", decoded_quote("value").alias("q")).where(F.col("q.reason").isNull())
+    valid = with_decoded_quote(messages.select("msg_id", "value")).where(F.col("q.reason").isNull())
     best = valid.groupBy(F.col("q.ticker").alias("ticker")).agg(
         F.max(F.struct(F.col("q.time").alias("time"), F.col("q.price").alias("price"), (-F.col("msg_id")).alias("neg_id"))).alias("s")
     )
