@@ -80,10 +80,14 @@ def load_quote_topic(messages: DataFrame, table_path: str, quarantine_path: str,
     decoded = with_decoded_quote(messages.select("msg_id", "value")).drop("value")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        valid = batch.where(F.col("q.reason").isNull()).select("q.ticker", "q.time", "q.price", "msg_id")
-        distinct_quotes(valid).write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
-        bad = batch.where(F.col("q.reason").isNotNull()).select("msg_id", F.col("q.reason").alias("reason"))
-        bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+        batch.persist()  # one decode feeds both outputs of the micro-batch
+        try:
+            valid = batch.where(F.col("q.reason").isNull()).select("q.ticker", "q.time", "q.price", "msg_id")
+            distinct_quotes(valid).write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+            bad = batch.where(F.col("q.reason").isNotNull()).select("msg_id", F.col("q.reason").alias("reason"))
+            bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
     run_available(decoded.writeStream.foreachBatch(write), checkpoint)
 
@@ -134,11 +138,15 @@ def load_landed_bar_lines(lines: DataFrame, table_path: str, rejects_path: str,
     ensure_log(spark, rejects_path, REJECTED_LINE_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        good, bad = accepted_hourly_lines(batch, prefix)
-        good.select(*[f.name for f in LANDED_BAR_SCHEMA.fields]).write.mode("overwrite").parquet(
-            f"{table_path}/batch_id={batch_id}"
-        )
-        bad.write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}")
+        batch.persist()  # the micro-batch feeds both the table and the rejects
+        try:
+            good, bad = accepted_hourly_lines(batch, prefix)
+            good.select(*[f.name for f in LANDED_BAR_SCHEMA.fields]).write.mode("overwrite").parquet(
+                f"{table_path}/batch_id={batch_id}"
+            )
+            bad.write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
     run_available(lines.writeStream.foreachBatch(write), checkpoint)
 
