@@ -34,8 +34,11 @@ def daily_rollup_from_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     rolled = bar_ops.rollup_to_daily(bar_ops.hourly_bars(trades, dedupe=False))
     direct = bar_ops.daily_bars(trades, dedupe=False)
     cols = ["open", "high", "low", "close", "volume"]
-    d = direct.select("ticker", "time", *[F.col(c).alias(f"_d_{c}") for c in cols])
-    j = rolled.join(d, ["ticker", "time"], "left")
+    d = direct.select(F.col("ticker").alias("_d_ticker"), F.col("time").alias("_d_time"), *[F.col(c).alias(f"_d_{c}") for c in cols])
+    # A null-safe key keeps the optimizer from adding a not-null filter to one side
+    # only, so both sides stay identical down to the de-duplication and share it.
+    key = F.col("ticker").eqNullSafe(F.col("_d_ticker")) & F.col("time").eqNullSafe(F.col("_d_time"))
+    j = rolled.join(d, key, "left")
     same = F.lit(True)
     for c in cols:
         same = same & F.col(c).eqNullSafe(F.col(f"_d_{c}"))
