@@ -94,10 +94,11 @@ def screen_threshold_sweep(
     return counts.select(F.inline(rows))
 
 
-def _weekly_passes(bars: DataFrame, from_date, to_date, days=360) -> DataFrame:
-    """(as_of, ticker, n_bars, min_volume, last_close) for every Friday and passing ticker."""
+def _weekly_passes(collapsed: DataFrame, from_date, to_date, days=360) -> DataFrame:
+    """(as_of, ticker, n_bars, min_volume, base, last_time) for every Friday and passing ticker,
+    from bars already collapsed per (ticker, time)."""
     as_ofs = screen_ops.fridays(from_date, to_date)
-    features = screen_ops.screens_as_of(screen_ops.collapse_bars(bars), as_ofs, days)
+    features = screen_ops.screens_as_of(collapsed, as_ofs, days)
     return (
         features.where(screen_ops.passes())
         .groupBy("as_of", "ticker")
@@ -112,8 +113,8 @@ def _weekly_passes(bars: DataFrame, from_date, to_date, days=360) -> DataFrame:
 
 def screen_history_by_week(spark: SparkSession, tables_dir: str, from_date="2023-12-01", to_date="2024-03-01", days=360) -> DataFrame:
     """The tickers that passed the 360-day screen on each Friday of a range."""
-    bars = read_table(spark, tables_dir, "daily_bars")
-    return _weekly_passes(bars, from_date, to_date, days).select("as_of", "ticker", "n_bars", "min_volume")
+    collapsed = screen_ops.collapse_bars(read_table(spark, tables_dir, "daily_bars"))
+    return _weekly_passes(collapsed, from_date, to_date, days).select("as_of", "ticker", "n_bars", "min_volume")
 
 
 def screen_membership_changes(spark: SparkSession, tables_dir: str, from_date="2023-12-01", to_date="2024-03-01", days=360) -> DataFrame:
@@ -122,7 +123,7 @@ def screen_membership_changes(spark: SparkSession, tables_dir: str, from_date="2
     as_ofs = screen_ops.fridays(from_date, to_date)
     if len(as_ofs) < 2:
         return spark.createDataFrame([], "as_of date, ticker string, change string")
-    passing = _weekly_passes(bars, from_date, to_date, days).select("as_of", "ticker")
+    passing = _weekly_passes(screen_ops.collapse_bars(bars), from_date, to_date, days).select("as_of", "ticker")
     now = passing.withColumn("_now", F.lit(True))
     before = passing.where(F.col("as_of") < F.lit(as_ofs[-1])).select(
         F.date_add("as_of", 7).alias("as_of"), "ticker", F.lit(True).alias("_before")
@@ -137,10 +138,9 @@ def screen_forward_returns(
 ) -> DataFrame:
     """Backtest: for each Friday's passing tickers, the percent change of close
     from the last bar on or before the Friday to the ``horizon``-th bar after it."""
-    bars = read_table(spark, tables_dir, "daily_bars")
-    passing = _weekly_passes(bars, from_date, to_date, days)
-    collapsed = screen_ops.collapse_bars(bars.where(F.col("time").isNotNull()))
-    indexed = collapsed.select(
+    collapsed = screen_ops.collapse_bars(read_table(spark, tables_dir, "daily_bars"))
+    passing = _weekly_passes(collapsed, from_date, to_date, days)
+    indexed = collapsed.where(F.col("time").isNotNull()).select(
         "ticker",
         "time",
         "close",
