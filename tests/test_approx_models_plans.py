@@ -96,3 +96,15 @@ def test_screen_plan_stays_in_the_jvm(spark, sf001):
 def test_date_cut_reaches_the_scan(spark, sf001):
     plan = _plan(screens.screen_from_trades(spark, sf001))
     assert "PushedFilters: [IsNotNull(ts), GreaterThanOrEqual(ts" in plan
+
+
+def test_command_line_lists_every_job_and_runs_one(spark, sf001, scratch):
+    import os
+
+    from tickline.__main__ import available_jobs, main
+
+    jobs = available_jobs()
+    assert "steady_growth_screen" in jobs and "live_hourly_bar_job" in jobs and len(jobs) == 69
+    out = os.path.join(scratch, "screen")
+    assert main(["steady_growth_screen", sf001, out]) == 0
+    assert spark.read.parquet(out).count() == screens.steady_growth_screen(spark, sf001).count()

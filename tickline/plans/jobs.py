@@ -43,11 +43,11 @@ def _trade_range(trades: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame
     return trades.where((F.col("ts") >= lo) & (F.col("ts") < hi))
 
 
-def universe_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _universe(spark: SparkSession, tables_dir: str) -> DataFrame:
     return symbol_list(read_table(spark, tables_dir, "symbol_files"), "universe")
 
 
-def watchlist_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _watchlist(spark: SparkSession, tables_dir: str) -> DataFrame:
     return symbol_list(read_table(spark, tables_dir, "symbol_files"), "watchlist")
 
 
@@ -65,7 +65,7 @@ def weekly_growth_screen_job(spark: SparkSession, tables_dir: str, as_of="2024-0
     table = table or _table_name("weekly_screen")
     weekly_screen(
         read_table(spark, tables_dir, "daily_bars"),
-        universe_of(spark, tables_dir),
+        _universe(spark, tables_dir),
         _date(as_of),
         days,
         fresh_location(spark, "weekly-snapshot"),
@@ -87,7 +87,7 @@ def history_snapshot_job(spark: SparkSession, tables_dir: str, as_of="2024-03-01
 
     The universe symbols that yielded no bar are written beside it.
     """
-    universe = universe_of(spark, tables_dir)
+    universe = _universe(spark, tables_dir)
     history = build_history(read_table(spark, tables_dir, "trades"), universe, as_of, days)
     location = fresh_location(spark, "history")
     sinks.land_snapshot(history, f"{location}/snapshot")
@@ -112,7 +112,7 @@ def session_bars_landing_job(spark: SparkSession, tables_dir: str, session_date=
     Side outputs beside the landing: universe symbols without trades that day and
     the counts of symbols requested, loaded and missing and rows loaded.
     """
-    universe = universe_of(spark, tables_dir)
+    universe = _universe(spark, tables_dir)
     bars = session_bars(read_table(spark, tables_dir, "trades"), universe, session_date)
     location = fresh_location(spark, "sessions")
     sinks.land_session(bars, f"{location}/bars")
@@ -131,7 +131,7 @@ def session_backfill_job(spark: SparkSession, tables_dir: str, from_date="2024-0
     each date's partition is replaced as a whole, so a rerun or a resumed run of
     any sub-range leaves no date twice and none missing.
     """
-    universe = universe_of(spark, tables_dir)
+    universe = _universe(spark, tables_dir)
     bars = session_bars(read_table(spark, tables_dir, "trades"), universe, from_date, to_date)
     location = fresh_location(spark, "backfill")
     sinks.land_session(bars, location)
@@ -140,7 +140,7 @@ def session_backfill_job(spark: SparkSession, tables_dir: str, from_date="2024-0
 
 def watchlist_quote_poll_job(spark: SparkSession, tables_dir: str, poll_time="2024-01-15 10:00:00") -> DataFrame:
     """One poll: each watched ticker's latest trade at ``poll_time``, encoded and published."""
-    quotes = quote_ops.watchlist_quotes(read_table(spark, tables_dir, "trades"), watchlist_of(spark, tables_dir), _ts(poll_time))
+    quotes = quote_ops.watchlist_quotes(read_table(spark, tables_dir, "trades"), _watchlist(spark, tables_dir), _ts(poll_time))
     location = fresh_location(spark, "poll")
     quotes.write.mode("overwrite").parquet(f"{location}/quotes")
     published = spark.read.parquet(f"{location}/quotes")
@@ -153,7 +153,7 @@ def quarter_chart_dataset_job(spark: SparkSession, tables_dir: str, as_of="2024-
     after screening (cutting first would change who passes)."""
     as_of_d = _date(as_of)
     bars = read_table(spark, tables_dir, "daily_bars")
-    window = trailing_range(restrict_to_symbols(bars, universe_of(spark, tables_dir)), as_of_d, days)
+    window = trailing_range(restrict_to_symbols(bars, _universe(spark, tables_dir)), as_of_d, days)
     passed = screen_ops.steady_growth_screen(window)
     start = months_back(as_of_d, months)
     return passed.where(F.col("time").between(F.lit(start), F.lit(as_of_d))).select("time", "ticker", "close")
