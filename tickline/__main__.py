@@ -1,6 +1,6 @@
 """Run one job from the command line and write its result as parquet.
 
-    spark-submit --master yarn -m tickline steady_growth_screen s3a://bucket/tables s3a://bucket/out/screen
+    spark-submit --py-files tickline.zip tickline/__main__.py steady_growth_screen s3a://bucket/tables s3a://bucket/out/screen
     python -m tickline hourly_bars /data/tables /data/out/hourly --set spark.sql.shuffle.partitions=64
 
 Jobs are the functions of ``tickline.plans`` that take ``(spark, tables_dir)``;
