@@ -235,7 +235,7 @@ def moves_table(bars: DataFrame) -> DataFrame:
 def quarterly_growth_screen(
     bars: DataFrame, as_of, months: int = 3, limit_pct: float = LIMIT_PCT, floor: float = 1000.0
 ) -> DataFrame:
-    """The screen as the product description words it, over the last ``months`` months.
+    """The quarterly variant of the screen, over the last ``months`` calendar months.
 
     Bars are cut to ``[as_of - months, as_of]`` first. A ticker passes when the
     exact decimal mean of its signed, rounded moves is above zero, its largest

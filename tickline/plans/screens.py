@@ -50,7 +50,7 @@ def preview_screen(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFra
 def quarterly_growth_screen(
     spark: SparkSession, tables_dir: str, as_of="2024-03-01", months=3, limit_pct=10.0, floor=1000.0
 ) -> DataFrame:
-    """The README's wording of the screen: last quarter, positive average move,
+    """The quarterly variant of the screen: last three months, positive average move,
     no move above ``limit_pct``, volume at least ``floor``."""
     bars = read_table(spark, tables_dir, "daily_bars")
     return screen_ops.quarterly_growth_screen(bars, as_of, months, limit_pct, floor)
