@@ -19,23 +19,20 @@ from pyspark.sql.types import LongType, StructField, StructType
 BATCH_COL = "batch_id"
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
-
-
 def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming frame over parquet files: a folder, or one file in its folder.
 
     The schema is taken from the current files once, so later files must match it.
+    A file stream watches folders, so a single file is streamed as its folder
+    filtered to that file name.
     """
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    current = spark.read.parquet(path)
+    reader = spark.readStream.schema(current.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_dir(spark, path):
+    files = current.inputFiles()
+    is_file = len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/"))
+    if not is_file:
         return reader.parquet(path)
     parent, _, name = path.rstrip("/").rpartition("/")
     return reader.option("pathGlobFilter", name).parquet(parent)
@@ -72,7 +69,7 @@ def latest_per_key(log: DataFrame, keys) -> DataFrame:
     )
 
 
-def run_available(query_builder, checkpoint: str, trigger_once: bool = True):
+def run_available(query_builder, checkpoint: str):
     """Start ``query_builder`` (a DataStreamWriter) with ``checkpoint`` and drain what is available."""
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
