@@ -1,9 +1,10 @@
 """OHLCV bars from a tick feed.
 
 A trade delivered twice (same ``trade_id``) counts once. The de-duplication
-shuffles on ``trade_id``, which spreads even a ticker holding a third of all
-trades evenly over the cluster; the bar aggregation after it combines map-side,
-so only one partial bar per ticker, bucket and task crosses the second shuffle.
+shuffles on ``(trade_id, ticker)``, which spreads even a ticker holding a third
+of all trades evenly over the cluster; the bar aggregation after it combines
+partial bars per task, so only one partial bar per ticker, bucket and task
+crosses the second shuffle.
 
 Open and close are the prices of the first and last trade by ``(ts, seq)``
 among trades with a price; high and low are the extreme prices; volume sums the
@@ -36,9 +37,10 @@ def distinct_trades(trades: DataFrame) -> DataFrame:
     """Trades with each ``trade_id`` once, for aggregates where copies must not count twice.
 
     Copies of a trade are identical rows, so grouping on ``(trade_id, ticker)``
-    and keeping any copy's values is exact. Every buffer is fixed-width, so this
-    is a hash aggregate that combines copies map-side; columns a caller never
-    reads are pruned out of the shuffle.
+    and keeping any copy's values is exact. Columns a caller never reads are
+    pruned out of the shuffle; for the numeric and time columns that bars read,
+    every buffer is fixed-width, so this is a hash aggregate that combines
+    copies map-side.
     """
     others = [c for c in trades.columns if c not in ("trade_id", "ticker")]
     return trades.groupBy("trade_id", "ticker").agg(*[F.first(c).alias(c) for c in others])
