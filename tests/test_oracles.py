@@ -114,6 +114,7 @@ JOB_CASES = {
     "trade_stream_daily_bars": (streams.trade_stream_daily_bars, streams.TRADE_STREAM_DAILY_BARS_SQL),
     "trade_stream_ingest_counts": (streams.trade_stream_ingest_counts, streams.TRADE_STREAM_INGEST_COUNTS_SQL),
     "quote_stream_dedup": (streams.quote_stream_dedup, streams.QUOTE_STREAM_DEDUP_SQL),
+    "continuous_growth_screen": (streams.continuous_growth_screen, streams.CONTINUOUS_GROWTH_SCREEN_SQL),
 }
 
 

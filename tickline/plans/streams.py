@@ -15,6 +15,7 @@ from tickline.plans.bars import _DEDUPED_TRADES, _OHLCV
 from tickline.plans.io import _field_ok, _lines_sql, _num
 from tickline.plans.jobs import _symbols_sql
 from tickline.plans.quotes import _VALID
+from tickline.plans.screens import STEADY_GROWTH_SCREEN_SQL
 
 
 def _stream(spark, tables_dir, name):
@@ -138,6 +139,9 @@ SELECT r.arrival_hour, rows, coalesce(new_trades, 0) AS new_trades, coalesce(lat
 FROM r LEFT JOIN n USING (arrival_hour)
 """
 
+# The continuously kept screen ends equal to the screen over every delivered bar.
+CONTINUOUS_GROWTH_SCREEN_SQL = STEADY_GROWTH_SCREEN_SQL
+
 QUOTE_STREAM_DEDUP_SQL = """
 WITH o AS (SELECT *, lag(publish_time) OVER (PARTITION BY value ORDER BY publish_time, msg_id) AS prev FROM quote_messages)
 SELECT msg_id, publish_time, value FROM o

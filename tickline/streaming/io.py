@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -48,15 +49,15 @@ def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None =
     return write
 
 
-def ensure_log(spark: SparkSession, path: str, schema: StructType) -> None:
-    """Make an empty log readable before its first batch lands."""
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/{BATCH_COL}=-1")
-
-
 def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All rows of a batch log with their ``batch_id``."""
+    """All rows of a batch log with their ``batch_id``; empty before the first batch lands."""
     full = StructType(schema.fields + [StructField(BATCH_COL, LongType(), True)])
-    return spark.read.schema(full).parquet(path)
+    try:
+        return spark.read.schema(full).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], full)
 
 
 def latest_per_key(log: DataFrame, keys) -> DataFrame:

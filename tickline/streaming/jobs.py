@@ -36,7 +36,7 @@ from tickline.operators.quotes import POLL_HOURS, distinct_quotes
 from tickline.operators.selection import bounded_broadcast, restrict_to_symbols
 from tickline.schemas import BAR_COLUMNS, DAILY_BAR_SCHEMA, HOURLY_BAR_SCHEMA, PRICE_COLUMNS, bar_schema
 from tickline.sources.bar_csv import accepted_hourly_lines
-from tickline.streaming.io import batch_writer, ensure_log, latest_per_key, read_log, run_available
+from tickline.streaming.io import batch_writer, latest_per_key, read_log, run_available
 
 LATE_AFTER_S = 900
 
@@ -75,8 +75,6 @@ def load_quote_topic(messages: DataFrame, table_path: str, quarantine_path: str,
     reduces across batches, so retry repeats and restarts add no rows.
     """
     spark = messages.sparkSession
-    ensure_log(spark, table_path, QUOTE_TABLE_SCHEMA)
-    ensure_log(spark, quarantine_path, QUARANTINE_SCHEMA)
     decoded = with_decoded_quote(messages.select("msg_id", "value")).drop("value")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -108,7 +106,6 @@ def upsert_latest_quotes(messages: DataFrame, log_path: str, checkpoint: str) ->
         F.max(F.struct(F.col("q.time").alias("time"), F.col("q.price").alias("price"), (-F.col("msg_id")).alias("neg_id"))).alias("s")
     )
     flat = best.select("ticker", "s.time", "s.price", (-F.col("s.neg_id")).alias("msg_id"))
-    ensure_log(messages.sparkSession, log_path, QUOTE_TABLE_SCHEMA)
     run_available(flat.writeStream.outputMode("update").foreachBatch(batch_writer(log_path)), checkpoint)
 
 
@@ -134,8 +131,6 @@ def load_landed_bar_lines(lines: DataFrame, table_path: str, rejects_path: str,
     restart loads each file exactly once; the per-batch writes make replays idempotent.
     """
     spark = lines.sparkSession
-    ensure_log(spark, table_path, LANDED_BAR_SCHEMA)
-    ensure_log(spark, rejects_path, REJECTED_LINE_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()  # the micro-batch feeds both the table and the rejects
@@ -176,7 +171,6 @@ def live_latest_quotes(trades: DataFrame, watchlist: DataFrame, log_path: str, c
     schema = StructType(
         [StructField("ticker", StringType()), StructField("time", TimestampNTZType()), StructField("price", DoubleType()), StructField("seq", LongType())]
     )
-    ensure_log(trades.sparkSession, log_path, schema)
     run_available(flat.writeStream.outputMode("update").foreachBatch(batch_writer(log_path)), checkpoint)
 
 
@@ -253,7 +247,6 @@ def stream_daily_bars(trades: DataFrame, universe: DataFrame, log_path: str, che
     merges them, which equals the batch bars however the stream is cut.
     """
     kept = _arrival_deduped(restrict_to_symbols(trades, universe), horizon)
-    ensure_log(trades.sparkSession, log_path, PARTIAL_BAR_SCHEMA)
     run_available(kept.writeStream.foreachBatch(batch_writer(log_path, partial_daily_bars)), checkpoint)
 
 
@@ -279,8 +272,6 @@ def ingest_counts(trades_rows: DataFrame, trades_new: DataFrame, rows_log: str,
     removing copies; both append per-batch counts that readers sum.
     """
     spark = trades_rows.sparkSession
-    ensure_log(spark, rows_log, INGEST_ROWS_SCHEMA)
-    ensure_log(spark, new_log, INGEST_NEW_SCHEMA)
 
     def rows(batch):
         return batch.groupBy(_arrival_hour().alias("arrival_hour")).agg(F.count(F.lit(1)).alias("rows"))
@@ -402,8 +393,6 @@ def continuous_screen(bars: DataFrame, store_path: str, result_log: str, checkpo
     (a marker row plus the passing rows). A ticker's latest evaluation is its state.
     """
     spark = bars.sparkSession
-    ensure_log(spark, store_path, DAILY_BAR_SCHEMA)
-    ensure_log(spark, result_log, SCREEN_LOG_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.select(*BAR_COLUMNS).write.mode("overwrite").parquet(f"{store_path}/batch_id={batch_id}")
@@ -460,7 +449,6 @@ def live_poll_messages(trades: DataFrame, watchlist: DataFrame, topic_path: str,
         quotes = rows.select("ticker", "poll_time", whole_second(F.col("s.ts")).alias("time"), F.col("s.price").alias("price"))
         return quotes.withColumn("value", encode_quote("ticker", "time", "price"))
 
-    ensure_log(trades.sparkSession, topic_path, POLL_MESSAGE_SCHEMA)
     run_available(per_day.writeStream.outputMode("append").foreachBatch(batch_writer(topic_path, publish)), checkpoint)
 
 
