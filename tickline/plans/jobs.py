@@ -18,14 +18,13 @@ from tickline.operators import bars as bar_ops
 from tickline.operators import quotes as quote_ops
 from tickline.operators import screen as screen_ops
 from tickline.operators.selection import ingest_coverage, missing_symbols, months_back, restrict_to_symbols, trailing_range
-from tickline.plans.io import SESSION_LANDING_SCHEMA, _table_name
+from tickline.plans.bars import _DEDUPED_TRADES, _OHLCV
+from tickline.plans.io import READ_DAILY_BAR_CSV_SQL, SESSION_LANDING_SCHEMA, _table_name
+from tickline.plans.screens import _features_sql
 from tickline.schemas import BAR_COLUMNS, DAILY_BAR_SCHEMA, SCREEN_COLUMNS
 from tickline.sources import sinks
 from tickline.sources.symbols import symbol_list
 from tickline.sources.tables import fresh_location, read_table
-from tickline.plans.bars import _DEDUPED_TRADES, _OHLCV
-from tickline.plans.io import READ_DAILY_BAR_CSV_SQL
-from tickline.plans.screens import _features_sql
 
 
 def _date(value) -> _dt.date:
