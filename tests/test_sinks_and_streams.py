@@ -194,3 +194,23 @@ def test_bar_files_load_on_arrival_exactly_once(spark, scratch):
     got = sorted((r.ticker, r.time, r.close) for r in spark.read.parquet(table).collect())
     assert got == [("AAA", dt.datetime(2024, 1, 15, 9), 1.5), ("AAA", dt.datetime(2024, 1, 15, 10), None),
                    ("BBB", dt.datetime(2024, 1, 16, 9), 3.0)]
+
+
+def test_read_bars_csv_binds_by_position(spark, scratch):
+    folder = os.path.join(scratch, "landed")
+    os.makedirs(folder)
+    # a landed daily file made up for the test: renamed header, a bad number,
+    # a short line and a timestamp where a date belongs
+    with open(os.path.join(folder, "oneyear.csv"), "w") as f:
+        f.write("Date,O,H,L,C,Vol,Sym\n"
+                "2024-02-27,1,2,0.5,1.5,100,AAA\n"
+                "2024-02-28,1,2,0.5,oops,100,AAA\n"
+                "2024-02-29,1,2\n"
+                "2024-03-01 09:00:00,1,2,0.5,1.5,1.23E+05,AAA\n")
+    rows = {r.time: r for r in read_bars_csv(spark, folder, "1D").collect()}
+    assert rows[dt.date(2024, 2, 27)].close == 1.5 and rows[dt.date(2024, 2, 27)].ticker == "AAA"
+    assert rows[dt.date(2024, 2, 28)].close is None and rows[dt.date(2024, 2, 28)].volume == 100.0
+    assert rows[dt.date(2024, 2, 29)].low is None and rows[dt.date(2024, 2, 29)].ticker is None
+    assert rows[dt.date(2024, 3, 1)].volume == 123000.0
+    hourly = read_bars_csv(spark, folder, "1H").collect()
+    assert dt.datetime(2024, 3, 1, 9) in {r.time for r in hourly}
