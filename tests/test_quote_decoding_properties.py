@@ -101,3 +101,38 @@ def test_decode_matches_python(spark, values):
     got = {r.msg_id: r.reason for r in quotes.decode_quotes(df).collect()}
     want = {i: python_reason(v) for i, v in enumerate(values)}
     assert got == want, [(values[i], got[i], want[i]) for i in got if got[i] != want[i]]
+
+
+def python_stamp(day: dt.date, text):
+    """Time-of-day stamping written directly in Python."""
+    if text is None:
+        return None
+    t = text.strip(" \t\r\n")
+    m = re.fullmatch(r"(\d{1,2}):(\d{1,2})(?::(\d{1,2}))?", t)
+    if not m:
+        return None
+    h, mi, s = int(m.group(1)), int(m.group(2)), int(m.group(3) or 0)
+    if h > 23 or mi > 59 or s > 59:
+        return None
+    return dt.datetime.combine(day, dt.time(h, mi, s))
+
+
+time_texts = st.one_of(
+    st.none(),
+    st.text(alphabet="0123456789: \t", max_size=9),
+    st.builds(lambda h, m, s, pad: f"{pad}{h}:{m}:{s}{pad}", st.integers(0, 30), st.integers(0, 70), st.integers(0, 70), st.sampled_from(["", " ", "\t"])),
+    st.builds(lambda h, m: f"{h:02d}:{m:02d}", st.integers(0, 25), st.integers(0, 61)),
+)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(time_texts, min_size=1, max_size=30))
+def test_stamps_match_python(spark, texts):
+    polled = dt.datetime(2024, 1, 16, 12, 0)
+    df = spark.createDataFrame(
+        [(i, polled, "A", t, 1.0, 1.0) for i, t in enumerate(texts)],
+        "poll_id long, polled_at timestamp_ntz, ticker string, time string, price double, volume double",
+    )
+    got = {r.poll_id: r.trade_time for r in quotes.stamp_trade_time(df).collect()}
+    want = {i: python_stamp(polled.date(), t) for i, t in enumerate(texts)}
+    assert got == want, [(texts[i], got[i], want[i]) for i in got if got[i] != want[i]]
