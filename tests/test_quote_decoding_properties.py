@@ -136,3 +136,63 @@ def test_stamps_match_python(spark, texts):
     got = {r.poll_id: r.trade_time for r in quotes.stamp_trade_time(df).collect()}
     want = {i: python_stamp(polled.date(), t) for i, t in enumerate(texts)}
     assert got == want, [(texts[i], got[i], want[i]) for i in got if got[i] != want[i]]
+
+
+DECIMAL = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?")
+
+
+def _py_date(field, exact):
+    if field is None:
+        return None
+    m = re.fullmatch(r"(\d{4}-\d{2}-\d{2})", field) if exact else re.match(r"(\d{4}-\d{2}-\d{2})", field)
+    if not m:
+        return None
+    try:
+        return dt.date.fromisoformat(m.group(1))
+    except ValueError:
+        return None
+
+
+def python_line(line):
+    """(parsed bar, reason) of one landed daily line, or None for a skipped line."""
+    text = line[:-1] if line.endswith("\r") else line
+    if text.strip(" \t\r\n\f\v") == "":
+        return None
+    fields = text.split(",")
+    f = [fields[i] if i < len(fields) else None for i in range(7)]
+    nums = [float(x) if x is not None and DECIMAL.fullmatch(x) else None for x in f[1:6]]
+    parsed = (_py_date(f[0], exact=False), *nums, f[6] if f[6] not in (None, "") else None)
+    well_formed = (
+        len(fields) == 7 and '"' not in text
+        and (f[0] == "" or _py_date(f[0], exact=True) is not None)
+        and all(x == "" or DECIMAL.fullmatch(x) for x in f[1:6])
+    )
+    reason = "corrupt" if not well_formed else "no_ticker" if f[6] == "" else "no_time" if f[0] == "" else None
+    return parsed, reason
+
+
+fields_text = st.one_of(
+    st.text(alphabet="0123456789.-+eE x", max_size=8),
+    st.sampled_from(["", "oops", "1.23E+05", "2024-02-28", "2024-02-30", "2024-02-28 00:00:00", '"1"', "AAA"]),
+)
+lines = st.builds(
+    lambda parts, cr: ",".join(parts) + ("\r" if cr else ""),
+    st.lists(fields_text, min_size=1, max_size=9),
+    st.booleans(),
+)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(lines, min_size=1, max_size=30))
+def test_landed_lines_match_python(spark, raw):
+    from tickline.sources.bar_csv import parse_daily_lines, split_bad_daily_rows
+
+    rows = [(0, "oneyear/x.csv", 1, "time,open,high,low,close,volume,ticker")]
+    rows += [(i + 1, "oneyear/x.csv", i + 2, line) for i, line in enumerate(raw)]
+    df = spark.createDataFrame(rows, "line_id long, file_name string, line_no int, line string")
+    want = {i + 2: python_line(line) for i, line in enumerate(raw)}
+    want = {k: v for k, v in want.items() if v is not None}
+    parsed = {r.line_no: tuple(r)[:7] for r in parse_daily_lines(df).collect()}
+    reasons = {r.line_no: r.reason for r in split_bad_daily_rows(df).collect()}
+    assert parsed == {k: v[0] for k, v in want.items()}
+    assert reasons == {k: v[1] for k, v in want.items()}
