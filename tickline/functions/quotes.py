@@ -29,7 +29,7 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _checks(doc: Column):
+def _field_checks(doc: Column):
     """Per-field checks and parsed values over a parsed document column."""
     ticker_v = F.try_variant_get(doc, "$.ticker", "variant")
     time_v = F.try_variant_get(doc, "$.time", "variant")
@@ -85,7 +85,7 @@ def decoded_quote(value) -> Column:
     ``with_decoded_quote`` parses each body once.
     """
     doc = _parsed(value)
-    return _packed(doc, _checks(doc))
+    return _packed(doc, _field_checks(doc))
 
 
 def with_decoded_quote(df: DataFrame, value_col: str = "value", out: str = "q") -> DataFrame:
@@ -95,7 +95,7 @@ def with_decoded_quote(df: DataFrame, value_col: str = "value", out: str = "q")
     optimizer keeps one parse per message instead of inlining it into every use.
     """
     staged = df.withColumn("_doc", _parsed(value_col))
-    checks = _checks(F.col("_doc"))
+    checks = _field_checks(F.col("_doc"))
     staged = staged.withColumns(checks)
     packed = _packed(F.col("_doc"), {k: F.col(k) for k in checks})
     # The decoded struct leaves through a generator: filters on it (valid only,
