@@ -13,8 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Text bytes handled at once; arrays of eight bytes per text byte stay below 50 MB each.
-SLICE_BYTES = 6 << 20
+#: Text bytes handled at once; arrays of eight bytes per text byte stay near 30 MB each.
+SLICE_BYTES = 7 << 19
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -76,7 +76,7 @@ class Hasher:
     """
 
     def __init__(self, data: np.ndarray):
-        size = max(SLICE_BYTES * 2, 1 << int(len(data) + 1).bit_length())
+        size = max(1 << 22, 1 << int(len(data) + 1).bit_length())
         self.up, self.down = _powers(size)
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTE_KEYS[data] * self.up[: len(data)], out=self.sums[1:])
