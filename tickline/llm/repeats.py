@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ from tickline.sources.tables import fresh_location, read_table
 ANCHOR = 16
 GROUP_BYTES = 7 << 20
 TEXT_BYTES = 12 << 20
+#: Text bytes whose stretches one task gathers before it sends them.
+HELD_BYTES = 32 << 20
 
 
 def _expanded(start: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -113,18 +116,21 @@ def _previous_smaller(values: np.ndarray) -> np.ndarray:
     return near
 
 
-def _packed(doc: np.ndarray, start: np.ndarray, length: np.ndarray, offset: np.ndarray, text: np.ndarray) -> bytes:
-    parts = (np.diff(doc, prepend=0), start.astype(np.int64), length.astype(np.int16), offset.astype(np.int16), text)
-    return len(doc).to_bytes(8, "little") + zstandard.compress(b"".join(p.tobytes() for p in parts), 3)
+def _planes(values: np.ndarray) -> bytes:
+    """Differences of whole numbers, lowest bytes of all first, which compresses well."""
+    return np.diff(values.astype(np.int64), prepend=0).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _packed(parts: list[tuple[np.ndarray, ...]]) -> bytes:
+    """Document, start, length and anchor offset of stretches, and their text."""
+    *numbers, text = (np.concatenate(x) for x in zip(*parts))
+    return len(numbers[0]).to_bytes(8, "little") + zstandard.compress(b"".join([*map(_planes, numbers), text.tobytes()]), 3)
 
 
 def _unpacked(blob: bytes) -> tuple[np.ndarray, ...]:
-    n, raw = int.from_bytes(blob[:8], "little"), zstandard.decompress(blob[8:])
-    at, out = 0, []
-    for kind in (np.int64, np.int64, np.int16, np.int16):
-        out.append(np.frombuffer(raw, kind, n, at))
-        at += n * np.dtype(kind).itemsize
-    return np.cumsum(out[0]), *out[1:], np.frombuffer(raw, np.uint8, offset=at)
+    n, raw = int.from_bytes(blob[:8], "little"), np.frombuffer(zstandard.decompress(blob[8:]), np.uint8)
+    planes = raw[: 32 * n].reshape(4, 8, n)
+    return *(np.cumsum(np.ascontiguousarray(p.T).view(np.int64)[:, 0]) for p in planes), raw[32 * n :]
 
 
 def _runs(doc: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -157,31 +163,37 @@ def repeated_ranges(documents: DataFrame, window: int, groups: int, text_groups:
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, list] = {}
+        size = 0
+
+        def emitted(rows: list[tuple[int, bytes]]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([k for k, _ in rows], pa.int64()), pa.array([b for _, b in rows], pa.binary())], ["bucket", "blob"])
+
         for rows in slices(batches):
             data, offsets = flat(rows.column("text"))
             start, end, anchor, key = anchored_stretches(data, offsets, window)
             row = np.searchsorted(offsets, start, "right") - 1
             doc = rows.column("doc_id").to_numpy(zero_copy_only=False)[row]
             least = _earliest(Hasher(data).of(start, end), doc)
-            buckets, blobs = [], []
             begin, sizes = start - offsets[row], end - start
             open_ = np.flatnonzero(doc == least)
             for bucket, own in _spread((key[open_] % np.uint64(groups)).astype(np.int64)):
                 own = open_[own]
-                buckets.append(bucket)
-                blobs.append(_packed(doc[own], begin[own], sizes[own], (anchor - start)[own], data[_expanded(start[own], sizes[own])]))
+                part = (doc[own], begin[own], sizes[own], (anchor - start)[own], data[_expanded(start[own], sizes[own])])
+                held.setdefault(bucket, []).append(part)
             done = np.flatnonzero(doc != least)
-            for bucket, blob in _ranges_by_text(doc[done], begin[done], (begin + sizes)[done], text_groups):
-                buckets.append(-1 - bucket)
-                blobs.append(blob)
-            yield pa.RecordBatch.from_arrays([pa.array(buckets, pa.int64()), pa.array(blobs, pa.binary())], ["bucket", "blob"])
+            yield emitted([(-1 - k, b) for k, b in _ranges_by_text(doc[done], begin[done], (begin + sizes)[done], text_groups)])
+            size += len(data)
+            if size > HELD_BYTES:
+                yield emitted([(k, _packed(parts)) for k, parts in held.items()])
+                held, size = {}, 0
+        yield emitted([(k, _packed(parts)) for k, parts in held.items()])
 
     def match(rows: pd.DataFrame) -> pd.DataFrame:
         if rows["bucket"].iloc[0] < 0:
             return rows.assign(bucket=-1 - rows["bucket"])
         doc, begin, sizes, offset, text = (np.concatenate(x) for x in zip(*map(_unpacked, rows["blob"])))
-        begin, stop = begin.astype(np.int64), begin + sizes
-        place = np.cumsum(sizes.astype(np.int64)) - sizes
+        stop, place = begin + sizes, np.cumsum(sizes) - sizes
         hashes = Hasher(text)
         key = hashes.of(place + offset, place + offset + ANCHOR)
         least = _earliest(key, doc)
@@ -193,7 +205,7 @@ def repeated_ranges(documents: DataFrame, window: int, groups: int, text_groups:
         own = kept[~copies]
         own = own[np.isin(key[own], _several(key[own], hashes.of(place[own], place[own] + sizes[own])))]
         if len(own):
-            length = sizes[own].astype(np.int64)
+            length = sizes[own]
             inside = text[_expanded(place[own], length)]
             local = np.cumsum(length) - length
             at = _expanded(local, length - window + 1)
@@ -239,30 +251,41 @@ def without_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
     path = fresh_location(spark, "repeated-ranges")
     repeated_ranges(documents.where("doc_id IS NOT NULL"), window, groups, text_groups).write.parquet(path)
 
-    @F.pandas_udf("long")
-    def text_group(doc: pd.Series) -> pd.Series:
-        return pd.Series(_text_group(doc.fillna(0).to_numpy(np.int64), text_groups))
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in slices(batches):
+            group = _text_group(pc.fill_null(rows.column("doc_id"), 0).to_numpy(), text_groups)
+            found = [(k, _message(rows.take(pa.array(own)))) for k, own in _spread(group)]
+            yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in found], pa.int64()), pa.array([b for _, b in found], pa.binary())], ["bucket", "blob"])
 
     def cut(texts: pd.DataFrame, ranges: pd.DataFrame) -> pd.DataFrame:
         blobs = [np.frombuffer(zstandard.decompress(b), np.int64).reshape(3, -1) for b in ranges["blob"]]
         parts = [(np.cumsum(b[0]), b[1], b[1] + b[2]) for b in blobs]
         doc, start, stop = _runs(*(np.concatenate(x) for x in zip(*parts))) if parts else (np.zeros(0, np.int64),) * 3
         rows = []
-        for key, text in zip(texts["doc_id"], texts["text"]):
-            raw = text or b""
-            a, b = (0, 0) if pd.isna(key) else np.searchsorted(doc, [key, key + 1])
-            removed = [*zip(start[a:b].tolist(), stop[a:b].tolist())]
-            edges = [0, *(x for run in removed for x in run), len(raw)]
-            kept = b"".join(raw[x:y] for x, y in zip(edges[::2], edges[1::2])) if removed else raw
-            rows.append((None if pd.isna(key) else key, len(raw), [x for s, e in removed for x in (s, e - s)], kept))
-        return pd.DataFrame(rows, columns=["doc_id", "n_bytes", "spans", "kept"])
-
-    texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"), text_group("doc_id").alias("bucket"))
+        for message in texts["blob"]:
+            batch = pa.ipc.open_stream(message).read_all()
+            for key, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+                raw = text or b""
+                a, b = (0, 0) if key is None else np.searchsorted(doc, [key, key + 1])
+                removed = [*zip(start[a:b].tolist(), stop[a:b].tolist())]
+                edges = [0, *(x for run in removed for x in run), len(raw)]
+                kept = b"".join(raw[x:y] for x, y in zip(edges[::2], edges[1::2])) if removed else raw
+                rows.append((key, len(raw), [x for s, e in removed for x in (s, e - s)], kept))
+        return pd.DataFrame(rows, columns=["doc_id", "n_bytes", "spans", "kept"]).astype({"doc_id": "Int64"})
+
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")).mapInArrow(deal, "bucket long, blob binary")
     return texts.groupBy("bucket").cogroup(spark.read.parquet(path).groupBy("bucket")).applyInPandas(
         cut, "doc_id long, n_bytes long, spans array<long>, kept binary"
     )
 
 
+def _message(rows: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
 def drop_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document when 50-byte passages of earlier ones are removed."""
     left = without_repeats(read_table(spark, tables_dir, "documents"))
