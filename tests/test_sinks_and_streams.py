@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import functions as F
@@ -83,9 +84,9 @@ def test_stream_daily_bars_equal_batch_after_restart(spark, scratch):
     rows = trade_rows()
     src = _feed(spark, os.path.join(scratch, "feed"), rows, 5)
     universe = spark.createDataFrame([("AAA",), ("BBB",)], "ticker string")
-    log, ckpt = os.path.join(scratch, "log"), os.path.join(scratch, "ckpt")
-    sj.stream_daily_bars(parquet_stream(spark, src, 2), universe, log, ckpt)
-    sj.stream_daily_bars(parquet_stream(spark, src, 2), universe, log, ckpt)  # restart: nothing new
+    log, store, ckpt = (os.path.join(scratch, x) for x in ("log", "store", "ckpt"))
+    sj.stream_daily_bars(parquet_stream(spark, src, 2), universe, store, log, ckpt)
+    sj.stream_daily_bars(parquet_stream(spark, src, 2), universe, store, log, ckpt)  # restart: nothing new
     got = sorted(map(tuple, sj.stream_bar_table(spark, log).collect()))
     want = sorted(map(tuple, bars.daily_bars(spark.createDataFrame(rows, TRADE_SCHEMA)).collect()))
     assert got == want
@@ -107,9 +108,8 @@ def test_ingest_counts_and_live_hourly_bars(spark, scratch):
     rows = trade_rows()
     src = _feed(spark, os.path.join(scratch, "feed"), rows, 3)
     base = os.path.join(scratch, "counts")
-    sj.ingest_counts(parquet_stream(spark, src, 1), parquet_stream(spark, src, 1), f"{base}/rows", f"{base}/new",
-                     (f"{base}/c1", f"{base}/c2"))
-    counts = sj.ingest_count_table(spark, f"{base}/rows", f"{base}/new").collect()
+    sj.ingest_counts(parquet_stream(spark, src, 1), f"{base}/rows", f"{base}/table", f"{base}/c1")
+    counts = sj.ingest_count_table(spark, f"{base}/table").collect()
     assert sum(r.rows for r in counts) == len(rows)
     assert sum(r.new_trades for r in counts) == len(rows) - 2
     assert sum(r.late for r in counts) == 1
@@ -214,3 +214,47 @@ def test_read_bars_csv_binds_by_position(spark, scratch):
     assert rows[dt.date(2024, 3, 1)].volume == 123000.0
     hourly = read_bars_csv(spark, folder, "1H").collect()
     assert dt.datetime(2024, 3, 1, 9) in {r.time for r in hourly}
+
+
+def test_trades_in_files_out_of_order_all_count(spark, scratch):
+    days = (20, 21, 15, 20)
+    rows = [(i, "AAA", dt.datetime(2024, 1, d, 10), i, 10.0 + i, 1.0, None, dt.datetime(2024, 1, d, 10, 30)) for i, d in enumerate(days)]
+    universe = spark.createDataFrame([("AAA",)], "ticker string")
+    feed, store, table, ckpt = (os.path.join(scratch, x) for x in ("feed", "store", "table", "ckpt"))
+    for k, row in enumerate(rows):  # one file at a time, each after a restart
+        spark.createDataFrame([row, rows[0]], TRADE_SCHEMA).coalesce(1).write.mode("append").parquet(feed)
+        sj.stream_daily_bars(parquet_stream(spark, feed, 1), universe, store, table, ckpt)
+        sj.ingest_counts(parquet_stream(spark, feed, 1), f"{store}-n", f"{table}-n", f"{ckpt}-n")
+        got = sorted(map(tuple, sj.stream_bar_table(spark, table).collect()))
+        assert got == sorted(map(tuple, bars.daily_bars(spark.createDataFrame(rows[: k + 1], TRADE_SCHEMA)).collect()))
+    counts = {r.arrival_hour.day: (r.rows, r.new_trades, r.late) for r in sj.ingest_count_table(spark, f"{table}-n").collect()}
+    assert counts == {15: (1, 1, 1), 20: (6, 2, 2), 21: (1, 1, 1)}
+
+
+def test_csv_round_trip_keeps_tickers_as_they_are(spark, scratch):
+    from tickline.schemas import DAILY_BAR_SCHEMA
+    from tickline.sources.bar_csv import read_bars_csv
+    from tickline.sources.sinks import write_bars_csv
+
+    rows = [(dt.date(2024, 1, 2), 1.0, None, float("nan"), 1.0, 2.0, t) for t in ("ABC ", " ABC", "ABC", "", None, '"x",\\')]
+    write_bars_csv(spark.createDataFrame(rows, DAILY_BAR_SCHEMA), f"{scratch}/csv")
+    assert sorted(map(str, read_bars_csv(spark, f"{scratch}/csv").collect())) == sorted(map(str, spark.createDataFrame(rows, DAILY_BAR_SCHEMA).collect()))
+
+
+def test_a_session_landed_again_without_bars_is_empty(spark, scratch):
+    from tickline.sources.sinks import land_session
+
+    rows = spark.createDataFrame([(1, dt.date(2024, 1, 2)), (2, dt.date(2024, 1, 3))], "n long, session_date date")
+    land_session(rows, f"{scratch}/s")
+    land_session(rows.where("n = 9"), f"{scratch}/s", dates=[dt.date(2024, 1, 2)])
+    assert [r.n for r in spark.read.schema(rows.schema).parquet(f"{scratch}/s").collect()] == [2]
+
+
+def test_backfill_lands_weekdays_only_and_runs_again_in_place(spark, data_root):
+    from tickline.plans.jobs import session_backfill_job
+
+    tables = os.path.join(data_root, "sf0.001")
+    place = tempfile.mkdtemp(prefix="tickline-backfill-")
+    assert session_backfill_job(spark, tables, "2023-01-07", "2023-01-07", location=place).count() == 0
+    once = session_backfill_job(spark, tables, "2023-01-09", "2023-01-10", location=place).count()
+    assert once and session_backfill_job(spark, tables, "2023-01-10", "2023-01-10", location=place).count() == once

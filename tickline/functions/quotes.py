@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickline.functions.text import HOUR_TIME
-from tickline.schemas import QUOTE_TIME_FORMAT
 
 # Reasons a message is set aside, checked in this order.
 NOT_JSON = "not_json"
@@ -54,9 +53,11 @@ def _field_checks(doc: Column):
 def _parsed(value) -> Column:
     """The message body as a VARIANT when it is UTF-8 and exactly one JSON value, else NULL."""
     text = _col(value).cast("string")
-    # Exactly one JSON value: wrapped in brackets it must be a one-element array
-    # (text after a complete object makes the array invalid).
-    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    # Exactly one JSON value: in brackets it is an array of one element, and it can stand as
+    # the value of a key. Text after a complete object passes one of these at most.
+    single = (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1) & F.try_parse_json(
+        F.concat(F.lit('{"v":'), text, F.lit("}"))
+    ).isNotNull()
     return F.when(F.is_valid_utf8(text) & F.coalesce(single, F.lit(False)), F.try_parse_json(text))
 
 
@@ -106,11 +107,11 @@ def with_decoded_quote(df: DataFrame, value_col: str = "value", out: str = "q")
 
 
 def quote_json(ticker, time, price) -> Column:
-    """The JSON text of a quote; ``time`` is written as ``yyyy-MM-dd HH:mm:ss``."""
+    """The JSON text of a quote; ``time`` is written as ``yyyy-MM-dd HH:mm:ss``, whatever the session's zone."""
     return F.to_json(
         F.struct(
             _col(ticker).alias("ticker"),
-            F.date_format(_col(time), QUOTE_TIME_FORMAT).alias("time"),
+            F.left(_col(time).cast("string"), F.lit(19)).alias("time"),
             _col(price).alias("price"),
         )
     )

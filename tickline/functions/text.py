@@ -33,7 +33,7 @@ def split_tokens(line) -> Column:
 
 def strip_line_end(line) -> Column:
     """Drop one final carriage return, which belongs to the line end."""
-    return F.regexp_replace(_col(line), r"\r$", "")
+    return F.regexp_replace(_col(line), r"\r\z", "")
 
 
 def is_blank(line) -> Column:

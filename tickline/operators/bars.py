@@ -103,8 +103,3 @@ def rollup_to_daily(hourly: DataFrame) -> DataFrame:
         .withColumnRenamed("day", "time")
         .select(*BAR_COLUMNS)
     )
-
-
-def trade_columns(df: DataFrame) -> DataFrame:
-    """The feed's columns in their usual order."""
-    return df.select(*TRADE_COLUMNS)

@@ -79,11 +79,6 @@ def latest_trade_at(trades: DataFrame, poll_time) -> DataFrame:
     return latest.select("ticker", "s.ts", "s.seq", "s.price")
 
 
-def quote_projection(trades: DataFrame) -> DataFrame:
-    """A trade narrowed to a quote: ticker, time, price."""
-    return trades.select("ticker", F.col("ts").alias("time"), "price")
-
-
 def encode_quotes(quotes: DataFrame) -> DataFrame:
     """Adds ``value``: the UTF-8 JSON message of each ``ticker, time, price`` row."""
     return quotes.withColumn("value", encode_quote("ticker", "time", "price"))
@@ -168,16 +163,6 @@ def hourly_chart_series(quotes: DataFrame, watchlist: DataFrame) -> DataFrame:
     )
 
 
-def current_quotes(quotes: DataFrame) -> DataFrame:
-    """One current quote per ticker: greatest time, ties to the higher price, and the
-    smallest msg_id carrying it. The reduction is associative, so message order and
-    batching never change it."""
-    best = quotes.groupBy("ticker").agg(
-        F.max(F.struct("time", "price", (-F.col("msg_id")).alias("neg_id"))).alias("s")
-    )
-    return best.select("ticker", "s.time", "s.price", (-F.col("s.neg_id")).alias("msg_id"))
-
-
 def distinct_quotes(quotes: DataFrame) -> DataFrame:
     """One row per distinct (ticker, time, price) with the smallest msg_id carrying it."""
     return quotes.groupBy("ticker", "time", "price").agg(F.min("msg_id").alias("msg_id"))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tickline.operators.bars import daily_bars, hourly_bars
 from tickline.operators.screen import collapse_bars
-from tickline.operators.selection import bounded_broadcast
 from tickline.functions.times import trade_date
 
 
@@ -59,7 +58,7 @@ def landed_vs_trade_hourly_diff(landed: DataFrame, trades: DataFrame, landed_dat
         F.max_by("close", "line_id").alias("landed_close"),
         F.max_by("volume", "line_id").alias("landed_volume"),
     ).withColumn("_l", F.lit(True))
-    dates = bounded_broadcast(landed_dates.select(F.col("date").alias("_date")).distinct())
+    dates = landed_dates.select(F.col("date").alias("_date")).distinct()
     on_dates = trades.join(dates, trade_date("ts") == F.col("_date"), "left_semi")
     rebuilt = hourly_bars(on_dates).select(
         "ticker", "time", F.col("close").alias("trade_close"), F.col("volume").alias("trade_volume"),

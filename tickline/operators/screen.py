@@ -82,21 +82,6 @@ def last_close(partition=("ticker",)) -> Column:
     return F.last("close", ignorenulls=False).over(_whole(partition))
 
 
-def net_trend(partition=("ticker",)) -> Column:
-    """``trending``: last close minus first close, in price units."""
-    return last_close(partition) - first_close(partition)
-
-
-def max_abs_change(partition=("ticker",)) -> Column:
-    """``max_diff_close``: the ticker's largest move (a window over ``diff_close``)."""
-    return F.max("diff_close").over(_whole(partition))
-
-
-def least_volume(partition=("ticker",)) -> Column:
-    """``min_volume``: the ticker's smallest non-NULL bar volume."""
-    return F.min("volume").over(_whole(partition))
-
-
 def bar_moves(collapsed: DataFrame, partition=("ticker",)) -> DataFrame:
     """Adds ``lag_close`` and ``diff_close`` to collapsed bars."""
     return collapsed.withColumn("lag_close", previous_close(partition)).withColumn(
@@ -124,37 +109,17 @@ def screen_features(collapsed: DataFrame, partition=("ticker",)) -> DataFrame:
     )
 
 
-def stability_filter(features: DataFrame, limit_pct: float = LIMIT_PCT) -> DataFrame:
-    """Largest move strictly under the limit."""
-    return features.where(F.col("max_diff_close") < F.lit(float(limit_pct)))
-
-
-def growth_filter(features: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
-    """Last close minus first close strictly above ``min_gain``."""
-    return features.where(F.col("trending") > F.lit(float(min_gain)))
-
-
-def liquidity_filter(features: DataFrame, floor: float = FLOOR) -> DataFrame:
-    """Thinnest bar strictly above the floor."""
-    return features.where(F.col("min_volume") > F.lit(float(floor)))
-
-
-def consistent_filter(features: DataFrame) -> DataFrame:
-    """Tickers without conflicting rows for one time."""
-    return features.where(~F.col("ticker_conflict"))
-
-
 def screen_projection(features: DataFrame, extra=()) -> DataFrame:
     """The result columns ``time, ticker, close, min_volume``."""
     return features.select(*extra, *SCREEN_COLUMNS)
 
 
 def passes(limit_pct=LIMIT_PCT, min_gain=MIN_GAIN, floor=FLOOR) -> Column:
-    """The screen's verdict over feature columns, false wherever an input is NULL."""
+    """The screen's verdict over feature columns, false wherever an input is NULL or the gain is NaN."""
     return F.coalesce(
         (~F.col("ticker_conflict"))
         & (F.col("max_diff_close") < F.lit(float(limit_pct)))
-        & (F.col("trending") > F.lit(float(min_gain)))
+        & (F.col("trending") > F.lit(float(min_gain))) & ~F.isnan("trending")
         & (F.col("min_volume") > F.lit(float(floor))),
         F.lit(False),
     )
@@ -223,13 +188,18 @@ def screen_feature_table(bars: DataFrame) -> DataFrame:
     )
 
 
-def moves_table(bars: DataFrame) -> DataFrame:
-    """Each distinct bar of conflict-free tickers with ``lag_close`` and ``diff_close``."""
-    collapsed = collapse_bars(bars)
-    moved = bar_moves(collapsed).withColumn(
+def moves_table(bars: DataFrame, dated_only: bool = False) -> DataFrame:
+    """Each distinct bar of conflict-free tickers with ``lag_close`` and ``diff_close``.
+
+    ``dated_only`` leaves out bars without a time before the previous close is looked up;
+    a ticker with two different ones is in conflict all the same.
+    """
+    collapsed = collapse_bars(bars).withColumn(
         "ticker_conflict", F.max(F.col("conflict").cast("int")).over(Window.partitionBy("ticker")) > 0
     )
-    return moved.where(~F.col("ticker_conflict")).select("ticker", "time", "close", "lag_close", "diff_close")
+    if dated_only:
+        collapsed = collapsed.where(F.col("time").isNotNull())
+    return bar_moves(collapsed).where(~F.col("ticker_conflict")).select("ticker", "time", "close", "lag_close", "diff_close")
 
 
 def quarterly_growth_screen(

@@ -4,25 +4,11 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline.functions.times import date_literal
 
-# Symbol lists hold one row per listed security; beyond this many rows a list is
-# joined by shuffle instead of being copied to every task.
-SYMBOL_BROADCAST_ROWS = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = SYMBOL_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
-
-    The row count is measured (one small job), so a side is only ever broadcast
-    with a proven size; a larger one falls back to a shuffled join.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def trailing_range(df: DataFrame, as_of, days: int = 360, time_col: str = "time") -> DataFrame:
     """Rows whose date lies in ``[as_of - days, as_of]``, both ends included."""
@@ -55,7 +41,7 @@ def restrict_to_symbols(df: DataFrame, symbols: DataFrame, ticker_col: str = "ti
 
     A left semi join: a symbol listed twice never multiplies rows.
     """
-    syms = bounded_broadcast(symbols.select(F.col("ticker").alias("_sym")).distinct())
+    syms = symbols.select(F.col("ticker").alias("_sym")).distinct()
     return df.join(syms, F.col(ticker_col) == F.col("_sym"), "left_semi")
 
 
@@ -101,7 +87,10 @@ def preview(df: DataFrame, n: int = 20, order_by=("ticker", "time")) -> DataFram
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by]).limit(n)
 
 
-def sql_over_bars(bars: DataFrame, sql: str, view: str = "bars") -> DataFrame:
-    """Name a frame as a temporary view and run Spark SQL over it."""
-    bars.createOrReplaceTempView(view)
-    return bars.sparkSession.sql(sql)
+def sql_over_tables(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
+    """Run one SQL statement over frames by the names given here.
+
+    The names hold for this statement alone: ``{name}`` in it stands for the frame, and
+    no view outlives the call that another caller could replace.
+    """
+    return spark.sql(sql, **tables)

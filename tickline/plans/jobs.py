@@ -17,14 +17,15 @@ from tickline.functions.times import timestamp_literal, trade_date
 from tickline.operators import bars as bar_ops
 from tickline.operators import quotes as quote_ops
 from tickline.operators import screen as screen_ops
-from tickline.operators.selection import ingest_coverage, missing_symbols, months_back, restrict_to_symbols, trailing_range
+from tickline.operators.bars import distinct_trades
+from tickline.operators.selection import ingest_coverage, missing_symbols, months_back, restrict_to_symbols, single_session, trailing_range
 from tickline.plans.bars import _DEDUPED_TRADES, _OHLCV
 from tickline.plans.io import READ_DAILY_BAR_CSV_SQL, SESSION_LANDING_SCHEMA, _table_name
 from tickline.plans.screens import _features_sql
 from tickline.schemas import BAR_COLUMNS, DAILY_BAR_SCHEMA, SCREEN_COLUMNS
 from tickline.sources import sinks
 from tickline.sources.symbols import symbol_list
-from tickline.sources.tables import fresh_location, read_table
+from tickline.sources.tables import fresh_location, job_location, read_table
 
 
 def _date(value) -> _dt.date:
@@ -59,17 +60,21 @@ def weekly_screen(bars: DataFrame, universe: DataFrame, as_of, days: int, snapsh
     sinks.overwrite_table(screen_ops.steady_growth_screen(landed), table, "parquet", path=table_path)
 
 
-def weekly_growth_screen_job(spark: SparkSession, tables_dir: str, as_of="2024-03-01", days=360, table=None) -> DataFrame:
-    """Weekly: universe tickers' last ``days`` days of vendor bars, landed and screened."""
+def weekly_growth_screen_job(spark: SparkSession, tables_dir: str, as_of="2024-03-01", days=360, table=None, location=None) -> DataFrame:
+    """Weekly: universe tickers' last ``days`` days of vendor bars, landed and screened.
+
+    The snapshot lies at one fixed location, which each run replaces.
+    """
+    location = location or job_location(spark, "weekly-screen", tables_dir)
     table = table or _table_name("weekly_screen")
     weekly_screen(
         read_table(spark, tables_dir, "daily_bars"),
         _universe(spark, tables_dir),
         _date(as_of),
         days,
-        fresh_location(spark, "weekly-snapshot"),
+        f"{location}/snapshot",
         table,
-        fresh_location(spark, "weekly-result"),
+        f"{location}/result",
     )
     return spark.table(table).select(*SCREEN_COLUMNS)
 
@@ -81,31 +86,31 @@ def build_history(trades: DataFrame, universe: DataFrame, as_of, days: int) -> D
     return bar_ops.daily_bars(restrict_to_symbols(cut, universe))
 
 
-def history_snapshot_job(spark: SparkSession, tables_dir: str, as_of="2024-03-01", days=360) -> DataFrame:
+def history_snapshot_job(spark: SparkSession, tables_dir: str, as_of="2024-03-01", days=360, location=None) -> DataFrame:
     """The 360-day daily history of universe tickers built from ticks, landed as the snapshot.
 
     The universe symbols that yielded no bar are written beside it.
     """
     universe = _universe(spark, tables_dir)
     history = build_history(read_table(spark, tables_dir, "trades"), universe, as_of, days)
-    location = fresh_location(spark, "history")
+    location = location or job_location(spark, "history", tables_dir)
     sinks.land_snapshot(history, f"{location}/snapshot")
     landed = sinks.read_landing(spark, f"{location}/snapshot", DAILY_BAR_SCHEMA)
     missing_symbols(universe, landed).write.mode("overwrite").parquet(f"{location}/missing_symbols")
     return landed.select(*BAR_COLUMNS)
 
 
-def session_bars(trades: DataFrame, universe: DataFrame, start, end=None) -> DataFrame:
-    """Hourly bars of universe tickers for weekday sessions ``start..end`` with ``session_date``."""
+def session_bars(trades: DataFrame, universe: DataFrame, start, end=None, weekdays_only: bool = False) -> DataFrame:
+    """Hourly bars of universe tickers for the sessions ``start..end`` with ``session_date``."""
     start = _date(start)
     end = _date(end) if end is not None else start
     cut = _trade_range(trades, start, end).withColumn("_d", trade_date("ts"))
-    cut = cut.where(F.dayofweek("_d").between(2, 6)) if end != start else cut
+    cut = cut.where(F.dayofweek("_d").between(2, 6)) if weekdays_only else cut
     hourly = bar_ops.hourly_bars(restrict_to_symbols(cut.drop("_d"), universe))
     return hourly.withColumn("session_date", F.to_date("time"))
 
 
-def session_bars_landing_job(spark: SparkSession, tables_dir: str, session_date="2024-01-15") -> DataFrame:
+def session_bars_landing_job(spark: SparkSession, tables_dir: str, session_date="2024-01-15", location=None) -> DataFrame:
     """Daily: one session's hourly bars of universe tickers, landed under that date only.
 
     Side outputs beside the landing: universe symbols without trades that day and
@@ -113,8 +118,8 @@ def session_bars_landing_job(spark: SparkSession, tables_dir: str, session_date=
     """
     universe = _universe(spark, tables_dir)
     bars = session_bars(read_table(spark, tables_dir, "trades"), universe, session_date)
-    location = fresh_location(spark, "sessions")
-    sinks.land_session(bars, f"{location}/bars")
+    location = location or job_location(spark, "sessions", tables_dir)
+    sinks.land_session(bars, f"{location}/bars", dates=[_date(session_date)])
     landed = sinks.read_landing(spark, f"{location}/bars", SESSION_LANDING_SCHEMA).where(
         F.col("session_date") == F.lit(_date(session_date))
     )
@@ -123,7 +128,7 @@ def session_bars_landing_job(spark: SparkSession, tables_dir: str, session_date=
     return landed
 
 
-def session_backfill_job(spark: SparkSession, tables_dir: str, from_date="2024-01-08", to_date="2024-01-19") -> DataFrame:
+def session_backfill_job(spark: SparkSession, tables_dir: str, from_date="2024-01-08", to_date="2024-01-19", location=None) -> DataFrame:
     """Land the hourly session bars of every weekday in a range.
 
     All dates are built in one job and written with dynamic partition overwrite:
@@ -131,12 +136,47 @@ def session_backfill_job(spark: SparkSession, tables_dir: str, from_date="2024-0
     any sub-range leaves no date twice and none missing.
     """
     universe = _universe(spark, tables_dir)
-    bars = session_bars(read_table(spark, tables_dir, "trades"), universe, from_date, to_date)
-    location = fresh_location(spark, "backfill")
-    sinks.land_session(bars, location)
+    bars = session_bars(read_table(spark, tables_dir, "trades"), universe, from_date, to_date, weekdays_only=True)
+    location = location or job_location(spark, "backfill", tables_dir)
+    span = (_date(to_date) - _date(from_date)).days + 1
+    sinks.land_session(bars, location, dates=[_date(from_date) + _dt.timedelta(days=i) for i in range(span)])
     return sinks.read_landing(spark, location, SESSION_LANDING_SCHEMA)
 
 
+def session_flow_report_job(spark: SparkSession, tables_dir: str, session_date="2024-03-01") -> DataFrame:
+    """What each universe ticker traded in one session: turnover, average price, buying against selling."""
+    day = single_session(read_table(spark, tables_dir, "trades"), session_date, "ts")
+    trades = distinct_trades(restrict_to_symbols(day, _universe(spark, tables_dir)))
+    both = F.when(F.col("price").isNotNull(), F.col("volume"))
+    side = lambda name: F.coalesce(F.sum(F.when(F.col("side") == name, F.col("volume"))), F.lit(0.0))
+    return trades.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("trades"), F.sum("volume").alias("volume"), F.sum(F.col("price") * F.col("volume")).alias("turnover"),
+        F.try_divide(F.sum(F.col("price") * F.col("volume")), F.sum(both)).alias("vwap"), side("B").alias("buy_volume"), side("S").alias("sell_volume"),
+    )
+
+
+def history_refetch_list_job(spark: SparkSession, tables_dir: str, as_of="2024-03-01", days=360) -> DataFrame:
+    """Every universe ticker and session date without one sound bar in the trailing history, and why.
+
+    A ticker is expected on all session dates from its own first one on, or on all if it has none. The
+    session dates are as few as the calendar has, so they are copied to every task.
+    """
+    universe = _universe(spark, tables_dir).select("ticker").distinct()
+    window = trailing_range(restrict_to_symbols(read_table(spark, tables_dir, "daily_bars"), universe), as_of, days)
+    bars = screen_ops.collapse_bars(window)
+    sound = F.coalesce((F.col("close") > 0) & ~F.isnan("close") & F.col("volume").isNotNull(), F.lit(False))
+    state = bars.select("ticker", "time", F.when(F.col("conflict"), "conflict").when(~sound, "bad").otherwise("sound").alias("reason"))
+    dates = window.agg(F.sort_array(F.collect_set("time")).alias("dates"))
+    first = window.groupBy("ticker").agg(F.min("time").alias("first"))
+    expected = (
+        universe.join(first, "ticker", "left").join(F.broadcast(dates))
+        .select("ticker", "first", F.explode("dates").alias("time"))
+        .where(F.col("first").isNull() | (F.col("time") >= F.col("first")))
+    )
+    found = expected.join(state, ["ticker", "time"], "left").select("ticker", "time", F.coalesce("reason", F.lit("missing")).alias("reason"))
+    return found.where("reason != 'sound'")
+
+
 def watchlist_quote_poll_job(spark: SparkSession, tables_dir: str, poll_time="2024-01-15 10:00:00") -> DataFrame:
     """One poll: each watched ticker's latest trade at ``poll_time``, encoded and published."""
     quotes = quote_ops.watchlist_quotes(read_table(spark, tables_dir, "trades"), _watchlist(spark, tables_dir), _ts(poll_time))
@@ -170,7 +210,7 @@ def _symbols_sql(list_name: str) -> str:
 def _screen_over(source: str) -> str:
     return f"""WITH {_features_sql(source)}
 SELECT time, ticker, close, min_volume FROM feat
-WHERE max_diff_close < 10 AND trending > 0 AND min_volume > 2000"""
+WHERE max_diff_close < 10 AND trending > 0 AND NOT isnan(trending) AND min_volume > 2000"""
 
 
 _UNIVERSE_WINDOW = f"""SELECT time, open, high, low, close, volume, ticker FROM daily_bars
@@ -222,3 +262,23 @@ WITH t AS (SELECT * FROM ({_DEDUPED_TRADES}) WHERE price IS NOT NULL AND ts <= T
 r AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY ts DESC, seq DESC, price DESC) AS rn FROM t)
 SELECT ticker, date_trunc('second', ts) AS time, price FROM r WHERE rn = 1
 """
+
+
+SESSION_FLOW_REPORT_SQL = """
+WITH t AS (SELECT DISTINCT ON (trade_id) * FROM trades WHERE ts::DATE = DATE '2024-03-01'
+           AND ticker IN (SELECT unnest(regexp_split_to_array(line, '\\s+')) FROM symbol_files WHERE list_name = 'universe'))
+SELECT ticker, count(*) AS trades, sum(volume) AS volume, sum(price * volume) AS turnover,
+       sum(price * volume) / nullif(sum(volume) FILTER (WHERE price IS NOT NULL), 0) AS vwap,
+       coalesce(sum(volume) FILTER (WHERE side = 'B'), 0) AS buy_volume, coalesce(sum(volume) FILTER (WHERE side = 'S'), 0) AS sell_volume
+FROM t GROUP BY ticker
+"""
+
+HISTORY_REFETCH_LIST_SQL = """
+WITH u AS (SELECT DISTINCT s AS ticker FROM (SELECT unnest(regexp_split_to_array(line, '\\s+')) AS s FROM symbol_files WHERE list_name = 'universe') WHERE s != ''),
+w AS (SELECT DISTINCT * FROM daily_bars WHERE ticker IN (FROM u) AND time BETWEEN DATE '2024-03-01' - 360 AND DATE '2024-03-01'),
+e AS (SELECT u.ticker, d.time FROM u CROSS JOIN (SELECT DISTINCT time FROM w) d
+      LEFT JOIN (SELECT ticker, min(time) AS first FROM w GROUP BY ticker) f ON f.ticker = u.ticker WHERE first IS NULL OR d.time >= first),
+r AS (SELECT e.ticker, e.time, count(w.ticker) AS n, bool_and(coalesce(close > 0 AND NOT isnan(close) AND volume IS NOT NULL, false)) AS sound
+      FROM e LEFT JOIN w ON w.ticker = e.ticker AND w.time = e.time GROUP BY ALL)
+SELECT ticker, time, CASE WHEN n = 0 THEN 'missing' WHEN n > 1 THEN 'conflict' ELSE 'bad' END AS reason FROM r WHERE n != 1 OR NOT sound
+"""

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickline.operators import quotes
+from tickline.sources.sinks import publish_quotes
 from tickline.sources.symbols import symbol_list
-from tickline.sources.tables import read_table
+from tickline.sources.tables import fresh_location, read_table
 
 
 def decode_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,9 +33,17 @@ def stamp_trade_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encode_poll_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Poll rows that can be stamped truthfully, as quote messages."""
-    good, _ = quotes.split_poll_messages(read_table(spark, tables_dir, "intraday_polls"))
-    return good.select("poll_id", "ticker", "time", "price", "value")
+    """Poll rows that can be stamped truthfully, published as quote messages.
+
+    The others are stored beside the topic with their poll_id and the reason.
+    """
+    good, bad = quotes.split_poll_messages(read_table(spark, tables_dir, "intraday_polls"))
+    location = fresh_location(spark, "poll-messages")
+    good.select("poll_id", "ticker", "time", "price", "value").write.parquet(f"{location}/messages")
+    bad.write.parquet(f"{location}/set_aside")
+    messages = spark.read.parquet(f"{location}/messages")
+    publish_quotes(messages, "parquet", path=f"{location}/topic")
+    return messages
 
 
 def hourly_chart_dataset_job(spark: SparkSession, tables_dir: str) -> DataFrame:

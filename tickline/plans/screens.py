@@ -11,9 +11,11 @@ from tickline.functions.moves import pct_change
 from tickline.functions.times import timestamp_literal
 from tickline.operators import bars as bar_ops
 from tickline.operators import screen as screen_ops
-from tickline.operators.selection import restrict_to_symbols
+from tickline.operators.selection import restrict_to_symbols, sql_over_tables
+from tickline.schemas import SCREEN_COLUMNS
+from tickline.sources.sinks import save_result
 from tickline.sources.symbols import symbol_list
-from tickline.sources.tables import read_table
+from tickline.sources.tables import fresh_location, read_table
 
 
 def steady_growth_screen(spark: SparkSession, tables_dir: str, limit_pct=10.0, min_gain=0.0, floor=2000.0) -> DataFrame:
@@ -182,9 +184,9 @@ def screen_from_trades(
 
 def daily_top_movers(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` tickers with the largest absolute close-to-close move on each date."""
-    moves = screen_ops.moves_table(read_table(spark, tables_dir, "daily_bars"))
+    moves = screen_ops.moves_table(read_table(spark, tables_dir, "daily_bars"), dated_only=True)
     ranked = moves.where(
-        F.col("time").isNotNull() & F.col("diff_close").isNotNull() & ~F.isnan("diff_close")
+        F.col("diff_close").isNotNull() & ~F.isnan("diff_close")
     ).withColumn(
         "rank",
         F.row_number().over(Window.partitionBy("time").orderBy(F.col("diff_close").desc(), F.col("ticker").asc())),
@@ -195,6 +197,27 @@ def daily_top_movers(spark: SparkSession, tables_dir: str, n: int = 10) -> DataF
 
 
 
+MONTHLY_RANGE_SQL = """
+SELECT ticker, CAST(date_trunc('MONTH', time) AS DATE) AS month, min(low) AS low, max(high) AS high, count(DISTINCT time) AS sessions
+FROM {stock_info} GROUP BY ALL
+"""
+
+
+def sql_over_named_tables(spark: SparkSession, tables_dir: str, sql: str = MONTHLY_RANGE_SQL, tables=(("stock_info", "daily_bars"),)) -> DataFrame:
+    """One SQL statement over tables named by the caller; by default each ticker's monthly price range."""
+    return sql_over_tables(spark, sql, **{name: read_table(spark, tables_dir, table) for name, table in tables})
+
+
+def screen_connector_save(spark: SparkSession, tables_dir: str, format: str = "parquet", **options) -> DataFrame:
+    """Save the screen's result through a connector and read it back the same way.
+
+    Without options it goes to a new folder; a warehouse connector takes its table and staging bucket here.
+    """
+    options = options or {"path": fresh_location(spark, "saved-screen")}
+    save_result(screen_ops.steady_growth_screen(read_table(spark, tables_dir, "daily_bars")), format, **options)
+    return spark.read.format(format).options(**options).load().select(*SCREEN_COLUMNS)
+
+
 # The steady-growth screen restated in DuckDB SQL over a ``daily_bars`` view; used
 # to check the DataFrame plan. Rounding goes through DECIMAL so that it is half up
 # on the decimal text, as Spark rounds doubles.
@@ -222,11 +245,11 @@ f AS (
   FROM mv
 )
 SELECT time, ticker, close, min_volume FROM f
-WHERE max_diff_close < 10 AND last_close - first_close > 0 AND min_volume > 2000
+WHERE max_diff_close < 10 AND last_close - first_close > 0 AND NOT isnan(last_close - first_close) AND min_volume > 2000
 """
 
 
-def _features_sql(source: str, partition: str = "ticker") -> str:
+def _features_sql(source: str, partition: str = "ticker", bars: str = "true") -> str:
     """DuckDB CTEs ``feat`` (per bar) over ``source``: collapsed bars of conflict-free
     groups with lag_close, diff_close, first/last close, max_diff_close and min_volume."""
     return f"""
@@ -237,7 +260,7 @@ dk AS (SELECT * EXCLUDE (_versions, _worst) FROM (
 m AS (
   SELECT dk.*, lag(close) OVER w AS lag_close,
          first_value(close) OVER wa AS first_close, last_value(close) OVER wa AS last_close
-  FROM dk
+  FROM dk WHERE {bars}
   WINDOW w AS (PARTITION BY {partition} ORDER BY time ASC NULLS FIRST),
          wa AS (PARTITION BY {partition} ORDER BY time ASC NULLS FIRST
                 ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
@@ -267,10 +290,10 @@ ok AS (
 n AS (SELECT ticker, count(*) AS n_bars FROM d GROUP BY ticker)
 SELECT n.ticker, n.n_bars, ok.ticker IS NULL AS conflict, max_diff_close, first_close, last_close, trending, min_volume,
        CASE WHEN ok.ticker IS NULL THEN NULL ELSE coalesce(max_diff_close < 10, false) END AS stable,
-       CASE WHEN ok.ticker IS NULL THEN NULL ELSE coalesce(trending > 0, false) END AS rising,
+       CASE WHEN ok.ticker IS NULL THEN NULL ELSE coalesce(trending > 0 AND NOT isnan(trending), false) END AS rising,
        CASE WHEN ok.ticker IS NULL THEN NULL ELSE coalesce(min_volume > 2000, false) END AS liquid,
        CASE WHEN ok.ticker IS NULL THEN NULL
-            ELSE coalesce(max_diff_close < 10, false) AND coalesce(trending > 0, false)
+            ELSE coalesce(max_diff_close < 10, false) AND coalesce(trending > 0 AND NOT isnan(trending), false)
                  AND coalesce(min_volume > 2000, false) END AS passes
 FROM n LEFT JOIN ok USING (ticker)
 """
@@ -282,12 +305,17 @@ FROM s ORDER BY ticker, time NULLS FIRST LIMIT 20
 """
 
 
+SQL_OVER_NAMED_TABLES_SQL = """
+SELECT ticker, date_trunc('month', time)::DATE AS month, min(low) AS low, max(high) AS high, count(DISTINCT time) AS sessions
+FROM daily_bars GROUP BY ALL
+"""
+
 DAILY_TOP_MOVERS_SQL = f"""
-WITH {_features_sql(_DAILY)},
+WITH {_features_sql(_DAILY, bars="time IS NOT NULL")},
 ranked AS (
   SELECT time, ticker, diff_close AS move,
          row_number() OVER (PARTITION BY time ORDER BY diff_close DESC, ticker ASC) AS rank
-  FROM feat WHERE time IS NOT NULL AND diff_close IS NOT NULL AND NOT isnan(diff_close)
+  FROM feat WHERE diff_close IS NOT NULL AND NOT isnan(diff_close)
 )
 SELECT time, rank, ticker, move FROM ranked WHERE rank <= 10
 """
@@ -298,8 +326,8 @@ t AS (SELECT ticker, any_value(max_diff_close) AS mx, any_value(trending) AS tr,
              count(*) AS n FROM feat GROUP BY ticker),
 g AS (SELECT l::DOUBLE AS limit_pct, f::DOUBLE AS floor FROM (VALUES (5), (7), (10), (15)) a(l), (VALUES (1000), (2000), (5000)) b(f))
 SELECT limit_pct, floor,
-       count(t.ticker) FILTER (WHERE mx < limit_pct AND tr > 0 AND mv > floor) AS passing_tickers,
-       coalesce(sum(n) FILTER (WHERE mx < limit_pct AND tr > 0 AND mv > floor), 0) AS passing_rows
+       count(t.ticker) FILTER (WHERE mx < limit_pct AND tr > 0 AND NOT isnan(tr) AND mv > floor) AS passing_tickers,
+       coalesce(sum(n) FILTER (WHERE mx < limit_pct AND tr > 0 AND NOT isnan(tr) AND mv > floor), 0) AS passing_rows
 FROM g LEFT JOIN t ON true GROUP BY limit_pct, floor
 """
 
@@ -326,7 +354,7 @@ WITH fr AS (SELECT CAST(f AS DATE) AS as_of FROM generate_series(DATE '2023-12-0
 src AS (SELECT fr.as_of, b.* FROM fr JOIN daily_bars b ON b.time BETWEEN fr.as_of - INTERVAL 360 DAY AND fr.as_of),
 {_features_sql("SELECT * FROM src", "as_of, ticker")}
 SELECT as_of, ticker, count(*) AS n_bars, any_value(min_volume) AS min_volume FROM feat
-WHERE max_diff_close < 10 AND trending > 0 AND min_volume > 2000
+WHERE max_diff_close < 10 AND trending > 0 AND NOT isnan(trending) AND min_volume > 2000
 GROUP BY as_of, ticker
 """
 
@@ -338,7 +366,7 @@ def _weekly_passes_sql(from_date: str, to_date: str) -> str:
 src AS (SELECT fr.as_of, b.* FROM fr JOIN daily_bars b ON b.time BETWEEN fr.as_of - INTERVAL 360 DAY AND fr.as_of),
 {_features_sql("SELECT * FROM src", "as_of, ticker")},
 pass AS (SELECT as_of, ticker, any_value(last_close) AS base, max(time) AS last_time FROM feat
-         WHERE max_diff_close < 10 AND trending > 0 AND min_volume > 2000 GROUP BY as_of, ticker)"""
+         WHERE max_diff_close < 10 AND trending > 0 AND NOT isnan(trending) AND min_volume > 2000 GROUP BY as_of, ticker)"""
 
 
 SCREEN_MEMBERSHIP_CHANGES_SQL = _weekly_passes_sql("2023-12-01", "2024-03-01") + """,

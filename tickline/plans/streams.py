@@ -64,18 +64,15 @@ def live_hourly_bar_job(spark: SparkSession, tables_dir: str, lateness: str = "1
 def trade_stream_daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily bars of universe tickers kept current from the tick stream."""
     base = fresh_location(spark, "stream-daily")
-    stream_jobs.stream_daily_bars(_stream(spark, tables_dir, "trades"), _list(spark, tables_dir, "universe"), f"{base}/table", f"{base}/ckpt")
+    stream_jobs.stream_daily_bars(_stream(spark, tables_dir, "trades"), _list(spark, tables_dir, "universe"), f"{base}/trades", f"{base}/table", f"{base}/ckpt")
     return stream_jobs.stream_bar_table(spark, f"{base}/table")
 
 
 def trade_stream_ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, first arrivals and late first arrivals of the tick stream per arrival hour."""
     base = fresh_location(spark, "ingest-counts")
-    stream_jobs.ingest_counts(
-        _stream(spark, tables_dir, "trades"), _stream(spark, tables_dir, "trades"),
-        f"{base}/rows", f"{base}/new", (f"{base}/ckpt-rows", f"{base}/ckpt-new"),
-    )
-    return stream_jobs.ingest_count_table(spark, f"{base}/rows", f"{base}/new")
+    stream_jobs.ingest_counts(_stream(spark, tables_dir, "trades"), f"{base}/arrivals", f"{base}/table", f"{base}/ckpt")
+    return stream_jobs.ingest_count_table(spark, f"{base}/table")
 
 
 def quote_stream_dedup(spark: SparkSession, tables_dir: str, window_s: int = 3600) -> DataFrame:

@@ -21,21 +21,24 @@ def write_bars_csv(bars: DataFrame, path: str, mode: str = "overwrite") -> None:
         .option("header", True)
         .option("dateFormat", "yyyy-MM-dd")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
 
-def land_session(bars: DataFrame, path: str, partition_col: str = "session_date", format: str = "parquet") -> None:
+def land_session(bars: DataFrame, path: str, partition_col: str = "session_date", format: str = "parquet", dates=()) -> None:
     """Land bars under one partition per session date.
 
+    ``dates`` names sessions that this landing answers for; one without bars is left empty.
+
     Dynamic partition overwrite replaces exactly the dates present in ``bars``
     and leaves every other date untouched, so re-landing a date is idempotent.
-    A session's bars are bounded by tickers times trading hours, so they are
-    gathered into one task per date first: one file per date instead of one per
-    task and date.
+    Bars are gathered by date before they are written, which gives few files per
+    date; a large date is split over several tasks.
     """
     (
-        bars.repartition(partition_col)
+        bars.hint("rebalance", partition_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
@@ -44,6 +47,12 @@ def land_session(bars: DataFrame, path: str, partition_col: str = "session_date"
     )
 
 
+    found = {r[0] for r in read_landing(bars.sparkSession, path, bars.schema, format).select(partition_col).distinct().collect()} if dates else set()
+    kept = {r[0] for r in bars.select(partition_col).distinct().collect()} if found & set(dates) else set()
+    for date in sorted(found & set(dates) - kept):
+        bars.drop(partition_col).limit(0).write.mode("overwrite").format(format).save(f"{path}/{partition_col}={date}")
+
+
 def land_snapshot(bars: DataFrame, path: str, format: str = "parquet") -> None:
     """Replace the whole rolling history at one fixed location.
 
@@ -65,6 +74,14 @@ def overwrite_table(df: DataFrame, table: str, format: str = "parquet", path: st
     writer.saveAsTable(table)
 
 
+def save_result(df: DataFrame, format: str, **options) -> None:
+    """Replace what a connector's target holds; every option goes to the connector as it is.
+
+    No catalog table is registered. A smaller or empty result leaves no old rows behind.
+    """
+    df.write.format(format).mode("overwrite").options(**options).save()
+
+
 def publish_quotes(messages: DataFrame, format: str = "kafka", **options) -> None:
     """Append one unkeyed message per row (its ``value`` bytes) to a topic or folder.
 

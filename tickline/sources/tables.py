@@ -5,8 +5,8 @@ Every job takes the folder as an argument; nothing here names a fixed location.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,23 +28,19 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
     It is read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    When neither is set and Spark runs in local mode, a fresh local folder is
-    created and registered as the checkpoint folder; on a cluster an unset folder
-    is an error, because executors cannot share a machine-local path.
+    When neither is set, that is an error: no folder of one machine can stand in for it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
-        raise ValueError(
-            "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
-        )
-    root = tempfile.mkdtemp(prefix="tickline-")
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    raise ValueError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+
+
+def job_location(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """The fixed folder of a job over one set of tables, so that each run replaces or extends the last one's landing."""
+    return f"{shared_root(spark)}/tickline/{job}-{zlib.crc32(tables_dir.rstrip('/').encode()):08x}"
 
 
 def fresh_location(spark: SparkSession, purpose: str) -> str:

@@ -49,6 +49,36 @@ def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None =
     return write
 
 
+def day_rebuilder(store: str, table: str, day: str, partition: str, build: Callable[[DataFrame], DataFrame]):
+    """A ``foreachBatch`` function that keeps a table partitioned by date equal to ``build`` of all rows.
+
+    Each batch's rows are stored by ``day``. Then the days in the batch, and only they, are read from the
+    store, built again and replaced in ``table``. A replayed batch replaces its own rows first,
+    so nothing is lost or doubled after a restart.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        own = f"{store}/{BATCH_COL}={batch_id}"
+        batch.write.mode("overwrite").partitionBy(day).parquet(own)
+        days = [r[0] for r in spark.read.schema(batch.schema).parquet(own).select(day).distinct().collect()]
+        if days:
+            touched = spark.read.schema(batch.schema).parquet(store).where(F.col(day).isin(days)).drop(day)
+            build(touched).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(table)
+
+    return write
+
+
+def read_table_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A parquet table, or no rows before anything was written to it."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All rows of a batch log with their ``batch_id``; empty before the first batch lands."""
     full = StructType(schema.fields + [StructField(BATCH_COL, LongType(), True)])

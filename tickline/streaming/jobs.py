@@ -33,10 +33,10 @@ from tickline.functions.times import (
 from tickline.operators import bars as bar_ops
 from tickline.operators import screen as screen_ops
 from tickline.operators.quotes import POLL_HOURS, distinct_quotes
-from tickline.operators.selection import bounded_broadcast, restrict_to_symbols
+from tickline.operators.selection import restrict_to_symbols
 from tickline.schemas import BAR_COLUMNS, DAILY_BAR_SCHEMA, HOURLY_BAR_SCHEMA, PRICE_COLUMNS, bar_schema
 from tickline.sources.bar_csv import accepted_hourly_lines
-from tickline.streaming.io import batch_writer, latest_per_key, read_log, run_available
+from tickline.streaming.io import batch_writer, day_rebuilder, latest_per_key, read_log, read_table_or_empty, run_available
 
 LATE_AFTER_S = 900
 
@@ -183,14 +183,6 @@ def latest_quote_table(spark: SparkSession, log_path: str) -> DataFrame:
     return latest_per_key(read_log(spark, log_path, LATEST_QUOTE_SCHEMA), ["ticker"]).select("ticker", "time", "price", "seq")
 
 
-def _arrival_deduped(trades: DataFrame, horizon: str) -> DataFrame:
-    return (
-        trades.withColumn("_arrival", event_instant("received_at"))
-        .withWatermark("_arrival", horizon)
-        .dropDuplicatesWithinWatermark(["trade_id"])
-    )
-
-
 def live_hourly_bars(trades: DataFrame, watchlist: DataFrame, output_path: str, checkpoint: str, lateness: str = "15 minutes") -> None:
     """Hourly OHLCV bars of watched tickers; an hour is written once the watermark
     (latest trade time minus ``lateness``) passes its end. Trades behind the watermark are dropped."""
@@ -201,103 +193,46 @@ def live_hourly_bars(trades: DataFrame, watchlist: DataFrame, output_path: str,
     run_available(out.writeStream.outputMode("append").format("parquet").option("path", output_path), checkpoint)
 
 
-_PRICED_TRADE = StructType(
-    [StructField("ts", TimestampNTZType()), StructField("seq", LongType()), StructField("price", DoubleType())]
-)
-PARTIAL_BAR_SCHEMA = StructType(
-    [
-        StructField("ticker", StringType()),
-        StructField("time", DateType()),
-        StructField("first", _PRICED_TRADE),
-        StructField("last", _PRICED_TRADE),
-        StructField("high", DoubleType()),
-        StructField("low", DoubleType()),
-        StructField("volume", DoubleType()),
-    ]
-)
-
-
-def partial_daily_bars(trades: DataFrame) -> DataFrame:
-    """Mergeable daily bar pieces: first and last priced trade, extremes and volume."""
-    priced = F.when(F.col("price").isNotNull(), F.struct("ts", "seq", "price"))
-    return trades.groupBy("ticker", trade_date("ts").alias("time")).agg(
-        F.min(priced).alias("first"),
-        F.max(priced).alias("last"),
-        F.max("price").alias("high"),
-        F.min("price").alias("low"),
-        F.sum("volume").alias("volume"),
-    )
-
+def stream_daily_bars(trades: DataFrame, universe: DataFrame, store: str, table: str, checkpoint: str) -> None:
+    """Keep a table of daily bars of universe tickers current, partitioned by ``time``.
 
-def merge_partial_bars(partials: DataFrame) -> DataFrame:
-    """Combine pieces of the same (ticker, date); associative, so batching never matters."""
-    merged = partials.groupBy("ticker", "time").agg(
-        F.min("first").alias("first"), F.max("last").alias("last"), F.max("high").alias("high"),
-        F.min("low").alias("low"), F.sum("volume").alias("volume"),
-    )
-    return merged.select(
-        "time", F.col("first.price").alias("open"), "high", "low", F.col("last.price").alias("close"), "volume", "ticker"
-    )
-
-
-def stream_daily_bars(trades: DataFrame, universe: DataFrame, log_path: str, checkpoint: str, horizon: str = "1 day") -> None:
-    """Daily bars of universe tickers kept current from the tick stream; late trades still count.
-
-    Each batch appends mergeable partial bars of its new trades; ``stream_bar_table``
-    merges them, which equals the batch bars however the stream is cut.
+    Every trade counts, however late it arrives: arrivals are stored under their trade date, and the
+    dates that a batch touches are built again from all of their trades.
     """
-    kept = _arrival_deduped(restrict_to_symbols(trades, universe), horizon)
-    run_available(kept.writeStream.foreachBatch(batch_writer(log_path, partial_daily_bars)), checkpoint)
-
+    kept = restrict_to_symbols(trades, universe).withColumn("day", trade_date("ts"))
+    build = lambda rows: bar_ops.daily_bars(rows).select(*BAR_COLUMNS)
+    run_available(kept.writeStream.foreachBatch(day_rebuilder(store, table, "day", "time", build)), checkpoint)
 
-def stream_bar_table(spark: SparkSession, log_path: str) -> DataFrame:
-    return merge_partial_bars(read_log(spark, log_path, PARTIAL_BAR_SCHEMA)).select(*BAR_COLUMNS)
 
-
-INGEST_ROWS_SCHEMA = StructType([StructField("arrival_hour", TimestampNTZType()), StructField("rows", LongType())])
-INGEST_NEW_SCHEMA = StructType(
-    [StructField("arrival_hour", TimestampNTZType()), StructField("new_trades", LongType()), StructField("late", LongType())]
-)
+def stream_bar_table(spark: SparkSession, table: str) -> DataFrame:
+    return read_table_or_empty(spark, table, DAILY_BAR_SCHEMA).select(*BAR_COLUMNS)
 
 
-def _arrival_hour() -> Column:
-    return hour_start("received_at")
+INGEST_SCHEMA = "arrival_hour timestamp_ntz, rows long, new_trades long, late long, arrival_day date"
 
 
-def ingest_counts(trades_rows: DataFrame, trades_new: DataFrame, rows_log: str, new_log: str, checkpoints: tuple[str, str],
-                  horizon: str = "1 day", late_after_s: float = LATE_AFTER_S) -> None:
+def ingest_counts(trades: DataFrame, store: str, table: str, checkpoint: str, late_after_s: float = LATE_AFTER_S) -> None:
     """Per arrival hour: all rows, first arrivals of a trade_id, and late first arrivals.
 
-    Two queries over the same feed: one counts every row, one counts after
-    removing copies; both append per-batch counts that readers sum.
+    Copies of a trade carry the arrival time of the first, so the arrival days that a batch
+    touches are counted again from all of their rows, whatever order the files came in.
     """
-    spark = trades_rows.sparkSession
-
-    def rows(batch):
-        return batch.groupBy(_arrival_hour().alias("arrival_hour")).agg(F.count(F.lit(1)).alias("rows"))
 
-    def new(batch):
-        lag = seconds_between("received_at", "ts")
-        return batch.groupBy(_arrival_hour().alias("arrival_hour")).agg(
-            F.count(F.lit(1)).alias("new_trades"), F.count_if(lag > F.lit(float(late_after_s))).alias("late")
+    def build(rows: DataFrame) -> DataFrame:
+        trades = rows.groupBy("trade_id", hour_start("received_at").alias("arrival_hour")).agg(
+            F.count(F.lit(1)).alias("n"), F.max(seconds_between("received_at", "ts")).alias("lag")
         )
+        counts = trades.groupBy("arrival_hour").agg(
+            F.sum("n").alias("rows"), F.count(F.lit(1)).alias("new_trades"), F.count_if(F.col("lag") > F.lit(float(late_after_s))).alias("late")
+        )
+        return counts.withColumn("arrival_day", F.to_date("arrival_hour"))
 
-    run_available(trades_rows.writeStream.foreachBatch(batch_writer(rows_log, rows)), checkpoints[0])
-    run_available(_arrival_deduped(trades_new, horizon).writeStream.foreachBatch(batch_writer(new_log, new)), checkpoints[1])
+    arrivals = trades.select("trade_id", "received_at", "ts", trade_date("received_at").alias("day"))
+    run_available(arrivals.writeStream.foreachBatch(day_rebuilder(store, table, "day", "arrival_day", build)), checkpoint)
 
 
-def ingest_count_table(spark: SparkSession, rows_log: str, new_log: str) -> DataFrame:
-    rows = read_log(spark, rows_log, INGEST_ROWS_SCHEMA).groupBy("arrival_hour").agg(F.sum("rows").alias("rows"))
-    new = read_log(spark, new_log, INGEST_NEW_SCHEMA).groupBy("arrival_hour").agg(
-        F.sum("new_trades").alias("new_trades"), F.sum("late").alias("late")
-    )
-    j = rows.join(new, "arrival_hour", "left")
-    return j.select(
-        "arrival_hour",
-        F.col("rows").cast("bigint").alias("rows"),
-        F.coalesce("new_trades", F.lit(0)).cast("bigint").alias("new_trades"),
-        F.coalesce("late", F.lit(0)).cast("bigint").alias("late"),
-    )
+def ingest_count_table(spark: SparkSession, table: str) -> DataFrame:
+    return read_table_or_empty(spark, table, INGEST_SCHEMA).select("arrival_hour", "rows", "new_trades", "late")
 
 
 # ------------------------------------------------------------ body de-dup
@@ -398,7 +333,7 @@ def continuous_screen(bars: DataFrame, store_path: str, result_log: str, checkpo
         batch.select(*BAR_COLUMNS).write.mode("overwrite").parquet(f"{store_path}/batch_id={batch_id}")
         touched = batch.select("ticker").distinct()
         history = read_log(spark, store_path, DAILY_BAR_SCHEMA).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        mine = history.join(bounded_broadcast(touched), "ticker", "left_semi")
+        mine = history.join(touched, "ticker", "left_semi")
         passing = screen_ops.steady_growth_screen(mine).select("ticker", "time", "close", "min_volume", F.lit(False).alias("evaluated"))
         markers = touched.select("ticker", F.lit(None).cast("date").alias("time"), F.lit(None).cast("double").alias("close"),
                                  F.lit(None).cast("double").alias("min_volume"), F.lit(True).alias("evaluated"))
