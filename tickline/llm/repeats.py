@@ -29,7 +29,7 @@ ANCHOR = 16
 GROUP_BYTES = 7 << 20
 TEXT_BYTES = 12 << 20
 #: Text bytes whose stretches one task gathers before it sends them.
-HELD_BYTES = 32 << 20
+HELD_BYTES = 16 << 20
 
 
 def _expanded(start: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -169,7 +169,7 @@ def repeated_ranges(documents: DataFrame, window: int, groups: int, text_groups:
         def emitted(rows: list[tuple[int, bytes]]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array([k for k, _ in rows], pa.int64()), pa.array([b for _, b in rows], pa.binary())], ["bucket", "blob"])
 
-        for rows in slices(batches):
+        for rows in slices(batches, limit=2 << 20):
             data, offsets = flat(rows.column("text"))
             start, end, anchor, key = anchored_stretches(data, offsets, window)
             row = np.searchsorted(offsets, start, "right") - 1
@@ -179,7 +179,7 @@ def repeated_ranges(documents: DataFrame, window: int, groups: int, text_groups:
             open_ = np.flatnonzero(doc == least)
             for bucket, own in _spread((key[open_] % np.uint64(groups)).astype(np.int64)):
                 own = open_[own]
-                part = (doc[own], begin[own], sizes[own], (anchor - start)[own], data[_expanded(start[own], sizes[own])])
+                part = (doc[own], begin[own].astype(np.int32), sizes[own].astype(np.int16), (anchor - start)[own].astype(np.int16), data[_expanded(start[own], sizes[own])])
                 held.setdefault(bucket, []).append(part)
             done = np.flatnonzero(doc != least)
             yield emitted([(-1 - k, b) for k, b in _ranges_by_text(doc[done], begin[done], (begin + sizes)[done], text_groups)])
