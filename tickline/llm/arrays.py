@@ -76,7 +76,7 @@ class Hasher:
     """
 
     def __init__(self, data: np.ndarray):
-        size = max(1 << 22, 1 << int(len(data) + 1).bit_length())
+        size = max(2, (len(data) >> 20) + 1) << 20
         self.up, self.down = _powers(size)
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTE_KEYS[data] * self.up[: len(data)], out=self.sums[1:])

@@ -25,8 +25,8 @@ from tickline.llm.arrays import Hasher, flat, mixed, slices
 from tickline.sources.tables import fresh_location, read_table
 
 #: Length of an anchor, text bytes of the stretches in one group, and text bytes of the documents put together at once.
-ANCHOR = 16
-GROUP_BYTES = 7 << 20
+ANCHOR = 12
+GROUP_BYTES = 6 << 20
 TEXT_BYTES = 12 << 20
 #: Text bytes whose stretches one task gathers before it sends them.
 HELD_BYTES = 16 << 20
