@@ -31,6 +31,8 @@ DISCOUNTED = 5
 #: Text bytes per part of the vocabulary, and tokens counted together before they are sent.
 _PART_BYTES = 24 << 20
 _HELD_TOKENS = 2_000_000
+#: Neighbouring texts whose partial scores travel and are summed together.
+_ROWS_TOGETHER = 4_096
 
 RARE, EDGE = 0, 1  # EDGE ends a text as a word, and starts it as a history
 
@@ -286,22 +288,29 @@ def score_texts(documents: DataFrame, model: Model, vocabulary: DataFrame, parts
     partial = spark.read.parquet(path)
 
     def answer(asked: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        out = []
         keys, counts = _columns(known["blob"].iloc[0], 2) if len(known) else (np.zeros(1, np.uint64), np.zeros(1, np.int64))
+        out = []
         for blob in asked["blob"]:
             words, rows, times = _columns(blob, 3)
             at = np.minimum(np.searchsorted(keys, words), len(keys) - 1)
             n = np.where(keys[at] == words, counts[at], 0)
             row, inverse = np.unique(rows, return_inverse=True)
-            total = lambda x: np.bincount(inverse, x * times, len(row))
             own = np.log10(word_chance(n, model)) - np.log10(model.rare)
-            out.append(pd.DataFrame({"row": row, "known": total(n > 0), "base": total(base_score(n, model)), "own": total(own)}))
-        return pd.concat(out) if out else pd.DataFrame({k: [] for k in ("row", "known", "base", "own")})
+            sums_ = np.stack([row.astype(np.int64).view(np.float64), *(np.bincount(inverse, x * times, len(row)) for x in (n > 0, base_score(n, model), own))])
+            group = row // _ROWS_TOGETHER
+            edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(row)]
+            out += [(int(group[a]), np.ascontiguousarray(sums_[:, a:b]).tobytes()) for a, b in zip(edges, edges[1:])]
+        return pd.DataFrame(out, columns=["group", "sums"])
+
+    def total(rows: pd.DataFrame) -> pd.DataFrame:
+        parts = np.concatenate([np.frombuffer(b).reshape(4, -1) for b in rows["sums"]], 1)
+        row, inverse = np.unique(np.ascontiguousarray(parts[0]).view(np.int64), return_inverse=True)
+        return pd.DataFrame({"row": row} | {k: np.bincount(inverse, parts[i]) for i, k in enumerate(("known", "base", "own"), 1)})
 
     answers = partial.where("part IS NOT NULL").select("part", "blob").groupBy("part").cogroup(
         vocabulary.select("part", "blob").groupBy("part")
-    ).applyInPandas(answer, "row long, known double, base double, own double")
-    rare = answers.groupBy("row").agg(F.sum("known").alias("known"), F.sum("base").alias("base"), F.sum("own").alias("own"))
+    ).applyInPandas(answer, "group long, sums binary")
+    rare = answers.groupBy("group").applyInPandas(total, "row long, known double, base double, own double")
     added = lambda name, more: (F.col(name) + F.coalesce(more, F.lit(0.0))).alias(name)
     return partial.where("row IS NOT NULL").drop("part", "blob").join(rare, "row", "left").select(
         "doc_id", F.col("n_tokens").cast("long").alias("n_tokens"), added("n_known", "known").cast("long").alias("n_known"),
