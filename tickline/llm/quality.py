@@ -127,8 +127,12 @@ def distance(a: Column, b: Column) -> Column:
     def part(p: Column, q: Column) -> Column:
         return F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0)
 
-    terms = F.zip_with(a, b, lambda x, y: part(x / total(a), y / total(b)) + part(y / total(b), x / total(a)))
-    return F.when((total(a) > 0) & (total(b) > 0), F.sqrt(F.greatest(total(terms) / 2, F.lit(0.0))))
+    def with_totals(t: Column) -> Column:
+        terms = F.zip_with(a, b, lambda x, y: part(x / t["a"], y / t["b"]) + part(y / t["b"], x / t["a"]))
+        return F.when((t["a"] > 0) & (t["b"] > 0), F.sqrt(F.greatest(total(terms) / 2, F.lit(0.0))))
+
+    # bound as a lambda's argument, the totals are added up once and not for every bin
+    return F.get(F.transform(F.array(F.struct(total(a).alias("a"), total(b).alias("b"))), with_totals), F.lit(0))
 
 
 def judge(documents: DataFrame) -> DataFrame:
