@@ -1,8 +1,12 @@
 """Approximate statistics within their allowances, models on held-out data, and plan shape."""
 
+import datetime as dt
 import math
 
+from pyspark.sql import functions as F
+
 from tests.helpers import duck
+from tickline.operators import models
 from tickline.plans import analytics, bars, screens
 
 
@@ -64,6 +68,27 @@ def test_clusters_cover_every_ticker(spark, sf001):
     assert all(0 <= r.cluster < 4 for r in out)
 
 
+def test_cluster_names_follow_the_shape_of_returns(spark):
+    """Four made-up kinds of ticker, 8 of each: calm risers, wild ones that gain even more, thinly traded and flat ones."""
+    rows = []
+    for i in range(8):
+        for day in range(60):
+            date = dt.date(2024, 1, 1) + dt.timedelta(days=day)
+            swing = 1 if day % 2 else -1
+            rows += [
+                (date, 100 * 1.005**day, 1e6 + i, f"RISE{i}"),
+                (date, 100 * 1.012**day * (1 + (0.15 + i / 1000) * swing), 1e6 + i, f"WILD{i}"),
+                (date, 100.0 + (0.5 + i / 100) * swing, 3.0, f"THIN{i}"),
+                (date, 100.0 + (0.5 + i / 100) * swing, 1e6 + i, f"FLAT{i}"),
+            ]
+    frame = spark.createDataFrame(rows, "time date, close double, volume double, ticker string")
+    bars_ = frame.select("time", *[F.col("close").alias(c) for c in ("open", "high", "low", "close")], "volume", "ticker")
+    names = {r.ticker[:4]: set() for r in bars_.select("ticker").distinct().collect()}
+    for r in models.cluster_tickers(models.return_profile(bars_)).collect():
+        names[r.ticker[:4]].add(r.profile)
+    assert names == {"RISE": {"steady_riser"}, "WILD": {"volatile"}, "THIN": {"illiquid"}, "FLAT": {"mixed"}}
+
+
 def test_direction_model_held_out(spark, sf001):
     scored = analytics.next_day_direction_model(spark, sf001).collect()
     test = [r for r in scored if r.split == "test"]

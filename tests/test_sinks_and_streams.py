@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickline.operators import bars, quotes
 from tickline.operators import screen as screen_ops
+from tickline.plans import streams
 from tickline.schemas import DAILY_BAR_SCHEMA, TRADE_SCHEMA
 from tickline.sources import sinks
 from tickline.sources.bar_csv import read_bars_csv
@@ -141,9 +142,9 @@ def test_quote_body_dedup_chains_and_topic_load(spark, scratch):
             (a, t0 + dt.timedelta(minutes=200)), (b"nan", t0 + dt.timedelta(minutes=201))]
     src = _quote_feed(spark, os.path.join(scratch, "topic"), feed, 3)
     out = os.path.join(scratch, "kept")
-    sj.dedup_quote_stream(parquet_stream(spark, src, 1), out, os.path.join(scratch, "c1"))
-    kept = sorted(r.msg_id for r in sj.dedup_table(spark, out).collect())
-    assert kept == [1, 2, 5, 6]
+    for _ in range(2):  # the second run resumes from the checkpoint and finds nothing new
+        sj.dedup_quote_stream(parquet_stream(spark, src, 1), os.path.join(scratch, "arrivals"), out, os.path.join(scratch, "c1"))
+        assert sorted(r.msg_id for r in sj.dedup_table(spark, out).collect()) == [1, 2, 5, 6]
     table, quarantine = os.path.join(scratch, "q"), os.path.join(scratch, "bad")
     for _ in range(2):
         sj.load_quote_topic(parquet_stream(spark, src, 1), table, quarantine, os.path.join(scratch, "c2"))
@@ -152,6 +153,27 @@ def test_quote_body_dedup_chains_and_topic_load(spark, scratch):
     assert [r.msg_id for r in spark.read.parquet(quarantine).collect()] == [6]
 
 
+def test_body_dedup_across_midnight_and_without_times(spark, scratch):
+    t0 = dt.datetime(2024, 1, 15, 23, 40)
+    minutes = lambda m: t0 + dt.timedelta(minutes=m)
+    feed = [(b"x", t0), (b"y", t0), (b"x", minutes(60)), (b"y", minutes(61)), (b"x", None), (b"x", None)]
+    src = _quote_feed(spark, os.path.join(scratch, "topic"), feed, 3)
+    out = os.path.join(scratch, "kept")
+    sj.dedup_quote_stream(parquet_stream(spark, src, 1), os.path.join(scratch, "arrivals"), out, os.path.join(scratch, "c"))
+    assert sorted(r.msg_id for r in sj.dedup_table(spark, out).collect()) == [1, 2, 4, 5, 6]
+
+
+def test_streaming_job_resumes_in_its_folder(spark, scratch):
+    t0 = dt.datetime(2024, 1, 15, 10, 0)
+    tables = os.path.join(scratch, "tables")
+    topic = os.path.join(tables, "quote_messages.parquet")
+    _quote_feed(spark, topic, [(b"x", t0), (b"y", t0)], 1)
+    assert sorted(r.msg_id for r in streams.quote_stream_dedup(spark, tables).collect()) == [1, 2]
+    later = [(9, t0 + dt.timedelta(minutes=30), 1, bytearray(b"x")), (10, t0 + dt.timedelta(minutes=30), 1, bytearray(b"z"))]
+    spark.createDataFrame(later, "msg_id long, publish_time timestamp_ntz, attempt int, value binary").coalesce(1).write.mode("append").parquet(topic)
+    assert sorted(r.msg_id for r in streams.quote_stream_dedup(spark, tables).collect()) == [1, 2, 10]
+
+
 def test_continuous_screen_matches_batch(spark, scratch):
     rows = [(dt.date(2024, 1, 2) + dt.timedelta(days=i), None, None, None, 100.0 + i * (1 if t == "UP" else -1), 3000.0, t)
             for i in range(6) for t in ("UP", "DN")]

@@ -1,6 +1,7 @@
 """Streaming jobs run over the stored tables: each reads a table as a stream,
 drains it with an available-now trigger into a keyed table under the shared
-folder, and returns that table. Rerunning against the same checkpoint adds nothing."""
+folder, and returns that table. Each job keeps its table and checkpoint in one fixed
+folder per set of tables, so the next run resumes there and reads only what is new."""
 
 from __future__ import annotations
 
@@ -13,7 +14,7 @@ from tickline.plans.quotes import _VALID
 from tickline.plans.screens import STEADY_GROWTH_SCREEN_SQL
 from tickline.schemas import HOURLY_BAR_SCHEMA
 from tickline.sources.symbols import symbol_list
-from tickline.sources.tables import fresh_location, read_table, table_path
+from tickline.sources.tables import job_location, read_table, table_path
 from tickline.streaming import jobs as stream_jobs
 from tickline.streaming.io import parquet_stream
 
@@ -28,70 +29,70 @@ def _list(spark, tables_dir, name):
 
 def quote_topic_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quote messages streamed into the quote table; retry repeats dropped, malformed ones quarantined."""
-    base = fresh_location(spark, "quote-load")
+    base = job_location(spark, "quote-load", tables_dir)
     stream_jobs.load_quote_topic(_stream(spark, tables_dir, "quote_messages"), f"{base}/table", f"{base}/quarantine", f"{base}/ckpt")
     return stream_jobs.quote_table(spark, f"{base}/table")
 
 
 def latest_quote_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded quotes merged into a one-row-per-ticker current-quote table."""
-    base = fresh_location(spark, "quote-upsert")
+    base = job_location(spark, "quote-upsert", tables_dir)
     stream_jobs.upsert_latest_quotes(_stream(spark, tables_dir, "quote_messages"), f"{base}/table", f"{base}/ckpt")
     return stream_jobs.current_quote_table(spark, f"{base}/table")
 
 
 def landed_bar_file_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed hourly bar lines loaded into the bar table, bad lines set aside."""
-    base = fresh_location(spark, "bar-load")
+    base = job_location(spark, "bar-load", tables_dir)
     stream_jobs.load_landed_bar_lines(_stream(spark, tables_dir, "bar_files"), f"{base}/table", f"{base}/rejects", f"{base}/ckpt")
     return stream_jobs.landed_bar_table(spark, f"{base}/table")
 
 
 def live_latest_quote_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each watched ticker's latest trade price, kept current from the tick stream."""
-    base = fresh_location(spark, "live-quote")
+    base = job_location(spark, "live-quote", tables_dir)
     stream_jobs.live_latest_quotes(_stream(spark, tables_dir, "trades"), _list(spark, tables_dir, "watchlist"), f"{base}/table", f"{base}/ckpt")
     return stream_jobs.latest_quote_table(spark, f"{base}/table")
 
 
 def live_hourly_bar_job(spark: SparkSession, tables_dir: str, lateness: str = "15 minutes") -> DataFrame:
     """Hourly bars of watched tickers streamed from ticks, written once each hour closes."""
-    base = fresh_location(spark, "live-hourly")
+    base = job_location(spark, f"live-hourly-{lateness.replace(' ', '-')}", tables_dir)
     stream_jobs.live_hourly_bars(_stream(spark, tables_dir, "trades"), _list(spark, tables_dir, "watchlist"), f"{base}/bars", f"{base}/ckpt", lateness)
     return spark.read.schema(HOURLY_BAR_SCHEMA).parquet(f"{base}/bars")
 
 
 def trade_stream_daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily bars of universe tickers kept current from the tick stream."""
-    base = fresh_location(spark, "stream-daily")
+    base = job_location(spark, "stream-daily", tables_dir)
     stream_jobs.stream_daily_bars(_stream(spark, tables_dir, "trades"), _list(spark, tables_dir, "universe"), f"{base}/trades", f"{base}/table", f"{base}/ckpt")
     return stream_jobs.stream_bar_table(spark, f"{base}/table")
 
 
 def trade_stream_ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, first arrivals and late first arrivals of the tick stream per arrival hour."""
-    base = fresh_location(spark, "ingest-counts")
+    base = job_location(spark, "ingest-counts", tables_dir)
     stream_jobs.ingest_counts(_stream(spark, tables_dir, "trades"), f"{base}/arrivals", f"{base}/table", f"{base}/ckpt")
     return stream_jobs.ingest_count_table(spark, f"{base}/table")
 
 
 def quote_stream_dedup(spark: SparkSession, tables_dir: str, window_s: int = 3600) -> DataFrame:
     """Quote messages streamed into the table, dropping bodies repeated within ``window_s``."""
-    base = fresh_location(spark, "quote-dedup")
-    stream_jobs.dedup_quote_stream(_stream(spark, tables_dir, "quote_messages"), f"{base}/kept", f"{base}/ckpt", window_s)
+    base = job_location(spark, f"quote-dedup-{window_s}", tables_dir)
+    stream_jobs.dedup_quote_stream(_stream(spark, tables_dir, "quote_messages"), f"{base}/arrivals", f"{base}/kept", f"{base}/ckpt", window_s)
     return stream_jobs.dedup_table(spark, f"{base}/kept")
 
 
 def continuous_growth_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The steady-growth screen kept current as daily bars stream in."""
-    base = fresh_location(spark, "continuous-screen")
+    base = job_location(spark, "continuous-screen", tables_dir)
     stream_jobs.continuous_screen(_stream(spark, tables_dir, "daily_bars"), f"{base}/bars", f"{base}/result", f"{base}/ckpt")
     return stream_jobs.continuous_screen_table(spark, f"{base}/result")
 
 
 def live_watchlist_poll_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quote messages per watched ticker and poll time, published as the tick stream advances."""
-    base = fresh_location(spark, "live-poll")
+    base = job_location(spark, "live-poll", tables_dir)
     stream_jobs.live_poll_messages(_stream(spark, tables_dir, "trades"), _list(spark, tables_dir, "watchlist"), f"{base}/topic", f"{base}/ckpt")
     return stream_jobs.poll_topic(spark, f"{base}/topic")
 

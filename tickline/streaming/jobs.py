@@ -5,17 +5,15 @@ Watermarks need an instant (``TIMESTAMP``) while exchange times are wall-clock
 so no daylight-saving jump in the session zone can move a bucket; ``wall_clock``
 turns it back.
 
-Copies of a trade are identical rows, including ``received_at``, and the feed
-arrives in ``received_at`` order, so copies are removed with
-``dropDuplicatesWithinWatermark`` on the arrival time: the state holds only the
-ids of a bounded arrival horizon, not every trade ever seen.
+Tables that must count every row, however late, store arrivals by day and rebuild the
+days that a batch touches. Only jobs that are defined by a lateness allowance drop rows behind it.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, DateType, IntegerType, DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
@@ -41,8 +39,6 @@ from tickline.streaming.io import batch_writer, day_rebuilder, latest_per_key, r
 LATE_AFTER_S = 900
 
 
-
-
 def event_instant(ts) -> Column:
     """A wall-clock timestamp as an instant, reading it as UTC."""
     return F.timestamp_micros(wall_micros(ts))
@@ -238,73 +234,43 @@ def ingest_count_table(spark: SparkSession, table: str) -> DataFrame:
 # ------------------------------------------------------------ body de-dup
 
 
-DEDUP_OUT_SCHEMA = "msg_id long, pt_us long, value binary"
-DEDUP_STATE_SCHEMA = "bodies array<binary>, last_us array<long>"
-DEDUP_BUCKETS = 64
+MESSAGE_SCHEMA = StructType(
+    [StructField("msg_id", LongType()), StructField("publish_time", TimestampNTZType()), StructField("value", BinaryType())]
+)
 
 
-def _dedup_bodies(window_us: int):
-    """The per-bucket state function.
+def dedup_quote_stream(messages: DataFrame, store: str, table: str, checkpoint: str, window_s: int = 3600) -> None:
+    """Append each message unless its exact body was published at most ``window_s`` before it.
 
-    A message is kept unless the same body was published at most ``window_us``
-    earlier (whether that earlier one was kept or not). The state of a bucket
-    maps each body seen within the window to its latest publish time; entries
-    the watermark has left behind by more than the window are dropped, so the
-    state is bounded by the window's traffic, not by the history.
+    An earlier copy counts whether it was kept or not. Arrivals are stored by publish day; a batch is
+    compared with itself and with the stored messages of the window before it, not with the whole
+    history. Messages without a publish time are kept.
     """
 
-    def step(key, frames, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(frames), ignore_index=True)
-        if pdf.empty:
-            return
-        known = dict(zip(state.get[0], state.get[1])) if state.exists else {}
-        pdf = pdf.sort_values(["pt_us", "msg_id"], kind="mergesort").reset_index(drop=True)
-        prev = pdf.groupby("value", sort=False)["pt_us"].shift(1)
-        first = prev.isna()
-        if known:
-            prev[first] = pdf.loc[first, "value"].map(lambda b: known.get(bytes(b)))
-        keep = prev.isna() | ((pdf["pt_us"] - prev) > window_us)
-        for body, t in pdf.groupby("value", sort=False)["pt_us"].max().items():
-            known[bytes(body)] = int(t)
-        cutoff = state.getCurrentWatermarkMs() * 1000 - window_us
-        known = {b: t for b, t in known.items() if t >= cutoff}
-        if known:
-            state.update((list(known.keys()), list(known.values())))
-            state.setTimeoutTimestamp(max(known.values()) // 1000 + window_us // 1000 + 1)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        own = f"{store}/batch_id={batch_id}"
+        arrived = batch.select("msg_id", "publish_time", "value", F.to_date("publish_time").alias("day"))
+        arrived.write.mode("overwrite").partitionBy("day").parquet(own)
+        first = spark.read.schema(arrived.schema).parquet(own).agg(F.min("publish_time")).first()[0]
+        stored = read_log(spark, store, arrived.schema)
+        new = F.col("batch_id") == batch_id
+        if first is not None:
+            since = first - timedelta(seconds=window_s)
+            recent = (F.col("batch_id") < batch_id) & (F.col("day") >= F.lit(since.date()))
+            stored = stored.where(new | (recent & (F.col("publish_time") >= F.lit(since).cast("timestamp_ntz"))))
         else:
-            state.remove()
-        yield pdf.loc[keep, ["msg_id", "pt_us", "value"]]
-
-    return step
+            stored = stored.where(new)
+        before = F.lag("publish_time").over(Window.partitionBy("value").orderBy("publish_time", "msg_id"))
+        repeated = F.coalesce(wall_micros("publish_time") - wall_micros("before") <= window_s * 1_000_000, F.lit(False))
+        kept = stored.withColumn("before", before).where(new & ~repeated)
+        kept.select("msg_id", "publish_time", "value").write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
-
-def dedup_quote_stream(messages: DataFrame, output_path: str, checkpoint: str, window_s: int = 3600,
-                       lateness: str = "1 hour", buckets: int = DEDUP_BUCKETS) -> None:
-    """Append each message unless its exact body was published within ``window_s`` before it.
-
-    Bodies are grouped into ``buckets`` hash buckets, so the pandas step runs once
-    per bucket and batch with vectorised work inside, and one body always lands
-    in the same bucket.
-    """
-    m = (
-        messages.withColumn("pt_us", wall_micros("publish_time"))
-        .withColumn("_event", event_instant("publish_time"))
-        .withWatermark("_event", lateness)
-        .withColumn("_bucket", F.pmod(F.xxhash64("value"), F.lit(buckets)))
-        .select("_bucket", "value", "msg_id", "pt_us", "_event")
-    )
-    kept = m.groupBy("_bucket").applyInPandasWithState(
-        _dedup_bodies(window_s * 1_000_000), DEDUP_OUT_SCHEMA, DEDUP_STATE_SCHEMA, "append", "EventTimeTimeout"
-    )
-    run_available(kept.writeStream.outputMode("append").format("parquet").option("path", output_path), checkpoint)
+    run_available(messages.writeStream.foreachBatch(write), checkpoint)
 
 
-def dedup_table(spark: SparkSession, output_path: str) -> DataFrame:
-    kept = spark.read.schema(DEDUP_OUT_SCHEMA).parquet(output_path)
-    return kept.select("msg_id", from_wall_micros(F.col("pt_us")).alias("publish_time"), "value")
+def dedup_table(spark: SparkSession, table: str) -> DataFrame:
+    return read_log(spark, table, MESSAGE_SCHEMA).drop("batch_id")
 
 
 # ------------------------------------------------------------ continuous screen
