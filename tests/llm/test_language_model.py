@@ -46,23 +46,59 @@ def test_counts_and_base_score_equal_a_plain_version_and_the_model_beats_it(spar
     assert gain > 0.1 * sum(r.n_tokens for r in rows if r.held_out and r.n_tokens < 1000)
 
 
-def test_chances_add_up_to_one(spark, monkeypatch):
-    monkeypatch.setattr(lm, "LEAST_SHARE", 1 / 60)
-    texts = invented(2, 300)
-    model, vocabulary = lm.train(documents(spark, texts), 12)
-    assert np.allclose((10**model.log_chance).sum(1), 1)
-    counts = np.concatenate([lm._columns(r.blob, 2)[1] for r in vocabulary.collect()])
-    every = lm.word_chance(np.append(counts, model.edges), model).sum() + model.unseen
-    frequent = lm.word_chance(np.append(model.counts, model.edges), model).sum()
-    assert every == pytest.approx(1) and 1 - frequent == pytest.approx(model.rare) and len(model.words) > 5
+def plain_katz(texts):
+    """The chance of a word after a history, with a count of its own for every bigram; None is the edge, "?" any unknown word."""
+    single, pairs = Counter(), Counter()
+    for text in texts:
+        own = tokens(text)
+        single.update(own)
+        pairs.update(zip([None, *own], own))
+    of = lambda counts: np.array([0, *(sum(c == i for c in counts.values()) for i in range(1, lm.DISCOUNTED + 2))])
+    less = lambda n, factors: n * (factors[n] if n <= lm.DISCOUNTED else 1)
+    factors, pair_factors, total = lm.discounts(of(single)), lm.discounts(of(pairs)), sum(single.values())
+    kept = sum(less(n, factors) for n in single.values()) / total
+    unseen = max(1 - kept, 0.5 / (total + 1))
+    chance = {w: less(n, factors) / total * (1 - unseen) / kept for w, n in single.items()} | {"?": unseen}
+    after = {}
+    for (h, w), n in pairs.items():
+        after.setdefault(h, {})[w] = less(n, pair_factors)
+
+    def rows(h):
+        seen = after.get(h, {})
+        share = sum(seen.values()) / max(single[h], 1)
+        left = max(1 - share, 0.5 / (single[h] + 1))
+        weight = left / (1 - sum(chance[w] for w in seen))
+        return {w: seen[w] / single[h] * (1 - left) / share if w in seen else weight * c for w, c in chance.items()}
+
+    return rows, chance
+
+
+@pytest.mark.parametrize("share", [1 / 2_000, 1 / 60, 1.0])
+def test_every_bigram_keeps_its_own_count(spark, scratch, monkeypatch, share):
+    monkeypatch.setattr(lm, "COMMON_SHARE", share)
+    monkeypatch.setattr(lm, "_HELD_TOKENS", 500)
+    texts = invented(2, 300) + ["seldom pair"] * 9 + [None, "never-seen-before W1é"]
+    held = [zlib.crc32(str(i).encode()) % 5 == 1 for i in range(len(texts))]
+    rows, chance = plain_katz([t for t, out in zip(texts, held) if not out])
+    after = {}
+    for r in lm.language_model_scores(spark, save_tables(scratch, documents=documents(spark, texts))).collect():
+        own = [w if w in chance else "?" for w in tokens(texts[r.doc_id])]
+        for h in (None, *own[:-1]):
+            if h not in after:
+                after[h] = rows(h)
+                assert sum(after[h].values()) == pytest.approx(1)
+        assert r.score == pytest.approx(sum(math.log10(after[h][w]) for h, w in zip([None, *own], own)))
 
 
 def test_discounts_of_smooth_and_of_few_counts():
     smooth = np.array([0, 1000, 400, 210, 130, 90, 65])
     assert ((lm.discounts(smooth)[1:] > 0) & (lm.discounts(smooth)[1:] < 1)).all()
     assert ((lm.discounts(np.array([0, 3, 0, 1, 0, 0, 0]))[1:] > 0)).all()
-    rows = lm.backed_off(np.array([[0, 0, 0], [9, 9, 9], [8, 0, 0], [1, 2, 0]]), np.array([0.5, 0.3, 0.2]))
-    assert np.allclose(rows.sum(1), 1) and (rows > 0).all() and np.allclose(rows[0], [0.5, 0.3, 0.2])
+    pairs, own = np.array([[0, 0, 0], [9, 9, 9], [8, 0, 0], [1, 2, 0]]), np.array([0.5, 0.3, 0.1])
+    kept = lm.discounted(pairs, lm.discounts(np.array([0, 1, 1, 0, 0, 0, 0])))
+    factor, weight = lm.backed_off(pairs.sum(1), kept.sum(1), np.where(pairs > 0, own, 0).sum(1), 0.1)
+    rows = np.where(np.c_[pairs, np.zeros(4)] > 0, factor[:, None] * np.c_[kept, np.zeros(4)], weight[:, None] * np.append(own, 0.1))
+    assert np.allclose(rows.sum(1), 1) and (rows > 0).all() and np.allclose(rows[0], [0.5, 0.3, 0.1, 0.1])
 
 
 def test_no_rows_and_only_held_out_rows(spark, scratch):

@@ -1,12 +1,14 @@
 """Score texts with a Katz backoff language model learned from the corpus.
 
-The model predicts each word from the one before. Counted bigrams are discounted by
-Good-Turing estimates; what that frees goes to words not seen after a history, in
+The model predicts each word from the one before. Every bigram keeps its own count. Counts are
+discounted by Good-Turing estimates; what that frees goes to words not seen after a history, in
 proportion to their own frequency, so that every history's chances add up to one.
-Words below a share of all tokens act as one class in bigrams, which bounds that table whatever the corpus; each
-keeps its own count in the vocabulary, a partitioned table that grows with the
-corpus. A rare word's chance is that of its class after the history, times its own
-within the class. Words without a count share the chance of one unknown word.
+
+Words and bigrams are two partitioned tables that grow with the corpus, and texts ask them for their
+sums in packed requests. A token's log chance is split for that: its word's own chance and the backoff
+weight of its history, which the vocabulary answers, and for a counted bigram what it differs from these.
+The few words that make up a large share of all tokens are known to every task, so that no
+part of a table has to answer for a large share of the corpus. Words without a count share the chance of one unknown word.
 """
 
 from __future__ import annotations
@@ -17,40 +19,45 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickline.llm.arrays import slices, split_words, sums
+from tickline.llm.arrays import mixed, slices, split_words, sums
 from tickline.sources.tables import fresh_location, read_table
 
-#: A word takes part in bigrams by itself from this share of all tokens on, so at most 2,000 do.
-LEAST_SHARE = 1 / 2_000
+#: Every task knows the words and bigrams from this share of all tokens on, at most 2,000 of each.
+COMMON_SHARE = 1 / 2_000
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
 #: Text bytes per part of the vocabulary, and tokens counted together before they are sent.
-_PART_BYTES = 24 << 20
+_PART_BYTES = 12 << 20
 _HELD_TOKENS = 2_000_000
 #: Neighbouring texts whose partial scores travel and are summed together.
 _ROWS_TOGETHER = 4_096
 
-RARE, EDGE = 0, 1  # EDGE ends a text as a word, and starts it as a history
+#: Common words are numbered below _CODES; any other word goes by its hash. EDGE ends a text as a word, and starts it as a history.
+EDGE, _FIRST, _CODES = 1, 2, np.uint64(4_096)
+#: Leading bits of a key that choose its part.
+_PART_BITS = 20
 
 
 class Model(NamedTuple):
-    """Frequent words by hash (sorted), their classes and counts, the number of texts, and what scoring needs."""
+    """Common words by hash (sorted), counts by code, and what the chances of words and of bigrams depend on."""
 
     words: np.ndarray
-    classes: np.ndarray
     counts: np.ndarray
-    log_chance: np.ndarray
     discounts: np.ndarray
     scale: float
-    edges: int
     unseen: float
-    rare: float
     tokens: int
     types: int
+    pair_discounts: np.ndarray = np.zeros(DISCOUNTED + 1)
+    factors: np.ndarray = np.zeros(0)
+    weights: np.ndarray = np.zeros(0)
+    pairs: np.ndarray = np.zeros(0, np.uint64)
+    gains: np.ndarray = np.zeros(0)
 
 
 def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
@@ -74,21 +81,14 @@ def discounted(counts: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return counts * np.where(counts <= DISCOUNTED, factors[np.minimum(counts, DISCOUNTED)], 1.0)
 
 
-def backed_off(pairs: np.ndarray, single: np.ndarray) -> np.ndarray:
-    """Chance of each class after each history; every row adds up to one.
+def backed_off(total: np.ndarray, kept: np.ndarray, own: np.ndarray, unseen: float) -> tuple[np.ndarray, np.ndarray]:
+    """Per history the chance of a counted next word per discounted count, and the weight of all other words' own chances.
 
-    ``pairs`` counts classes (columns) by history (rows); ``single`` has the classes' own chances.
+    ``total`` counts the history, ``kept`` adds up its discounted bigram counts and ``own`` the own chances of the
+    words counted after it; ``unseen`` is the chance of an unknown word, which is never among these.
     """
-    seen = pairs > 0
-    factors = discounts(np.bincount(np.minimum(pairs[seen], DISCOUNTED + 2), minlength=DISCOUNTED + 3)[: DISCOUNTED + 2])
-    total = pairs.sum(1, keepdims=True)
-    chance = discounted(pairs, factors) / np.maximum(total, 1)
-    left, open_ = 1 - chance.sum(1, keepdims=True), np.where(seen, 0, single).sum(1, keepdims=True)
-    least = 0.5 / (total + 1)
-    chance = np.where((open_ > 0) & (left < least), chance * (1 - least) / np.maximum(1 - left, 1e-300), chance)
-    chance = np.where(open_ > 0, chance, chance / np.maximum(1 - left, 1e-300))
-    weight = (1 - chance.sum(1, keepdims=True)) / np.where(open_ > 0, open_, 1)
-    return np.where(seen, chance, weight * single)
+    left = np.maximum(1 - kept / np.maximum(total, 1), 0.5 / (total + 1))
+    return (1 - left) / np.where(kept > 0, kept, 1), left / np.maximum(1 - own, unseen)
 
 
 def _blob(*columns: np.ndarray) -> bytes:
@@ -103,13 +103,21 @@ def _columns(blob: bytes, n: int) -> list[np.ndarray]:
     return [np.cumsum(out[0]).view(np.uint64), *out[1:]]
 
 
-def _by_part(keys: np.ndarray, parts: int) -> Iterator[tuple[int, slice]]:
-    """Sorted keys in ranges of equal width."""
-    width = np.uint64(-(-(2**64) // parts) if parts > 1 else 2**64 - 1)
-    edges = np.searchsorted(keys, np.arange(1, parts, dtype=np.uint64) * width)
-    for part, (a, b) in enumerate(zip([0, *edges.tolist()], [*edges.tolist(), len(keys)])):
-        if b > a:
-            yield part, slice(a, b)
+def _part(keys: np.ndarray, parts: int) -> np.ndarray:
+    return ((keys >> np.uint64(64 - _PART_BITS)) * np.uint64(parts) >> np.uint64(_PART_BITS)).astype(np.int64)
+
+
+def _packed(part: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, bytes]]:
+    """Each part's rows, of which both ``part`` and the first column within it are sorted."""
+    found, first = np.unique(part, return_index=True)
+    for p, a, b in zip(found.tolist(), first, [*first[1:], len(part)]):
+        yield p, _blob(*(c[a:b] for c in columns))
+
+
+def _pair_keys(history: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One key per bigram. Those of a history share its part, but those of a common one are spread over all parts."""
+    key, low = mixed(history * np.uint64(0x9E3779B97F4A7C15) + word), np.uint64(2 ** (64 - _PART_BITS) - 1)
+    return np.where(history < _CODES, key, (history & ~low) | (key & low))
 
 
 def _is_held_out():
@@ -124,7 +132,7 @@ def count_words(documents: DataFrame, parts: int) -> DataFrame:
 
         def emitted() -> pa.RecordBatch:
             keys, counts = np.unique(np.concatenate([*held, np.zeros(0, np.uint64)]), return_counts=True)
-            found = [(p, _blob(keys[s], counts[s])) for p, s in _by_part(keys, parts)]
+            found = list(_packed(_part(keys, parts), keys, counts))
             return pa.RecordBatch.from_arrays([pa.array([p for p, _ in found], pa.int64()), pa.array([b for _, b in found], pa.binary())], ["part", "blob"])
 
         for rows in slices(batches):
@@ -147,40 +155,100 @@ def count_words(documents: DataFrame, parts: int) -> DataFrame:
     )
 
 
-def _classes(text: pa.Array, words: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Per text the class of its words, then its end; and the words' hashes and rows."""
+def _codes(text: pa.Array, words: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Codes of each token's history and of the token, texts ending with EDGE; and where each text starts."""
     found = split_words(text)
-    hashes, ends = found.hashes(), found.first()[1:]
-    kind = np.zeros(len(hashes), np.int64)
+    code, ends = found.hashes(), found.first()[1:]
     if len(words):
-        at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
-        kind = np.where(words[at] == hashes, classes[at], RARE)
-    kind = np.insert(kind, ends, EDGE)
-    history = np.append(EDGE, kind[:-1])
-    return history, kind, found.first() + np.arange(len(ends) + 1), hashes, found.doc
+        at = np.minimum(np.searchsorted(words, code), len(words) - 1)
+        code = np.where(words[at] == code, (at + _FIRST).astype(np.uint64), code)
+    code = np.insert(code, ends, np.uint64(EDGE))
+    return np.append(np.uint64(EDGE), code[:-1]), code, found.first() + np.arange(len(ends) + 1)
+
+
+def _known_counts(keys: np.ndarray, counts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Counts of words by hash; 0 for those that are not among the sorted ``keys``."""
+    if not len(keys):
+        return np.zeros(len(words), np.int64)
+    at = np.minimum(np.searchsorted(keys, words), len(keys) - 1)
+    return np.where(keys[at] == words, counts[at], 0)
 
 
-def count_pairs(documents: DataFrame, words: np.ndarray, classes: np.ndarray) -> DataFrame:
-    """How often each class follows each history."""
-    size = len(words) + 2
+def count_pairs(documents: DataFrame, vocabulary: DataFrame, model: Model, parts: int) -> DataFrame:
+    """Count all bigrams, and look up how often each one's word occurs.
+
+    Rows are of three kinds: packed bigrams by the part of their key; for each common history, and for all
+    together as history 0, how many of its bigrams have each low count and the sum of their words' own chances;
+    and the count of each common bigram.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size * size, np.int64)
-        for rows in slices(batches):
-            history, kind, *_ = _classes(rows.column("text"), words, classes)
-            total += np.bincount(history * size + kind, minlength=size * size)
-        pair = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(pair // size), pa.array(pair % size), pa.array(total[pair])], ["history", "word", "n"])
+        held, size = [], 0
 
-    pairs = documents.select("text").mapInArrow(scan, "history long, word long, n long")
-    return pairs.groupBy("history", "word").agg(F.sum("n").alias("n"))
+        def emitted() -> pa.RecordBatch:
+            history, word = (np.concatenate(x) for x in zip(*held))
+            _, first, n = np.unique(_pair_keys(history, word), return_index=True, return_counts=True)
+            history, word = history[first], word[first]
+            # a rare word's part knows its count; a common word's bigrams are dealt out by their history
+            by_word = word >= _CODES
+            key, other = np.where(by_word, word, history), np.where(by_word, history, word)
+            part = np.where(key < _CODES, _part(mixed(key), parts), _part(key, parts))
+            order = np.lexsort((key, part))
+            found = list(_packed(part[order], key[order], other[order], np.where(by_word, n, -n)[order]))
+            return pa.RecordBatch.from_arrays([pa.array([p for p, _ in found], pa.int64()), pa.array([b for _, b in found], pa.binary())], ["part", "blob"])
 
+        for rows in slices(batches):
+            held.append(_codes(rows.column("text"), model.words)[:2])
+            size += len(held[-1][0])
+            if size > _HELD_TOKENS:
+                yield emitted()
+                held, size = [], 0
+        if held:
+            yield emitted()
+
+    def merge(counted: pa.Table, known: pa.Table) -> pa.Table:
+        out = {"part": [], "blob": [], "history": [], "word": [], "seen": []}
+
+        def add(part=None, blob=None, history=None, word=None, seen=None):
+            for name, value in zip(out, (part, blob, history, word, seen)):
+                out[name].append(value)
+
+        if len(counted):
+            key, other, n = (np.concatenate(x) for x in zip(*(_columns(b, 3) for b in counted.column("blob").to_pylist())))
+            other = other.view(np.uint64)
+            history, word = np.where(n > 0, other, key), np.where(n > 0, key, other)
+            pair, first, inverse = np.unique(_pair_keys(history, word), return_index=True, return_inverse=True)
+            n = np.bincount(inverse, np.abs(n)).astype(np.int64)
+            history, word = history[first], word[first]
+            keys, counts = _columns(known.column("blob")[0].as_py(), 2) if len(known) else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+            common = word < _CODES
+            times = np.where(common, model.counts[np.where(common, word, 0).astype(np.int64)], _known_counts(keys, counts, word))
+            low, own = np.minimum(n, DISCOUNTED + 2), word_chance(times, model)
+            code, wide = np.where(history < _CODES, history, 0).astype(np.int64), DISCOUNTED + 3
+            seen = np.bincount(code * wide + low, minlength=len(model.counts) * wide).reshape(-1, wide).astype(float)
+            seen[0] = seen.sum(0)
+            seen[:, -1] = np.bincount(code, own, len(model.counts))
+            for h in np.flatnonzero(seen.any(1)):
+                add(history=int(h), seen=seen[h].tolist())
+            for i in np.flatnonzero(common & (history < _CODES) & (n >= max(2, model.tokens * COMMON_SHARE))):
+                add(history=int(history[i]), word=int(word[i]), seen=[float(n[i])])
+            part = _part(pair, parts)
+            order = np.lexsort((word, history, part))
+            for p, blob in _packed(part[order], history[order], word[order], n[order], times[order]):
+                add(part=p, blob=blob)
+        kinds = (pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.list_(pa.float64()))
+        return pa.table({name: pa.array(values, kind) for (name, values), kind in zip(out.items(), kinds)})
+
+    counted = documents.select("text").mapInArrow(scan, "part long, blob binary")
+    return counted.groupBy("part").cogroup(vocabulary.select("part", "blob").groupBy("part")).applyInArrow(
+        merge, "part long, blob binary, history long, word long, seen array<double>"
+    )
 
-def train(documents: DataFrame, parts: int) -> tuple[Model, DataFrame]:
-    """Learn from all documents given; returns the model and the vocabulary table.
 
-    Both tables are written to the shared folder. Only the totals, the frequent words (at most one
-    in LEAST_SHARE) and their pairs come to the driver.
+def train(documents: DataFrame, parts: int) -> tuple[Model, DataFrame, DataFrame]:
+    """Learn from all documents given; returns the model and the tables of words and of bigrams.
+
+    Both tables are written to the shared folder. Only totals and the common words and bigrams come to the driver.
     """
     spark, folder = documents.sparkSession, fresh_location(documents.sparkSession, "language-model")
     count_words(documents, parts).write.parquet(f"{folder}/words")
@@ -191,31 +259,35 @@ def train(documents: DataFrame, parts: int) -> tuple[Model, DataFrame]:
     if texts and texts <= DISCOUNTED + 1:
         low[texts] += 1
 
-    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for blob in batch.column("blob").to_pylist():
                 keys, counts = _columns(blob, 2)
-                top = counts >= max(2, tokens * LEAST_SHARE)
+                top = counts >= max(2, tokens * COMMON_SHARE)
                 yield pa.RecordBatch.from_arrays([pa.array(keys[top].view(np.int64)), pa.array(counts[top])], ["word", "n"])
 
-    top = sorted((np.uint64(r.word % 2**64), r.n) for r in vocabulary.select("blob").mapInArrow(frequent, "word long, n long").collect())
-    words, counts = np.array([w for w, _ in top], np.uint64), np.array([texts, *(n for _, n in top)], np.int64)
-    classes = np.arange(2, len(words) + 2)
-    count_pairs(documents, words, classes).write.partitionBy("history").parquet(f"{folder}/pairs")
-    pairs = np.zeros((len(words) + 2,) * 2, np.int64)
-    for r in spark.read.schema("word long, n long, history long").parquet(f"{folder}/pairs").toLocalIterator():
-        pairs[r.history, r.word] = r.n
+    top = sorted((r.word % 2**64, r.n) for r in vocabulary.select("blob").mapInArrow(common, "word long, n long").collect())
+    words, counts = np.array([w for w, _ in top], np.uint64), np.array([0, texts, *(n for _, n in top)], np.int64)
     factors = discounts(low)
     known = sum(low[c] * c * (1 - factors[c]) for c in range(1, DISCOUNTED + 1))
-    least = 0.5 / (tokens + 1)
-    unseen = max(known / max(tokens, 1), least)
+    unseen = max(known / max(tokens, 1), 0.5 / (tokens + 1))
     scale = (1 - unseen) / (1 - known / tokens) if tokens and known < tokens else 1.0
-    own = discounted(counts, factors) * scale / tokens if tokens else np.array([0.5])
-    rare = max(1 - own.sum(), least)
-    with np.errstate(divide="ignore"):
-        log_chance = np.log10(backed_off(pairs, np.append(rare, own)))
-    model = Model(words, classes, counts[1:], log_chance, factors, scale, texts, unseen, rare, int(tokens), int(types))
-    return model, vocabulary
+    model = Model(words, counts, factors, scale, unseen, int(tokens), int(types))
+
+    count_pairs(documents, vocabulary, model, parts).write.parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs")
+    seen = np.zeros((len(counts), DISCOUNTED + 3))
+    for r in pairs.where("history IS NOT NULL AND word IS NULL").groupBy("history").agg(F.array(*[F.sum(F.col("seen")[i]) for i in range(DISCOUNTED + 3)]).alias("seen")).collect():
+        seen[r.history] = r.seen
+    off = discounts(seen[0, :-1])
+    kept = counts - seen[:, 1 : DISCOUNTED + 1] @ (np.arange(1, DISCOUNTED + 1) * (1 - off[1:]))
+    kept[0] = seen[0] = 0
+    factor, weight = backed_off(counts, kept, seen[:, -1], unseen)
+    model = model._replace(pair_discounts=off, factors=factor, weights=weight)
+    found = np.array([(r.history, r.word, r.seen[0]) for r in pairs.where("word IS NOT NULL").select("history", "word", "seen").collect()], np.int64).reshape(-1, 3)
+    keys = _pair_keys(found[:, 0].astype(np.uint64), found[:, 1].astype(np.uint64))
+    gains, order = pair_gain(found[:, 2], factor[found[:, 0]], weight[found[:, 0]], counts[found[:, 1]], model), np.argsort(keys)
+    return model._replace(pairs=keys[order], gains=gains[order]), vocabulary, pairs.where("part IS NOT NULL").select("part", "blob")
 
 
 def word_chance(counts: np.ndarray, model: Model) -> np.ndarray:
@@ -228,101 +300,139 @@ def base_score(counts: np.ndarray, model: Model) -> np.ndarray:
     return np.log10((counts + 0.5) / (model.tokens + 0.5 * (model.types + 1)))
 
 
+def pair_gain(n: np.ndarray, factor: np.ndarray, weight: np.ndarray, times: np.ndarray, model: Model) -> np.ndarray:
+    """log10 of a counted bigram's chance over what backing off would give; ``times`` counts its word alone."""
+    return np.log10(factor * discounted(n, model.pair_discounts)) - np.log10(weight * word_chance(times, model))
+
+
+def part_tables(words: bytes | None, pairs: list[bytes], model: Model) -> tuple[np.ndarray, ...]:
+    """One part's words with their counts and weights as histories, and its bigram keys with their gains, both sorted."""
+    keys, counts = _columns(words, 2) if words else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    if not pairs:
+        return keys, counts, np.ones(len(keys)), np.zeros(0, np.uint64), np.zeros(0)
+    history, word, n, times = (np.concatenate(x) for x in zip(*(_columns(b, 4) for b in pairs)))
+    common = history < _CODES
+    at = np.where(common, history, np.searchsorted(keys, history).astype(np.uint64) + np.uint64(len(model.counts))).astype(np.int64)
+    size = len(model.counts) + len(keys)
+    kept, own = (np.bincount(at, x, size)[len(model.counts) :] for x in (discounted(n, model.pair_discounts), word_chance(times, model)))
+    factor, weight = backed_off(counts, kept, own, model.unseen)
+    gain = pair_gain(n, np.append(model.factors, factor)[at], np.append(model.weights, weight)[at], times, model)
+    pair = _pair_keys(history, word.view(np.uint64))
+    order = np.argsort(pair)
+    return keys, counts, weight, pair[order], gain[order]
+
+
 def _text_scores(documents: DataFrame, model: Model, parts: int) -> DataFrame:
-    """Rows of two kinds: what each text scores without its rare words, and packed rare words by vocabulary part."""
+    """Rows of two kinds: what each text scores by common words and bigrams, and packed requests for the others by part."""
     key = documents.schema["doc_id"].dataType.simpleString()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        known_base = base_score(np.array([0, model.edges, *model.counts]), model)
-        known_base[RARE] = 0.0
-
-        def record(doc, row, *numbers, part=(), blob=()) -> pa.RecordBatch:
-            n, m = len(doc), len(part)
-            columns = [pa.concat_arrays([x if isinstance(x, pa.Array) else pa.array(x), pa.nulls(m, t)]) for x, t in ((doc, doc.type), (row, pa.int64()), *((x, pa.float64()) for x in numbers))]
-            columns += [pa.array([None] * n + list(part), pa.int64()), pa.array([None] * n + list(blob), pa.binary())]
-            return pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "n_tokens", "n_known", "base_score", "score", "part", "blob"])
-
-        def requests(empty: pa.Array) -> pa.RecordBatch:
-            words, rows = (np.concatenate(x) for x in zip(*held))
-            order = np.lexsort((rows, words))
-            words, rows = words[order], rows[order]
-            first = np.flatnonzero(np.append(True, (words[1:] != words[:-1]) | (rows[1:] != rows[:-1])))
-            times = np.diff(first, append=len(words))
-            found = [(p, _blob(words[first][s], rows[first][s], times[s])) for p, s in _by_part(words[first], parts)]
-            none = np.zeros(0)
-            return record(empty, pa.array([], pa.int64()), none, none, none, none, part=[p for p, _ in found], blob=[b for _, b in found])
+        base, own, weight = base_score(model.counts, model), np.log10(word_chance(model.counts, model)), np.log10(model.weights)
+
+        def record(doc: pa.Array, row: pa.Array, numbers=((), (), (), ()), part=(), pairs=None, blob=()) -> pa.RecordBatch:
+            n, m = len(doc), len(blob)
+            columns = [pa.concat_arrays([x, pa.nulls(m, x.type)]) for x in (doc, row, *(pa.array(x, pa.float64()) for x in numbers))]
+            columns += [pa.array(part, pa.int64()), pa.array([None] * n + [pairs] * m, pa.bool_()), pa.array([None] * n + list(blob), pa.binary())]
+            return pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "n_tokens", "n_known", "base_score", "score", "part", "pairs", "blob"])
+
+        def requests(none: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            for pairs in (False, True):
+                keys, rows = (np.concatenate(x) for x in zip(*(h[pairs] for h in held)))
+                order = np.lexsort((rows, keys))
+                keys, rows = keys[order], rows[order]
+                first = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (rows[1:] != rows[:-1]))[: len(keys)])
+                found = list(_packed(_part(keys[first], parts), keys[first], rows[first], np.diff(first, append=len(keys))))
+                yield record(none.column("doc_id"), none.column("row"), part=[p for p, _ in found], pairs=pairs, blob=[b for _, b in found])
 
         for rows in slices(batches):
-            history, kind, offsets, hashes, doc = _classes(rows.column("text"), model.words, model.classes)
+            history, word, offsets = _codes(rows.column("text"), model.words)
             number = rows.column("row").to_numpy()
-            rare = np.delete(kind, offsets[1:] - 1) == RARE
-            if rare.any():
-                held.append((hashes[rare], number[doc[rare]]))
-                size += int(rare.sum())
-            yield record(
-                rows.column("doc_id"), rows.column("row"), np.diff(offsets).astype(float),
-                sums((kind != RARE) & ((kind != EDGE) | (model.edges > 0)), offsets).astype(float),
-                sums(known_base[kind], offsets), sums(model.log_chance[history, kind], offsets),
-            )
+            token_row = np.repeat(number, np.diff(offsets))
+            pair, gain = _pair_keys(history, word), np.zeros(len(word))
+            asked = np.ones(len(word), bool)
+            if len(model.pairs):
+                at = np.minimum(np.searchsorted(model.pairs, pair), len(model.pairs) - 1)
+                asked = model.pairs[at] != pair
+                gain = np.where(asked, 0.0, model.gains[at])
+            rare = word >= _CODES
+            code, before = np.where(rare, 0, word).astype(np.int64), np.where(history < _CODES, history, 0).astype(np.int64)
+            held.append(((word[rare], token_row[rare]), (pair[asked], token_row[asked])))
+            size += len(word)
+            score = np.where(rare, 0.0, own[code]) + np.where(before > 0, weight[before], 0.0) + gain
+            numbers = (np.diff(offsets), sums(~rare & (model.counts[code] > 0), offsets), sums(np.where(rare, 0.0, base[code]), offsets), sums(score, offsets))
+            yield record(rows.column("doc_id"), rows.column("row"), numbers, part=number % parts)
             if size > _HELD_TOKENS:
-                yield requests(rows.column("doc_id").slice(0, 0))
+                yield from requests(rows.slice(0, 0))
                 held, size = [], 0
         if held:
-            yield requests(rows.column("doc_id").slice(0, 0))
+            yield from requests(rows.slice(0, 0))
 
-    schema = f"doc_id {key}, row long, n_tokens double, n_known double, base_score double, score double, part long, blob binary"
+    schema = f"doc_id {key}, row long, n_tokens double, n_known double, base_score double, score double, part long, pairs boolean, blob binary"
     return documents.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).mapInArrow(scan, schema)
 
 
-def score_texts(documents: DataFrame, model: Model, vocabulary: DataFrame, parts: int) -> DataFrame:
+def score_texts(documents: DataFrame, model: Model, vocabulary: DataFrame, pairs: DataFrame, parts: int) -> DataFrame:
     """doc_id, n_tokens, n_known, base_score and score of every text.
 
-    A token's chance is looked up recursively: its class after the one before, else by backing off
-    to the class alone; and for a rare word its own count, which its part of the vocabulary answers for all
-    texts at once. Null and empty texts are a single end. Rows that repeat a doc_id stay apart.
+    Each part of the tables answers the requests of all texts at once, with sums per text. Sums of neighbouring
+    texts travel together to where the texts' own rows are. Null and empty texts are a single end. Rows that repeat a doc_id stay apart.
     """
-    spark = documents.sparkSession
-    path = fresh_location(spark, "text-scores")
-    _text_scores(documents, model, parts).write.parquet(path)
-    partial = spark.read.parquet(path)
-
-    def answer(asked: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        keys, counts = _columns(known["blob"].iloc[0], 2) if len(known) else (np.zeros(1, np.uint64), np.zeros(1, np.int64))
-        out = []
-        for blob in asked["blob"]:
-            words, rows, times = _columns(blob, 3)
-            at = np.minimum(np.searchsorted(keys, words), len(keys) - 1)
-            n = np.where(keys[at] == words, counts[at], 0)
-            row, inverse = np.unique(rows, return_inverse=True)
-            own = np.log10(word_chance(n, model)) - np.log10(model.rare)
-            sums_ = np.stack([row.astype(np.int64).view(np.float64), *(np.bincount(inverse, x * times, len(row)) for x in (n > 0, base_score(n, model), own))])
-            group = row // _ROWS_TOGETHER
-            edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(row)]
-            out += [(int(group[a]), np.ascontiguousarray(sums_[:, a:b]).tobytes()) for a, b in zip(edges, edges[1:])]
-        return pd.DataFrame(out, columns=["group", "sums"])
-
-    def total(rows: pd.DataFrame) -> pd.DataFrame:
-        parts = np.concatenate([np.frombuffer(b).reshape(4, -1) for b in rows["sums"]], 1)
-        row, inverse = np.unique(np.ascontiguousarray(parts[0]).view(np.int64), return_inverse=True)
-        return pd.DataFrame({"row": row} | {k: np.bincount(inverse, parts[i]) for i, k in enumerate(("known", "base", "own"), 1)})
-
-    answers = partial.where("part IS NOT NULL").select("part", "blob").groupBy("part").cogroup(
-        vocabulary.select("part", "blob").groupBy("part")
-    ).applyInPandas(answer, "group long, sums binary")
-    rare = answers.groupBy("group").applyInPandas(total, "row long, known double, base double, own double")
-    added = lambda name, more: (F.col(name) + F.coalesce(more, F.lit(0.0))).alias(name)
-    return partial.where("row IS NOT NULL").drop("part", "blob").join(rare, "row", "left").select(
-        "doc_id", F.col("n_tokens").cast("long").alias("n_tokens"), added("n_known", "known").cast("long").alias("n_known"),
-        added("base_score", "base"), added("score", "own"),
+    names = ["n_known", "base_score", "score"]
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        texts = asked.filter(pc.is_null(asked.column("blob"))).drop_columns(["part", "pairs", "blob"])
+        group, packed = [], []
+        wanted = asked.filter(pc.is_valid(asked.column("blob"))).select(["pairs", "blob"]).to_pylist()
+        if wanted:
+            tables = known.select(["pairs", "blob"]).to_pylist()
+            keys, counts, weight, pair, gain = part_tables(next((t["blob"] for t in tables if not t["pairs"]), None), [t["blob"] for t in tables if t["pairs"]], model)
+            # one entry more, for what is not in the table
+            n, weight, gain = np.append(counts, 0), np.append(np.log10(weight), 0.0), np.append(gain, 0.0)
+            values = {False: np.stack([n > 0, base_score(n, model), np.log10(word_chance(n, model)) + weight]), True: np.stack([np.zeros(len(gain)), np.zeros(len(gain)), gain])}
+        for request in wanted:
+            have = pair if request["pairs"] else keys
+            key, row, times = _columns(request["blob"], 3)
+            at = np.searchsorted(have, key)
+            at = np.where(np.append(have, np.uint64(0))[at] == key, at, len(have))
+            found, inverse = np.unique(row, return_inverse=True)
+            total = np.stack([found.view(np.float64), *(np.bincount(inverse, v[at] * times, len(found)) for v in values[request["pairs"]])])
+            cuts = [0, *(np.flatnonzero(np.diff(found // _ROWS_TOGETHER)) + 1).tolist(), len(found)]
+            for a, b in zip(cuts, cuts[1:]):
+                group.append(int(found[a]) // _ROWS_TOGETHER)
+                packed.append(np.ascontiguousarray(total[:, a:b]).tobytes())
+        rows = texts.column("row").to_numpy() // _ROWS_TOGETHER
+        columns = {"group": pa.array([*rows.tolist(), *group], pa.int64())}
+        for name in texts.column_names:
+            column = texts.column(name).combine_chunks()
+            columns[name] = pa.chunked_array([column, pa.nulls(len(group), column.type)]).combine_chunks()
+        return pa.table(columns | {"sums": pa.array([None] * len(rows) + packed, pa.binary())})
+
+    def total(rows: pa.Table) -> pa.Table:
+        texts = rows.filter(pc.is_null(rows.column("sums")))
+        number = texts.column("row").to_numpy()
+        order = np.argsort(number)
+        more = np.zeros((3, len(number)))
+        for blob in rows.column("sums").drop_null().to_pylist():
+            part = np.frombuffer(blob).reshape(4, -1)
+            more[:, order[np.searchsorted(number, np.ascontiguousarray(part[0]).view(np.int64), sorter=order)]] += part[1:]
+        whole = {"n_tokens": texts.column("n_tokens").to_numpy()} | {k: texts.column(k).to_numpy() + m for k, m in zip(names, more)}
+        return pa.table({"doc_id": texts.column("doc_id")} | {k: v.round().astype(np.int64) if k.startswith("n_") else v for k, v in whole.items()})
+
+    asked = _text_scores(documents, model, parts)
+    known = vocabulary.select("part", F.lit(False).alias("pairs"), "blob").unionByName(pairs.select("part", F.lit(True).alias("pairs"), "blob"))
+    key = documents.schema["doc_id"].dataType.simpleString()
+    answers = asked.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(
+        answer, f"group long, doc_id {key}, row long, n_tokens double, n_known double, base_score double, score double, sums binary"
     )
+    return answers.groupBy("group").applyInArrow(total, f"doc_id {key}, n_tokens long, n_known long, base_score double, score double")
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score all documents with a model learned from those that are not held out (crc32 of the id as text, modulo 5, is 1)."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     parts = max(12, (documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _PART_BYTES)
-    model, vocabulary = train(documents.where(~_is_held_out()), parts)
-    return score_texts(documents, model, vocabulary, parts).select(
+    model, vocabulary, pairs = train(documents.where(~_is_held_out()), parts)
+    return score_texts(documents, model, vocabulary, pairs, parts).select(
         "doc_id", _is_held_out().alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
