@@ -201,6 +201,24 @@ def test_live_poll_messages(spark, scratch):
     assert got == want and F is not None
 
 
+def test_polls_of_the_newest_day_and_of_late_trades(spark, scratch):
+    at = lambda day, hour, minute=0: dt.datetime(2024, 1, day, hour, minute)
+    trade = lambda i, ts, price, received=None: (i, "AAA", ts, i, price, 1.0, None, received or ts)
+    src, topic, watch = os.path.join(scratch, "feed"), os.path.join(scratch, "topic"), spark.createDataFrame([("AAA",)], "ticker string")
+
+    def polls(*rows):
+        spark.createDataFrame(list(rows), TRADE_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        sj.live_poll_messages(parquet_stream(spark, src, 1), watch, topic, os.path.join(scratch, "c"))
+        return {(r.poll_time.day, r.poll_time.hour): r.price for r in sj.poll_topic(spark, topic).collect()}
+
+    first = polls(trade(1, at(15, 9), 1.0), trade(2, at(15, 11, 5), 2.0))
+    assert first == {(15, 10): 1.0, (15, 11): 1.0}
+    second = polls(trade(3, at(16, 10, 1), 3.0), trade(4, at(16, 9), 4.0))
+    assert second == first | {(15, 14): 2.0, (15, 15): 2.0, (16, 10): 4.0}
+    late = polls(trade(5, at(15, 10, 30), 5.0, at(17, 9)))
+    assert late == second | {(15, 11): 5.0, (16, 11): 3.0, (16, 14): 3.0, (16, 15): 3.0}
+
+
 def test_bar_files_load_on_arrival_exactly_once(spark, scratch):
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)

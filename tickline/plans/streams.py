@@ -92,7 +92,7 @@ def continuous_growth_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def live_watchlist_poll_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quote messages per watched ticker and poll time, published as the tick stream advances."""
-    base = job_location(spark, "live-poll", tables_dir)
+    base = job_location(spark, "watchlist-polls", tables_dir)
     stream_jobs.live_poll_messages(_stream(spark, tables_dir, "trades"), _list(spark, tables_dir, "watchlist"), f"{base}/topic", f"{base}/ckpt")
     return stream_jobs.poll_topic(spark, f"{base}/topic")
 

@@ -10,7 +10,8 @@ which is why the result never depends on how the stream was cut into batches.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
@@ -49,11 +50,11 @@ def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None =
     return write
 
 
-def day_rebuilder(store: str, table: str, day: str, partition: str, build: Callable[[DataFrame], DataFrame]):
+def day_rebuilder(store: str, table: str, day: str, partition: str, build: Callable[[DataFrame], DataFrame], also: Iterable[date] = ()):
     """A ``foreachBatch`` function that keeps a table partitioned by date equal to ``build`` of all rows.
 
     Each batch's rows are stored by ``day``. Then the days in the batch, and only they, are read from the
-    store, built again and replaced in ``table``. A replayed batch replaces its own rows first,
+    store, built again and replaced in ``table``, and so are the days in ``also``. A replayed batch replaces its own rows first,
     so nothing is lost or doubled after a restart.
     """
 
@@ -61,7 +62,7 @@ def day_rebuilder(store: str, table: str, day: str, partition: str, build: Calla
         spark = batch.sparkSession
         own = f"{store}/{BATCH_COL}={batch_id}"
         batch.write.mode("overwrite").partitionBy(day).parquet(own)
-        days = [r[0] for r in spark.read.schema(batch.schema).parquet(own).select(day).distinct().collect()]
+        days = list({r[0] for r in spark.read.schema(batch.schema).parquet(own).select(day).distinct().collect()} | set(also))
         if days:
             touched = spark.read.schema(batch.schema).parquet(store).where(F.col(day).isin(days)).drop(day)
             build(touched).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(table)

@@ -17,9 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, DateType, IntegerType, DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
-from tickline.functions.quotes import encode_quote, with_decoded_quote
+from tickline.functions.quotes import with_decoded_quote
 from tickline.functions.times import (
-    at_hour,
     from_wall_micros,
     hour_start,
     is_weekday,
@@ -30,7 +29,7 @@ from tickline.functions.times import (
 )
 from tickline.operators import bars as bar_ops
 from tickline.operators import screen as screen_ops
-from tickline.operators.quotes import POLL_HOURS, distinct_quotes
+from tickline.operators.quotes import POLL_HOURS, distinct_quotes, encode_quotes, scheduled_snapshots
 from tickline.operators.selection import restrict_to_symbols
 from tickline.schemas import BAR_COLUMNS, DAILY_BAR_SCHEMA, HOURLY_BAR_SCHEMA, PRICE_COLUMNS, bar_schema
 from tickline.sources.bar_csv import accepted_hourly_lines
@@ -328,30 +327,34 @@ POLL_MESSAGE_SCHEMA = StructType(
 )
 
 
-def live_poll_messages(trades: DataFrame, watchlist: DataFrame, topic_path: str, checkpoint: str,
-                       lateness: str = "15 minutes", hours=POLL_HOURS) -> None:
+CLOCK_SCHEMA = StructType([StructField("clock", TimestampNTZType())])
+
+
+def live_poll_messages(trades: DataFrame, watchlist: DataFrame, topic_path: str, checkpoint: str, hours=POLL_HOURS) -> None:
     """Publish, per watched ticker and weekday poll time, the latest same-day trade at that time.
 
-    One row of state per watched ticker and open day; a day's messages are
-    published once the watermark passes the day's end.
+    A poll is published once any trade was made or received at its time or later. Every trade counts, however
+    late it arrives: watched trades are stored by day, and the polls of the days that a batch touches, or
+    that were not all due before it, are built again.
     """
-    watched = restrict_to_symbols(trades.where(F.col("price").isNotNull()), watchlist)
-    d = trade_date("ts")
-    timed = watched.where(is_weekday(d)).withColumn("_event", event_instant("ts")).withWatermark("_event", lateness)
-    snap = F.struct("ts", "seq", "price")
-    per_day = timed.groupBy("ticker", F.window("_event", "1 day").alias("w")).agg(
-        *[F.max(F.when(F.col("ts") <= at_hour(trade_date("ts"), h), snap)).alias(f"_p{h}") for h in hours]
-    )
 
-    def publish(batch: DataFrame) -> DataFrame:
-        day = F.to_date(wall_clock(F.col("w.start")))
-        polls = F.array(*[F.struct(at_hour(day, h).alias("poll_time"), F.col(f"_p{h}").alias("s")) for h in hours])
-        rows = batch.select("ticker", F.inline(polls)).where(F.col("s").isNotNull())
-        quotes = rows.select("ticker", "poll_time", whole_second(F.col("s.ts")).alias("time"), F.col("s.price").alias("price"))
-        return quotes.withColumn("value", encode_quote("ticker", "time", "price"))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        clocks = f"{topic_path}/clock"
+        batch.agg(F.max(F.greatest("ts", "received_at")).alias("clock")).write.mode("overwrite").parquet(f"{clocks}/batch_id={batch_id}")
+        log = read_log(batch.sparkSession, clocks, CLOCK_SCHEMA)
+        before, clock = log.agg(F.max(F.when(F.col("batch_id") < batch_id, F.col("clock"))), F.max("clock")).first()
+
+        def build(rows: DataFrame) -> DataFrame:
+            due = scheduled_snapshots(rows, hours).where(F.col("poll_time") <= F.lit(clock).cast("timestamp_ntz"))
+            polled = due.select("ticker", "poll_time", whole_second("time").alias("time"), "price", trade_date("poll_time").alias("poll_day"))
+            return encode_quotes(polled)
+
+        watched = restrict_to_symbols(batch.where(F.col("price").isNotNull()), watchlist).withColumn("day", trade_date("ts"))
+        kept = watched.where(is_weekday("day")).select("ticker", "ts", "seq", "price", "day")
+        day_rebuilder(f"{topic_path}/trades", f"{topic_path}/messages", "day", "poll_day", build, [before.date()] if before else [])(kept, batch_id)
 
-    run_available(per_day.writeStream.outputMode("append").foreachBatch(batch_writer(topic_path, publish)), checkpoint)
+    run_available(trades.writeStream.foreachBatch(write), checkpoint)
 
 
 def poll_topic(spark: SparkSession, topic_path: str) -> DataFrame:
-    return read_log(spark, topic_path, POLL_MESSAGE_SCHEMA).drop("batch_id")
+    return read_table_or_empty(spark, f"{topic_path}/messages", POLL_MESSAGE_SCHEMA).select(*POLL_MESSAGE_SCHEMA.names)
