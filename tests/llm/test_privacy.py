@@ -52,6 +52,17 @@ def test_base_spans_equal_a_plain_version_and_stay(spark, scratch):
         assert set(listed) <= set(r.spans.split(",")) or not listed
 
 
+def test_written_out_addresses_and_plain_numbers_are_found(spark, scratch):
+    # invented addresses and numbers
+    texts = [f"write to user{i}@site{i % 7}.example or call +1 (555) 010-{i:04d} now" for i in range(12)]
+    texts += ["parts 12 34 and 300.1.1.1"] * 12
+    texts += ["write to some.name [at] site [dot] example now", "call (555) 010-0142 now", "we meet (at) 5.30 today"]
+    spans = {r.doc_id: r.spans for r in personal_data(spark, save_tables(scratch, documents=documents(spark, texts))).collect()}
+    assert [spans[i] for i in (24, 25, 26)] == ["email:9:42", "phone:5:19", ""]
+    only = documents(spark, ["a.b@c.example", "some.name [at] site [dot] example"])
+    assert [r.text for r in redact(only).orderBy("doc_id").collect()] == ["<EMAIL>", "<EMAIL>"]
+
+
 def test_redaction_removes_every_base_span_and_nothing_else(spark):
     texts = [t for t in made_up_texts()[:300]] + [None, "", "nothing here", "mail a@b.example or +1 (555) 010-0199 é a@b.example!"]
     rows = documents(spark, texts).selectExpr("*", "1 AS spans", "2 AS personal_spans")

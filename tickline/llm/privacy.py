@@ -3,12 +3,14 @@
 Wide patterns find everything that might be an e-mail address, IP address, card or phone
 number. Matches that pass the kind's own check are certain. They also teach gradient-boosted trees what
 certain ones look like by format and context, without the check itself. The trees then
-score the remaining candidates, and a threshold per kind, set for a wanted precision on held-back
-documents, adds the likely ones. All of it is DataFrame and SQL functions.
+score the remaining candidates, and a threshold per kind, set for a wanted precision on all
+candidates that a check can judge, adds the likely ones. All of it is DataFrame and SQL functions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -37,6 +39,8 @@ _CUE = {"email": "@", "ip": ".", "phone": "+"}
 
 #: Candidates that the trees learn from at most, and the wanted precision of added spans.
 TRAIN_ROWS, PRECISION = 20_000, 0.98
+#: Scores are cut to this many steps, so that thresholds come from a short table however many candidates there are.
+_STEPS = 10_000
 _CONTEXT = 24
 _FEATURES = ("kind_no", "wide", "length", "digits", "letters", "signs", "groups", "longest_group", "before_space", "after_space", "cue_word")
 
@@ -79,12 +83,17 @@ def candidates(documents: DataFrame) -> DataFrame:
     rows = numbered.select("doc_id", "row", F.explode_outer(F.concat(*lists)).alias("m")).select("doc_id", "row", "m.*")
     one_text = Window.partitionBy("row", "kind_no", "wide").orderBy("place")
     stop = F.sum(F.col("gap") + F.length("match")).over(one_text)
-    count = lambda pattern: F.length("match") - F.length(F.regexp_replace("match", pattern, ""))
-    groups = F.split(F.col("match"), "[^A-Za-z0-9]+")
+    # a written-out address is judged by what it stands for
+    at_sign = F.regexp_replace("match", r"(?i) ?[\[(]at[\])] ?", "@")
+    plain = F.when((F.col("wide") == 1) & (F.col("kind_no") == 0), F.regexp_replace(at_sign, r"(?i) ?(?:\.|[\[(]dot[\])]) ?", ".")).otherwise(F.col("match"))
+    rows = rows.withColumn("plain", plain)
+    count = lambda pattern: F.length("plain") - F.length(F.regexp_replace("plain", pattern, ""))
+    groups = F.split(F.col("plain"), "[^A-Za-z0-9]+")
     return rows.select(
         "doc_id", "row", "kind_no", "wide", (stop - F.length("match")).alias("start"), stop.alias("stop"),
         (F.col("match").isNotNull() & (F.col("wide") == 0) & _is_valid(F.col("match"), F.col("kind_no"))).alias("certain"),
-        F.least(F.length("match"), F.lit(99)).alias("length"), F.least(count("[0-9]"), F.lit(99)).alias("digits"),
+        ((F.col("kind_no") != 0) | F.col("plain").rlike(r"\.[A-Za-z]{2,}$")).alias("sound"),
+        F.least(F.length("plain"), F.lit(99)).alias("length"), F.least(count("[0-9]"), F.lit(99)).alias("digits"),
         F.least(count("[A-Za-z]"), F.lit(99)).alias("letters"), F.least(count("[^A-Za-z0-9]"), F.lit(99)).alias("signs"),
         F.least(F.size(groups), F.lit(20)).alias("groups"),
         F.least(F.array_max(F.transform(groups, F.length)), F.lit(99)).alias("longest_group"),
@@ -96,35 +105,37 @@ def candidates(documents: DataFrame) -> DataFrame:
 def judged(proposed: DataFrame) -> DataFrame:
     """Proposed spans with ``chosen``: certain ones, and doubtful ones that the trees find likely.
 
-    The trees see a bounded sample of the candidates, chosen by a hash of their document. A third of it is held back
-    and gives each kind the lowest score from which on the wanted share was certain; a kind
-    without such a score adds nothing.
+    The trees see a bounded sample of each kind's candidates, chosen by a hash of their document. All
+    candidates then give each kind the lowest score from which on the wanted share was certain; a kind without a certain
+    span adds nothing. An e-mail address counts as an example, and is added, only if its domain ends in letters.
     """
-    spans = proposed.where("start IS NOT NULL AND wide = 0 AND kind_no > 0")
-    sample = spans.withColumn("order", F.xxhash64("doc_id", "kind_no", "start")).orderBy("order", "row").limit(TRAIN_ROWS)
+    spans = proposed.where("start IS NOT NULL AND wide = 0").withColumn("label", (F.col("certain") & F.col("sound")).cast("double"))
     path = fresh_location(proposed.sparkSession, "span-sample")
-    sample.withColumn("label", F.col("certain").cast("double")).write.parquet(path)
+    order = F.xxhash64("doc_id", "kind_no", "start")
+    samples = [spans.where(F.col("kind_no") == k).orderBy(order, "row").limit(TRAIN_ROWS // len(KINDS)) for k in range(len(KINDS))]
+    reduce(DataFrame.unionByName, samples).write.parquet(path)
     sample = proposed.sparkSession.read.parquet(path)
-    held = F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0
-    if sample.where(~held).select("label").distinct().count() < 2:
-        return proposed.withColumn("chosen", F.col("certain"))
+    labels = [r.label for r in sample.select("label").distinct().collect()]
     assemble = VectorAssembler(inputCols=list(_FEATURES), outputCol="features", handleInvalid="keep")
     trees = GBTClassifier(featuresCol="features", labelCol="label", maxIter=8, maxDepth=4, maxBins=32, seed=11, cacheNodeIds=False)
-    model = trees.fit(assemble.transform(sample.where(~held)))
+    model = trees.fit(assemble.transform(sample)) if len(labels) == 2 else None
 
     def scored(rows: DataFrame) -> DataFrame:
+        if model is None:
+            return rows.withColumn("likely", F.lit(max(labels, default=0.0)))
         out = model.transform(assemble.transform(rows))
-        return out.withColumn("likely", vector_to_array("probability")[1]).drop("features", "rawPrediction", "probability", "prediction")
+        return out.withColumn("likely", F.floor(vector_to_array("probability")[1] * _STEPS) / _STEPS).drop("features", "rawPrediction", "probability", "prediction")
 
-    above = Window.partitionBy("kind_no").orderBy(F.desc("likely")).rangeBetween(Window.unboundedPreceding, 0)
+    above = Window.partitionBy("kind_no").orderBy(F.desc("likely"))
+    steps = scored(spans).groupBy("kind_no", "likely").agg(F.sum("label").alias("right"), F.count("label").alias("n"))
     limits = (
-        scored(sample.where(held)).withColumn("right", F.avg("label").over(above)).withColumn("n", F.count("label").over(above))
-        .where((F.col("right") >= PRECISION) & (F.col("n") >= 50)).groupBy("kind_no").agg(F.min("likely").alias("least")).collect()
+        steps.withColumn("share", F.sum("right").over(above) / F.sum("n").over(above))
+        .where(F.col("share") >= PRECISION).groupBy("kind_no").agg(F.min("likely").alias("least")).collect()
     )
     least = F.lit(2.0)
     for r in limits:
         least = F.when(F.col("kind_no") == r.kind_no, F.lit(float(r.least))).otherwise(least)
-    return scored(proposed.fillna(0, list(_FEATURES))).withColumn("chosen", F.col("certain") | (F.col("likely") >= least)).drop("likely")
+    return scored(proposed.fillna(0, list(_FEATURES))).withColumn("chosen", F.col("certain") | (F.col("sound") & (F.col("likely") >= least))).drop("likely")
 
 
 def personal_spans(documents: DataFrame) -> DataFrame:
