@@ -3,6 +3,7 @@ import hashlib
 import numpy as np
 
 from tests.llm.helpers import documents, save_tables
+from tickline.llm import repeats
 from tickline.llm.repeats import _previous_smaller, drop_repeated_passages, has_earlier_match, without_repeats
 
 
@@ -47,6 +48,19 @@ def test_removal_equals_a_brute_force_version(spark, scratch):
     assert got == brute_force(dict(zip(ids, texts)))
 
 
+def test_a_phrase_in_ever_new_surroundings_is_split_up(spark, scratch, monkeypatch):
+    rng = np.random.default_rng(4)
+    letters = lambda n: "".join(rng.choice(list("abcdefgh"), n))
+    ends = [letters(60) for _ in range(20)]
+    texts = [letters(60) + "a phrase in most of them" + (letters(60) if i % 3 else ends[i % 20]) for i in range(300)] + mixed_texts()
+    rows = documents(spark, texts).repartition(5)
+    monkeypatch.setattr(repeats, "COMMON_BYTES", 4_000)
+    common = repeats.common_anchors(rows, 1, 50)
+    assert 0 < len(common) < 40
+    got = {r[0]: tuple(r)[1:] for r in drop_repeated_passages(spark, save_tables(scratch, documents=rows)).collect()}
+    assert got == brute_force(dict(enumerate(texts)))
+
+
 def test_suffix_order_finds_each_earlier_match():
     rng = np.random.default_rng(2)
     for window in (8, 9, 20, 50):

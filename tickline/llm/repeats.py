@@ -6,6 +6,9 @@ meet in one group, wherever they come from, and hold every match there is. In
 a group, equal stretches count once. The rest form a suffix array, in which the
 nearest entries from a smaller document, before and after a window, are its longest
 earlier matches. If one is as long as the window, the window is a later copy.
+
+An anchor that very many different stretches share would make one group too large. Its windows
+are dealt out and compared by their own hashes instead.
 """
 
 from __future__ import annotations
@@ -30,6 +33,9 @@ GROUP_BYTES = 6 << 20
 TEXT_BYTES = 12 << 20
 #: Text bytes whose stretches one task gathers before it sends them.
 HELD_BYTES = 16 << 20
+#: Bytes of different stretches from which on an anchor is too common for a group, and text bytes that this is judged on.
+COMMON_BYTES = GROUP_BYTES // 4
+SAMPLE_BYTES = 32 << 20
 
 
 def _expanded(start: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -155,11 +161,30 @@ def _spread(bucket: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(ranked[a]), order[a:b]
 
 
-def repeated_ranges(documents: DataFrame, window: int, groups: int, text_groups: int) -> DataFrame:
+def common_anchors(documents: DataFrame, size: int, window: int) -> np.ndarray:
+    """Hashes of the anchors with about COMMON_BYTES of different stretches or more, judged on a part of ``size`` text bytes."""
+    share = max(1, size // SAMPLE_BYTES)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in slices(batches, limit=2 << 20):
+            data, offsets = flat(rows.column("text"))
+            start, end, _, key = anchored_stretches(data, offsets, window)
+            first = np.unique(Hasher(data).of(start, end), return_index=True)[1]
+            found, inverse = np.unique(key[first], return_inverse=True)
+            total = np.bincount(inverse, (end - start)[first], len(found)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(total)], ["anchor", "size"])
+
+    part = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0).select("text")
+    sizes = part.mapInArrow(count, "anchor long, size long").groupBy("anchor").agg(F.sum("size").alias("size"))
+    return np.array([r.anchor for r in sizes.where(F.col("size") * share >= COMMON_BYTES).collect()], np.int64).view(np.uint64)
+
+
+def repeated_ranges(documents: DataFrame, window: int, groups: int, text_groups: int, common: np.ndarray) -> DataFrame:
     """``bucket`` and packed ranges of bytes to remove, dealt out by a hash of their document.
 
     Stretches that an earlier document of the same slice has as a whole are decided there, so a passage
-    that very many documents share travels once per slice.
+    that very many documents share travels once per slice. Windows with one of the ``common`` anchors
+    go by their own hashes to groups numbered from ``groups`` on.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,7 +201,18 @@ def repeated_ranges(documents: DataFrame, window: int, groups: int, text_groups:
             doc = rows.column("doc_id").to_numpy(zero_copy_only=False)[row]
             least = _earliest(Hasher(data).of(start, end), doc)
             begin, sizes = start - offsets[row], end - start
-            open_ = np.flatnonzero(doc == least)
+            apart = np.isin(key, common)
+            wide = np.flatnonzero((doc == least) & apart)
+            at, of = _expanded(start[wide], sizes[wide] - window + 1), np.repeat(wide, sizes[wide] - window + 1)
+            hashes = Hasher(data).of(at, at + window)
+            first = doc[of] == _earliest(hashes, doc[of])
+            place = at - offsets[row[of]]
+            yield emitted([
+                (groups + k, zstandard.compress(b"".join(map(_planes, (doc[of][first][own], place[first][own], hashes[first][own].view(np.int64)))), 3))
+                for k, own in _spread((hashes[first] % np.uint64(groups)).astype(np.int64))
+            ])
+            yield emitted([(-1 - k, b) for k, b in _ranges_by_text(doc[of][~first], place[~first], place[~first] + window, text_groups)])
+            open_ = np.flatnonzero((doc == least) & ~apart)
             for bucket, own in _spread((key[open_] % np.uint64(groups)).astype(np.int64)):
                 own = open_[own]
                 part = (doc[own], begin[own].astype(np.int32), sizes[own].astype(np.int16), (anchor - start)[own].astype(np.int16), data[_expanded(start[own], sizes[own])])
@@ -192,6 +228,11 @@ def repeated_ranges(documents: DataFrame, window: int, groups: int, text_groups:
     def match(rows: pd.DataFrame) -> pd.DataFrame:
         if rows["bucket"].iloc[0] < 0:
             return rows.assign(bucket=-1 - rows["bucket"])
+        if rows["bucket"].iloc[0] >= groups:
+            parts = [np.frombuffer(zstandard.decompress(b), np.uint8).reshape(3, 8, -1) for b in rows["blob"]]
+            doc, begin, hashes = (np.concatenate([np.cumsum(np.ascontiguousarray(p[i].T).view(np.int64)[:, 0]) for p in parts]) for i in range(3))
+            later = doc != _earliest(hashes, doc)
+            return pd.DataFrame(list(_ranges_by_text(doc[later], begin[later], begin[later] + window, text_groups)), columns=["bucket", "blob"])
         doc, begin, sizes, offset, text = (np.concatenate(x) for x in zip(*map(_unpacked, rows["blob"])))
         stop, place = begin + sizes, np.cumsum(sizes) - sizes
         hashes = Hasher(text)
@@ -249,7 +290,8 @@ def without_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups, text_groups = max(24, 4 * size // GROUP_BYTES), max(24, size // TEXT_BYTES)
     path = fresh_location(spark, "repeated-ranges")
-    repeated_ranges(documents.where("doc_id IS NOT NULL"), window, groups, text_groups).write.parquet(path)
+    named = documents.where("doc_id IS NOT NULL")
+    repeated_ranges(named, window, groups, text_groups, common_anchors(named, size, window)).write.parquet(path)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
