@@ -36,9 +36,11 @@ _FAN_IN = 32
 _CACHE_WORDS = 600_000
 #: A pair's code is the first id times this, plus the second id.
 _SECOND_IDS = 1 << 24
-_NOT_SPACE = np.zeros(256, bool)
-_NOT_SPACE[[*range(0x21, 0x7F), *range(0xC3, 0xE0)]] = True
+#: Bytes that may follow a space before which a text can be cut without changing its tokens.
+_AFTER_CUT = frozenset([*range(0x21, 0x7F), *range(0xC3, 0xE0)])
+_NOT_SPACE = np.isin(np.arange(256), list(_AFTER_CUT))
 _SPACE_MARK = "▁"
+_MARK = _SPACE_MARK.encode()
 
 
 class WordAligner:
@@ -67,7 +69,9 @@ class WordAligner:
         self.sizes = np.zeros((0, 3), np.int64)  # first tokenizer's tokens, second's, groups
         self.sound = np.zeros(0, bool)
         self.link_start, self.link_count = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.links = np.zeros(0, np.int64)
+        self.links = np.zeros(0, np.int32)  # places of the linked pairs in ``pairs``
+        self.pairs = np.zeros(0, np.int64)
+        self.numbers: dict[int, int] = {}
         self.texts: list[bytes] = []
 
     def rows(self, keys: np.ndarray) -> np.ndarray:
@@ -79,7 +83,7 @@ class WordAligner:
 
     def learn(self, keys: np.ndarray, words: list[bytes]) -> None:
         """Tokenise and align new words. Each begins with a space."""
-        plain = [len(w) > 1 and bool(_NOT_SPACE[w[1]]) and w[-1] != 0x20 and _SPACE_MARK.encode() not in w for w in words]
+        plain = [len(w) > 1 and w[1] in _AFTER_CUT and w[-1] != 0x20 and _MARK not in w for w in words]
         order = sorted(range(len(words)), key=plain.__getitem__)  # the others first, each encoded alone
         alone = len(words) - sum(plain)
         words = [words[i] for i in order]
@@ -102,9 +106,10 @@ class WordAligner:
             first, a_end = first[sound[word]], a_end[sound[word]]
             a_end = a_end - (all_ends - ends)[word[sound[word]]]
         b_end = np.cumsum(self.piece_width[second])
-        stops = np.union1d(a_end, b_end)
+        stops = np.sort(np.concatenate([a_end, b_end]))
+        again = stops[1:] == stops[:-1]
+        both, stops = stops[1:][again], stops[np.append(~again, True)[: len(stops)]]
         links = first[np.searchsorted(a_end, stops)] * _SECOND_IDS + second[np.searchsorted(b_end, stops)]
-        both = np.intersect1d(a_end, b_end, assume_unique=True)
 
         def per_word(stop: np.ndarray) -> np.ndarray:
             return np.diff(np.searchsorted(stop, ends, "right"), prepend=0)
@@ -116,11 +121,22 @@ class WordAligner:
         count = per_word(stops)
         self.link_start = np.concatenate([self.link_start, len(self.links) + np.cumsum(count) - count])
         self.link_count = np.concatenate([self.link_count, count])
-        self.links = np.concatenate([self.links, links])
+        self.links = np.concatenate([self.links, self._numbered(links)])
         keys, row = np.concatenate([self.keys, keys[order]]), np.concatenate([self.row, base + np.arange(len(words))])
         sort = np.argsort(keys)
         self.keys, self.row = keys[sort], row[sort]
 
+    def _numbered(self, pairs: np.ndarray) -> np.ndarray:
+        """Small numbers for the codes of pairs, the same for equal ones."""
+        order = np.argsort(pairs)
+        fresh = np.diff(pairs[order], prepend=-1) != 0
+        codes = pairs[order][fresh].tolist()
+        numbers = np.array([self.numbers.setdefault(code, len(self.numbers)) for code in codes], np.int32)
+        self.pairs = np.fromiter(self.numbers, np.int64, len(self.numbers))
+        out = np.zeros(len(pairs), np.int32)
+        out[order] = numbers[np.cumsum(fresh) - 1] if len(codes) else 0
+        return out
+
     def _texts(self, first, a_end, second, b_end, both, ends) -> list[bytes]:
         """Each word's groups as text: ids of one side by commas, sides by a bar, every group closed by a semicolon."""
         if not len(both):
@@ -170,7 +186,7 @@ def _aligned_words(text: pa.Array, aligner: WordAligner) -> tuple[np.ndarray, np
 
 
 def _links(rows: np.ndarray, at: np.ndarray, aligner: WordAligner) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of all linked pairs in text order, and the text that each link is in."""
+    """Numbers of all linked pairs in text order, and the text that each link is in."""
     count = aligner.link_count[rows]
     stop = np.cumsum(count)
     where = np.repeat(aligner.link_start[rows] - stop + count, count) + np.arange(stop[-1] if len(stop) else 0)
@@ -191,10 +207,12 @@ def pair_counts_by_task(documents: DataFrame, byte_path: str, piece_path: str) -
         held, size = [], 0
         for rows in slices(batches, limit=1 << 21):
             links, doc = _links(*_aligned_words(rows.column("text"), aligner), aligner)
-            words, pair = np.unique(links, return_inverse=True)
-            once = np.unique(doc * len(words) + pair) % max(1, len(words))
-            held.append((words, np.bincount(once, minlength=len(words))))
-            size += len(words)
+            held_pairs = np.sort(doc * len(aligner.pairs) + links)
+            once = held_pairs[np.diff(held_pairs, prepend=-1) != 0] % max(1, len(aligner.pairs))
+            count = np.bincount(once, minlength=len(aligner.pairs))
+            met = np.flatnonzero(count)
+            held.append((aligner.pairs[met], count[met]))
+            size += len(met)
             if size > TABLE_PAIRS:
                 held, size = [_summed(held)], 0
                 size = len(held[0][0])
@@ -313,8 +331,8 @@ def _looked_up(documents: DataFrame, table, byte_path: str, piece_path: str) ->
         aligner = _aligner(byte_path, piece_path)
         for rows in slices(batches, limit=1 << 21):
             words, at = _aligned_words(rows.column("text"), aligner)
-            pairs, doc = _links(words, at, aligner)
-            count, best = table.value.look_up(pairs)
+            links, doc = _links(words, at, aligner)
+            count, best = (found[links] for found in table.value.look_up(aligner.pairs))
             sizes = [sums(aligner.sizes[words, k], at) for k in range(3)]
             edges = np.searchsorted(doc, np.arange(rows.num_rows + 1))
             texts, names = aligner.texts, words.tolist()
