@@ -2,8 +2,10 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tests.llm.helpers import documents, save_tables
+from tickline.llm import minhash
 from tickline.llm.minhash import near_duplicate_sets, shingle_groups, shingle_sets, similarity_sketches
 
 
@@ -36,7 +38,9 @@ def changed_copies(rng, words, count, edits):
     return out
 
 
-def test_groups_equal_a_brute_force_version(spark, scratch):
+@pytest.mark.parametrize("block", [4096, 5])
+def test_groups_equal_a_brute_force_version(spark, scratch, monkeypatch, block):
+    monkeypatch.setattr(minhash, "BLOCK_SETS", block)
     rng = np.random.default_rng(11)
     vocabulary = [f"w{i}é" for i in range(500)]
     texts = []

@@ -5,7 +5,8 @@ empty keeps the smallest hash it gets. Large sets fill every place within a few
 there are places, every further round fills one given place, so no place stays empty. Two sets agree at a place
 with a chance equal to their similarity, with the concentration that independent places would have.
 
-Bands of a few places are the keys under which candidates meet. Links are confirmed on the full sets.
+Bands of a few places are keys. Sets that share one, directly or through others, form a cluster, and only
+the full sets within a cluster are compared.
 """
 
 from __future__ import annotations
@@ -25,10 +26,8 @@ from tickline.sources.tables import fresh_location, read_table
 #: Bands and places in each. Sets with a similarity of 0.8 share no band with a chance of 4 in 10 million.
 BANDS, ROWS = 28, 4
 PLACES = BANDS * ROWS
-#: Least share of equal places for a pair that no band's centre links; a similarity of 0.8 falls below with a chance of 1 in 100,000.
-_ALIKE = 0.6
-#: Sets of one band key compared in one task, and links to one centre that are confirmed in one.
-_BLOCK = 2048
+#: Sets of one cluster that are compared in one task.
+BLOCK_SETS = 4096
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -104,7 +103,7 @@ def _digests(values: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
 
 
 def sketch_table(documents: DataFrame, shingle: int) -> DataFrame:
-    """doc_id, n_shingles, two digests of the set, its band keys and the last byte of every place, for every row."""
+    """doc_id, n_shingles, two digests of the set and its band keys, for every row."""
     key = documents.schema["doc_id"].dataType.simpleString()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,84 +114,102 @@ def sketch_table(documents: DataFrame, shingle: int) -> DataFrame:
             for row in range(ROWS):
                 bands = mixed(bands + sketch[:, row::ROWS])
             listed = pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), pa.array(bands.view(np.int64).ravel()))
-            tail = [row.tobytes() for row in sketch.astype(np.uint8)]
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), pa.array(np.diff(at)), *map(pa.array, _digests(values, at)), listed, pa.array(tail, pa.binary())],
-                ["doc_id", "n_shingles", "set1", "set2", "bands", "places"],
+                [rows.column("doc_id"), pa.array(np.diff(at)), *map(pa.array, _digests(values, at)), listed],
+                ["doc_id", "n_shingles", "set1", "set2", "bands"],
             )
 
-    return documents.select("doc_id", "text").mapInArrow(
-        scan, f"doc_id {key}, n_shingles long, set1 long, set2 long, bands array<long>, places binary"
-    )
+    return documents.select("doc_id", "text").mapInArrow(scan, f"doc_id {key}, n_shingles long, set1 long, set2 long, bands array<long>")
 
 
 def _full_sets(documents: DataFrame, nodes: DataFrame, shingle: int) -> DataFrame:
-    """node and ``hashes``, the whole shingle set, of the given nodes, computed again from their texts."""
+    """node, cluster and ``hashes``, the whole shingle set, of the given nodes, computed again from their texts."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, limit=1 << 21):
             values, at = shingle_sets(rows.column("text"), shingle)
+            first, second = _digests(values, at)
+            # another text under the same doc_id isn't the one wanted
+            own = pa.array((rows.column("set1").to_numpy() == first) & (rows.column("set2").to_numpy() == second))
             raw, edges = values.tobytes(), (8 * at).tolist()
-            yield pa.RecordBatch.from_arrays(
-                [*map(pa.array, _digests(values, at)), pa.array([raw[a:b] for a, b in zip(edges, edges[1:])], pa.binary())], ["set1", "set2", "hashes"]
-            )
+            sets = pa.array([raw[a:b] for a, b in zip(edges, edges[1:])], pa.binary())
+            yield pa.RecordBatch.from_arrays([rows.column("node"), rows.column("cluster"), sets], ["node", "cluster", "hashes"]).filter(own)
 
-    wanted = documents.select("doc_id", "text").join(nodes.select(F.col("doc_id").alias("wanted")), F.expr("doc_id <=> wanted"), "left_semi")
-    sets = wanted.select("text").mapInArrow(scan, "set1 long, set2 long, hashes binary")
-    # repeated doc_ids bring other texts along, and some sets more than once; sizes tell nothing more, so any copy will do
-    return sets.join(nodes.select("node", "set1", "set2"), ["set1", "set2"]).dropDuplicates(["node"]).select("node", "hashes")
+    wanted = nodes.select("node", "cluster", "set1", "set2", F.col("doc_id").alias("wanted"))
+    texts = documents.select("doc_id", "text").join(wanted, F.expr("doc_id <=> wanted"))
+    return texts.select("text", "node", "cluster", "set1", "set2").mapInArrow(scan, "node long, cluster long, hashes binary")
 
 
-def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those pairs ``a``, ``b`` whose full sets have at least ``percent`` of their union in common.
+def alike(sets: list[np.ndarray], root: np.ndarray, percent: int) -> np.ndarray:
+    """Join the roots of all sets that have at least ``percent`` of their union in common, directly or through others.
 
-    A ``b`` with very many partners is copied to several tasks, each with some of these.
+    Sets under one root already aren't compared any more. Those that have most in common with all others come first, as they join the most.
     """
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            keep = []
-            for x, y in zip(rows.column("set_a"), rows.column("set_b")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum()) if 100 * min(len(x), len(y)) >= percent * max(len(x), len(y)) else 0
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield rows.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    shares = pairs.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / _BLOCK).cast("int").alias("shares"))
-    dealt = pairs.join(shares, "b").withColumn("share", F.pmod(F.xxhash64("a"), F.col("shares")).cast("int")).drop("shares")
-    centres = sets.join(shares, sets["node"] == shares["b"]).select("b", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), F.col("hashes").alias("set_b"))
-    both = dealt.join(sets.select(F.col("node").alias("a"), F.col("hashes").alias("set_a")), "a").join(centres, ["b", "share"])
-    return both.select("a", "b", "set_a", "set_b").mapInArrow(scan, "a long, b long")
-
-
-def _pairs_left(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs under one band key that no link joins yet and whose sketches agree well enough to be confirmed.
-
-    ``members`` has band, node, root, n_shingles and places. Members of a large key are dealt into blocks, and
-    every pair of blocks is a task of its own.
+    root = root.copy()
+    size = np.array([len(x) for x in sets])
+    _, element = np.unique(np.concatenate(sets), return_inverse=True)
+    owner = np.repeat(np.arange(len(sets)), size)
+    order = np.argsort(element, kind="stable")
+    held = np.bincount(element)
+    begin = np.cumsum(held) - held
+    at = np.append(0, np.cumsum(size))
+    reach = np.add.reduceat(held[element], at[:-1])
+    for one in np.argsort(-reach, kind="stable").tolist():
+        if (root == root[one]).all():
+            if (root == root[0]).all():
+                break
+            continue
+        own = element[at[one] : at[one + 1]]
+        stop = np.cumsum(held[own])
+        met = owner[order[np.repeat(begin[own] - stop + held[own], held[own]) + np.arange(stop[-1])]]
+        both = np.bincount(met, minlength=len(sets))
+        near = np.unique(root[100 * both >= percent * (size + size[one] - both)])
+        if len(near) > 1:
+            root[np.isin(root, near)] = near[0]
+    return root
+
+
+def _links(members: DataFrame, percent: int, across: bool) -> DataFrame:
+    """node and root for members of clusters that are alike; ``members`` has node, root, cluster and hashes.
+
+    Members of a large cluster are dealt into blocks. Each block is compared within itself or, with ``across``, with every other one too.
     """
-    blocks = members.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / _BLOCK).cast("int").alias("blocks"))
-    dealt = members.join(blocks, "band").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    tasks = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "root", "n_shingles", "places"
-    )
+    blocks = members.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).alias("blocks"))
+    dealt = members.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    others = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1) if across else F.array("block")
+    tasks = dealt.withColumn("other", F.explode(others)).withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+    buckets = max(1, members.count() // (BLOCK_SETS // 2))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("node", ignore_index=True)
-        node, root, size, block = (rows[c].to_numpy() for c in ("node", "root", "n_shingles", "block"))
-        places = np.frombuffer(b"".join(rows["places"]), np.uint8).reshape(len(rows), -1)
-        within = rows["low"].iloc[0] == rows["high"].iloc[0]
-        found = []
-        for i in range(len(rows) - 1):
-            rest = np.arange(i + 1, len(rows))
-            rest = rest[(root[rest] != root[i]) & (within | (block[rest] != block[i]))]
-            rest = rest[100 * np.minimum(size[rest], size[i]) >= percent * np.maximum(size[rest], size[i])]
-            rest = rest[(places[rest] == places[i]).mean(axis=1) >= _ALIKE]
-            found.append(np.stack([node[rest], np.full(len(rest), node[i])], 1))
-        pairs = np.concatenate(found) if found else np.zeros((0, 2), np.int64)
-        return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
-
-    return tasks.groupBy("band", "low", "high").applyInPandas(compare, "a long, b long").distinct()
+        out = []
+        for _, own in rows.groupby(["cluster", "low", "high"]):
+            if len(own) > 1:
+                before = own["root"].to_numpy()
+                after = alike([np.frombuffer(x, np.uint64) for x in own["hashes"]], before, percent)
+                out.append(np.stack([before, after], 1)[before != after])
+        found = np.concatenate(out) if out else np.zeros((0, 2), np.int64)
+        return pd.DataFrame({"a": found[:, 0], "b": found[:, 1]}).drop_duplicates()
+
+    bucket = F.pmod(F.xxhash64("cluster", "low", "high"), F.lit(buckets)).alias("bucket")
+    return tasks.select(bucket, "cluster", "low", "high", "root", "hashes").groupBy("bucket").applyInPandas(compare, "a long, b long")
+
+
+def _confirmed_roots(sets: DataFrame, percent: int) -> DataFrame:
+    """node and root of every set that is alike to others of its cluster."""
+    links = _written(_links(sets.withColumn("root", F.col("node")), percent, across=False), "links")
+    roots = component_roots(links)
+    large = sets.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > BLOCK_SETS).select("cluster")
+    if not large.head(1):
+        return roots
+    # blocks of a large cluster are joined by their roots if these are alike; only where that leaves it in parts are all members compared
+    for everything in (False, True):
+        rooted = sets.join(large, "cluster", "left_semi").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        parted = rooted.groupBy("cluster").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("cluster")
+        rooted = rooted.join(parted, "cluster", "left_semi")
+        more = _links(rooted if everything else rooted.where("node = root"), percent, across=True)
+        links = _written(links.unionByName(more), "links")
+        roots = component_roots(links)
+    return roots
 
 
 def near_duplicate_sets(documents: DataFrame, shingle: int = 4, percent: int = 80) -> DataFrame:
@@ -202,30 +219,17 @@ def near_duplicate_sets(documents: DataFrame, shingle: int = 4, percent: int = 8
     no shingles, are linked with nothing and name themselves. Repeated rows share a component. A null doc_id never names a
     component that has another id. An empty table gives no rows.
 
-    Equal sets count once. Under every band key, each set is first compared with the most central one, the one that meets the most others under all its keys. Only
-    pairs that no link joins after that are compared among each other.
+    Equal sets count once.
     """
     rows = _written(sketch_table(documents, shingle).withColumn("row", F.monotonically_increasing_id()), "sketches")
     sets = rows.where("n_shingles > 0").groupBy("set1", "set2").agg(F.min("row").alias("node"))
     nodes = rows.join(sets.select(F.col("node").alias("row")), "row", "left_semi").withColumnRenamed("row", "node")
     keyed = nodes.select("node", F.explode("bands").alias("band"))
-    crowded = keyed.groupBy("band").agg(F.count(F.lit(1)).alias("met")).where("met > 1")
-    shared = _written(keyed.join(crowded, "band"), "shared-bands")
-    ranked = shared.join(shared.groupBy("node").agg(F.sum("met").alias("reach")), "node")
-    centre = ranked.groupBy("band").agg(F.max(F.struct("reach", "node")).alias("top"))
-    pairs = _written(
-        shared.join(centre.select("band", F.col("top.node").alias("b")), "band").where("node != b").select(F.col("node").alias("a"), "b").distinct(), "candidates"
-    )
-    met = shared.select("node").distinct()
-    texts = _written(_full_sets(documents, nodes.join(met, "node", "left_semi").select("node", "doc_id", "set1", "set2"), shingle), "shingle-sets")
-    links = _written(confirmed_links(pairs, texts, percent), "links")
-    roots = component_roots(links)
-    rooted = shared.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
-    split = rooted.groupBy("band").agg(F.count(F.lit(1)).alias("met"), F.min("root").alias("low"), F.max("root").alias("high")).where("met > 2 AND low < high")
-    members = rooted.join(split.select("band"), "band", "left_semi").join(nodes.select("node", "n_shingles", "places"), "node")
-    more = _written(confirmed_links(_written(_pairs_left(members, percent), "candidates"), texts, percent), "links")
-    if more.head(1):
-        roots = component_roots(links.unionByName(more))
+    shared = keyed.groupBy("band").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("met")).where("met > 1")
+    clusters = component_roots(keyed.join(shared, "band").where("node != first").select("node", "first"))
+    clustered = clusters.select("node", F.col("root").alias("cluster")).union(clusters.select("root", "root").distinct())
+    full = _written(_full_sets(documents, nodes.join(clustered, "node"), shingle), "shingle-sets")
+    roots = _confirmed_roots(full, percent)
     named = rows.join(sets, ["set1", "set2"], "left").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     lowest = named.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return named.join(lowest, "root", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
