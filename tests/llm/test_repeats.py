@@ -4,7 +4,7 @@ import numpy as np
 
 from tests.llm.helpers import documents, save_tables
 from tickline.llm import repeats
-from tickline.llm.repeats import _previous_smaller, drop_repeated_passages, has_earlier_match, without_repeats
+from tickline.llm.repeats import _previous_smaller, drop_repeated_passages, previous_factors, without_repeats
 
 
 def brute_force(texts, window=50):
@@ -61,18 +61,17 @@ def test_a_phrase_in_ever_new_surroundings_is_split_up(spark, scratch, monkeypat
     assert got == brute_force(dict(enumerate(texts)))
 
 
-def test_suffix_order_finds_each_earlier_match():
+def test_suffix_order_gives_the_longest_earlier_match():
     rng = np.random.default_rng(2)
     for window in (8, 9, 20, 50):
         text = np.tile(rng.integers(97, 99, 90).astype(np.uint8), 6)
         text[rng.integers(0, len(text), 12)] = 120
         at = np.arange(len(text) - window + 1)
         owner = rng.integers(0, 9, len(at))
-        views = [text[i : i + window].tobytes() for i in at]
-        least = {}
-        for v, o in zip(views, owner):
-            least[v] = min(o, least.get(v, 99))
-        assert has_earlier_match(text, at, owner, window).tolist() == [bool(least[v] < o) for v, o in zip(views, owner)]
+        same = np.array([[text[i : i + window] == text[j : j + window] for j in at] for i in at])
+        common = np.where(same.all(axis=2), window, same.argmin(axis=2))
+        want = np.where(owner[None, :] < owner[:, None], common, 0).max(axis=1)
+        assert previous_factors(text, at, owner, window).tolist() == want.tolist()
 
 
 def test_previous_smaller():

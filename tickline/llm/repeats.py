@@ -3,9 +3,9 @@
 Every window of the passage length is assigned to an anchor: the short string in
 it whose hash is smallest. Equal windows have equal anchors, so stretches of text with a common anchor
 meet in one group, wherever they come from, and hold every match there is. In
-a group, equal stretches count once. The rest form a suffix array, in which the
-nearest entries from a smaller document, before and after a window, are its longest
-earlier matches. If one is as long as the window, the window is a later copy.
+a group, equal stretches count once. The rest that share more than their anchor form suffix arrays. The
+nearest entries from a smaller document, before and after a window, give the longest match that starts
+earlier. If it is as long as the window, the window is a later copy.
 
 An anchor that very many different stretches share would make one group too large. Its windows
 are dealt out and compared by their own hashes instead.
@@ -31,6 +31,8 @@ from tickline.sources.tables import fresh_location, read_table
 ANCHOR = 12
 GROUP_BYTES = 6 << 20
 TEXT_BYTES = 12 << 20
+#: Text bytes put into one suffix array, unless a single anchor has more.
+CHUNK_BYTES = 1 << 20
 #: Text bytes whose stretches one task gathers before it sends them.
 HELD_BYTES = 16 << 20
 #: Bytes of different stretches from which on an anchor is too common for a group, and text bytes that this is judged on.
@@ -83,31 +85,39 @@ def _earliest(keys: np.ndarray, doc: np.ndarray) -> np.ndarray:
     return least
 
 
-def has_earlier_match(text: np.ndarray, at: np.ndarray, owner: np.ndarray, window: int) -> np.ndarray:
-    """Whether the window at each position of ``at`` also starts at one with a smaller owner.
+def previous_factors(text: np.ndarray, at: np.ndarray, owner: np.ndarray, window: int) -> np.ndarray:
+    """Length, up to ``window``, of the longest match of each position of ``at`` that starts at one with a smaller owner.
 
-    Ranks of ever longer prefixes give the suffix order. The next smaller owners before
-    and after each entry are found by following pointers for all entries at once.
+    Ranks of ever longer prefixes give the suffix order. The nearest entries with a smaller owner before and after a position
+    hold its longest earlier matches; the ranks, from long to short, tell how far these go.
     """
-    padded = np.concatenate([text, np.zeros(window + 8, np.uint8)])
+    padded = np.concatenate([text, np.full(window + 8, 0, np.uint8)])
     rank = np.zeros(len(text) + window, np.uint64)
     for k in range(8):
         rank = rank << np.uint64(8) | padded[k : k + len(rank)]
     size = 8
-    rank = np.unique(rank if window > size else rank[at], return_inverse=True)[1]
+    levels = [(size, np.unique(rank, return_inverse=True)[1].astype(np.uint32))]
     while size < window:
         step = min(size, window - size)
-        here = at if size + step == window else np.arange(len(rank) - step)
-        rank = np.unique(rank[here].astype(np.uint64) << np.uint64(32) | rank[here + step].astype(np.uint64), return_inverse=True)[1]
+        rank = levels[-1][1]
+        pair = rank[: len(rank) - step].astype(np.uint64) << np.uint64(32) | rank[step:]
         size += step
-    order = np.argsort(rank, kind="stable")
-    rank, owned = rank[order], owner[order]
-    out = np.zeros(len(at), bool)
-    for ranks, owners, back in ((rank, owned, order), (rank[::-1], owned[::-1], order[::-1])):
+        levels.append((size, np.unique(pair if size < window else pair[at], return_inverse=True)[1].astype(np.uint32)))
+    last = levels.pop()[1] if len(levels) > 1 else levels[0][1][at]
+    order = np.argsort(last, kind="stable")
+    owned, out = owner[order], np.zeros(len(at), np.int64)
+    for owners, back in ((owned, order), (owned[::-1], order[::-1])):
         near = _previous_smaller(owners)
-        found = near >= 0
-        found[found] = ranks[near[found]] == ranks[found]
-        out[back] |= found
+        here, there = back[near >= 0], back[near[near >= 0]]
+        length = np.where(last[here] == last[there], window, 0)
+        part = np.flatnonzero(length < window)
+        a, b, reach = at[here[part]], at[there[part]], np.zeros(len(part), np.int64)
+        for size, rank in reversed(levels):
+            reach += size * (rank[a + reach] == rank[b + reach])
+        for _ in range(7):
+            reach += padded[a + reach] == padded[b + reach]
+        length[part] = np.minimum(reach, window - 1)
+        out[here] = np.maximum(out[here], length)
     return out
 
 
@@ -163,7 +173,7 @@ def _spread(bucket: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 def common_anchors(documents: DataFrame, size: int, window: int) -> np.ndarray:
     """Hashes of the anchors with about COMMON_BYTES of different stretches or more, judged on a part of ``size`` text bytes."""
-    share = max(1, size // SAMPLE_BYTES)
+    share = min(max(1, size // SAMPLE_BYTES), COMMON_BYTES // (16 * window))  # a common anchor is met a dozen times at least
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, limit=2 << 20):
@@ -244,14 +254,15 @@ def repeated_ranges(documents: DataFrame, window: int, groups: int, text_groups:
         copies = doc[kept] != owner
         out = [(doc[kept][copies], begin[kept][copies], stop[kept][copies])]
         own = kept[~copies]
-        own = own[np.isin(key[own], _several(key[own], hashes.of(place[own], place[own] + sizes[own])))]
-        if len(own):
+        own = own[_may_match(hashes, place[own], sizes[own], offset[own], window)]
+        own = own[np.argsort(key[own], kind="stable")]
+        for own in _chunks(own, key, sizes):
             length = sizes[own]
             inside = text[_expanded(place[own], length)]
             local = np.cumsum(length) - length
             at = _expanded(local, length - window + 1)
             which = np.repeat(np.arange(len(own)), length - window + 1)
-            later = has_earlier_match(inside, at, doc[own][which], window)
+            later = previous_factors(inside, at, doc[own][which], window) >= window
             which, at = which[later], at[later]
             first = begin[own][which] + at - local[which]
             out.append(_runs(doc[own][which], first, first + window))
@@ -262,11 +273,30 @@ def repeated_ranges(documents: DataFrame, window: int, groups: int, text_groups:
     return stretches.groupBy("bucket").applyInPandas(match, "bucket long, blob binary")
 
 
-def _several(key: np.ndarray, content: np.ndarray) -> np.ndarray:
-    """Anchor keys under which more than one content stands."""
-    order = np.lexsort((content, key))
-    key, content = key[order], content[order]
-    return np.unique(key[1:][(key[1:] == key[:-1]) & (content[1:] != content[:-1])])
+def _may_match(hashes: Hasher, place: np.ndarray, sizes: np.ndarray, offset: np.ndarray, window: int) -> np.ndarray:
+    """Stretches that share more than the anchor with another one.
+
+    Equal windows have their anchor at the same place, and half of what is left of a window lies on one side of it. So two stretches
+    with an equal window agree on the anchor and that many bytes before it, or on the anchor and that many after it.
+    """
+    side = -(-(window - ANCHOR) // 2)
+    out = np.zeros(len(place), bool)
+    for fits, begin in ((offset >= side, offset - side), (offset + ANCHOR + side <= sizes, offset)):
+        fits = np.flatnonzero(fits)
+        at = place[fits] + begin[fits]
+        _, found, times = np.unique(hashes.of(at, at + ANCHOR + side), return_inverse=True, return_counts=True)
+        out[fits[times[found] > 1]] = True
+    return out
+
+
+def _chunks(own: np.ndarray, key: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """Stretches sorted by anchor in parts of about CHUNK_BYTES; those of one anchor stay together."""
+    if not len(own):
+        return
+    new = np.append(True, key[own[1:]] != key[own[:-1]])
+    before = np.cumsum(sizes[own]) - sizes[own]
+    part = (before[np.flatnonzero(new)] // CHUNK_BYTES)[np.cumsum(new) - 1]
+    yield from np.split(own, np.flatnonzero(np.diff(part)) + 1)
 
 
 def _text_group(doc: np.ndarray, text_groups: int) -> np.ndarray:
