@@ -3,11 +3,13 @@
 import datetime as dt
 import math
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tests.helpers import duck
 from tickline.operators import models
 from tickline.plans import analytics, bars, screens
+from tickline.schemas import DAILY_BAR_SCHEMA
 
 
 def test_distinct_tickers_within_five_percent(spark, sf001):
@@ -89,16 +91,19 @@ def test_cluster_names_follow_the_shape_of_returns(spark):
     assert names == {"RISE": {"steady_riser"}, "WILD": {"volatile"}, "THIN": {"illiquid"}, "FLAT": {"mixed"}}
 
 
-def test_direction_model_held_out(spark, sf001):
-    scored = analytics.next_day_direction_model(spark, sf001).collect()
+def test_direction_model_learns_a_pattern(spark):
+    # made-up closes that fall back after every rise and recover after every fall, with some noise
+    rng = np.random.default_rng(6)
+    rows = []
+    for t in range(8):
+        close = 100.0
+        for day in range(150):
+            close += (1 if day % 2 else -1) * (1 if rng.random() < 0.9 else -1) * rng.uniform(0.5, 1.5)
+            rows.append((dt.date(2023, 1, 2) + dt.timedelta(days=day), close, close + 1, close - 1, close, 5000.0 + t, f"T{t}"))
+    scored = models.train_and_score_direction(spark.createDataFrame(rows, DAILY_BAR_SCHEMA), "2023-05-01").collect()
     test = [r for r in scored if r.split == "test"]
-    train = [r for r in scored if r.split == "train"]
-    assert test and train and all(0.0 <= r.p_up <= 1.0 for r in scored)
-    accuracy = sum(r.predicted_up == r.actual_up for r in test) / len(test)
-    base_rate = sum(r.actual_up for r in test) / len(test)
-    # a next-day direction on a random walk is close to a coin flip; the model
-    # must at least not do worse than guessing the less common outcome
-    assert accuracy >= min(base_rate, 1 - base_rate) - 0.02
+    assert len(test) > 200 and all(0.0 <= r.p_up <= 1.0 for r in scored)
+    assert sum(r.predicted_up == r.actual_up for r in test) / len(test) > 0.75
 
 
 def _plan(df):
@@ -126,10 +131,11 @@ def test_date_cut_reaches_the_scan(spark, sf001):
 def test_command_line_lists_every_job_and_runs_one(spark, sf001, scratch):
     import os
 
-    from tickline.__main__ import available_jobs, main
+    from tickline.__main__ import available_jobs, job_parameters, main
 
     jobs = available_jobs()
-    assert "steady_growth_screen" in jobs and "live_hourly_bar_job" in jobs and len(jobs) == 69
+    assert {"steady_growth_screen", "live_hourly_bar_job", "missed_quote_backfill_job"} <= set(jobs)
+    assert job_parameters(jobs["weekly_growth_screen_job"], ["days=90", "as_of=2024-01-05"]) == {"days": 90, "as_of": "2024-01-05"}
     out = os.path.join(scratch, "screen")
     assert main(["steady_growth_screen", sf001, out]) == 0
     assert spark.read.parquet(out).count() == screens.steady_growth_screen(spark, sf001).count()

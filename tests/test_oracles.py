@@ -6,7 +6,7 @@ from tests.helpers import assert_same, duck
 from tickline.plans import bars, quality
 from tickline.plans import screens
 from tickline.plans import io, quotes
-from tickline.plans import jobs, streams
+from tickline.plans import jobs, streams, upkeep
 
 CASES = {
     "hourly_bars": (bars.hourly_bars, bars.HOURLY_BARS_SQL),
@@ -46,6 +46,7 @@ SCREEN_CASES = {
     "quarterly_growth_screen": (screens.quarterly_growth_screen, screens.QUARTERLY_GROWTH_SCREEN_SQL),
     "screen_history_by_week": (screens.screen_history_by_week, screens.SCREEN_HISTORY_BY_WEEK_SQL),
     "screen_membership_changes": (screens.screen_membership_changes, screens.SCREEN_MEMBERSHIP_CHANGES_SQL),
+    "screen_backtest_report_job": (screens.screen_backtest_report_job, screens.SCREEN_BACKTEST_REPORT_SQL),
     "screen_forward_returns": (screens.screen_forward_returns, screens.SCREEN_FORWARD_RETURNS_SQL),
 }
 
@@ -114,6 +115,7 @@ JOB_CASES = {
     "trade_stream_daily_bars": (streams.trade_stream_daily_bars, streams.TRADE_STREAM_DAILY_BARS_SQL),
     "trade_stream_ingest_counts": (streams.trade_stream_ingest_counts, streams.TRADE_STREAM_INGEST_COUNTS_SQL),
     "quote_stream_dedup": (streams.quote_stream_dedup, streams.QUOTE_STREAM_DEDUP_SQL),
+    "history_roll_forward_job": (upkeep.history_roll_forward_job, upkeep.HISTORY_ROLL_FORWARD_SQL),
     "continuous_growth_screen": (streams.continuous_growth_screen, streams.CONTINUOUS_GROWTH_SCREEN_SQL),
 }
 
@@ -129,3 +131,13 @@ def test_job_matches_sql(spark, request, name, which):
 def test_watchlist_poll_matches_sql(spark, sf001):
     df = jobs.watchlist_quote_poll_job(spark, sf001)
     assert_same(df, duck(sf001), jobs.WATCHLIST_QUOTE_POLL_JOB_SQL, ["ticker", "time", "price"])
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_missed_quotes_match_sql_and_are_published_once(spark, request, scratch, which):
+    tables, topic = request.getfixturevalue(which), f"{scratch}/topic"
+    missing = upkeep.missed_quote_backfill_job(spark, tables, path=topic)
+    assert_same(missing, duck(tables), upkeep.MISSED_QUOTE_BACKFILL_SQL, ["ticker", "time", "poll_time", "price"])
+    assert missing.count() == spark.read.parquet(topic).count() > 0
+    assert upkeep.missed_quote_backfill_job(spark, tables, path=topic).count() == 0
+    assert spark.read.parquet(topic).count() == missing.count()

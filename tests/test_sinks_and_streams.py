@@ -103,6 +103,7 @@ def test_live_latest_quote_ignores_late_older_trade(spark, scratch):
     t = spark.createDataFrame(rows, TRADE_SCHEMA).where("ticker = 'AAA' AND price IS NOT NULL")
     best = max((r.ts, r.seq, r.price) for r in t.collect())
     assert got == [("AAA", best[0], best[2], best[1])]
+    assert spark.read.parquet(log).count() == 1  # the table itself has one row per ticker
 
 
 def test_ingest_counts_and_live_hourly_bars(spark, scratch):
@@ -180,9 +181,9 @@ def test_continuous_screen_matches_batch(spark, scratch):
     folder = os.path.join(scratch, "bars")
     for i in range(0, len(rows), 4):
         _bars(spark, rows[i:i + 4]).coalesce(1).write.mode("append").parquet(folder)
-    store, result = os.path.join(scratch, "store"), os.path.join(scratch, "result")
-    sj.continuous_screen(parquet_stream(spark, folder, 1), store, result, os.path.join(scratch, "c"))
-    got = sorted(map(tuple, sj.continuous_screen_table(spark, result).collect()))
+    state = os.path.join(scratch, "state")
+    sj.continuous_screen(parquet_stream(spark, folder, 1), state, os.path.join(scratch, "c"))
+    got = sorted(map(tuple, sj.continuous_screen_table(spark, state).collect()))
     want = sorted(map(tuple, screen_ops.steady_growth_screen(_bars(spark, rows)).collect()))
     assert got == want and len(got) == 6
 

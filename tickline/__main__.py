@@ -14,9 +14,9 @@ import argparse
 import inspect
 import sys
 
-from tickline.plans import analytics, bars, io, jobs, quality, quotes, screens, streams
+from tickline.plans import analytics, bars, io, jobs, quality, quotes, screens, streams, upkeep
 
-_MODULES = (screens, bars, quality, quotes, io, jobs, streams, analytics)
+_MODULES = (screens, bars, quality, quotes, io, jobs, upkeep, streams, analytics)
 
 
 def available_jobs() -> dict:
@@ -32,6 +32,16 @@ def available_jobs() -> dict:
     return found
 
 
+def job_parameters(job, given: list[str]) -> dict:
+    """``name=value`` texts as the job's keyword arguments; where its default is a number, the value becomes one too."""
+    known, found = inspect.signature(job).parameters, {}
+    for text in given:
+        name, _, value = text.partition("=")
+        default = known[name].default if name in known else None
+        found[name] = type(default)(value) if type(default) in (int, float) else value
+    return found
+
+
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="tickline", description="Run a tickline job and write its result.")
     parser.add_argument("job", nargs="?", help="job name, see --list")
@@ -57,8 +67,7 @@ def main(argv=None) -> int:
         key, _, value = setting.partition("=")
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    params = dict(p.partition("=")[::2] for p in args.param)
-    result = registry[args.job](spark, args.tables_dir, **params)
+    result = registry[args.job](spark, args.tables_dir, **job_parameters(registry[args.job], args.param))
     result.write.mode("overwrite").parquet(args.output)
     return 0
 

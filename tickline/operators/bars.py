@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickline.functions.times import hour_start, trade_date
-from tickline.schemas import BAR_COLUMNS, TRADE_COLUMNS
+from tickline.schemas import BAR_COLUMNS, PRICE_COLUMNS, TRADE_COLUMNS
 
 
 def dedupe_trades(trades: DataFrame) -> DataFrame:
@@ -103,3 +103,16 @@ def rollup_to_daily(hourly: DataFrame) -> DataFrame:
         .withColumnRenamed("day", "time")
         .select(*BAR_COLUMNS)
     )
+
+
+def daily_from_landed_hours(hourly: DataFrame) -> DataFrame:
+    """Daily bars from landed hourly ones, of which the largest ``line_id`` counts for each ticker and hour.
+
+    Open and close are the earliest and latest that are filled in; any value is NULL if no hour has it.
+    """
+    last = hourly.groupBy("ticker", "time").agg(F.max_by(F.struct(*PRICE_COLUMNS), "line_id").alias("b")).select("ticker", "time", "b.*")
+    filled = lambda c: F.when(F.col(c).isNotNull(), F.col("time"))
+    return last.groupBy("ticker", trade_date("time").alias("day")).agg(
+        F.min_by("open", filled("open")).alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+        F.max_by("close", filled("close")).alias("close"), F.sum("volume").alias("volume"),
+    ).withColumnRenamed("day", "time").select(*BAR_COLUMNS)

@@ -7,6 +7,7 @@ shuffle, and the maxima combine map-side before any shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from tickline.functions.times import (
     stamp_on_date,
     timestamp_literal,
     trade_date,
+    wall_micros,
     whole_second,
 )
 from tickline.operators.bars import distinct_trades
@@ -49,23 +51,24 @@ def latest_trades(trades: DataFrame, n: int = 3) -> DataFrame:
 def scheduled_snapshots(trades: DataFrame, hours=POLL_HOURS) -> DataFrame:
     """As-of lookup: each ticker's latest priced trade at each weekday poll time.
 
-    Only trades of the poll's own date with ``ts <= poll time`` count. One
-    aggregation per (ticker, date) computes all poll times at once as
-    conditional maxima of ``(ts, seq, price)``; no range join and no per-poll
-    copies of the trades.
+    Only trades of the poll's own date with ``ts <= poll time`` count. Each trade goes to the first poll
+    at or after it, so there is one maximum per ticker, date and poll, however many polls there are. Polls
+    without trades of their own take over the one before.
     """
-    d = trade_date("ts")
-    priced = trades.where(F.col("price").isNotNull()).withColumn("_d", d).where(is_weekday("_d"))
-    snap = F.struct("ts", "seq", "price")
-    per_day = priced.groupBy("ticker", "_d").agg(
-        *[F.max(F.when(F.col("ts") <= at_hour(F.col("_d"), h), snap)).alias(f"_p{h}") for h in hours]
-    )
-    polls = F.array(*[F.struct(at_hour(F.col("_d"), h).alias("poll_time"), F.col(f"_p{h}").alias("s")) for h in hours])
-    return (
-        per_day.select("ticker", F.inline(polls))
-        .where(F.col("s").isNotNull())
-        .select("ticker", "poll_time", F.col("s.ts").alias("time"), F.col("s.price").alias("price"), F.col("s.seq").alias("seq"))
+    hours = sorted(hours)
+    priced = trades.where(F.col("price").isNotNull()).withColumn("_d", trade_date("ts")).where(is_weekday("_d"))
+    # in microseconds of the day, so a trade is placed by one comparison of whole numbers per poll
+    clock = wall_micros("ts") % 86_400_000_000
+    first = reduce(lambda later, k: F.when(F.col("_clock") <= hours[k] * 3_600_000_000, k).otherwise(later), reversed(range(len(hours))), F.lit(None).cast("int"))
+    own = (
+        priced.withColumn("_clock", clock).withColumn("_poll", first).where(F.col("_poll").isNotNull())
+        .groupBy("ticker", "_d", "_poll").agg(F.max(F.struct("ts", "seq", "price")).alias("s"))
     )
+    later = F.lead("_poll").over(Window.partitionBy("ticker", "_d").orderBy("_poll"))
+    last = F.coalesce(later, F.lit(len(hours))) - 1
+    polls = F.array(*[at_hour(F.col("_d"), h) for h in hours])
+    covered = own.withColumn("_last", last).withColumn("poll_time", F.explode(F.slice(polls, F.col("_poll") + 1, F.col("_last") - F.col("_poll") + 1)))
+    return covered.select("ticker", "poll_time", F.col("s.ts").alias("time"), F.col("s.price").alias("price"), F.col("s.seq").alias("seq"))
 
 
 def latest_trade_at(trades: DataFrame, poll_time) -> DataFrame:
@@ -166,3 +169,20 @@ def hourly_chart_series(quotes: DataFrame, watchlist: DataFrame) -> DataFrame:
 def distinct_quotes(quotes: DataFrame) -> DataFrame:
     """One row per distinct (ticker, time, price) with the smallest msg_id carrying it."""
     return quotes.groupBy("ticker", "time", "price").agg(F.min("msg_id").alias("msg_id"))
+
+
+def scheduled_quotes(trades: DataFrame, watchlist: DataFrame, hours=POLL_HOURS) -> DataFrame:
+    """The messages that polls of watched tickers should have sent: ticker, time, poll_time, price.
+
+    Polls that find the same trade, or another one of the same second, count once, as the earliest.
+    """
+    finite = F.col("price").isNotNull() & ~F.isnan("price") & (F.abs("price") < F.lit(float("inf")))
+    polled = scheduled_snapshots(restrict_to_symbols(trades.where(finite), watchlist), hours)
+    seen = polled.groupBy("ticker", whole_second("time").alias("time")).agg(F.min(F.struct("poll_time", "price")).alias("s"))
+    return seen.select("ticker", "time", "s.poll_time", "s.price")
+
+
+def unpublished(quotes: DataFrame, messages: DataFrame) -> DataFrame:
+    """Quotes whose ticker and time no valid message has, whatever its price."""
+    sent = with_decoded_quote(messages.select("value")).where(F.col("q.reason").isNull()).select("q.ticker", "q.time")
+    return quotes.join(sent, ["ticker", "time"], "left_anti").select(*quotes.columns)

@@ -20,6 +20,7 @@ is bounded by the calendar, not by how many copies a feed delivered.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,24 +39,23 @@ def collapse_bars(bars: DataFrame, keys=("ticker", "time")) -> DataFrame:
 
     All rows of a key agree exactly when each value column is constant among
     them: all NULL, or all non-NULL with equal min and max (NaN equals NaN).
-    Then the min is the value. Otherwise ``conflict`` is true. Only mutable
-    numeric buffers are used, so the aggregation is a hash aggregate with a
+    Then the min is the value. Otherwise ``conflict`` is true, and so is ``close_conflict`` if
+    the closes differ. Only mutable numeric buffers are used, so the aggregation is a hash aggregate with a
     map-side combine.
     """
     aggs = [F.count(F.lit(1)).alias("_n")]
     for c in PRICE_COLUMNS:
         aggs += [F.min(c).alias(f"_min_{c}"), F.max(c).alias(f"_max_{c}"), F.count(c).alias(f"_cnt_{c}")]
     grouped = bars.groupBy(*keys).agg(*aggs)
-    agree = F.lit(True)
-    for c in PRICE_COLUMNS:
-        constant = (F.col(f"_cnt_{c}") == 0) | (
-            (F.col(f"_cnt_{c}") == F.col("_n")) & (F.col(f"_min_{c}") == F.col(f"_max_{c}"))
-        )
-        agree = agree & constant
+    constant = {
+        c: (F.col(f"_cnt_{c}") == 0) | ((F.col(f"_cnt_{c}") == F.col("_n")) & (F.col(f"_min_{c}") == F.col(f"_max_{c}")))
+        for c in PRICE_COLUMNS
+    }
     return grouped.select(
         *keys,
         *[F.col(f"_min_{c}").alias(c) for c in PRICE_COLUMNS],
-        (~agree).alias("conflict"),
+        (~reduce(Column.__and__, constant.values())).alias("conflict"),
+        (~constant["close"]).alias("close_conflict"),
     )
 
 
@@ -170,7 +170,7 @@ def screen_feature_table(bars: DataFrame) -> DataFrame:
         return F.when(~conflict, c)
 
     stable = F.coalesce(F.col("max_diff_close") < F.lit(LIMIT_PCT), F.lit(False))
-    rising = F.coalesce(F.col("trending") > F.lit(MIN_GAIN), F.lit(False))
+    rising = F.coalesce((F.col("trending") > F.lit(MIN_GAIN)) & ~F.isnan("trending"), F.lit(False))
     liquid = F.coalesce(F.col("min_volume") > F.lit(FLOOR), F.lit(False))
     return per_ticker.join(versions, "ticker").select(
         "ticker",
@@ -253,33 +253,3 @@ def fridays(from_date, to_date) -> list:
         out.append(d)
         d += _dt.timedelta(days=7)
     return out
-
-
-def as_of_windows(collapsed: DataFrame, as_ofs, days: int = 360) -> DataFrame:
-    """Collapsed bars copied into every weekly ``[as_of - days, as_of]`` window that holds them.
-
-    ``as_ofs`` are consecutive dates seven days apart (the Fridays of a range).
-    A bar dated ``t`` belongs to the as-of dates in ``[t, t + days]``; they are
-    generated arithmetically with ``sequence``, so each bar costs work in
-    proportion to its copies (at most ``days / 7 + 1``), however long the range.
-    All windows are then screened in one job with one shuffle.
-    """
-
-    if not as_ofs:
-        return collapsed.where(F.lit(False)).withColumn("as_of", F.lit(None).cast("date"))
-    first, last = min(as_ofs), max(as_ofs)
-    lo = first - _dt.timedelta(days=days)
-    t = F.col("time")
-    offset = F.pmod(F.lit(first.toordinal()) - (F.unix_date(t) + F.lit(_dt.date(1970, 1, 1).toordinal())), F.lit(7))
-    start = F.greatest(F.date_add(t, offset.cast("int")), F.lit(first))
-    stop = F.least(F.date_add(t, days), F.lit(last))
-    covering = F.when(start <= stop, F.sequence(start, stop, F.expr("INTERVAL 7 DAYS")))
-    return (
-        collapsed.where(t.isNotNull() & (t >= F.lit(lo)) & (t <= F.lit(last)))
-        .withColumn("as_of", F.explode(covering))
-    )
-
-
-def screens_as_of(collapsed: DataFrame, as_ofs, days: int = 360) -> DataFrame:
-    """Screen features of every bar in every as-of window, partitioned by (as_of, ticker)."""
-    return screen_features(as_of_windows(collapsed, as_ofs, days), partition=("as_of", "ticker"))

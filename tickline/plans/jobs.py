@@ -20,7 +20,7 @@ from tickline.operators import screen as screen_ops
 from tickline.operators.bars import distinct_trades
 from tickline.operators.selection import ingest_coverage, missing_symbols, months_back, restrict_to_symbols, single_session, trailing_range
 from tickline.plans.bars import _DEDUPED_TRADES, _OHLCV
-from tickline.plans.io import READ_DAILY_BAR_CSV_SQL, SESSION_LANDING_SCHEMA, _table_name
+from tickline.plans.io import READ_DAILY_BAR_CSV_SQL, SESSION_LANDING_SCHEMA
 from tickline.plans.screens import _features_sql
 from tickline.schemas import BAR_COLUMNS, DAILY_BAR_SCHEMA, SCREEN_COLUMNS
 from tickline.sources import sinks
@@ -51,31 +51,23 @@ def _watchlist(spark: SparkSession, tables_dir: str) -> DataFrame:
     return symbol_list(read_table(spark, tables_dir, "symbol_files"), "watchlist")
 
 
-def weekly_screen(bars: DataFrame, universe: DataFrame, as_of, days: int, snapshot_path: str, table: str, table_path: str) -> None:
-    """Cut vendor bars to the universe and ``days`` days, land the snapshot, screen it,
-    and replace the result table."""
-    snapshot = trailing_range(restrict_to_symbols(bars, universe), as_of, days).select(*BAR_COLUMNS)
-    sinks.land_snapshot(snapshot, snapshot_path)
-    landed = sinks.read_landing(bars.sparkSession, snapshot_path, DAILY_BAR_SCHEMA)
-    sinks.overwrite_table(screen_ops.steady_growth_screen(landed), table, "parquet", path=table_path)
+def weekly_screen(bars: DataFrame, universe: DataFrame, as_of, days: int, snapshot: str, table: str, location: str) -> None:
+    """Cut vendor bars to the universe and ``days`` days, land them in the table ``snapshot``, dealt out by ticker,
+    screen them without a further shuffle, and replace the result table."""
+    cut = trailing_range(restrict_to_symbols(bars, universe), as_of, days)
+    sinks.land_bucketed_snapshot(cut, snapshot, f"{location}/snapshot")
+    passing = screen_ops.steady_growth_screen(bars.sparkSession.table(snapshot))
+    sinks.overwrite_table(passing, table, "parquet", path=f"{location}/result")
 
 
-def weekly_growth_screen_job(spark: SparkSession, tables_dir: str, as_of="2024-03-01", days=360, table=None, location=None) -> DataFrame:
+def weekly_growth_screen_job(spark: SparkSession, tables_dir: str, as_of="2024-03-01", days=360, table="weekly_growth_screen", location=None) -> DataFrame:
     """Weekly: universe tickers' last ``days`` days of vendor bars, landed and screened.
 
-    The snapshot lies at one fixed location, which each run replaces.
+    Each run replaces the result ``table`` and the snapshot, ``<table>_history``, which lie at one fixed location.
     """
     location = location or job_location(spark, "weekly-screen", tables_dir)
-    table = table or _table_name("weekly_screen")
-    weekly_screen(
-        read_table(spark, tables_dir, "daily_bars"),
-        _universe(spark, tables_dir),
-        _date(as_of),
-        days,
-        f"{location}/snapshot",
-        table,
-        f"{location}/result",
-    )
+    bars, universe = read_table(spark, tables_dir, "daily_bars"), _universe(spark, tables_dir)
+    weekly_screen(bars, universe, _date(as_of), days, f"{table}_history", table, location)
     return spark.table(table).select(*SCREEN_COLUMNS)
 
 
@@ -177,14 +169,26 @@ def history_refetch_list_job(spark: SparkSession, tables_dir: str, as_of="2024-0
     return found.where("reason != 'sound'")
 
 
-def watchlist_quote_poll_job(spark: SparkSession, tables_dir: str, poll_time="2024-01-15 10:00:00") -> DataFrame:
-    """One poll: each watched ticker's latest trade at ``poll_time``, encoded and published."""
+def watchlist_quote_poll_job(spark: SparkSession, tables_dir: str, poll_time="2024-01-15 10:00:00", format="parquet", **topic) -> DataFrame:
+    """One poll: each watched ticker's latest trade at ``poll_time``, encoded and published.
+
+    ``format`` and the options in ``topic`` name where to publish, such as ``format="kafka", topic="quotes"``; without options it is this job's
+    own folder. Quotes that the topic has already aren't sent again, so a retried poll repeats nothing.
+    """
     quotes = quote_ops.watchlist_quotes(read_table(spark, tables_dir, "trades"), _watchlist(spark, tables_dir), _ts(poll_time))
-    location = fresh_location(spark, "poll")
-    quotes.write.mode("overwrite").parquet(f"{location}/quotes")
-    published = spark.read.parquet(f"{location}/quotes")
-    sinks.publish_quotes(published, "parquet", path=f"{location}/topic")
-    return published.select("ticker", "time", "price", "value")
+    polled = fresh_location(spark, "poll")
+    quotes.write.parquet(polled)
+    topic = topic or {"path": f"{job_location(spark, 'quote-polls', tables_dir)}/topic"}
+    publish_new_quotes(spark.read.parquet(polled), format, topic)
+    return spark.read.parquet(polled).select("ticker", "time", "price", "value")
+
+
+def publish_new_quotes(quotes: DataFrame, format: str, topic: dict) -> None:
+    """Publish the quotes whose ticker and time no message in the topic has."""
+    spark = quotes.sparkSession
+    missing = fresh_location(spark, "unpublished-quotes")
+    quote_ops.unpublished(quotes, sinks.read_topic(spark, format, **topic)).write.parquet(missing)
+    sinks.publish_quotes(spark.read.parquet(missing), format, **topic)
 
 
 def quarter_chart_dataset_job(spark: SparkSession, tables_dir: str, as_of="2024-03-01", days=360, months=3) -> DataFrame:

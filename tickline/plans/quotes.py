@@ -32,17 +32,18 @@ def stamp_trade_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stamped.select("poll_id", "ticker", "price", "trade_time", "stale")
 
 
-def encode_poll_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def encode_poll_messages(spark: SparkSession, tables_dir: str, format="parquet", **topic) -> DataFrame:
     """Poll rows that can be stamped truthfully, published as quote messages.
 
-    The others are stored beside the topic with their poll_id and the reason.
+    ``format`` and the options in ``topic`` name where to publish; without options it is a new folder. The
+    other rows are stored with their poll_id and the reason.
     """
     good, bad = quotes.split_poll_messages(read_table(spark, tables_dir, "intraday_polls"))
     location = fresh_location(spark, "poll-messages")
     good.select("poll_id", "ticker", "time", "price", "value").write.parquet(f"{location}/messages")
     bad.write.parquet(f"{location}/set_aside")
     messages = spark.read.parquet(f"{location}/messages")
-    publish_quotes(messages, "parquet", path=f"{location}/topic")
+    publish_quotes(messages, format, **(topic or {"path": f"{location}/topic"}))
     return messages
 
 

@@ -11,6 +11,7 @@ from tickline.functions.moves import pct_change
 from tickline.functions.times import timestamp_literal
 from tickline.operators import bars as bar_ops
 from tickline.operators import screen as screen_ops
+from tickline.operators.segments import windows_as_of
 from tickline.operators.selection import restrict_to_symbols, sql_over_tables
 from tickline.schemas import SCREEN_COLUMNS
 from tickline.sources.sinks import save_result
@@ -96,36 +97,24 @@ def screen_threshold_sweep(
     return counts.select(F.inline(rows))
 
 
-def _weekly_passes(collapsed: DataFrame, from_date, to_date, days=360) -> DataFrame:
-    """(as_of, ticker, n_bars, min_volume, base, last_time) for every Friday and passing ticker,
-    from bars already collapsed per (ticker, time)."""
-    as_ofs = screen_ops.fridays(from_date, to_date)
-    features = screen_ops.screens_as_of(collapsed, as_ofs, days)
-    return (
-        features.where(screen_ops.passes())
-        .groupBy("as_of", "ticker")
-        .agg(
-            F.count(F.lit(1)).alias("n_bars"),
-            F.first("min_volume").alias("min_volume"),
-            F.first("last_close").alias("base"),
-            F.max("time").alias("last_time"),
-        )
-    )
+def _weekly_windows(spark: SparkSession, tables_dir: str, from_date, to_date, days: int, horizon: int | None = None) -> DataFrame:
+    """Screen features per ticker and Friday of a range, over the ``days`` days up to that Friday."""
+    collapsed = screen_ops.collapse_bars(read_table(spark, tables_dir, "daily_bars"))
+    return windows_as_of(collapsed, screen_ops.fridays(from_date, to_date), days, horizon)
 
 
 def screen_history_by_week(spark: SparkSession, tables_dir: str, from_date="2023-12-01", to_date="2024-03-01", days=360) -> DataFrame:
     """The tickers that passed the 360-day screen on each Friday of a range."""
-    collapsed = screen_ops.collapse_bars(read_table(spark, tables_dir, "daily_bars"))
-    return _weekly_passes(collapsed, from_date, to_date, days).select("as_of", "ticker", "n_bars", "min_volume")
+    windows = _weekly_windows(spark, tables_dir, from_date, to_date, days)
+    return windows.where(screen_ops.passes()).select("as_of", "ticker", "n_bars", "min_volume")
 
 
 def screen_membership_changes(spark: SparkSession, tables_dir: str, from_date="2023-12-01", to_date="2024-03-01", days=360) -> DataFrame:
     """Tickers that entered or left the screen from one Friday to the next."""
-    bars = read_table(spark, tables_dir, "daily_bars")
     as_ofs = screen_ops.fridays(from_date, to_date)
     if len(as_ofs) < 2:
         return spark.createDataFrame([], "as_of date, ticker string, change string")
-    passing = _weekly_passes(screen_ops.collapse_bars(bars), from_date, to_date, days).select("as_of", "ticker")
+    passing = _weekly_windows(spark, tables_dir, from_date, to_date, days).where(screen_ops.passes()).select("as_of", "ticker")
     now = passing.withColumn("_now", F.lit(True))
     before = passing.where(F.col("as_of") < F.lit(as_ofs[-1])).select(
         F.date_add("as_of", 7).alias("as_of"), "ticker", F.lit(True).alias("_before")
@@ -140,29 +129,22 @@ def screen_forward_returns(
 ) -> DataFrame:
     """Backtest: for each Friday's passing tickers, the percent change of close
     from the last bar on or before the Friday to the ``horizon``-th bar after it."""
-    collapsed = screen_ops.collapse_bars(read_table(spark, tables_dir, "daily_bars"))
-    passing = _weekly_passes(collapsed, from_date, to_date, days)
-    indexed = collapsed.where(F.col("time").isNotNull()).select(
-        "ticker",
-        "time",
-        "close",
-        F.row_number().over(Window.partitionBy("ticker").orderBy("time")).alias("idx"),
-    )
-    base_idx = passing.join(
-        indexed.select("ticker", F.col("time").alias("last_time"), "idx"), ["ticker", "last_time"]
-    )
-    future = indexed.select("ticker", F.col("idx").alias("_fidx"), F.col("close").alias("future"))
-    joined = base_idx.join(
-        future,
-        (base_idx["ticker"] == future["ticker"]) & (future["_fidx"] == base_idx["idx"] + F.lit(horizon)),
-        "left",
-    )
-    return joined.select(
-        base_idx["as_of"],
-        base_idx["ticker"],
-        F.col("base"),
-        F.col("future"),
-        pct_change(F.col("future"), F.col("base")).alias("ret_pct"),
+    passing = _weekly_windows(spark, tables_dir, from_date, to_date, days, horizon).where(screen_ops.passes())
+    return passing.select("as_of", "ticker", "base", "future", pct_change("future", "base").alias("ret_pct"))
+
+
+def screen_backtest_report_job(
+    spark: SparkSession, tables_dir: str, from_date="2023-09-01", to_date="2024-01-26", horizon=20, days=360
+) -> DataFrame:
+    """Whether the screen beats the market: per Friday, the mean later return of its picks beside that of all tickers.
+
+    A ticker has no return if either close is missing, not a number or in doubt.
+    """
+    windows = _weekly_windows(spark, tables_dir, from_date, to_date, days, horizon)
+    change = F.nanvl(pct_change("future", "base"), F.lit(None).cast("double"))
+    scored = windows.select("as_of", screen_ops.passes().alias("picked"), change.alias("change"))
+    return scored.groupBy("as_of").agg(
+        F.count_if("picked").alias("picks"), F.avg(F.when(F.col("picked"), F.col("change"))).alias("pick_return"), F.avg("change").alias("market_return")
     )
 
 
@@ -378,10 +360,21 @@ WHERE (p.ticker IS NULL OR q.ticker IS NULL) AND coalesce(p.as_of, q.as_of) > (S
 """
 
 SCREEN_FORWARD_RETURNS_SQL = _weekly_passes_sql("2023-09-01", "2024-01-26") + """,
-dated AS (SELECT ticker, time, min(close) AS close FROM daily_bars WHERE time IS NOT NULL GROUP BY ticker, time),
+dated AS (SELECT ticker, time, CASE WHEN count(DISTINCT close) <= 1 AND count(close) IN (0, count(*)) THEN min(close) END AS close
+          FROM daily_bars WHERE time IS NOT NULL GROUP BY ticker, time),
 idx AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY time) AS i FROM dated)
 SELECT p.as_of, p.ticker, p.base, f.close AS future,
        (f.close - p.base) * 100 / nullif(p.base, 0) AS ret_pct
 FROM pass p JOIN idx b ON b.ticker = p.ticker AND b.time = p.last_time
 LEFT JOIN idx f ON f.ticker = p.ticker AND f.i = b.i + 20
 """
+
+SCREEN_BACKTEST_REPORT_SQL = _weekly_passes_sql("2023-09-01", "2024-01-26") + """,
+dated AS (SELECT ticker, time, CASE WHEN count(DISTINCT close) <= 1 AND count(close) IN (0, count(*)) AND NOT isnan(min(close)) THEN min(close) END AS close
+          FROM daily_bars WHERE time IS NOT NULL GROUP BY ticker, time),
+idx AS (SELECT *, lead(close, 20) OVER (PARTITION BY ticker ORDER BY time) AS future FROM dated),
+w AS (SELECT fr.as_of, i.ticker, arg_max(i.time, i.time) AS time FROM fr JOIN idx i ON i.time BETWEEN fr.as_of - INTERVAL 360 DAY AND fr.as_of GROUP BY ALL),
+ret AS (SELECT w.as_of, w.ticker, (i.future - i.close) * 100 / nullif(i.close, 0) AS change FROM w JOIN idx i USING (ticker, time))
+SELECT ret.as_of, count(p.ticker) AS picks, avg(change) FILTER (WHERE p.ticker IS NOT NULL) AS pick_return, avg(change) AS market_return
+FROM ret LEFT JOIN pass p ON p.as_of = ret.as_of AND p.ticker = ret.ticker GROUP BY ret.as_of
+"""

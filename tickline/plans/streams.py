@@ -86,8 +86,8 @@ def quote_stream_dedup(spark: SparkSession, tables_dir: str, window_s: int = 360
 def continuous_growth_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The steady-growth screen kept current as daily bars stream in."""
     base = job_location(spark, "continuous-screen", tables_dir)
-    stream_jobs.continuous_screen(_stream(spark, tables_dir, "daily_bars"), f"{base}/bars", f"{base}/result", f"{base}/ckpt")
-    return stream_jobs.continuous_screen_table(spark, f"{base}/result")
+    stream_jobs.continuous_screen(_stream(spark, tables_dir, "daily_bars"), f"{base}/state", f"{base}/ckpt")
+    return stream_jobs.continuous_screen_table(spark, f"{base}/state")
 
 
 def live_watchlist_poll_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

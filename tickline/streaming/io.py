@@ -1,11 +1,9 @@
-"""Stream sources and exactly-once keyed tables for Structured Streaming jobs.
+"""Stream sources and exactly-once tables for Structured Streaming jobs.
 
-Keyed tables are written by ``foreachBatch``: each micro-batch writes its rows
+Logs are written by ``foreachBatch``: each micro-batch writes its rows
 to its own ``batch_id=<n>`` folder with overwrite, so a batch replayed after a
-failure or restart replaces its own output instead of adding to it. Readers
-reduce the batches by key with an associative rule (latest, min, max, sum),
-which is why the result never depends on how the stream was cut into batches.
-``compact`` rewrites the reduced table when the log grows long.
+failure or restart replaces its own output instead of adding to it. Tables that hold a state are built again, in full or for the
+days that a batch touches, so results never depend on how the stream was cut into batches.
 """
 
 from __future__ import annotations
@@ -16,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 BATCH_COL = "batch_id"
 
@@ -40,32 +38,52 @@ def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.option("pathGlobFilter", name).parquet(parent)
 
 
-def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None, format: str = "parquet"):
-    """A ``foreachBatch`` function that writes each batch's rows under ``path/batch_id=<n>``."""
+def table_replacer(path: str):
+    """A ``foreachBatch`` function for queries in complete mode: the table at ``path`` always holds the whole result.
+
+    For results with few rows, such as one per ticker. A replayed batch writes the same table again.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = transform(batch) if transform is not None else batch
-        rows.write.mode("overwrite").format(format).save(f"{path}/{BATCH_COL}={batch_id}")
+        batch.write.mode("overwrite").parquet(path)
 
     return write
 
 
+def store_by_month(rows: DataFrame, store: str, batch_id: int, day: str) -> list[date]:
+    """Write a batch's rows under the month of ``day``, few files to a month, and return the days in it."""
+    own = f"{store}/{BATCH_COL}={batch_id}"
+    rows.withColumn("month", F.trunc(day, "month")).hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(own)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(own)
+    return [r[0] for r in stored.where(F.col(day).isNotNull()).select(day).distinct().collect()]
+
+
+def stored_days(spark: SparkSession, store: str, schema: StructType, day: str, days: Iterable[date]) -> DataFrame:
+    """All stored rows of the given days; only their months are read. ``store`` may hold batches or one table."""
+    full = StructType([*schema.fields, StructField("month", DateType())])
+    months = sorted({d.replace(day=1) for d in days})
+    return read_table_or_empty(spark, store, full).where(F.col("month").isin(months) & F.col(day).isin(list(days))).drop("month")
+
+
 def day_rebuilder(store: str, table: str, day: str, partition: str, build: Callable[[DataFrame], DataFrame], also: Iterable[date] = ()):
-    """A ``foreachBatch`` function that keeps a table partitioned by date equal to ``build`` of all rows.
+    """A ``foreachBatch`` function that keeps a table equal to ``build`` of all rows, where each date of column ``partition`` depends on one ``day``.
 
-    Each batch's rows are stored by ``day``. Then the days in the batch, and only they, are read from the
-    store, built again and replaced in ``table``, and so are the days in ``also``. A replayed batch replaces its own rows first,
+    Each batch's rows are stored. Then the days in the batch, and those in ``also``, are read from the store and built again. The
+    table is partitioned by month; its other days are kept as they are. A replayed batch replaces its own rows first,
     so nothing is lost or doubled after a restart.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        own = f"{store}/{BATCH_COL}={batch_id}"
-        batch.write.mode("overwrite").partitionBy(day).parquet(own)
-        days = list({r[0] for r in spark.read.schema(batch.schema).parquet(own).select(day).distinct().collect()} | set(also))
-        if days:
-            touched = spark.read.schema(batch.schema).parquet(store).where(F.col(day).isin(days)).drop(day)
-            build(touched).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(table)
+        days = list({*store_by_month(batch, store, batch_id, day), *also})
+        if not days:
+            return
+        built = build(stored_days(spark, store, batch.schema, day, days).drop(day))
+        months = sorted({d.replace(day=1) for d in days})
+        full = StructType([*built.schema.fields, StructField("month", DateType())])
+        others = read_table_or_empty(spark, table, full).where(F.col("month").isin(months) & ~F.col(partition).isin(days))
+        rows = built.withColumn("month", F.trunc(partition, "month")).unionByName(others)
+        rows.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(table)
 
     return write
 
@@ -91,23 +109,8 @@ def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         return spark.createDataFrame([], full)
 
 
-def latest_per_key(log: DataFrame, keys) -> DataFrame:
-    """For update-mode logs: each key's row from its latest batch."""
-    values = [c for c in log.columns if c not in keys and c != BATCH_COL]
-    return (
-        log.groupBy(*keys)
-        .agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_r"))
-        .select(*keys, *[F.col("_r")[c].alias(c) for c in values])
-    )
-
-
 def run_available(query_builder, checkpoint: str):
     """Start ``query_builder`` (a DataStreamWriter) with ``checkpoint`` and drain what is available."""
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     return q
-
-
-def compact(spark: SparkSession, log_path: str, schema: StructType, reducer: Callable[[DataFrame], DataFrame], target: str) -> None:
-    """Write the reduced table of a log to ``target`` (a new location) for cheap reads."""
-    reducer(read_log(spark, log_path, schema)).write.mode("overwrite").parquet(target)

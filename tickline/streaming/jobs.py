@@ -15,7 +15,7 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, BooleanType, DateType, IntegerType, DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import BinaryType, DateType, IntegerType, DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from tickline.functions.quotes import with_decoded_quote
 from tickline.functions.times import (
@@ -23,6 +23,7 @@ from tickline.functions.times import (
     hour_start,
     is_weekday,
     seconds_between,
+    timestamp_literal,
     trade_date,
     wall_micros,
     whole_second,
@@ -30,10 +31,11 @@ from tickline.functions.times import (
 from tickline.operators import bars as bar_ops
 from tickline.operators import screen as screen_ops
 from tickline.operators.quotes import POLL_HOURS, distinct_quotes, encode_quotes, scheduled_snapshots
+from tickline.operators.segments import SEGMENT_COLUMNS, merged_segments, week_of, weekly_segments
 from tickline.operators.selection import restrict_to_symbols
 from tickline.schemas import BAR_COLUMNS, DAILY_BAR_SCHEMA, HOURLY_BAR_SCHEMA, PRICE_COLUMNS, bar_schema
 from tickline.sources.bar_csv import accepted_hourly_lines
-from tickline.streaming.io import batch_writer, day_rebuilder, latest_per_key, read_log, read_table_or_empty, run_available
+from tickline.streaming.io import day_rebuilder, read_log, read_table_or_empty, run_available, store_by_month, table_replacer
 
 LATE_AFTER_S = 900
 
@@ -90,23 +92,22 @@ def quote_table(spark: SparkSession, table_path: str) -> DataFrame:
     return distinct_quotes(read_log(spark, table_path, QUOTE_TABLE_SCHEMA)).select("ticker", "time", "price", "msg_id")
 
 
-def upsert_latest_quotes(messages: DataFrame, log_path: str, checkpoint: str) -> None:
-    """Keep one current quote per ticker from the topic: later time wins, then higher price.
+def upsert_latest_quotes(messages: DataFrame, table: str, checkpoint: str) -> None:
+    """Keep a table with one current quote per ticker from the topic: later time wins, then higher price.
 
-    A streaming aggregation in update mode holds one row of state per ticker;
-    each batch appends the tickers it changed.
+    The stream's state is one row per ticker, and each batch replaces the table with it.
     """
     valid = with_decoded_quote(messages.select("msg_id", "value")).where(F.col("q.reason").isNull())
     best = valid.groupBy(F.col("q.ticker").alias("ticker")).agg(
         F.max(F.struct(F.col("q.time").alias("time"), F.col("q.price").alias("price"), (-F.col("msg_id")).alias("neg_id"))).alias("s")
     )
     flat = best.select("ticker", "s.time", "s.price", (-F.col("s.neg_id")).alias("msg_id"))
-    run_available(flat.writeStream.outputMode("update").foreachBatch(batch_writer(log_path)), checkpoint)
+    run_available(flat.writeStream.outputMode("complete").foreachBatch(table_replacer(table)), checkpoint)
 
 
-def current_quote_table(spark: SparkSession, log_path: str) -> DataFrame:
+def current_quote_table(spark: SparkSession, table: str) -> DataFrame:
     """The current-quote table keyed by ticker."""
-    return latest_per_key(read_log(spark, log_path, QUOTE_TABLE_SCHEMA), ["ticker"]).select("ticker", "time", "price", "msg_id")
+    return read_table_or_empty(spark, table, QUOTE_TABLE_SCHEMA)
 
 
 # ------------------------------------------------------------ landed bar files
@@ -154,8 +155,8 @@ def load_bars_on_arrival(spark: SparkSession, csv_folder: str, table_path: str,
 # ---------------------------------------------------------------- tick stream
 
 
-def live_latest_quotes(trades: DataFrame, watchlist: DataFrame, log_path: str, checkpoint: str) -> None:
-    """Each watched ticker's latest priced trade by (ts, seq), whatever the arrival order.
+def live_latest_quotes(trades: DataFrame, watchlist: DataFrame, table: str, checkpoint: str) -> None:
+    """Keep a table of each watched ticker's latest priced trade by (ts, seq), whatever the arrival order.
 
     A maximum is unchanged by copies and by late older trades, so the state is
     one row per watched ticker.
@@ -163,10 +164,7 @@ def live_latest_quotes(trades: DataFrame, watchlist: DataFrame, log_path: str, c
     watched = restrict_to_symbols(trades.where(F.col("price").isNotNull()), watchlist)
     latest = watched.groupBy("ticker").agg(F.max(F.struct("ts", "seq", "price")).alias("s"))
     flat = latest.select("ticker", F.col("s.ts").alias("time"), F.col("s.price").alias("price"), F.col("s.seq").alias("seq"))
-    schema = StructType(
-        [StructField("ticker", StringType()), StructField("time", TimestampNTZType()), StructField("price", DoubleType()), StructField("seq", LongType())]
-    )
-    run_available(flat.writeStream.outputMode("update").foreachBatch(batch_writer(log_path)), checkpoint)
+    run_available(flat.writeStream.outputMode("complete").foreachBatch(table_replacer(table)), checkpoint)
 
 
 LATEST_QUOTE_SCHEMA = StructType(
@@ -174,8 +172,8 @@ LATEST_QUOTE_SCHEMA = StructType(
 )
 
 
-def latest_quote_table(spark: SparkSession, log_path: str) -> DataFrame:
-    return latest_per_key(read_log(spark, log_path, LATEST_QUOTE_SCHEMA), ["ticker"]).select("ticker", "time", "price", "seq")
+def latest_quote_table(spark: SparkSession, table: str) -> DataFrame:
+    return read_table_or_empty(spark, table, LATEST_QUOTE_SCHEMA)
 
 
 def live_hourly_bars(trades: DataFrame, watchlist: DataFrame, output_path: str, checkpoint: str, lateness: str = "15 minutes") -> None:
@@ -189,7 +187,7 @@ def live_hourly_bars(trades: DataFrame, watchlist: DataFrame, output_path: str,
 
 
 def stream_daily_bars(trades: DataFrame, universe: DataFrame, store: str, table: str, checkpoint: str) -> None:
-    """Keep a table of daily bars of universe tickers current, partitioned by ``time``.
+    """Keep a table of daily bars of universe tickers current, partitioned by month.
 
     Every trade counts, however late it arrives: arrivals are stored under their trade date, and the
     dates that a batch touches are built again from all of their trades.
@@ -241,25 +239,23 @@ MESSAGE_SCHEMA = StructType(
 def dedup_quote_stream(messages: DataFrame, store: str, table: str, checkpoint: str, window_s: int = 3600) -> None:
     """Append each message unless its exact body was published at most ``window_s`` before it.
 
-    An earlier copy counts whether it was kept or not. Arrivals are stored by publish day; a batch is
+    An earlier copy counts whether it was kept or not. Arrivals are stored by publish month; a batch is
     compared with itself and with the stored messages of the window before it, not with the whole
     history. Messages without a publish time are kept.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        own = f"{store}/batch_id={batch_id}"
         arrived = batch.select("msg_id", "publish_time", "value", F.to_date("publish_time").alias("day"))
-        arrived.write.mode("overwrite").partitionBy("day").parquet(own)
-        first = spark.read.schema(arrived.schema).parquet(own).agg(F.min("publish_time")).first()[0]
-        stored = read_log(spark, store, arrived.schema)
+        days = store_by_month(arrived, store, batch_id, "day")
         new = F.col("batch_id") == batch_id
-        if first is not None:
+        recent = F.lit(False)
+        if days:
+            first = read_log(spark, store, arrived.schema).where(new).agg(F.min("publish_time")).first()[0]
             since = first - timedelta(seconds=window_s)
-            recent = (F.col("batch_id") < batch_id) & (F.col("day") >= F.lit(since.date()))
-            stored = stored.where(new | (recent & (F.col("publish_time") >= F.lit(since).cast("timestamp_ntz"))))
-        else:
-            stored = stored.where(new)
+            months = sorted({d.replace(day=1) for d in (since.date(), *days)})
+            recent = (F.col("batch_id") < batch_id) & F.col("month").isin(months) & (F.col("publish_time") >= timestamp_literal(since))
+        stored = read_log(spark, store, StructType([*arrived.schema.fields, StructField("month", DateType())])).where(new | recent)
         before = F.lag("publish_time").over(Window.partitionBy("value").orderBy("publish_time", "msg_id"))
         repeated = F.coalesce(wall_micros("publish_time") - wall_micros("before") <= window_s * 1_000_000, F.lit(False))
         kept = stored.withColumn("before", before).where(new & ~repeated)
@@ -274,44 +270,46 @@ def dedup_table(spark: SparkSession, table: str) -> DataFrame:
 
 # ------------------------------------------------------------ continuous screen
 
-SCREEN_LOG_SCHEMA = StructType(
-    [
-        StructField("ticker", StringType()),
-        StructField("time", DateType()),
-        StructField("close", DoubleType()),
-        StructField("min_volume", DoubleType()),
-        StructField("evaluated", BooleanType()),
-    ]
-)
+_STORED_BAR_SCHEMA = StructType([*DAILY_BAR_SCHEMA.fields, StructField("week", DateType()), StructField("month", DateType())])
+_VERDICT_SCHEMA = "ticker string, min_volume double, passes boolean, batch_id long"
 
 
-def continuous_screen(bars: DataFrame, store_path: str, result_log: str, checkpoint: str) -> None:
+def continuous_screen(bars: DataFrame, folder: str, checkpoint: str) -> None:
     """Keep the steady-growth screen current as bars arrive.
 
-    Each batch adds its bars to the bar store, then re-screens only the tickers
-    it touched over their whole stored history, and records their new verdict
-    (a marker row plus the passing rows). A ticker's latest evaluation is its state.
+    Bars are stored by month, and summed up per ticker and week. A batch reads only the stored bars of the weeks that it adds to,
+    replaces their summaries, and judges the tickers it touches by theirs. Nothing reads the whole history. Bars may come late,
+    repeat or contradict earlier ones.
     """
-    spark = bars.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*BAR_COLUMNS).write.mode("overwrite").parquet(f"{store_path}/batch_id={batch_id}")
-        touched = batch.select("ticker").distinct()
-        history = read_log(spark, store_path, DAILY_BAR_SCHEMA).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        mine = history.join(touched, "ticker", "left_semi")
-        passing = screen_ops.steady_growth_screen(mine).select("ticker", "time", "close", "min_volume", F.lit(False).alias("evaluated"))
-        markers = touched.select("ticker", F.lit(None).cast("date").alias("time"), F.lit(None).cast("double").alias("close"),
-                                 F.lit(None).cast("double").alias("min_volume"), F.lit(True).alias("evaluated"))
-        passing.unionByName(markers).write.mode("overwrite").parquet(f"{result_log}/batch_id={batch_id}")
+        spark = batch.sparkSession
+        arrived = batch.select(*BAR_COLUMNS, week_of(F.col("time")).alias("week"))
+        # a whole week lies in the month of its Friday; undated bars have a partition of their own
+        months = [d.replace(day=1) for d in store_by_month(arrived, f"{folder}/bars", batch_id, "week")]
+        stored = read_log(spark, f"{folder}/bars", _STORED_BAR_SCHEMA).where(F.col("batch_id") <= batch_id)
+        touched = stored.where(F.col("batch_id") == batch_id).select(F.col("ticker").alias("own"), F.col("week").alias("own_week")).distinct()
+        weeks = stored.where(F.col("month").isin(months) | F.col("month").isNull()).join(
+            touched, (F.col("ticker") == F.col("own")) & F.col("week").eqNullSafe(F.col("own_week")), "left_semi"
+        )
+        summaries = weekly_segments(screen_ops.collapse_bars(weeks.select(*BAR_COLUMNS)))
+        summaries.write.mode("overwrite").parquet(f"{folder}/weeks/batch_id={batch_id}")
+        log = read_log(spark, f"{folder}/weeks", summaries.schema).where(F.col("batch_id") <= batch_id)
+        mine = log.join(touched.select(F.col("own").alias("ticker")).distinct(), "ticker", "left_semi")
+        latest = mine.groupBy("ticker", "week").agg(F.max_by(F.struct(*SEGMENT_COLUMNS), "batch_id").alias("s")).select("ticker", "week", "s.*")
+        verdicts = merged_segments(latest).select("ticker", "min_volume", screen_ops.passes().alias("passes"))
+        verdicts.write.mode("overwrite").parquet(f"{folder}/verdicts/batch_id={batch_id}")
 
     run_available(bars.writeStream.foreachBatch(write), checkpoint)
 
 
-def continuous_screen_table(spark: SparkSession, result_log: str) -> DataFrame:
-    log = read_log(spark, result_log, SCREEN_LOG_SCHEMA)
-    latest = log.where(F.col("evaluated")).groupBy("ticker").agg(F.max("batch_id").alias("batch_id"))
-    rows = log.where(~F.col("evaluated")).join(latest, ["ticker", "batch_id"], "left_semi")
-    return rows.select("time", "ticker", "close", "min_volume")
+def continuous_screen_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Every bar of the tickers that pass by their latest verdict: time, ticker, close, min_volume."""
+    verdicts = read_table_or_empty(spark, f"{folder}/verdicts", _VERDICT_SCHEMA)
+    latest = verdicts.groupBy("ticker").agg(F.max_by(F.struct("passes", "min_volume"), "batch_id").alias("v"))
+    passing = latest.where("v.passes").select("ticker", "v.min_volume")
+    bars = read_log(spark, f"{folder}/bars", _STORED_BAR_SCHEMA).select("ticker", "time", "close").join(passing, "ticker")
+    return bars.distinct().select("time", "ticker", "close", "min_volume")
 
 
 # ---------------------------------------------------------------- live polls
@@ -345,7 +343,7 @@ def live_poll_messages(trades: DataFrame, watchlist: DataFrame, topic_path: str,
         before, clock = log.agg(F.max(F.when(F.col("batch_id") < batch_id, F.col("clock"))), F.max("clock")).first()
 
         def build(rows: DataFrame) -> DataFrame:
-            due = scheduled_snapshots(rows, hours).where(F.col("poll_time") <= F.lit(clock).cast("timestamp_ntz"))
+            due = scheduled_snapshots(rows, hours).where(F.col("poll_time") <= timestamp_literal(clock))
             polled = due.select("ticker", "poll_time", whole_second("time").alias("time"), "price", trade_date("poll_time").alias("poll_day"))
             return encode_quotes(polled)
 
