@@ -74,3 +74,13 @@ def test_redaction_removes_every_base_span_and_nothing_else(spark):
         if not re.search("[0-9@]|at]", t or ""):
             assert text[i] == t
     assert redact(rows.limit(0)).count() == 0
+
+
+def test_rows_without_an_id_or_with_a_repeated_one_are_redacted_by_their_own_text(spark):
+    # made-up addresses
+    texts = ["write to ann@example.org today", "see 10.0.0.1 and bob@example.org", "nothing here", None, "x cat@example.org"]
+    rows = documents(spark, texts).selectExpr("IF(doc_id IN (0, 4), NULL, 5L) AS doc_id", "text", "1 AS row_number", "2 AS personal_spans")
+    kept = redact(rows)
+    assert kept.columns == rows.columns
+    assert sorted((r.text for r in kept.collect()), key=str) == sorted(
+        ["write to <EMAIL> today", "see <IP> and <EMAIL>", "nothing here", None, "x <EMAIL>"], key=str)

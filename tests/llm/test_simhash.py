@@ -1,9 +1,11 @@
 import re
 
 import numpy as np
+import pytest
 import xxhash
 
 from tests.llm.helpers import documents, save_tables
+from tickline.llm import simhash
 from tickline.llm.components import component_roots
 from tickline.llm.simhash import drop_near_duplicates, local_roots, near_pairs, simhash_groups
 
@@ -31,7 +33,9 @@ def plain_components(prints, radius=2):
     return root
 
 
-def test_groups_equal_a_brute_force_version(spark, scratch):
+@pytest.mark.parametrize("rows", [20_000, 3])
+def test_groups_equal_a_brute_force_version(spark, scratch, monkeypatch, rows):
+    monkeypatch.setattr(simhash, "KEY_ROWS", rows)  # with few rows, common keys are split up
     rng = np.random.default_rng(5)
     vocabulary = [f"w{i}é" for i in range(40)]
     texts = [" ".join(rng.choice(vocabulary, rng.integers(1, 60))) for _ in range(60)]
@@ -78,3 +82,12 @@ def test_empty_table_and_extra_columns(spark):
     assert kept.columns == rows.columns
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2]
     assert drop_near_duplicates(rows.limit(0)).count() == 0
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    texts = ["a b c d"] * 5 + ["e f g h"] * 2 + [None, None]
+    ids = [None, 7, 3, 3, 9, None, None, 1, 1]
+    rows = documents(spark, texts).selectExpr("'x' AS row_number", "element_at(array({}), int(doc_id) + 1) AS doc_id".format(
+        ", ".join("null" if i is None else f"{i}L" for i in ids)), "text", "doc_id AS source")
+    kept = drop_near_duplicates(rows).collect()
+    assert sorted(((r.doc_id, r.text) for r in kept), key=str) == sorted([(3, "a b c d"), (None, "e f g h"), (1, None)], key=str)

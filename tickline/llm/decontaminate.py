@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline.llm.arrays import split_words, slices
-from tickline.sources.tables import read_table
+from tickline.sources.tables import fresh_location, read_table
 
 #: Words outside letters, digits and non-ASCII bytes separate.
 _OUTSIDE = np.zeros(256, bool)
 _OUTSIDE[[*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)]] = True
 
-#: Item words in one automaton; more items make more automata, run one after the other.
+#: Item words in one automaton; more items make more automata, each with a pass of its own over the documents.
 BLOCK_WORDS = 200_000
 
 
@@ -149,8 +149,12 @@ def mark_contamination(documents: DataFrame, items: DataFrame, window: int = 13,
     key = items.schema["item_id"].dataType.simpleString()
     kind = f"struct<n_words:long,n_hit:long,spans:array<int>,items:array<{key}>,kept_text:string>"
     out = documents.withColumn(name, F.lit(None).cast(kind))
-    schema = out.schema
-    for ids, block in _item_blocks(items):
+    schema, spark = out.schema, documents.sparkSession
+    for number, (ids, block) in enumerate(_item_blocks(items)):
+        if number:  # finish the pass before, so that a task never holds more than one automaton
+            path = fresh_location(spark, "contamination")
+            out.write.parquet(path)
+            out = spark.read.schema(schema).parquet(path)
         out = out.mapInArrow(_scanner(name, ids, block, window, cut), schema)
     return out, name
 

@@ -17,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickline.llm.rows import free_name, numbered
 from tickline.sources.tables import fresh_location, read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -166,14 +167,13 @@ def redact(documents: DataFrame) -> DataFrame:
     """Documents whose personal data is replaced by the kind in angle brackets; all else stays as it is.
 
     Texts are cut at their spans from left to right; of two that overlap, the part already replaced is skipped.
-    Rows that repeat a doc_id must have equal texts.
+    Every row is judged by its own text, whether its doc_id is null, repeated or neither. Null texts stay null.
     """
-    found = personal_spans(documents).where(F.size("spans") > 0).groupBy("doc_id").agg(F.first("spans").alias("spans_"))
+    rows, row = numbered(documents)
+    found = personal_spans(rows.select(F.col(row).alias("doc_id"), "text")).where(F.size("spans") > 0)
     names = F.array(*[F.lit(f"<{k.upper()}>") for k in KINDS])
-    name = "personal_spans"
-    while name in documents.columns:
-        name += "_"
-    joined = documents.join(found.withColumnRenamed("spans_", name), "doc_id", "left")
+    name = free_name(rows, "personal_spans")
+    joined = rows.join(found.select(F.col("doc_id").alias(row), F.col("spans").alias(name)), row, "left")
     reached = lambda i: F.coalesce(F.array_max(F.transform(F.slice(F.col(name), 1, i), lambda s: s["stop"])), F.lit(0))
     parts = F.transform(
         F.col(name),

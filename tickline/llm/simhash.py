@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 
 from tickline.llm.arrays import slices, split_words
 from tickline.llm.components import component_roots
+from tickline.llm.rows import numbered
 from tickline.sources.tables import fresh_location, read_table
 
-#: Fingerprints compared in one task at most times this many groups of keys.
+#: Fingerprints compared in one task on average, and those with one key that are compared in one.
 _BUCKET_ROWS = 100_000
+KEY_ROWS = 20_000
 _PAIR_CHUNK = 1 << 18
 _ONES = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -142,7 +144,8 @@ def fingerprint_links(prints: DataFrame, radius: int, bands: int | None = None)
     """Links that connect all distinct fingerprints within ``radius`` bits of each other.
 
     ``prints`` has one column of distinct fingerprints. Per key group only a spanning
-    star of each connected set is returned, not all of its pairs.
+    star of each connected set is returned, not all of its pairs. The fingerprints of a very common key are dealt into
+    blocks, and each pair of blocks is compared on its own.
     """
     bands = bands or radius + 2
     edges = np.linspace(0, 64, bands + 1).astype(int)
@@ -156,11 +159,18 @@ def fingerprint_links(prints: DataFrame, radius: int, bands: int | None = None)
     keyed = prints.select(
         F.col(name).alias("value"),
         F.explode(F.array(*[F.struct(F.lit(k).alias("mask"), F.col(name).bitwiseAND(F.lit(m)).alias("key")) for k, m in enumerate(signed)])).alias("at"),
-    ).select("value", "at.*").withColumn("bucket", F.pmod(F.xxhash64("mask", "key"), F.lit(buckets)))
+    ).select("value", "at.*")
+    blocks = keyed.groupBy("mask", "key").agg(F.ceil(F.count(F.lit(1)) / KEY_ROWS).alias("blocks")).where("blocks > 1")
+    dealt = keyed.join(blocks, ["mask", "key"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    own = F.pmod(F.xxhash64("value", "mask"), F.col("blocks"))
+    pairs = dealt.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    pairs = pairs.select("value", "mask", "key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    keyed = pairs.withColumn("bucket", F.pmod(F.xxhash64("mask", "key", "low", "high"), F.lit(buckets)))
+    groups = ["mask", "key", "low", "high"]
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["mask", "key", "value"])
-        group = ((rows["mask"].diff() != 0) | (rows["key"].diff() != 0)).cumsum().to_numpy()
+        rows = rows.sort_values([*groups, "value"])
+        group = (rows[groups].diff() != 0).any(axis=1).cumsum().to_numpy()
         size = np.bincount(group)
         rows, group = rows[size[group] > 1], group[size[group] > 1]
         value = rows["value"].to_numpy()
@@ -205,9 +215,18 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 3, radius: int =
 
 
 def drop_near_duplicates(documents: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
-    """Keep the document with the smallest doc_id of every near-duplicate group, all columns as they are."""
-    groups = near_duplicate_groups(documents.select("doc_id", "text"), shingle, radius)
-    return documents.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*documents.columns)
+    """Keep one row of every near-duplicate group, with all columns as they are: the one with the smallest doc_id.
+
+    Rows that repeat a doc_id or have none are documents of their own; one without a doc_id stays only if its whole group has none.
+    """
+    rows, row = numbered(documents)
+    groups = near_duplicate_groups(rows.select(F.col(row).alias("doc_id"), "text"), shingle, radius).select(F.col("doc_id").alias(row), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row)
+    several = groups.groupBy("component_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("component_id")
+    members = groups.join(several, "component_id").join(rows.select("doc_id", row), row)
+    first = members.groupBy("component_id").agg(F.min(order)[row].alias("first"))
+    dropped = members.join(first, "component_id").where(F.col(row) != F.col("first")).select(row)
+    return rows.join(dropped, row, "left_anti").select(*documents.columns)
 
 
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
