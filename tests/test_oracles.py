@@ -115,6 +115,7 @@ JOB_CASES = {
     "trade_stream_daily_bars": (streams.trade_stream_daily_bars, streams.TRADE_STREAM_DAILY_BARS_SQL),
     "trade_stream_ingest_counts": (streams.trade_stream_ingest_counts, streams.TRADE_STREAM_INGEST_COUNTS_SQL),
     "quote_stream_dedup": (streams.quote_stream_dedup, streams.QUOTE_STREAM_DEDUP_SQL),
+    "landed_session_audit_job": (upkeep.landed_session_audit_job, upkeep.LANDED_SESSION_AUDIT_SQL),
     "history_roll_forward_job": (upkeep.history_roll_forward_job, upkeep.HISTORY_ROLL_FORWARD_SQL),
     "continuous_growth_screen": (streams.continuous_growth_screen, streams.CONTINUOUS_GROWTH_SCREEN_SQL),
 }

@@ -117,7 +117,9 @@ def test_ingest_counts_and_live_hourly_bars(spark, scratch):
     assert sum(r.late for r in counts) == 1
     watch = spark.createDataFrame([("AAA",), ("BBB",)], "ticker string")
     out = os.path.join(scratch, "hourly")
-    sj.live_hourly_bars(parquet_stream(spark, src, 1), watch, out, os.path.join(scratch, "c3"))
+    sj.live_hourly_bars(parquet_stream(spark, src, 1), watch, out, os.path.join(scratch, "c3"), progress_path=f"{out}-progress")
+    progress = spark.read.parquet(f"{out}-progress").collect()
+    assert sum(r.dropped_late for r in progress) == 1 and sum(r.trades for r in progress) == len(rows)
     streamed = {(r.ticker, r.time): (r.open, r.close, r.volume) for r in spark.read.parquet(out).collect()}
     on_time = [r for r in rows if r[0] != 100]  # trade 100 arrives hours behind the watermark and is dropped
     batch = {(r.ticker, r.time): (r.open, r.close, r.volume)

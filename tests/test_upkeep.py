@@ -88,3 +88,19 @@ def test_a_repeated_poll_publishes_nothing_new(spark, sf001, scratch):
     polled = jobs.watchlist_quote_poll_job(spark, sf001, path=f"{scratch}/topic").count()
     jobs.watchlist_quote_poll_job(spark, sf001, path=f"{scratch}/topic")
     assert spark.read.parquet(f"{scratch}/topic").count() == polled > 0
+
+
+def test_audit_of_real_files(spark, scratch):
+    # made-up landings: the first whole but for CCC, the second without a header, with a stale, a broken and a blank line
+    texts = {"2024-01-15": "time,open,high,low,close,volume,ticker\r\n2024-01-15 09:00:00,1,1,1,1,5,AAA\r\n2024-01-15 09:00:00,1,1,1,,5,BBB\r\n",
+             "2024-01-16": "2024-01-16 09:00:00,1,1,1,1,5,AAA\n2024-01-15 09:00:00,1,1,1,1,5,BBB\n2024-01-16 09:00:00,oops,1,1,1,5,CCC\n \n2024-01-16 09:00:00,1,1,1,1,5,NEW\n"}
+    for day, text in texts.items():
+        os.makedirs(f"{scratch}/daily/daily_{day}")
+        with open(f"{scratch}/daily/daily_{day}/extract.csv", "w", newline="") as f:
+            f.write(text)
+    with open(f"{scratch}/universe.txt", "w") as f:
+        f.write("AAA BBB\n\tCCC \n")
+    audit = upkeep.landed_session_audit_job(spark, "", f"{scratch}/daily/*/*.csv", f"{scratch}/universe.txt", f"{scratch}/audit")
+    assert sorted(tuple(r)[1:] for r in audit.collect()) == [(1, 0, 2, 0, 0, 1, 0), (1, 1, 3, 1, 1, 2, 1)]
+    listed = {(r.session_date.day, r.ticker) for r in spark.read.parquet(f"{scratch}/audit/missing_symbols").collect()}
+    assert listed == {(15, "CCC"), (16, "BBB"), (16, "CCC")}

@@ -56,9 +56,12 @@ def live_latest_quote_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def live_hourly_bar_job(spark: SparkSession, tables_dir: str, lateness: str = "15 minutes") -> DataFrame:
-    """Hourly bars of watched tickers streamed from ticks, written once each hour closes."""
+    """Hourly bars of watched tickers streamed from ticks, written once each hour closes.
+
+    How many trades came too late for their hour is stored per batch, to choose ``lateness`` by.
+    """
     base = job_location(spark, f"live-hourly-{lateness.replace(' ', '-')}", tables_dir)
-    stream_jobs.live_hourly_bars(_stream(spark, tables_dir, "trades"), _list(spark, tables_dir, "watchlist"), f"{base}/bars", f"{base}/ckpt", lateness)
+    stream_jobs.live_hourly_bars(_stream(spark, tables_dir, "trades"), _list(spark, tables_dir, "watchlist"), f"{base}/bars", f"{base}/ckpt", lateness, f"{base}/progress")
     return spark.read.schema(HOURLY_BAR_SCHEMA).parquet(f"{base}/bars")
 
 

@@ -176,14 +176,25 @@ def latest_quote_table(spark: SparkSession, table: str) -> DataFrame:
     return read_table_or_empty(spark, table, LATEST_QUOTE_SCHEMA)
 
 
-def live_hourly_bars(trades: DataFrame, watchlist: DataFrame, output_path: str, checkpoint: str, lateness: str = "15 minutes") -> None:
+PROGRESS_SCHEMA = "batch_id long, trades long, dropped_late long"
+
+
+def live_hourly_bars(
+    trades: DataFrame, watchlist: DataFrame, output_path: str, checkpoint: str, lateness: str = "15 minutes", progress_path: str | None = None
+) -> None:
     """Hourly OHLCV bars of watched tickers; an hour is written once the watermark
-    (latest trade time minus ``lateness``) passes its end. Trades behind the watermark are dropped."""
+    (latest trade time minus ``lateness``) passes its end. Trades behind the watermark are dropped.
+
+    With ``progress_path``, the number of trades read and of those dropped as late is added there for every batch.
+    """
     watched = restrict_to_symbols(trades, watchlist).withColumn("_event", event_instant("ts"))
     deduped = watched.withWatermark("_event", lateness).dropDuplicatesWithinWatermark(["trade_id"])
     bars = deduped.groupBy("ticker", F.window("_event", "1 hour").alias("w")).agg(*bar_ops.ohlcv_aggregates())
     out = bars.select(wall_clock(F.col("w.start")).alias("time"), *PRICE_COLUMNS, "ticker")
-    run_available(out.writeStream.outputMode("append").format("parquet").option("path", output_path), checkpoint)
+    query = run_available(out.writeStream.outputMode("append").format("parquet").option("path", output_path), checkpoint)
+    if progress_path and query.recentProgress:
+        batches = [(p.batchId, p.numInputRows, sum(s.numRowsDroppedByWatermark for s in p.stateOperators)) for p in query.recentProgress]
+        trades.sparkSession.createDataFrame(batches, PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(progress_path)
 
 
 def stream_daily_bars(trades: DataFrame, universe: DataFrame, store: str, table: str, checkpoint: str) -> None:
