@@ -5,6 +5,7 @@ import os
 import tempfile
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from tickline.operators import bars, quotes
@@ -156,7 +157,15 @@ def test_quote_body_dedup_chains_and_topic_load(spark, scratch):
     assert [r.msg_id for r in spark.read.parquet(quarantine).collect()] == [6]
 
 
-def test_body_dedup_across_midnight_and_without_times(spark, scratch):
+@pytest.fixture(params=["UTC", "Asia/Tokyo", "America/New_York"])
+def zone(spark, request):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", request.param)
+    yield request.param
+    spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_body_dedup_across_midnight_and_without_times(spark, scratch, zone):
     t0 = dt.datetime(2024, 1, 15, 23, 40)
     minutes = lambda m: t0 + dt.timedelta(minutes=m)
     feed = [(b"x", t0), (b"y", t0), (b"x", minutes(60)), (b"y", minutes(61)), (b"x", None), (b"x", None)]
@@ -204,7 +213,7 @@ def test_live_poll_messages(spark, scratch):
     assert got == want and F is not None
 
 
-def test_polls_of_the_newest_day_and_of_late_trades(spark, scratch):
+def test_polls_of_the_newest_day_and_of_late_trades(spark, scratch, zone):
     at = lambda day, hour, minute=0: dt.datetime(2024, 1, day, hour, minute)
     trade = lambda i, ts, price, received=None: (i, "AAA", ts, i, price, 1.0, None, received or ts)
     src, topic, watch = os.path.join(scratch, "feed"), os.path.join(scratch, "topic"), spark.createDataFrame([("AAA",)], "ticker string")

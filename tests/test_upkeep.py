@@ -4,7 +4,7 @@ import datetime as dt
 import glob
 import os
 
-from tickline.plans import jobs, screens, upkeep
+from tickline.plans import analytics, jobs, screens, upkeep
 from tickline.schemas import DAILY_BAR_SCHEMA
 from tickline.operators import screen
 from tickline.sources import sinks
@@ -104,3 +104,9 @@ def test_audit_of_real_files(spark, scratch):
     assert sorted(tuple(r)[1:] for r in audit.collect()) == [(1, 0, 2, 0, 0, 1, 0), (1, 1, 3, 1, 1, 2, 1)]
     listed = {(r.session_date.day, r.ticker) for r in spark.read.parquet(f"{scratch}/audit/missing_symbols").collect()}
     assert listed == {(15, "CCC"), (16, "BBB"), (16, "CCC")}
+
+
+def test_models_fit_after_a_landing_in_the_same_session(spark, sf001, scratch):
+    rows = spark.createDataFrame([(1, dt.date(2024, 1, 2))], "n long, session_date date")
+    assert sinks.land_session(rows, f"{scratch}/bars", dates=[dt.date(2024, 1, 2)]) == {dt.date(2024, 1, 2): 1}
+    assert analytics.next_day_direction_model(spark, sf001).count() and analytics.ticker_return_clusters(spark, sf001).count()
