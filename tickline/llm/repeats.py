@@ -13,7 +13,6 @@ are dealt out and compared by their own hashes instead.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
