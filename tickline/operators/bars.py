@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickline.functions.times import hour_start, trade_date
-from tickline.schemas import BAR_COLUMNS, PRICE_COLUMNS, TRADE_COLUMNS
+from tickline.schemas import BAR_COLUMNS, PRICE_COLUMNS
 
 
 def dedupe_trades(trades: DataFrame) -> DataFrame:
