@@ -41,6 +41,8 @@ _ROWS_TOGETHER = 4_096
 EDGE, _FIRST, _CODES = 1, 2, np.uint64(4_096)
 #: Leading bits of a key that choose its part.
 _PART_BITS = 20
+#: Session setting under which a query's shuffle files go when it ends, not when the driver next collects garbage.
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class Model(NamedTuple):
@@ -245,14 +247,25 @@ def count_pairs(documents: DataFrame, vocabulary: DataFrame, model: Model, parts
     )
 
 
+def _stored(table: DataFrame, path: str) -> DataFrame:
+    """Write a table and read it back; the shuffles that built it leave the disks before the next step fills them."""
+    spark = table.sparkSession
+    before = spark.conf.get(_DROP_SHUFFLES, "false")
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        table.write.parquet(path)
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
+    return spark.read.schema(table.schema).parquet(path)
+
+
 def train(documents: DataFrame, parts: int) -> tuple[Model, DataFrame, DataFrame]:
     """Learn from all documents given; returns the model and the tables of words and of bigrams.
 
     Both tables are written to the shared folder. Only totals and the common words and bigrams come to the driver.
     """
-    spark, folder = documents.sparkSession, fresh_location(documents.sparkSession, "language-model")
-    count_words(documents, parts).write.parquet(f"{folder}/words")
-    vocabulary = spark.read.parquet(f"{folder}/words")
+    folder = fresh_location(documents.sparkSession, "language-model")
+    vocabulary = _stored(count_words(documents, parts), f"{folder}/words")
     total = vocabulary.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("types"), F.lit(0)), *[F.coalesce(F.sum(F.col("low")[i]), F.lit(0)) for i in range(DISCOUNTED + 2)]).first()
     texts = documents.count()
     tokens, types, low = total[0] + texts, total[1] + (texts > 0), np.array(total[2:])
@@ -274,8 +287,7 @@ def train(documents: DataFrame, parts: int) -> tuple[Model, DataFrame, DataFrame
     scale = (1 - unseen) / (1 - known / tokens) if tokens and known < tokens else 1.0
     model = Model(words, counts, factors, scale, unseen, int(tokens), int(types))
 
-    count_pairs(documents, vocabulary, model, parts).write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
+    pairs = _stored(count_pairs(documents, vocabulary, model, parts), f"{folder}/pairs")
     seen = np.zeros((len(counts), DISCOUNTED + 3))
     for r in pairs.where("history IS NOT NULL AND word IS NULL").groupBy("history").agg(F.array(*[F.sum(F.col("seen")[i]) for i in range(DISCOUNTED + 3)]).alias("seen")).collect():
         seen[r.history] = r.seen
