@@ -6,7 +6,7 @@ from tests.helpers import assert_same, duck
 from tickline.plans import bars, quality
 from tickline.plans import screens
 from tickline.plans import io, quotes
-from tickline.plans import jobs, streams, upkeep
+from tickline.plans import jobs, repairs, streams, upkeep
 
 CASES = {
     "hourly_bars": (bars.hourly_bars, bars.HOURLY_BARS_SQL),
@@ -115,6 +115,10 @@ JOB_CASES = {
     "trade_stream_daily_bars": (streams.trade_stream_daily_bars, streams.TRADE_STREAM_DAILY_BARS_SQL),
     "trade_stream_ingest_counts": (streams.trade_stream_ingest_counts, streams.TRADE_STREAM_INGEST_COUNTS_SQL),
     "quote_stream_dedup": (streams.quote_stream_dedup, streams.QUOTE_STREAM_DEDUP_SQL),
+    "history_gap_fill_job": (repairs.history_gap_fill_job, repairs.HISTORY_GAP_FILL_SQL),
+    "late_trade_repair_job": (repairs.late_trade_repair_job, repairs.LATE_TRADE_REPAIR_SQL),
+    "watchlist_peer_report_job": (repairs.watchlist_peer_report_job, repairs.WATCHLIST_PEER_REPORT_SQL),
+    "live_limit_alert_job": (streams.live_limit_alert_job, streams.LIVE_LIMIT_ALERT_SQL),
     "landed_session_audit_job": (upkeep.landed_session_audit_job, upkeep.LANDED_SESSION_AUDIT_SQL),
     "history_roll_forward_job": (upkeep.history_roll_forward_job, upkeep.HISTORY_ROLL_FORWARD_SQL),
     "continuous_growth_screen": (streams.continuous_growth_screen, streams.CONTINUOUS_GROWTH_SCREEN_SQL),

@@ -14,9 +14,9 @@ import argparse
 import inspect
 import sys
 
-from tickline.plans import analytics, bars, io, jobs, quality, quotes, screens, streams, upkeep
+from tickline.plans import analytics, bars, io, jobs, quality, quotes, repairs, screens, streams, upkeep
 
-_MODULES = (screens, bars, quality, quotes, io, jobs, upkeep, streams, analytics)
+_MODULES = (screens, bars, quality, quotes, io, jobs, upkeep, repairs, streams, analytics)
 
 
 def available_jobs() -> dict:

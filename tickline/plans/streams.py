@@ -14,7 +14,7 @@ from tickline.plans.quotes import _VALID
 from tickline.plans.screens import STEADY_GROWTH_SCREEN_SQL
 from tickline.schemas import HOURLY_BAR_SCHEMA
 from tickline.sources.symbols import symbol_list
-from tickline.sources.tables import job_location, read_table, table_path
+from tickline.sources.tables import fresh_location, job_location, read_table, table_path
 from tickline.streaming import jobs as stream_jobs
 from tickline.streaming.io import parquet_stream
 
@@ -100,8 +100,29 @@ def live_watchlist_poll_stream(spark: SparkSession, tables_dir: str) -> DataFram
     return stream_jobs.poll_topic(spark, f"{base}/topic")
 
 
+def live_limit_alert_job(spark: SparkSession, tables_dir: str, limit_pct=10.0) -> DataFrame:
+    """One alert per ticker and session as soon as a trade is ``limit_pct`` percent or more away from the last close.
+
+    Such a move drops the ticker from the growth screen.
+    """
+    base, closes = job_location(spark, f"limit-alerts-{limit_pct}", tables_dir), fresh_location(spark, "last-closes")
+    stream_jobs.last_closes(read_table(spark, tables_dir, "daily_bars")).write.parquet(closes)
+    stream_jobs.live_limit_alerts(_stream(spark, tables_dir, "trades"), spark.read.parquet(closes), f"{base}/alerts", f"{base}/ckpt", float(limit_pct))
+    return stream_jobs.alert_table(spark, f"{base}/alerts")
+
+
 # DuckDB restatements over views named like the tables; used to check the plans.
 
+LIVE_LIMIT_ALERT_SQL = """
+WITH c AS (SELECT ticker, time, CASE WHEN count(close) = count(*) AND min(close) = max(close) AND isfinite(min(close)) AND min(close) > 0 THEN min(close) END AS last_close
+           FROM daily_bars WHERE time IS NOT NULL GROUP BY ticker, time),
+t AS (SELECT * FROM trades WHERE isfinite(price) AND received_at::DATE = ts::DATE),
+m AS (SELECT t.ticker, ts::DATE AS session_date, ts AS time, price, last_close, round((price - last_close) * 100 / last_close, 2) AS move_pct, received_at, trade_id
+      FROM t ASOF JOIN c ON t.ticker = c.ticker AND t.ts::DATE > c.time)
+SELECT ticker, session_date, time, price, last_close, move_pct FROM m WHERE abs(move_pct) >= 10
+QUALIFY row_number() OVER (PARTITION BY ticker, session_date ORDER BY received_at, trade_id) = 1
+"""
+
 QUOTE_TOPIC_LOAD_JOB_SQL = _VALID + " SELECT ticker, time, price, min(msg_id) AS msg_id FROM valid GROUP BY ticker, time, price"
 
 LATEST_QUOTE_UPSERT_JOB_SQL = _VALID + """,

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DateType, IntegerType, DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
+from tickline.functions.moves import pct_move
 from tickline.functions.quotes import with_decoded_quote
 from tickline.functions.times import (
     from_wall_micros,
@@ -31,6 +32,7 @@ from tickline.functions.times import (
 from tickline.operators import bars as bar_ops
 from tickline.operators import screen as screen_ops
 from tickline.operators.quotes import POLL_HOURS, distinct_quotes, encode_quotes, scheduled_snapshots
+from tickline.operators.repair import is_sound_price
 from tickline.operators.segments import SEGMENT_COLUMNS, merged_segments, week_of, weekly_segments
 from tickline.operators.selection import restrict_to_symbols
 from tickline.schemas import BAR_COLUMNS, DAILY_BAR_SCHEMA, HOURLY_BAR_SCHEMA, PRICE_COLUMNS, bar_schema
@@ -367,3 +369,58 @@ def live_poll_messages(trades: DataFrame, watchlist: DataFrame, topic_path: str,
 
 def poll_topic(spark: SparkSession, topic_path: str) -> DataFrame:
     return read_table_or_empty(spark, f"{topic_path}/messages", POLL_MESSAGE_SCHEMA).select(*POLL_MESSAGE_SCHEMA.names)
+
+
+# --------------------------------------------------------------- limit alerts
+
+ALERT_SCHEMA = StructType(
+    [
+        StructField("ticker", StringType()),
+        StructField("session_date", DateType()),
+        StructField("time", TimestampNTZType()),
+        StructField("price", DoubleType()),
+        StructField("last_close", DoubleType()),
+        StructField("move_pct", DoubleType()),
+    ]
+)
+
+
+def last_closes(bars: DataFrame) -> DataFrame:
+    """ticker, last_close, and the dates it is the last close for: after ``time``, up to ``until`` (NULL: no later bar).
+
+    A date without one finite close above 0 has a NULL last_close.
+    """
+    days = screen_ops.collapse_bars(bars.where(F.col("time").isNotNull()))
+    close = F.when(~F.col("close_conflict") & is_sound_price("close"), F.col("close"))
+    return days.select("ticker", "time", F.lead("time").over(Window.partitionBy("ticker").orderBy("time")).alias("until"), close.alias("last_close"))
+
+
+def live_limit_alerts(trades: DataFrame, closes: DataFrame, table: str, checkpoint: str, limit_pct: float = 10.0) -> None:
+    """Publish one alert per ticker and session: its first trade to arrive that is ``limit_pct`` percent or more away from the last close.
+
+    ``closes`` comes from ``last_closes``; a batch reads only the closes that count on its own days. Trades received on another day than
+    they were made, or without a finite price, raise no alert. Trades must come in the order they were received. A replayed batch replaces its own alerts.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        finite = F.abs("price") < F.lit(float("inf"))
+        live = batch.where(finite & (trade_date("received_at") == trade_date("ts"))).withColumn("session_date", trade_date("ts"))
+        days = sorted(r[0] for r in live.select("session_date").distinct().collect())
+        if not days:
+            return
+        counts = F.filter(F.array(*map(F.lit, days)), lambda d: (d > F.col("time")) & (F.col("until").isNull() | (d <= F.col("until"))))
+        due = closes.where((F.col("time") < F.lit(days[-1])) & (F.col("until").isNull() | (F.col("until") >= F.lit(days[0]))) & F.col("last_close").isNotNull())
+        moved = live.join(due.select("ticker", "last_close", F.explode(counts).alias("session_date")), ["ticker", "session_date"])
+        broken = moved.withColumn("move_pct", pct_move("price", "last_close")).where(F.abs("move_pct") >= F.lit(float(limit_pct)))
+        first = broken.groupBy("ticker", "session_date").agg(
+            F.min(F.struct("received_at", "trade_id", F.col("ts").alias("time"), "price", "last_close", "move_pct")).alias("a")
+        )
+        sent = read_log(batch.sparkSession, table, ALERT_SCHEMA).where(F.col("batch_id") < batch_id)
+        new = first.join(sent, ["ticker", "session_date"], "left_anti").select("ticker", "session_date", "a.*").select(*ALERT_SCHEMA.names)
+        new.coalesce(1).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+
+    run_available(trades.writeStream.foreachBatch(write), checkpoint)
+
+
+def alert_table(spark: SparkSession, table: str) -> DataFrame:
+    return read_log(spark, table, ALERT_SCHEMA).select(*ALERT_SCHEMA.names)
