@@ -248,6 +248,27 @@ def test_bar_files_load_on_arrival_exactly_once(spark, scratch):
                    ("BBB", dt.datetime(2024, 1, 16, 9), 3.0)]
 
 
+def test_bad_lines_of_arriving_files_are_set_aside_with_file_and_reason(spark, scratch):
+    landing = f"{scratch}/landed files"
+    os.makedirs(landing)
+    table, rejects = f"{scratch}/table", f"{scratch}/rejects"
+    # landed files made up for the test: one good line each; a broken number, a short and a long line, no ticker, no time
+    texts = {"a.csv": "2024-01-15 09:00:00,1,2,0.5,1.5,,AAA\n2024-01-15 10:00:00,1,2,0.5,oops,100,AAA\n2024-01-15 11:00:00,1\n",
+             "b.csv": "2024-01-16 09:00:00,3,3,3,3,5,BBB\n2024-01-16 10:00:00,3,3,3,3,5,BBB,more\n2024-01-16 11:00:00,3,3,3,3,5,\n,3,3,3,3,5,CCC\n"}
+    for name, text in texts.items():
+        with open(f"{landing}/{name}", "w") as f:
+            f.write("time,open,high,low,close,volume,ticker\n" + text)
+        sj.load_bars_on_arrival(spark, landing, table, f"{scratch}/ckpt", rejects_path=rejects)
+    sj.load_bars_on_arrival(spark, landing, table, f"{scratch}/ckpt", rejects_path=rejects)
+    good = {(os.path.basename(r.file_path), r.ticker, r.time.hour, r.volume) for r in spark.read.parquet(table).collect()}
+    assert good == {("a.csv", "AAA", 9, None), ("b.csv", "BBB", 9, 5.0)}
+    bad = sorted((r.file_path.rpartition("/")[2], r.reason, r.line or "") for r in spark.read.parquet(rejects).collect())
+    assert bad == [
+        ("a.csv", "corrupt", "2024-01-15 10:00:00,1,2,0.5,oops,100,AAA"), ("a.csv", "corrupt", "2024-01-15 11:00:00,1"),
+        ("b.csv", "corrupt", "2024-01-16 10:00:00,3,3,3,3,5,BBB,more"), ("b.csv", "no_ticker", ""), ("b.csv", "no_time", ""),
+    ]
+
+
 def test_read_bars_csv_binds_by_position(spark, scratch):
     folder = os.path.join(scratch, "landed")
     os.makedirs(folder)

@@ -36,7 +36,7 @@ from tickline.operators.repair import is_sound_price
 from tickline.operators.segments import SEGMENT_COLUMNS, merged_segments, week_of, weekly_segments
 from tickline.operators.selection import restrict_to_symbols
 from tickline.schemas import BAR_COLUMNS, DAILY_BAR_SCHEMA, HOURLY_BAR_SCHEMA, PRICE_COLUMNS, bar_schema
-from tickline.sources.bar_csv import accepted_hourly_lines
+from tickline.sources.bar_csv import CORRUPT, NO_TICKER, NO_TIME, accepted_hourly_lines
 from tickline.streaming.io import day_rebuilder, read_log, read_table_or_empty, run_available, store_by_month, table_replacer
 
 LATE_AFTER_S = 900
@@ -148,10 +148,33 @@ def landed_bar_table(spark: SparkSession, table_path: str) -> DataFrame:
     return read_log(spark, table_path, LANDED_BAR_SCHEMA).drop("batch_id")
 
 
-def load_bars_on_arrival(spark: SparkSession, csv_folder: str, table_path: str, checkpoint: str, resolution: str = "1H") -> None:
-    """Add each newly landed bar CSV file to the bar table (file sink, exactly once)."""
-    stream = spark.readStream.schema(bar_schema(resolution)).option("header", True).csv(csv_folder)
-    run_available(stream.writeStream.format("parquet").option("path", table_path), checkpoint)
+def load_bars_on_arrival(
+    spark: SparkSession, csv_folder: str, table_path: str, checkpoint: str, resolution: str = "1H", rejects_path: str | None = None
+) -> None:
+    """Add each newly landed bar CSV file to the bar table, exactly once.
+
+    Fields that don't parse become NULL. With ``rejects_path``, lines that have such fields, too few or too many of them, or no ticker or time
+    are set aside there instead, with their file and the reason.
+    """
+    schema = bar_schema(resolution)
+    reader = spark.readStream.option("header", True)
+    if rejects_path is None:
+        run_available(reader.schema(schema).csv(csv_folder).writeStream.format("parquet").option("path", table_path), checkpoint)
+        return
+    lines = reader.schema(StructType([*schema.fields, StructField("line", StringType())])).option("columnNameOfCorruptRecord", "line").csv(csv_folder)
+    reason = F.when(F.col("line").isNotNull(), CORRUPT).when(F.col("ticker").isNull(), NO_TICKER).when(F.col("time").isNull(), NO_TIME)
+    judged = lines.select("*", F.url_decode("_metadata.file_path").alias("file_path"), reason.alias("reason"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # the files are parsed once for both tables
+        try:
+            good, bad = batch.where("reason IS NULL"), batch.where("reason IS NOT NULL")
+            good.select(*BAR_COLUMNS, "file_path").write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+            bad.select("file_path", "reason", "line", *BAR_COLUMNS).write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    run_available(judged.writeStream.foreachBatch(write), checkpoint)
 
 
 # ---------------------------------------------------------------- tick stream
