@@ -3,6 +3,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.helpers import documents, save_tables
@@ -65,5 +66,20 @@ def test_best_fit_fills_the_fullest_bin_that_takes_an_item():
     assert bins.tolist() == [0, 1, 0, 1, 1] and offsets.tolist() == [0, 0, 6, 5, 8]
 
 
+@pytest.mark.parametrize("least,most", [(30, 100), (300, 1900), (900, 1300)])
+def test_handing_on_every_sequence_saves_none(spark, monkeypatch, least, most):
+    lengths = np.random.default_rng(least).integers(least, most, 1200)
+    pieces = spark.createDataFrame([(int(n),) for n in lengths], "length long").repartition(2)
+    monkeypatch.setattr(packing, "GROUP_PIECES", 150)
+    monkeypatch.setattr(packing, "FAN_IN", 2)
+    counts = []
+    for carried in (12, 10**9):
+        monkeypatch.setattr(packing, "CARRIED", carried)
+        packed = packing.pack(pieces, 2048)
+        assert packed.count() == 1200 and packed.groupBy("sequence_id").agg({"length": "sum"}).where("`sum(length)` > 2048").count() == 0
+        counts.append(packed.select("sequence_id").distinct().count())
+    assert counts[0] == counts[1]
+
+
 def test_empty_table(spark):
     assert packing.pack_documents(documents(spark, ["x"]).limit(0), packing.tokenizer_file()).count() == 0

@@ -33,7 +33,7 @@ def test_every_document_gets_a_gapless_slot(spark, scratch):
 
 
 def test_null_and_repeated_keys_clashing_columns_and_no_rows(spark):
-    rows = spark.createDataFrame([(None, 1), (None, 2), (3, 3), (3, 3)], "k long, shard long")
+    rows = spark.createDataFrame([(None, 1, 5), (None, 2, 6), (3, 3, 7), (3, 3, 7)], "k long, shard long, place long")
     got = shuffle_into_shards(rows, "k", 3).collect()
-    assert len({(r.shard, r.slot) for r in got}) == 4
+    assert len({(r.shard, r.slot) for r in got}) == 4 and sorted(r.place for r in got) == [5, 6, 7, 7]
     assert shuffle_into_shards(rows.limit(0), "k", 3).count() == 0

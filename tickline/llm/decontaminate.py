@@ -141,7 +141,8 @@ def mark_contamination(documents: DataFrame, items: DataFrame, window: int = 13,
     The struct has n_words, n_hit (words inside any occurrence of an item window), ``spans``
     (first and last word of each maximal hit run), ``items`` (ids of the items met) and
     ``kept_text``, the text without its hit spans if ``cut`` is set. Null and empty texts
-    have no words. Items without words never match. Other columns stay as they are.
+    have no words. Items without words never match. Other columns stay as they are. Every row is judged by
+    its own text, also if it repeats another row or its doc_id; an item_id listed twice counts once.
     """
     name = "contamination"
     while name in documents.columns:

@@ -180,9 +180,10 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
 def pack(pieces: DataFrame, capacity: int, nearly_full: float = 0.99) -> DataFrame:
     """Add sequence_id and offset to pieces with a ``length`` of 1 to ``capacity``.
 
-    Every group hands on its emptiest sequences below ``nearly_full``. At most one
-    of a group's sequences is half empty, and two sequences can only be joined if
-    one is, so the ones not handed on could hardly gain. Every round is written to the shared folder.
+    Every group hands on its emptiest sequences below ``nearly_full``. Two sequences can only be joined if one
+    is at most half full, and best fit leaves at most one such per group. So a merge of FAN_IN groups joins at most
+    FAN_IN times, and the CARRIED emptiest of each group are more than all merges above it can use: handing on every
+    sequence would give as many in the end. Every round is written to the shared folder.
     """
     spark = pieces.sparkSession
 
@@ -230,7 +231,10 @@ def pack(pieces: DataFrame, capacity: int, nearly_full: float = 0.99) -> DataFra
 
 
 def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = 2048) -> DataFrame:
-    """Tokenise documents and give every piece a place in a sequence of at most ``capacity`` tokens."""
+    """Tokenise documents and give every piece a place in a sequence of at most ``capacity`` tokens.
+
+    Repeated rows are packed as often as they occur. Null and empty texts are a single end id.
+    """
     return pack(token_pieces(documents, tokenizer_path, capacity), capacity).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
     )

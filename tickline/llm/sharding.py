@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickline.llm.rows import free_name
 from tickline.sources.tables import fresh_location, read_table
 
 _ROUND_KEYS = 6
@@ -77,15 +78,17 @@ def shuffle_into_shards(rows: DataFrame, key: str, shards: int = 8, seed: int =
     counted = numbered(rows, key, "row_number")
     total = counted.count()
 
+    place = free_name(counted, "place")
+
     @F.pandas_udf("long")
-    def place(number: pd.Series) -> pd.Series:
+    def shuffled(number: pd.Series) -> pd.Series:
         return pd.Series(permuted(number.to_numpy(), total, seed))
 
     return (
-        counted.withColumn("place", place("row_number"))
-        .withColumn("shard", F.pmod("place", F.lit(shards)).cast("int"))
-        .withColumn("slot", F.floor(F.col("place") / shards).cast("long"))
-        .drop("place", "row_number")
+        counted.withColumn(place, shuffled("row_number"))
+        .withColumn("shard", F.pmod(place, F.lit(shards)).cast("int"))
+        .withColumn("slot", F.floor(F.col(place) / shards).cast("long"))
+        .drop(place, "row_number")
     )
 
 

@@ -162,7 +162,10 @@ def train_on_labels(documents: DataFrame, labels: DataFrame) -> Model | None:
 
 
 def with_scores(documents: DataFrame, model: Model | None) -> tuple[DataFrame, str]:
-    """Add each document's score in a new column, whose name is returned too."""
+    """Add each document's score in a new column, whose name is returned too.
+
+    Every row is scored by its own text, so repeated rows get equal scores; null texts count as empty.
+    """
     name = "toxic_score"
     while name in documents.columns:
         name += "_"
