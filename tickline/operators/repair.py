@@ -25,14 +25,10 @@ def sound_bars(bars: DataFrame) -> DataFrame:
     return one.select(*BAR_COLUMNS)
 
 
-def _ohlcv(trades_in: Column, price: Column) -> list[Column]:
-    """Bar columns of the trades for which ``trades_in`` is true, each trade counted once by the caller.
-
-    Trades of one time and sequence number are ordered by their id.
-    """
-    price = F.when(trades_in, price)
+def _ohlcv(price: Column) -> list[Column]:
+    """Bar columns of trades that the caller counts once each; those of one time and sequence number are ordered by their id."""
     order = F.when(price.isNotNull(), F.struct("ts", "seq", "trade_id"))
-    values = F.min_by("price", order), F.max(price), F.min(price), F.max_by("price", order), F.sum(F.when(trades_in, F.col("volume")))
+    values = F.min_by("price", order), F.max(price), F.min(price), F.max_by("price", order), F.sum("volume")
     return [v.alias(c) for v, c in zip(values, PRICE_COLUMNS)]
 
 
@@ -44,23 +40,18 @@ def bars_for_gaps(trades: DataFrame, gaps: DataFrame) -> DataFrame:
     wanted = trades.withColumn("time", trade_date("ts")).join(gaps, ["ticker", "time"], "left_semi")
     price = F.when(is_sound_price("price"), F.col("price"))
     once = distinct_trades(wanted.select("trade_id", "ticker", "time", "ts", "seq", "price", "volume"))
-    return once.groupBy("ticker", "time").agg(*_ohlcv(F.lit(True), price)).where(F.col("close").isNotNull()).select(*BAR_COLUMNS)
+    return once.groupBy("ticker", "time").agg(*_ohlcv(price)).where(F.col("close").isNotNull()).select(*BAR_COLUMNS)
 
 
 def bars_with_late_trades(trades: DataFrame) -> DataFrame:
-    """Hourly bars of weekday sessions as they were first landed and as they should be now.
+    """Hourly bars of weekday sessions with their ``session_date`` and ``late_trades``, the number received after the day's landing.
 
-    ``first`` holds the prices and volume from trades received by the day's landing, and is NULL if there were none; ``now`` is from all
-    trades. ``late_trades`` counts those received after the landing. A trade delivered twice counts by its first delivery.
+    A trade delivered twice counts once, by its first delivery.
     """
     day = trades.withColumn("session_date", trade_date("ts")).where(is_weekday("session_date"))
     once = day.groupBy("trade_id", "ticker").agg(
         F.min("received_at").alias("received_at"), *[F.first(c).alias(c) for c in ("session_date", "ts", "seq", "price", "volume")]
     )
-    timed = once.withColumns({"time": hour_start("ts"), "late": F.col("received_at") > at_hour(F.col("session_date"), LANDING_HOUR)})
-    first = [c.alias(f"first_{name}") for c, name in zip(_ohlcv(~F.col("late"), F.col("price")), PRICE_COLUMNS)]
-    bars = timed.groupBy("ticker", "time", "session_date").agg(
-        *_ohlcv(F.lit(True), F.col("price")), *first, F.count_if("late").alias("late_trades"), F.count(F.lit(1)).alias("trades")
-    )
-    landed = F.when(F.col("trades") > F.col("late_trades"), F.struct(*[F.col(f"first_{c}").alias(c) for c in PRICE_COLUMNS]))
-    return bars.select("ticker", "time", "session_date", landed.alias("first"), F.struct(*PRICE_COLUMNS).alias("now"), "late_trades")
+    late = F.count_if(F.col("received_at") > at_hour(F.col("session_date"), LANDING_HOUR)).alias("late_trades")
+    bars = once.groupBy("ticker", hour_start("ts").alias("time"), "session_date").agg(*_ohlcv(F.col("price")), late)
+    return bars.select(*BAR_COLUMNS, "session_date", "late_trades")

@@ -40,29 +40,23 @@ def history_gap_fill_job(spark: SparkSession, tables_dir: str, as_of="2024-03-01
 
 
 def late_trade_repair_job(spark: SparkSession, tables_dir: str, location=None) -> DataFrame:
-    """Hourly bars that lack trades received after their session's landing, as they should be now; those sessions are landed again, whole.
+    """Hourly bars with trades received after their session's landing at 16:00, as they should be now; those sessions are landed again, whole.
 
-    ``location`` holds the session landing. Sessions that it doesn't have yet are landed first as they were known at
-    16:00 of their day. Sessions whose landed bars are right are not written, so a rerun changes nothing.
+    ``location`` holds the session landing; a session that it doesn't have yet is landed too. Sessions without late trades, and those
+    whose landed bars are right already, are not written, so a rerun changes nothing.
     """
     landing = f"{location or job_location(spark, 'repaired-sessions', tables_dir)}/bars"
     built, columns = fresh_location(spark, "late-trades"), SESSION_LANDING_SCHEMA.names
     repair.bars_with_late_trades(restrict_to_symbols(read_table(spark, tables_dir, "trades"), _universe(spark, tables_dir))).write.parquet(built)
-    bars = spark.read.parquet(built)
-    landed = lambda: read_table_or_empty(spark, landing, SESSION_LANDING_SCHEMA)
-
-    first = bars.where("first IS NOT NULL").join(landed().select("session_date").distinct(), "session_date", "left_anti")
-    new = [r[0] for r in first.select("session_date").distinct().collect()]
-    if new:
-        sinks.land_session(bars.where(F.col("first").isNotNull() & F.col("session_date").isin(new)).select("*", "first.*").select(*columns), landing)
-
-    now = bars.select("*", "now.*")
-    late = now.where("late_trades > 0")
-    wrong = late.select(*columns).exceptAll(landed().select(*columns)).select("session_date").distinct()
-    changed = [r[0] for r in wrong.collect()]
+    bars, landed = spark.read.parquet(built), read_table_or_empty(spark, landing, SESSION_LANDING_SCHEMA).select(*columns)
+    late = bars.where("late_trades > 0")
+    wrong = late.select(*columns).exceptAll(landed).select("session_date")
+    new = bars.join(landed.select("session_date").distinct(), "session_date", "left_anti").select("session_date")
+    # dates only: as few as the calendar has
+    changed = [r[0] for r in wrong.union(new).distinct().collect()]
     if changed:
-        sinks.land_session(now.where(F.col("session_date").isin(changed)).select(*columns), landing)
-    return late.select(*columns, "late_trades")
+        sinks.land_session(bars.where(F.col("session_date").isin(changed)).select(*columns), landing)
+    return late
 
 
 def watchlist_peer_report_job(spark: SparkSession, tables_dir: str, n=10, min_days=60) -> DataFrame:
