@@ -62,6 +62,17 @@ def test_broken_segments_and_framing_are_refused():
     assert warc.dechunked(warc.chunked(b"abcdefg", 3)) == b"abcdefg"
 
 
+def test_records_that_end_where_a_read_buffer_does_stay_apart(spark, scratch):
+    record = lambda page, payload: next(warc.page_records(page, 0, "u", payload, None, 10**6, 10**6)) + b"\r\n"
+    around = len(record(10, b"x" * 65_000)) - 65_000
+    os.mkdir(f"{scratch}/archives")
+    for k in range(40):  # the first record ends up to 20 bytes before or after a buffer of 64 KB
+        with gzip.open(f"{scratch}/archives/{k}.txt.gz", "wb") as out:
+            out.write(record(10 + k, b"x" * (65_516 + k - around)) + record(100 + k, b"yz"))
+    got = {r.record_id: r.payload_bytes for r in warc.read_payloads(spark, f"{scratch}/archives").collect()}
+    assert got == {f"<urn:page:{10 + k}#0>": 65_516 + k - around for k in range(40)} | {f"<urn:page:{100 + k}#0>": 2 for k in range(40)}
+
+
 def test_no_pages(spark, scratch):
     assert warc.archive_pages(spark, save_tables(scratch, pages=pages(spark).limit(0))).count() == 0
 

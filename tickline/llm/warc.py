@@ -22,7 +22,8 @@ from tickline.sources.tables import fresh_location, read_table
 VERSION = b"WARC/1.1"
 _END = b"\r\n"
 _BREAK = b"\r\n\r\n"
-#: Records are cut where this stands; one that holds it itself is put together again by its stated length.
+#: Archives are cut where this stands. A record that holds it is put together again by its stated length. The line reader can
+#: miss one that follows other line ends across its buffers; the records on both sides then come as one value.
 _DELIMITER = (_BREAK + VERSION + _END).decode()
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 _PREFIX = "urn:page:"
@@ -112,7 +113,7 @@ def page_records(page, row: int, url, payload: bytes, first, segment_bytes: int,
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """One row per record: its header fields by lower-case name, and its block.
 
-    An archive is read in order by one task, record by record.
+    An archive is read in order by one task, record by record; the stated lengths decide where records end.
     """
     lines = spark.read.option("lineSep", _DELIMITER).text(path).select(
         F.col("value").cast("binary").alias("value"), F.input_file_name().alias("file")
@@ -129,15 +130,19 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                     held, archive = b"", file
                     value = value.removeprefix(VERSION + _END)
                 raw = held + _DELIMITER.encode() + value if held else value
-                head, _, block = raw.partition(_BREAK)
-                fields = [(k.strip().lower(), v.strip()) for k, _, v in (x.partition(":") for x in head.decode().split("\r\n"))]
-                length = int(dict(fields)["content-length"])
-                if len(block) < length:
-                    held = raw
-                    continue
                 held = b""
-                heads.append(fields)
-                blocks.append(block[:length])
+                while raw:
+                    head, _, block = raw.partition(_BREAK)
+                    fields = [(k.strip().lower(), v.strip()) for k, _, v in (x.partition(":") for x in head.decode().split("\r\n"))]
+                    length = int(dict(fields)["content-length"])
+                    if len(block) < length:
+                        held = raw
+                        break
+                    heads.append(fields)
+                    blocks.append(block[:length])
+                    after, _, raw = block[length:].partition(_DELIMITER.encode())
+                    if after.strip(_END):
+                        raise ValueError(f"a record of {archive} is longer than it states")
             yield pa.RecordBatch.from_arrays([pa.array(heads, pa.map_(pa.string(), pa.string())), pa.array(blocks, pa.binary())], ["head", "block"])
         if held:
             raise ValueError(f"{archive} ends within a record")
