@@ -1,10 +1,12 @@
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 
 from tests.llm.helpers import documents, save_tables
 from tickline.llm import repeats
-from tickline.llm.repeats import _previous_smaller, drop_repeated_passages, previous_factors, without_repeats
+from tickline.llm.arrays import flat
+from tickline.llm.repeats import _previous_smaller, anchored_stretches, drop_repeated_passages, previous_factors, without_repeats
 
 
 def brute_force(texts, window=50):
@@ -61,6 +63,15 @@ def test_a_phrase_in_ever_new_surroundings_is_split_up(spark, scratch, monkeypat
     assert got == brute_force(dict(enumerate(texts)))
 
 
+def test_a_task_sends_each_group_one_part_for_all_its_slices():
+    rng = np.random.default_rng(5)
+    texts = ["".join(rng.choice(list("abcdefgh "), 400_000)) for _ in range(12)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(12)), "text": texts})
+    common = np.unique(anchored_stretches(*flat(batch.column("text")), 50)[3])[::50]
+    buckets = [k for part in repeats.dealt_stretches(iter([batch]), 50, 400, 30, common) for k in part.column("bucket").to_pylist()]
+    assert len(buckets) == len(set(buckets)) and len(buckets) >= 500
+
+
 def test_suffix_order_gives_the_longest_earlier_match():
     rng = np.random.default_rng(2)
     for window in (8, 9, 20, 50):

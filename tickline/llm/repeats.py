@@ -32,7 +32,7 @@ GROUP_BYTES = 6 << 20
 TEXT_BYTES = 12 << 20
 #: Text bytes put into one suffix array, unless a single anchor has more.
 CHUNK_BYTES = 1 << 20
-#: Text bytes whose stretches one task gathers before it sends them.
+#: Text bytes that one task gathers before it deals out their stretches, or the texts themselves.
 HELD_BYTES = 16 << 20
 #: Bytes of different stretches from which on an anchor is too common for a group, and text bytes that this is judged on.
 COMMON_BYTES = GROUP_BYTES // 4
@@ -131,15 +131,36 @@ def _previous_smaller(values: np.ndarray) -> np.ndarray:
     return near
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """Differences of whole numbers, lowest bytes of all first, which compresses well."""
-    return np.diff(values.astype(np.int64), prepend=0).view(np.uint8).reshape(-1, 8).T.tobytes()
+def _by_bucket(bucket: np.ndarray, numbers: list[np.ndarray]) -> Iterator[tuple[int, int, bytes]]:
+    """Every bucket, how many entries it has, and the differences of their numbers, lowest bytes of all first, which compresses well."""
+    order = np.argsort(bucket, kind="stable")
+    ends = _ends(bucket[order])
+    steps = []
+    for values in numbers:
+        values = values[order].astype(np.int64)
+        step = np.diff(values, prepend=0)
+        step[ends[:-1]] = values[ends[:-1]]
+        steps.append(step.view(np.uint8).reshape(-1, 8))
+    for name, a, b in zip(bucket[order[ends[:-1]]].tolist(), ends[:-1].tolist(), ends[1:].tolist()):
+        yield name, b - a, b"".join([step[a:b].T.tobytes() for step in steps])
 
 
-def _packed(parts: list[tuple[np.ndarray, ...]]) -> bytes:
-    """Document, start, length and anchor offset of stretches, and their text."""
-    *numbers, text = (np.concatenate(x) for x in zip(*parts))
-    return len(numbers[0]).to_bytes(8, "little") + zstandard.compress(b"".join([*map(_planes, numbers), text.tobytes()]), 3)
+def _packed(parts: list[tuple[np.ndarray, ...]]) -> Iterator[tuple[int, bytes]]:
+    """For every bucket the document, start, length and anchor offset of its stretches, and their text.
+
+    Each part has these numbers after its buckets, in the order of the buckets, and then all text.
+    """
+    if not parts:
+        return
+    bucket, *numbers = (np.concatenate(x) for x in zip(*(part[:-1] for part in parts)))
+    names = np.unique(bucket)
+    texts = []
+    for own, _, _, sizes, _, text in parts:
+        ends = np.append(0, np.cumsum(sizes, dtype=np.int64))
+        texts.append((text, ends[np.searchsorted(own, names)].tolist(), ends[np.searchsorted(own, names, "right")].tolist()))
+    pack = zstandard.ZstdCompressor(3).compress
+    for k, (name, n, planes) in enumerate(_by_bucket(bucket, numbers)):
+        yield name, n.to_bytes(8, "little") + pack(b"".join([planes, *(text[a[k] : b[k]] for text, a, b in texts)]))
 
 
 def _unpacked(blob: bytes) -> tuple[np.ndarray, ...]:
@@ -162,12 +183,16 @@ def _runs(doc: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndar
     return doc[first], start[first], (reach - base)[np.append(first[1:], len(doc)) - 1]
 
 
+def _ends(ranked: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts, and the end of the last."""
+    return np.concatenate([[0], np.flatnonzero(np.diff(ranked)) + 1, [len(ranked)]]) if len(ranked) else np.zeros(1, np.int64)
+
+
 def _spread(bucket: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     order = np.argsort(bucket, kind="stable")
-    ranked = bucket[order]
-    edges = [0, *(np.flatnonzero(np.diff(ranked)) + 1).tolist(), len(ranked)] if len(ranked) else []
-    for a, b in zip(edges, edges[1:]):
-        yield int(ranked[a]), order[a:b]
+    ends = _ends(bucket[order]).tolist()
+    for a, b in zip(ends, ends[1:]):
+        yield int(bucket[order[a]]), order[a:b]
 
 
 def common_anchors(documents: DataFrame, size: int, window: int) -> np.ndarray:
@@ -188,6 +213,59 @@ def common_anchors(documents: DataFrame, size: int, window: int) -> np.ndarray:
     return np.array([r.anchor for r in sizes.where(F.col("size") * share >= COMMON_BYTES).collect()], np.int64).view(np.uint64)
 
 
+def dealt_stretches(batches: Iterator[pa.RecordBatch], window: int, groups: int, text_groups: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """``bucket`` and packed stretches, windows or ranges of a task's documents, for ``repeated_ranges``.
+
+    HELD_BYTES of text are gathered before anything is dealt out. The number of groups grows with the table, so
+    dealing out less at once would send ever more and ever smaller parts.
+    """
+    hash_groups = max(24, groups // 4)
+    stretches, windows, ranges = [], [], []
+    size = 0
+
+    def emitted() -> pa.RecordBatch:
+        rows = list(_packed(stretches))
+        if windows:
+            pack = zstandard.ZstdCompressor(3).compress
+            doc, place, hashes = (np.concatenate(x) for x in zip(*windows))
+            dealt = _by_bucket((hashes % np.uint64(hash_groups)).astype(np.int64), [doc, place, hashes.view(np.int64)])
+            rows += [(groups + k, pack(planes)) for k, _, planes in dealt]
+        if ranges:
+            rows += [(-1 - k, b) for k, b in _ranges_by_text(*(np.concatenate(x) for x in zip(*ranges)), text_groups)]
+        for held in (stretches, windows, ranges):
+            held.clear()
+        return pa.RecordBatch.from_arrays([pa.array([k for k, _ in rows], pa.int64()), pa.array([b for _, b in rows], pa.binary())], ["bucket", "blob"])
+
+    for rows in slices(batches, limit=2 << 20):
+        data, offsets = flat(rows.column("text"))
+        start, end, anchor, key = anchored_stretches(data, offsets, window)
+        row = np.searchsorted(offsets, start, "right") - 1
+        doc = rows.column("doc_id").to_numpy(zero_copy_only=False)[row]
+        least = _earliest(Hasher(data).of(start, end), doc)
+        begin, sizes = start - offsets[row], end - start
+        apart = np.isin(key, common)
+        wide = np.flatnonzero((doc == least) & apart)
+        at, of = _expanded(start[wide], sizes[wide] - window + 1), np.repeat(wide, sizes[wide] - window + 1)
+        hashes = Hasher(data).of(at, at + window)
+        first = doc[of] == _earliest(hashes, doc[of])
+        place = at - offsets[row[of]]
+        windows.append((doc[of][first], place[first], hashes[first]))
+        ranges.append(_runs(doc[of][~first], place[~first], place[~first] + window))
+        done = np.flatnonzero(doc != least)
+        ranges.append(_runs(doc[done], begin[done], (begin + sizes)[done]))
+        own = np.flatnonzero((doc == least) & ~apart)
+        bucket = (key[own] % np.uint64(groups)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        own = own[order]
+        text = b"".join([data[_expanded(start[part], sizes[part])].tobytes() for part in np.array_split(own, 8)])
+        stretches.append((bucket[order], doc[own], begin[own].astype(np.int32), sizes[own].astype(np.int16), (anchor - start)[own].astype(np.int16), text))
+        size += len(data) + 8 * len(windows[-1][0])
+        if size > HELD_BYTES:
+            yield emitted()
+            size = 0
+    yield emitted()
+
+
 def repeated_ranges(documents: DataFrame, window: int, groups: int, text_groups: int, common: np.ndarray) -> DataFrame:
     """``bucket`` and packed ranges of bytes to remove, dealt out by a hash of their document.
 
@@ -196,44 +274,6 @@ def repeated_ranges(documents: DataFrame, window: int, groups: int, text_groups:
     go by their own hashes to groups numbered from ``groups`` on.
     """
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list] = {}
-        size = 0
-
-        def emitted(rows: list[tuple[int, bytes]]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([k for k, _ in rows], pa.int64()), pa.array([b for _, b in rows], pa.binary())], ["bucket", "blob"])
-
-        for rows in slices(batches, limit=2 << 20):
-            data, offsets = flat(rows.column("text"))
-            start, end, anchor, key = anchored_stretches(data, offsets, window)
-            row = np.searchsorted(offsets, start, "right") - 1
-            doc = rows.column("doc_id").to_numpy(zero_copy_only=False)[row]
-            least = _earliest(Hasher(data).of(start, end), doc)
-            begin, sizes = start - offsets[row], end - start
-            apart = np.isin(key, common)
-            wide = np.flatnonzero((doc == least) & apart)
-            at, of = _expanded(start[wide], sizes[wide] - window + 1), np.repeat(wide, sizes[wide] - window + 1)
-            hashes = Hasher(data).of(at, at + window)
-            first = doc[of] == _earliest(hashes, doc[of])
-            place = at - offsets[row[of]]
-            yield emitted([
-                (groups + k, zstandard.compress(b"".join(map(_planes, (doc[of][first][own], place[first][own], hashes[first][own].view(np.int64)))), 3))
-                for k, own in _spread((hashes[first] % np.uint64(groups)).astype(np.int64))
-            ])
-            yield emitted([(-1 - k, b) for k, b in _ranges_by_text(doc[of][~first], place[~first], place[~first] + window, text_groups)])
-            open_ = np.flatnonzero((doc == least) & ~apart)
-            for bucket, own in _spread((key[open_] % np.uint64(groups)).astype(np.int64)):
-                own = open_[own]
-                part = (doc[own], begin[own].astype(np.int32), sizes[own].astype(np.int16), (anchor - start)[own].astype(np.int16), data[_expanded(start[own], sizes[own])])
-                held.setdefault(bucket, []).append(part)
-            done = np.flatnonzero(doc != least)
-            yield emitted([(-1 - k, b) for k, b in _ranges_by_text(doc[done], begin[done], (begin + sizes)[done], text_groups)])
-            size += len(data)
-            if size > HELD_BYTES:
-                yield emitted([(k, _packed(parts)) for k, parts in held.items()])
-                held, size = {}, 0
-        yield emitted([(k, _packed(parts)) for k, parts in held.items()])
-
     def match(rows: pd.DataFrame) -> pd.DataFrame:
         if rows["bucket"].iloc[0] < 0:
             return rows.assign(bucket=-1 - rows["bucket"])
@@ -268,7 +308,9 @@ def repeated_ranges(documents: DataFrame, window: int, groups: int, text_groups:
         found = list(_ranges_by_text(*(np.concatenate(x) for x in zip(*out)), text_groups))
         return pd.DataFrame(found, columns=["bucket", "blob"])
 
-    stretches = documents.select("doc_id", "text").mapInArrow(split, "bucket long, blob binary")
+    stretches = documents.select("doc_id", "text").mapInArrow(
+        lambda batches: dealt_stretches(batches, window, groups, text_groups, common), "bucket long, blob binary"
+    )
     return stretches.groupBy("bucket").applyInPandas(match, "bucket long, blob binary")
 
 
@@ -304,8 +346,14 @@ def _text_group(doc: np.ndarray, text_groups: int) -> np.ndarray:
 
 def _ranges_by_text(doc: np.ndarray, start: np.ndarray, stop: np.ndarray, text_groups: int) -> Iterator[tuple[int, bytes]]:
     doc, start, stop = _runs(doc, start, stop)
-    for bucket, own in _spread(_text_group(doc, text_groups)):
-        yield bucket, zstandard.compress(np.stack([np.diff(doc[own], prepend=0), start[own], (stop - start)[own]]).astype(np.int64).tobytes(), 3)
+    bucket = _text_group(doc, text_groups)
+    order = np.argsort(bucket, kind="stable")
+    ends = _ends(bucket[order])
+    ranges = np.stack([np.diff(doc[order], prepend=0), start[order], (stop - start)[order]]).astype(np.int64)
+    ranges[0, ends[:-1]] = doc[order[ends[:-1]]]
+    pack = zstandard.ZstdCompressor(3).compress
+    for name, a, b in zip(bucket[order[ends[:-1]]].tolist(), ends[:-1].tolist(), ends[1:].tolist()):
+        yield name, pack(ranges[:, a:b].tobytes())
 
 
 def without_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
@@ -323,7 +371,7 @@ def without_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
     repeated_ranges(named, window, groups, text_groups, common_anchors(named, size, window)).write.parquet(path)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches):
+        for rows in slices(batches, limit=HELD_BYTES):
             group = _text_group(pc.fill_null(rows.column("doc_id"), 0).to_numpy(), text_groups)
             found = [(k, _message(rows.take(pa.array(own)))) for k, own in _spread(group)]
             yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in found], pa.int64()), pa.array([b for _, b in found], pa.binary())], ["bucket", "blob"])
