@@ -81,5 +81,13 @@ def test_handing_on_every_sequence_saves_none(spark, monkeypatch, least, most):
     assert counts[0] == counts[1]
 
 
+def test_a_leftover_finds_the_only_room_in_another_group(spark, monkeypatch):
+    lengths = [5] + [2046] * 298 + [2040]
+    pieces = spark.createDataFrame([(n,) for n in lengths], "length long").coalesce(1)
+    monkeypatch.setattr(packing, "GROUP_PIECES", 30)
+    monkeypatch.setattr(packing, "FAN_IN", 3)
+    assert packing.pack(pieces, 2048).select("sequence_id").distinct().count() == 299
+
+
 def test_empty_table(spark):
     assert packing.pack_documents(documents(spark, ["x"]).limit(0), packing.tokenizer_file()).count() == 0

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tickline.llm.arrays import SPACE, Hasher, flat, slices
 from tickline.sources.tables import fresh_location, read_table
 
-#: Pieces packed together in the first round, groups merged per round, and leftovers one group hands on.
+#: Pieces packed together in the first round, groups merged per round, and leftovers that one group hands on at least.
 GROUP_PIECES = 20_000
 FAN_IN = 8
 CARRIED = 1_000
@@ -177,13 +177,13 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return bins, offsets
 
 
-def pack(pieces: DataFrame, capacity: int, nearly_full: float = 0.99) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add sequence_id and offset to pieces with a ``length`` of 1 to ``capacity``.
 
-    Every group hands on its emptiest sequences below ``nearly_full``. Two sequences can only be joined if one
-    is at most half full, and best fit leaves at most one such per group. So a merge of FAN_IN groups joins at most
-    FAN_IN times, and the CARRIED emptiest of each group are more than all merges above it can use: handing on every
-    sequence would give as many in the end. Every round is written to the shared folder.
+    Every group hands on its emptiest sequences. Two sequences can only be joined if one is at most half full, and best fit
+    leaves at most one such per group. All rounds together thus join fewer sequences than there were groups at first, and where one
+    finds room, it finds it in as many of the emptiest. So every group hands on that many, and the others
+    couldn't save a sequence: handing on all would give as many in the end. Every round is written to the shared folder.
     """
     spark = pieces.sparkSession
 
@@ -195,7 +195,7 @@ def pack(pieces: DataFrame, capacity: int, nearly_full: float = 0.99) -> DataFra
     pieces = written(pieces.withColumn("unit", F.monotonically_increasing_id()), "pieces")
     groups = max(1, pieces.count() // GROUP_PIECES)
     units = pieces.select("unit", F.col("length").alias("size"), F.pmod(F.xxhash64("unit"), F.lit(groups)).alias("group"))
-    limit = capacity * nearly_full
+    carried = max(CARRIED, groups)
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("unit", ignore_index=True)
@@ -203,9 +203,9 @@ def pack(pieces: DataFrame, capacity: int, nearly_full: float = 0.99) -> DataFra
         fill = np.bincount(bins, rows["size"])
         name = np.zeros(len(fill), np.int64)
         name[bins[::-1]] = rows["unit"].to_numpy()[::-1]
-        underfull = np.flatnonzero(fill < limit)
+        underfull = np.flatnonzero(fill < capacity)
         handed_on = np.zeros(len(fill), bool)
-        handed_on[underfull[np.argsort(fill[underfull], kind="stable")[:CARRIED]]] = True
+        handed_on[underfull[np.argsort(fill[underfull], kind="stable")[:carried]]] = True
         leads = offsets == 0
         return pd.DataFrame({
             "unit": rows["unit"], "bin": name[bins], "shift": offsets, "fill": fill[bins].astype(np.int64),
