@@ -33,7 +33,7 @@ TEXT_BYTES = 12 << 20
 #: Text bytes put into one suffix array, unless a single anchor has more.
 CHUNK_BYTES = 1 << 20
 #: Text bytes that one task gathers before it deals out their stretches, or the texts themselves.
-HELD_BYTES = 16 << 20
+HELD_BYTES = 8 << 20
 #: Bytes of different stretches from which on an anchor is too common for a group, and text bytes that this is judged on.
 COMMON_BYTES = GROUP_BYTES // 4
 SAMPLE_BYTES = 32 << 20
