@@ -28,7 +28,7 @@ from tickline.sources.tables import fresh_location, read_table
 
 #: Length of an anchor, text bytes of the stretches in one group, and text bytes of the documents put together at once.
 ANCHOR = 12
-GROUP_BYTES = 6 << 20
+GROUP_BYTES = 4 << 20
 TEXT_BYTES = 12 << 20
 #: Text bytes put into one suffix array, unless a single anchor has more.
 CHUNK_BYTES = 1 << 20
