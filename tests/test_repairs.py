@@ -3,9 +3,11 @@
 import datetime as dt
 import glob
 import os
+import re
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tickline.operators import peers
 from tickline.plans import repairs, streams
@@ -91,6 +93,21 @@ def test_a_limit_alert_is_published_once_over_batches_and_restarts(spark, scratc
     assert got == [alert, ("AAA", tuesday, at(9, day=tuesday), 13.2, 12.0, 10.0)]
 
 
+def test_alerts_neither_sort_trades_for_the_join_nor_pass_through_one_task(spark, scratch, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noted(self, path, *args, **options):
+        if "/alerts/batch_id=" in path:
+            plans.append(self._df._jdf.queryExecution().executedPlan().toString())
+        return write(self, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    bars = [bar(DAY - dt.timedelta(3), t, 10.0) for t in ("AAA", "BBB")]
+    folder = save(spark, scratch, [(1, "AAA", at(9), 12.0, 1.0, at(9)), (2, "BBB", at(9), 8.0, 1.0, at(9))], bars)
+    assert sorted(r.move_pct for r in streams.live_limit_alert_job(spark, folder).collect()) == [-20.0, 20.0]
+    assert len(plans) == 1 and re.search(r"ShuffledHashJoin \[ticker.* Inner", plans[0]) and "Coalesce 1" not in plans[0]
+
+
 @pytest.mark.parametrize("block", [500, 3])
 def test_peers_equal_a_pairwise_version_whatever_the_blocks(spark, scratch, monkeypatch, block):
     monkeypatch.setattr(peers, "BLOCK", block)

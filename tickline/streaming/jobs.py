@@ -433,14 +433,15 @@ def live_limit_alerts(trades: DataFrame, closes: DataFrame, table: str, checkpoi
             return
         counts = F.filter(F.array(*map(F.lit, days)), lambda d: (d > F.col("time")) & (F.col("until").isNull() | (d <= F.col("until"))))
         due = closes.where((F.col("time") < F.lit(days[-1])) & (F.col("until").isNull() | (F.col("until") >= F.lit(days[0]))) & F.col("last_close").isNotNull())
-        moved = live.join(due.select("ticker", "last_close", F.explode(counts).alias("session_date")), ["ticker", "session_date"])
+        closing = due.select("ticker", "last_close", F.explode(counts).alias("session_date"))
+        moved = live.join(closing.hint("shuffle_hash"), ["ticker", "session_date"])  # trades stream past the closes, unsorted
         broken = moved.withColumn("move_pct", pct_move("price", "last_close")).where(F.abs("move_pct") >= F.lit(float(limit_pct)))
         first = broken.groupBy("ticker", "session_date").agg(
             F.min(F.struct("received_at", "trade_id", F.col("ts").alias("time"), "price", "last_close", "move_pct")).alias("a")
         )
         sent = read_log(batch.sparkSession, table, ALERT_SCHEMA).where(F.col("batch_id") < batch_id)
         new = first.join(sent, ["ticker", "session_date"], "left_anti").select("ticker", "session_date", "a.*").select(*ALERT_SCHEMA.names)
-        new.coalesce(1).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        new.hint("rebalance").write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
     run_available(trades.writeStream.foreachBatch(write), checkpoint)
 
