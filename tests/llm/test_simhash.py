@@ -4,10 +4,10 @@ import numpy as np
 import pytest
 import xxhash
 
-from tests.llm.helpers import documents, save_tables
+from tests.llm.helpers import DOCUMENT_SCHEMA, Scanned, documents, peak_mb, save_tables
 from tickline.llm import simhash
 from tickline.llm.components import component_roots
-from tickline.llm.simhash import drop_near_duplicates, local_roots, near_pairs, simhash_groups
+from tickline.llm.simhash import drop_near_duplicates, fingerprints, local_roots, near_pairs, simhash_groups
 
 
 def plain_fingerprint(text, shingle=3):
@@ -91,3 +91,7 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
         ", ".join("null" if i is None else f"{i}L" for i in ids)), "text", "doc_id AS source")
     kept = drop_near_duplicates(rows).collect()
     assert sorted(((r.doc_id, r.text) for r in kept), key=str) == sorted([(3, "a b c d"), (None, "e f g h"), (1, None)], key=str)
+
+
+def test_fingerprints_of_a_batch_take_little_memory(spark):
+    assert peak_mb(fingerprints(Scanned(spark.createDataFrame([], DOCUMENT_SCHEMA).schema), 3)) < 120

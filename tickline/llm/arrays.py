@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 
 #: Text bytes handled at once; arrays of eight bytes per text byte stay near 30 MB each.
 SLICE_BYTES = 7 << 19
+#: The same for steps that need many such arrays at once.
+SMALL_SLICE = 7 << 17
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True

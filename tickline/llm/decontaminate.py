@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickline.llm.arrays import split_words, slices
+from tickline.llm.arrays import SMALL_SLICE, slices, split_words
 from tickline.sources.tables import fresh_location, read_table
 
 #: Words outside letters, digits and non-ASCII bytes separate.
@@ -163,7 +163,7 @@ def mark_contamination(documents: DataFrame, items: DataFrame, window: int = 13,
 def _scanner(name: str, ids: list, block: tuple[bytes, ...], window: int, cut: bool):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, automaton = _automaton(block, window)
-        for rows in slices(batches):
+        for rows in slices(batches, limit=SMALL_SLICE):
             place = rows.schema.get_field_index(name)
             column = rows.column(place)
             found = _marks(rows.column("text"), column.to_pylist() if column.null_count < len(column) else None, vocabulary, automaton, ids, cut)

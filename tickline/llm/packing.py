@@ -22,7 +22,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickline.llm.arrays import SPACE, Hasher, flat, slices
+from tickline.llm.arrays import SMALL_SLICE, SPACE, Hasher, flat, slices
 from tickline.sources.tables import fresh_location, read_table
 
 #: Pieces packed together in the first round, groups merged per round, and leftovers that one group hands on at least.
@@ -130,7 +130,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, length: int, end_id:
     key = documents.schema["doc_id"].dataType.simpleString()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches):
+        for rows in slices(batches, limit=SMALL_SLICE):
             ids, at = token_ids(rows.column("text"), tokenizer_path)
             doc, piece, begin, size, check = [], [], [], [], []
             for row in range(rows.num_rows):

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickline.llm.arrays import slices, split_words
+from tickline.llm.arrays import SMALL_SLICE, slices, split_words
 from tickline.llm.components import component_roots
 from tickline.llm.rows import numbered
 from tickline.sources.tables import fresh_location, read_table
@@ -186,7 +186,7 @@ def fingerprints(documents: DataFrame, shingle: int) -> DataFrame:
     key = documents.schema["doc_id"].dataType
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches):
+        for rows in slices(batches, limit=SMALL_SLICE):
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id"), pa.array(text_fingerprints(rows.column("text"), shingle).view(np.int64))], ["doc_id", "bits"]
             )
