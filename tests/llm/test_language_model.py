@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.llm.helpers import documents, save_tables
+from tests.llm.helpers import DOCUMENT_SCHEMA, Scanned, documents, peak_mb, save_tables
 from tickline.llm import language_model as lm
 
 
@@ -107,3 +107,8 @@ def test_no_rows_and_only_held_out_rows(spark, scratch):
     only = next(i for i in range(50) if zlib.crc32(str(i).encode()) % 5 == 1)
     got = lm.language_model_scores(spark, save_tables(f"{scratch}/held", documents=documents(spark, ["a b"], only))).collect()
     assert got[0].train_tokens == 0 and got[0].n_known == 0 and math.isfinite(got[0].score)
+
+
+def test_asking_for_the_scores_of_a_batch_takes_little_memory(spark):
+    model = lm.Model(np.zeros(0, np.uint64), np.array([0, 5]), np.ones(6), 1.0, 1e-7, 10**8, 10**6, np.ones(6), np.ones(2), np.ones(2))
+    assert peak_mb(lm._text_scores(Scanned(spark.createDataFrame([], DOCUMENT_SCHEMA).schema), model, 12)) < 130

@@ -24,7 +24,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickline.llm.arrays import mixed, slices, split_words, sums
+from tickline.llm.arrays import SMALL_SLICE, mixed, slices, split_words, sums
 from tickline.sources.tables import fresh_location, read_table
 
 #: Every task knows the words and bigrams from this share of all tokens on, at most 2,000 of each.
@@ -39,8 +39,9 @@ _ROWS_TOGETHER = 4_096
 
 #: Common words are numbered below _CODES; any other word goes by its hash. EDGE ends a text as a word, and starts it as a history.
 EDGE, _FIRST, _CODES = 1, 2, np.uint64(4_096)
-#: Leading bits of a key that choose its part.
+#: Leading bits of a key that choose its part, and a mask of the others.
 _PART_BITS = 20
+_LOW = np.uint64(2 ** (64 - _PART_BITS) - 1)
 
 
 class Model(NamedTuple):
@@ -109,15 +110,19 @@ def _part(keys: np.ndarray, parts: int) -> np.ndarray:
 
 def _packed(part: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, bytes]]:
     """Each part's rows, of which both ``part`` and the first column within it are sorted."""
-    found, first = np.unique(part, return_index=True)
-    for p, a, b in zip(found.tolist(), first, [*first[1:], len(part)]):
+    first = np.flatnonzero(np.diff(part, prepend=-1))
+    for p, a, b in zip(part[first].tolist(), first, [*first[1:], len(part)]):
         yield p, _blob(*(c[a:b] for c in columns))
 
 
 def _pair_keys(history: np.ndarray, word: np.ndarray) -> np.ndarray:
     """One key per bigram. Those of a history share its part, but those of a common one are spread over all parts."""
-    key, low = mixed(history * np.uint64(0x9E3779B97F4A7C15) + word), np.uint64(2 ** (64 - _PART_BITS) - 1)
-    return np.where(history < _CODES, key, (history & ~low) | (key & low))
+    return _whole_keys(history, mixed(history * np.uint64(0x9E3779B97F4A7C15) + word))
+
+
+def _whole_keys(history: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """Keys whose leading bits are those of their history, unless that is a common one."""
+    return np.where(history < _CODES, key, (history & ~_LOW) | (key & _LOW))
 
 
 def _is_held_out():
@@ -135,7 +140,7 @@ def count_words(documents: DataFrame, parts: int) -> DataFrame:
             found = list(_packed(_part(keys, parts), keys, counts))
             return pa.RecordBatch.from_arrays([pa.array([p for p, _ in found], pa.int64()), pa.array([b for _, b in found], pa.binary())], ["part", "blob"])
 
-        for rows in slices(batches):
+        for rows in slices(batches, limit=SMALL_SLICE):
             held.append(split_words(rows.column("text")).hashes())
             size += len(held[-1])
             if size > _HELD_TOKENS:
@@ -197,7 +202,7 @@ def count_pairs(documents: DataFrame, vocabulary: DataFrame, model: Model, parts
             found = list(_packed(part[order], key[order], other[order], np.where(by_word, n, -n)[order]))
             return pa.RecordBatch.from_arrays([pa.array([p for p, _ in found], pa.int64()), pa.array([b for _, b in found], pa.binary())], ["part", "blob"])
 
-        for rows in slices(batches):
+        for rows in slices(batches, limit=SMALL_SLICE):
             held.append(_codes(rows.column("text"), model.words)[:2])
             size += len(held[-1][0])
             if size > _HELD_TOKENS:
@@ -233,8 +238,9 @@ def count_pairs(documents: DataFrame, vocabulary: DataFrame, model: Model, parts
             for i in np.flatnonzero(common & (history < _CODES) & (n >= max(2, model.tokens * COMMON_SHARE))):
                 add(history=int(history[i]), word=int(word[i]), seen=[float(n[i])])
             part = _part(pair, parts)
-            order = np.lexsort((word, history, part))
-            for p, blob in _packed(part[order], history[order], word[order], n[order], times[order]):
+            order = np.lexsort((pair, history, part))
+            short = np.where(history < _CODES, pair, pair & _LOW)  # the history has the other bits
+            for p, blob in _packed(part[order], history[order], short[order], n[order], times[order]):
                 add(part=p, blob=blob)
         kinds = (pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.list_(pa.float64()))
         return pa.table({name: pa.array(values, kind) for (name, values), kind in zip(out.items(), kinds)})
@@ -310,14 +316,14 @@ def part_tables(words: bytes | None, pairs: list[bytes], model: Model) -> tuple[
     keys, counts = _columns(words, 2) if words else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
     if not pairs:
         return keys, counts, np.ones(len(keys)), np.zeros(0, np.uint64), np.zeros(0)
-    history, word, n, times = (np.concatenate(x) for x in zip(*(_columns(b, 4) for b in pairs)))
+    history, short, n, times = (np.concatenate(x) for x in zip(*(_columns(b, 4) for b in pairs)))
     common = history < _CODES
     at = np.where(common, history, np.searchsorted(keys, history).astype(np.uint64) + np.uint64(len(model.counts))).astype(np.int64)
     size = len(model.counts) + len(keys)
     kept, own = (np.bincount(at, x, size)[len(model.counts) :] for x in (discounted(n, model.pair_discounts), word_chance(times, model)))
     factor, weight = backed_off(counts, kept, own, model.unseen)
     gain = pair_gain(n, np.append(model.factors, factor)[at], np.append(model.weights, weight)[at], times, model)
-    pair = _pair_keys(history, word.view(np.uint64))
+    pair = _whole_keys(history, short.view(np.uint64))
     order = np.argsort(pair)
     return keys, counts, weight, pair[order], gain[order]
 
@@ -327,7 +333,7 @@ def _text_scores(documents: DataFrame, model: Model, parts: int) -> DataFrame:
     key = documents.schema["doc_id"].dataType.simpleString()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, size = ([], []), 0
         base, own, weight = base_score(model.counts, model), np.log10(word_chance(model.counts, model)), np.log10(model.weights)
 
         def record(doc: pa.Array, row: pa.Array, numbers=((), (), (), ()), part=(), pairs=None, blob=()) -> pa.RecordBatch:
@@ -338,14 +344,18 @@ def _text_scores(documents: DataFrame, model: Model, parts: int) -> DataFrame:
 
         def requests(none: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             for pairs in (False, True):
-                keys, rows = (np.concatenate(x) for x in zip(*(h[pairs] for h in held)))
-                order = np.lexsort((rows, keys))
+                keys, rows = (np.concatenate(x) for x in zip(*held[pairs]))
+                held[pairs].clear()
+                order = np.argsort(keys, kind="stable")  # rows are held in order
                 keys, rows = keys[order], rows[order]
                 first = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (rows[1:] != rows[:-1]))[: len(keys)])
-                found = list(_packed(_part(keys[first], parts), keys[first], rows[first], np.diff(first, append=len(keys))))
+                times = np.diff(first, append=len(keys))
+                keys, rows = keys[first], rows[first]
+                del order, first
+                found = list(_packed(_part(keys, parts), keys, rows, times))
                 yield record(none.column("doc_id"), none.column("row"), part=[p for p, _ in found], pairs=pairs, blob=[b for _, b in found])
 
-        for rows in slices(batches):
+        for rows in slices(batches, limit=SMALL_SLICE):
             history, word, offsets = _codes(rows.column("text"), model.words)
             number = rows.column("row").to_numpy()
             token_row = np.repeat(number, np.diff(offsets))
@@ -357,15 +367,16 @@ def _text_scores(documents: DataFrame, model: Model, parts: int) -> DataFrame:
                 gain = np.where(asked, 0.0, model.gains[at])
             rare = word >= _CODES
             code, before = np.where(rare, 0, word).astype(np.int64), np.where(history < _CODES, history, 0).astype(np.int64)
-            held.append(((word[rare], token_row[rare]), (pair[asked], token_row[asked])))
+            held[False].append((word[rare], token_row[rare]))
+            held[True].append((pair[asked], token_row[asked]))
             size += len(word)
             score = np.where(rare, 0.0, own[code]) + np.where(before > 0, weight[before], 0.0) + gain
             numbers = (np.diff(offsets), sums(~rare & (model.counts[code] > 0), offsets), sums(np.where(rare, 0.0, base[code]), offsets), sums(score, offsets))
             yield record(rows.column("doc_id"), rows.column("row"), numbers, part=number % parts)
             if size > _HELD_TOKENS:
                 yield from requests(rows.slice(0, 0))
-                held, size = [], 0
-        if held:
+                size = 0
+        if held[True]:
             yield from requests(rows.slice(0, 0))
 
     schema = f"doc_id {key}, row long, n_tokens double, n_known double, base_score double, score double, part long, pairs boolean, blob binary"
@@ -396,11 +407,11 @@ def score_texts(documents: DataFrame, model: Model, vocabulary: DataFrame, pairs
             at = np.searchsorted(have, key)
             at = np.where(np.append(have, np.uint64(0))[at] == key, at, len(have))
             found, inverse = np.unique(row, return_inverse=True)
-            total = np.stack([found.view(np.float64), *(np.bincount(inverse, v[at] * times, len(found)) for v in values[request["pairs"]])])
+            total = [found, *(np.bincount(inverse, v[at] * times, len(found)).view(np.int64) for v in values[request["pairs"]])]
             cuts = [0, *(np.flatnonzero(np.diff(found // _ROWS_TOGETHER)) + 1).tolist(), len(found)]
             for a, b in zip(cuts, cuts[1:]):
                 group.append(int(found[a]) // _ROWS_TOGETHER)
-                packed.append(np.ascontiguousarray(total[:, a:b]).tobytes())
+                packed.append(_blob(*(column[a:b] for column in total)))
         rows = texts.column("row").to_numpy() // _ROWS_TOGETHER
         columns = {"group": pa.array([*rows.tolist(), *group], pa.int64())}
         for name in texts.column_names:
@@ -414,8 +425,8 @@ def score_texts(documents: DataFrame, model: Model, vocabulary: DataFrame, pairs
         order = np.argsort(number)
         more = np.zeros((3, len(number)))
         for blob in rows.column("sums").drop_null().to_pylist():
-            part = np.frombuffer(blob).reshape(4, -1)
-            more[:, order[np.searchsorted(number, np.ascontiguousarray(part[0]).view(np.int64), sorter=order)]] += part[1:]
+            row, *part = _columns(blob, 4)
+            more[:, order[np.searchsorted(number, row.view(np.int64), sorter=order)]] += np.stack(part).view(np.float64)
         whole = {"n_tokens": texts.column("n_tokens").to_numpy()} | {k: texts.column(k).to_numpy() + m for k, m in zip(names, more)}
         return pa.table({"doc_id": texts.column("doc_id")} | {k: v.round().astype(np.int64) if k.startswith("n_") else v for k, v in whole.items()})
 
