@@ -73,9 +73,10 @@ def plain_katz(texts):
     return rows, chance
 
 
-@pytest.mark.parametrize("share", [1 / 2_000, 1 / 60, 1.0])
-def test_every_bigram_keeps_its_own_count(spark, scratch, monkeypatch, share):
+@pytest.mark.parametrize("share, known", [(1 / 2_000, 1e-6), (1 / 60, 1e-6), (1.0, 1e-6), (1 / 60, 1 / 200), (1.0, 1.0)])
+def test_every_bigram_keeps_its_own_count(spark, scratch, monkeypatch, share, known):
     monkeypatch.setattr(lm, "COMMON_SHARE", share)
+    monkeypatch.setattr(lm, "KNOWN_SHARE", known)
     monkeypatch.setattr(lm, "_HELD_TOKENS", 500)
     texts = invented(2, 300) + ["seldom pair"] * 9 + [None, "never-seen-before W1é"]
     held = [zlib.crc32(str(i).encode()) % 5 == 1 for i in range(len(texts))]
@@ -112,3 +113,12 @@ def test_no_rows_and_only_held_out_rows(spark, scratch):
 def test_asking_for_the_scores_of_a_batch_takes_little_memory(spark):
     model = lm.Model(np.zeros(0, np.uint64), np.array([0, 5]), np.ones(6), 1.0, 1e-7, 10**8, 10**6, np.ones(6), np.ones(2), np.ones(2))
     assert peak_mb(lm._text_scores(Scanned(spark.createDataFrame([], DOCUMENT_SCHEMA).schema), model, 12)) < 130
+
+
+def test_requests_and_bigrams_take_few_bytes(spark):
+    words = np.array([f"w{i:04}" for i in range(3_000)])[np.random.default_rng(7).integers(0, 3_000, (1_000, 300))]
+    texts = documents(spark, [" ".join(row) for row in words]).coalesce(1)  # made-up words in no order
+    model, _, pairs = lm.train(texts, 12)
+    size = lambda frame: sum(len(r.blob) for r in frame.select("blob").where("blob IS NOT NULL").collect())
+    assert size(lm._text_scores(texts, model, 12)) < 4 * words.size
+    assert size(pairs) < 2 * words.size

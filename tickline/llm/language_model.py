@@ -5,10 +5,11 @@ discounted by Good-Turing estimates; what that frees goes to words not seen afte
 proportion to their own frequency, so that every history's chances add up to one.
 
 Words and bigrams are two partitioned tables that grow with the corpus, and texts ask them for their
-sums in packed requests. A token's log chance is split for that: its word's own chance and the backoff
-weight of its history, which the vocabulary answers, and for a counted bigram what it differs from these.
-The few words that make up a large share of all tokens are known to every task, so that no
-part of a table has to answer for a large share of the corpus. Words without a count share the chance of one unknown word.
+sums in packed requests. A token's log chance is split for that: its word's own chance, which the vocabulary
+answers, and what the bigram adds to it: the backoff weight of its history or, for a counted one, the difference.
+The counts of frequent words are known to every task. These words travel as short numbers and don't ask the vocabulary.
+Of the few that make up a large share of all tokens, the bigrams are spread, so that no part of a table has to answer
+for a large share of the corpus. Words without a count share the chance of one unknown word.
 """
 
 from __future__ import annotations
@@ -24,11 +25,13 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickline.llm.arrays import SMALL_SLICE, mixed, slices, split_words, sums
+from tickline.llm.arrays import SMALL_SLICE, Words, mixed, slices, split_words, sums
 from tickline.sources.tables import fresh_location, read_table
 
-#: Every task knows the words and bigrams from this share of all tokens on, at most 2,000 of each.
+#: Common are the words and bigrams from this share of all tokens on, at most 2,000 of each. Every task knows their chances.
 COMMON_SHARE = 1 / 2_000
+#: Every task knows the counts of words from this share of all tokens on, at most a million.
+KNOWN_SHARE = 1 / 1_000_000
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
 #: Text bytes per part of the vocabulary, and tokens counted together before they are sent.
@@ -37,15 +40,21 @@ _HELD_TOKENS = 2_000_000
 #: Neighbouring texts whose partial scores travel and are summed together.
 _ROWS_TOGETHER = 4_096
 
-#: Common words are numbered below _CODES; any other word goes by its hash. EDGE ends a text as a word, and starts it as a history.
-EDGE, _FIRST, _CODES = 1, 2, np.uint64(4_096)
-#: Leading bits of a key that choose its part, and a mask of the others.
+#: Known words are numbered below _CODES by falling count; any other word goes by its hash, which is at least _HASHED.
+#: EDGE ends a text as a word, and starts it as a history.
+EDGE, _FIRST, _CODE_BITS = 1, 2, np.uint64(20)
+_CODES, _HASHED = np.uint64(1 << 20), np.uint64(1 << 40)
+#: Leading bits of a key that choose its part.
 _PART_BITS = 20
-_LOW = np.uint64(2 ** (64 - _PART_BITS) - 1)
+#: Partial scores travel as whole multiples of 1 / _STEPS, which take fewer bytes than floating-point numbers.
+_STEPS = 2.0**30
 
 
 class Model(NamedTuple):
-    """Common words by hash (sorted), counts by code, and what the chances of words and of bigrams depend on."""
+    """Known words by hash (sorted), counts by code, and what the chances of words and of bigrams depend on.
+
+    ``codes`` numbers the known words; the codes below ``common`` are those of common ones.
+    """
 
     words: np.ndarray
     counts: np.ndarray
@@ -59,6 +68,8 @@ class Model(NamedTuple):
     weights: np.ndarray = np.zeros(0)
     pairs: np.ndarray = np.zeros(0, np.uint64)
     gains: np.ndarray = np.zeros(0)
+    codes: np.ndarray = np.zeros(0, np.uint64)
+    common: int = _FIRST
 
 
 def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
@@ -93,36 +104,96 @@ def backed_off(total: np.ndarray, kept: np.ndarray, own: np.ndarray, unseen: flo
 
 
 def _blob(*columns: np.ndarray) -> bytes:
-    """Columns of one length, of which the first is sorted."""
-    first = np.diff(columns[0].view(np.int64), prepend=np.int64(0))
-    return zstandard.compress(b"".join(c.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes() for c in (first, *columns[1:])), 3)
+    """Columns of one length, of which the first is sorted. Of each value, only the bytes in which its column differs from its least are kept."""
+    head, body = [len(columns[0])], []
+    for i, column in enumerate(columns):
+        column = column.view(np.int64)
+        if i == 0:
+            column = np.diff(column, prepend=np.int64(0))
+        least = column.min(initial=np.iinfo(np.int64).max)
+        column = (column - least).view(np.uint64)
+        width = (int(column.max(initial=0)).bit_length() + 7) // 8
+        head += [least, width]
+        body += [(column >> np.uint64(8 * byte)).astype(np.uint8).tobytes() for byte in range(width)]
+    pieces = [np.array(head, np.int64).tobytes(), *body]
+    packer = zstandard.ZstdCompressor(level=1).compressobj(size=sum(map(len, pieces)))
+    # a block for each, since bytes of different places have different frequencies
+    return b"".join([x for piece in pieces for x in (packer.compress(piece), packer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))] + [packer.flush()])
 
 
 def _columns(blob: bytes, n: int) -> list[np.ndarray]:
-    raw = np.frombuffer(zstandard.decompress(blob), np.uint8).reshape(n, 8, -1)
-    out = [np.ascontiguousarray(c.T).view(np.int64)[:, 0] for c in raw]
+    raw = np.frombuffer(zstandard.decompress(blob), np.uint8)
+    size, *head = raw[: 8 + 16 * n].view(np.int64).tolist()
+    out, at = [], 8 + 16 * n
+    for least, width in zip(head[::2], head[1::2]):
+        column = np.zeros((size, 8), np.uint8)
+        for byte in range(width):
+            column[:, byte] = raw[at : at + size]
+            at += size
+        out.append(column.view(np.int64)[:, 0] + least)
     return [np.cumsum(out[0]).view(np.uint64), *out[1:]]
 
 
 def _part(keys: np.ndarray, parts: int) -> np.ndarray:
-    return ((keys >> np.uint64(64 - _PART_BITS)) * np.uint64(parts) >> np.uint64(_PART_BITS)).astype(np.int64)
+    return ((keys >> np.uint64(64 - _PART_BITS)) * np.uint64(parts) >> np.uint64(_PART_BITS)).astype(np.int32)
 
 
 def _packed(part: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    """Each part's rows, of which both ``part`` and the first column within it are sorted."""
+    """Each part's rows, ordered as by ``_order``."""
     first = np.flatnonzero(np.diff(part, prepend=-1))
     for p, a, b in zip(part[first].tolist(), first, [*first[1:], len(part)]):
         yield p, _blob(*(c[a:b] for c in columns))
 
 
+def _order(part: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Order of rows by part and first column. Hashes come after all others; their own order is that of their parts."""
+    short, long = np.flatnonzero(first < _HASHED), np.flatnonzero(first >= _HASHED)
+    key = part[short].astype(np.uint64) << np.uint64(40) | first[short]
+    return np.concatenate([short[np.argsort(key, kind="stable")], long[np.argsort(first[long], kind="stable")]])
+
+
+def _tallied(part: np.ndarray, columns: list[np.ndarray]) -> Iterator[tuple[int, bytes]]:
+    """Each part's rows packed, with equal neighbours as one row and how many they are as last column.
+
+    The list is emptied, so that unsorted columns don't stay in memory.
+    """
+    order = _order(part, columns[0])
+    part, own = part[order], []
+    while columns:
+        own.append(columns.pop(0)[order])
+    del order
+    new = np.ones(len(part), bool)
+    new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in own])
+    first = np.flatnonzero(new)
+    own.append(np.diff(first, append=len(part)))
+    return _packed(part[first], *(c if len(c) == len(first) else c[first] for c in own))
+
+
+def _joined(history: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bigrams as two columns, of which two known words take only the first."""
+    both = (history < _CODES) & (word < _CODES)
+    return np.where(both, history << _CODE_BITS | word, history), np.where(both, np.uint64(0), word)
+
+
 def _pair_keys(history: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """One key per bigram. Those of a history share its part, but those of a common one are spread over all parts."""
-    return _whole_keys(history, mixed(history * np.uint64(0x9E3779B97F4A7C15) + word))
+    """One key per bigram: its codes if both words are known, else a hash."""
+    first, second = _joined(history, word)
+    return np.where(second == 0, first, mixed(history * np.uint64(0x9E3779B97F4A7C15) + word) | _HASHED)
+
+
+def _place(history: np.ndarray, word: np.ndarray, model: Model, parts: int) -> np.ndarray:
+    """Part of each bigram. Those of a history share one, but those of a common history are spread over all parts."""
+    short = mixed(mixed(np.where(history < model.common, _pair_keys(history, word), history)))
+    return _part(np.where(history < _HASHED, short, history), parts)
+
+
+def _split(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    second = second.view(np.uint64)
+    return np.where(second == 0, first >> _CODE_BITS, first), np.where(second == 0, first & (_CODES - np.uint64(1)), second)
 
 
-def _whole_keys(history: np.ndarray, key: np.ndarray) -> np.ndarray:
-    """Keys whose leading bits are those of their history, unless that is a common one."""
-    return np.where(history < _CODES, key, (history & ~_LOW) | (key & _LOW))
+def _hashes(words: Words) -> np.ndarray:
+    return words.hashes() | _HASHED
 
 
 def _is_held_out():
@@ -141,7 +212,7 @@ def count_words(documents: DataFrame, parts: int) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array([p for p, _ in found], pa.int64()), pa.array([b for _, b in found], pa.binary())], ["part", "blob"])
 
         for rows in slices(batches, limit=SMALL_SLICE):
-            held.append(split_words(rows.column("text")).hashes())
+            held.append(_hashes(split_words(rows.column("text"))))
             size += len(held[-1])
             if size > _HELD_TOKENS:
                 yield emitted()
@@ -160,23 +231,25 @@ def count_words(documents: DataFrame, parts: int) -> DataFrame:
     )
 
 
-def _codes(text: pa.Array, words: np.ndarray) -> tuple[np.ndarray, ...]:
+def _codes(text: pa.Array, model: Model) -> tuple[np.ndarray, ...]:
     """Codes of each token's history and of the token, texts ending with EDGE; and where each text starts."""
     found = split_words(text)
-    code, ends = found.hashes(), found.first()[1:]
-    if len(words):
-        at = np.minimum(np.searchsorted(words, code), len(words) - 1)
-        code = np.where(words[at] == code, (at + _FIRST).astype(np.uint64), code)
+    code, ends = _hashes(found), found.first()[1:]
+    if len(model.words):
+        at = np.minimum(np.searchsorted(model.words, code), len(model.words) - 1)
+        code = np.where(model.words[at] == code, model.codes[at], code)
     code = np.insert(code, ends, np.uint64(EDGE))
     return np.append(np.uint64(EDGE), code[:-1]), code, found.first() + np.arange(len(ends) + 1)
 
 
-def _known_counts(keys: np.ndarray, counts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Counts of words by hash; 0 for those that are not among the sorted ``keys``."""
-    if not len(keys):
-        return np.zeros(len(words), np.int64)
-    at = np.minimum(np.searchsorted(keys, words), len(keys) - 1)
-    return np.where(keys[at] == words, counts[at], 0)
+def _counts(keys: np.ndarray, counts: np.ndarray, words: np.ndarray, model: Model) -> np.ndarray:
+    """Counts of words: the model's for known ones, others by hash; 0 for those that are not among the sorted ``keys``."""
+    known = words < _CODES
+    out = model.counts[np.where(known, words, 0).astype(np.int64)]
+    if len(keys):
+        at = np.minimum(np.searchsorted(keys, words), len(keys) - 1)
+        out = np.where(~known & (keys[at] == words), counts[at], out)
+    return out
 
 
 def count_pairs(documents: DataFrame, vocabulary: DataFrame, model: Model, parts: int) -> DataFrame:
@@ -192,18 +265,16 @@ def count_pairs(documents: DataFrame, vocabulary: DataFrame, model: Model, parts
 
         def emitted() -> pa.RecordBatch:
             history, word = (np.concatenate(x) for x in zip(*held))
-            _, first, n = np.unique(_pair_keys(history, word), return_index=True, return_counts=True)
-            history, word = history[first], word[first]
-            # a rare word's part knows its count; a common word's bigrams are dealt out by their history
-            by_word = word >= _CODES
-            key, other = np.where(by_word, word, history), np.where(by_word, history, word)
-            part = np.where(key < _CODES, _part(mixed(key), parts), _part(key, parts))
-            order = np.lexsort((key, part))
-            found = list(_packed(part[order], key[order], other[order], np.where(by_word, n, -n)[order]))
-            return pa.RecordBatch.from_arrays([pa.array([p for p, _ in found], pa.int64()), pa.array([b for _, b in found], pa.binary())], ["part", "blob"])
+            held.clear()
+            # a rare word's part knows its count; a known word's bigrams are dealt out by their history
+            rare = word >= _CODES
+            found = [(p, True, b) for p, b in _tallied(_part(word[rare], parts), [word[rare], history[rare]])]
+            history, word = history[~rare], word[~rare]
+            found += [(p, False, b) for p, b in _tallied(_place(history, word, model, parts), [*_joined(history, word)])]
+            return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*found), (pa.int64(), pa.bool_(), pa.binary()))], ["part", "by_word", "blob"])
 
         for rows in slices(batches, limit=SMALL_SLICE):
-            held.append(_codes(rows.column("text"), model.words)[:2])
+            held.append(_codes(rows.column("text"), model)[:2])
             size += len(held[-1][0])
             if size > _HELD_TOKENS:
                 yield emitted()
@@ -219,33 +290,33 @@ def count_pairs(documents: DataFrame, vocabulary: DataFrame, model: Model, parts
                 out[name].append(value)
 
         if len(counted):
-            key, other, n = (np.concatenate(x) for x in zip(*(_columns(b, 3) for b in counted.column("blob").to_pylist())))
-            other = other.view(np.uint64)
-            history, word = np.where(n > 0, other, key), np.where(n > 0, key, other)
-            pair, first, inverse = np.unique(_pair_keys(history, word), return_index=True, return_inverse=True)
-            n = np.bincount(inverse, np.abs(n)).astype(np.int64)
+            found = []
+            for row in counted.select(["by_word", "blob"]).to_pylist():
+                key, other, n = _columns(row["blob"], 3)
+                found.append((other.view(np.uint64), key, n) if row["by_word"] else (*_split(key, other), n))
+            history, word, n = (np.concatenate(x) for x in zip(*found))
+            _, first, inverse = np.unique(_pair_keys(history, word), return_index=True, return_inverse=True)
+            n = np.bincount(inverse, n).astype(np.int64)
             history, word = history[first], word[first]
             keys, counts = _columns(known.column("blob")[0].as_py(), 2) if len(known) else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
-            common = word < _CODES
-            times = np.where(common, model.counts[np.where(common, word, 0).astype(np.int64)], _known_counts(keys, counts, word))
+            times = _counts(keys, counts, word, model)
             low, own = np.minimum(n, DISCOUNTED + 2), word_chance(times, model)
-            code, wide = np.where(history < _CODES, history, 0).astype(np.int64), DISCOUNTED + 3
-            seen = np.bincount(code * wide + low, minlength=len(model.counts) * wide).reshape(-1, wide).astype(float)
+            code, wide = np.where(history < model.common, history, 0).astype(np.int64), DISCOUNTED + 3
+            seen = np.bincount(code * wide + low, minlength=model.common * wide).reshape(-1, wide).astype(float)
             seen[0] = seen.sum(0)
-            seen[:, -1] = np.bincount(code, own, len(model.counts))
+            seen[:, -1] = np.bincount(code, own, model.common)
             for h in np.flatnonzero(seen.any(1)):
                 add(history=int(h), seen=seen[h].tolist())
-            for i in np.flatnonzero(common & (history < _CODES) & (n >= max(2, model.tokens * COMMON_SHARE))):
+            for i in np.flatnonzero((word < model.common) & (history < model.common) & (n >= max(2, model.tokens * COMMON_SHARE))):
                 add(history=int(history[i]), word=int(word[i]), seen=[float(n[i])])
-            part = _part(pair, parts)
-            order = np.lexsort((pair, history, part))
-            short = np.where(history < _CODES, pair, pair & _LOW)  # the history has the other bits
-            for p, blob in _packed(part[order], history[order], short[order], n[order], times[order]):
+            part, (key, other) = _place(history, word, model, parts), _joined(history, word)
+            order, times = _order(part, key), np.where(word < _CODES, 0, times)
+            for p, blob in _packed(part[order], key[order], other[order], n[order], times[order]):
                 add(part=p, blob=blob)
         kinds = (pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.list_(pa.float64()))
         return pa.table({name: pa.array(values, kind) for (name, values), kind in zip(out.items(), kinds)})
 
-    counted = documents.select("text").mapInArrow(scan, "part long, blob binary")
+    counted = documents.select("text").mapInArrow(scan, "part long, by_word boolean, blob binary")
     return counted.groupBy("part").cogroup(vocabulary.select("part", "blob").groupBy("part")).applyInArrow(
         merge, "part long, blob binary, history long, word long, seen array<double>"
     )
@@ -254,7 +325,7 @@ def count_pairs(documents: DataFrame, vocabulary: DataFrame, model: Model, parts
 def train(documents: DataFrame, parts: int) -> tuple[Model, DataFrame, DataFrame]:
     """Learn from all documents given; returns the model and the tables of words and of bigrams.
 
-    Both tables are written to the shared folder. Only totals and the common words and bigrams come to the driver.
+    Both tables are written to the shared folder. Only totals, the known words and the common bigrams come to the driver.
     """
     spark, folder = documents.sparkSession, fresh_location(documents.sparkSession, "language-model")
     count_words(documents, parts).write.parquet(f"{folder}/words")
@@ -265,34 +336,35 @@ def train(documents: DataFrame, parts: int) -> tuple[Model, DataFrame, DataFrame
     if texts and texts <= DISCOUNTED + 1:
         low[texts] += 1
 
-    def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for blob in batch.column("blob").to_pylist():
                 keys, counts = _columns(blob, 2)
-                top = counts >= max(2, tokens * COMMON_SHARE)
+                top = counts >= max(2, tokens * KNOWN_SHARE)
                 yield pa.RecordBatch.from_arrays([pa.array(keys[top].view(np.int64)), pa.array(counts[top])], ["word", "n"])
 
-    top = sorted((r.word % 2**64, r.n) for r in vocabulary.select("blob").mapInArrow(common, "word long, n long").collect())
-    words, counts = np.array([w for w, _ in top], np.uint64), np.array([0, texts, *(n for _, n in top)], np.int64)
+    top = sorted(((r.n, r.word % 2**64) for r in vocabulary.select("blob").mapInArrow(frequent, "word long, n long").collect()), reverse=True)
+    words, counts = np.array([w for _, w in top], np.uint64), np.array([0, texts, *(n for n, _ in top)], np.int64)
+    order, common = np.argsort(words), _FIRST + sum(n >= max(2, tokens * COMMON_SHARE) for n, _ in top)
     factors = discounts(low)
     known = sum(low[c] * c * (1 - factors[c]) for c in range(1, DISCOUNTED + 1))
     unseen = max(known / max(tokens, 1), 0.5 / (tokens + 1))
     scale = (1 - unseen) / (1 - known / tokens) if tokens and known < tokens else 1.0
-    model = Model(words, counts, factors, scale, unseen, int(tokens), int(types))
+    model = Model(words[order], counts, factors, scale, unseen, int(tokens), int(types), codes=(order + _FIRST).astype(np.uint64), common=int(common))
 
     count_pairs(documents, vocabulary, model, parts).write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
-    seen = np.zeros((len(counts), DISCOUNTED + 3))
+    seen = np.zeros((common, DISCOUNTED + 3))
     for r in pairs.where("history IS NOT NULL AND word IS NULL").groupBy("history").agg(F.array(*[F.sum(F.col("seen")[i]) for i in range(DISCOUNTED + 3)]).alias("seen")).collect():
         seen[r.history] = r.seen
     off = discounts(seen[0, :-1])
-    kept = counts - seen[:, 1 : DISCOUNTED + 1] @ (np.arange(1, DISCOUNTED + 1) * (1 - off[1:]))
+    kept = counts[:common] - seen[:, 1 : DISCOUNTED + 1] @ (np.arange(1, DISCOUNTED + 1) * (1 - off[1:]))
     kept[0] = seen[0] = 0
-    factor, weight = backed_off(counts, kept, seen[:, -1], unseen)
+    factor, weight = backed_off(counts[:common], kept, seen[:, -1], unseen)
     model = model._replace(pair_discounts=off, factors=factor, weights=weight)
     found = np.array([(r.history, r.word, r.seen[0]) for r in pairs.where("word IS NOT NULL").select("history", "word", "seen").collect()], np.int64).reshape(-1, 3)
     keys = _pair_keys(found[:, 0].astype(np.uint64), found[:, 1].astype(np.uint64))
-    gains, order = pair_gain(found[:, 2], factor[found[:, 0]], weight[found[:, 0]], counts[found[:, 1]], model), np.argsort(keys)
+    gains, order = pair_gain(found[:, 2], factor[found[:, 0]], counts[found[:, 1]], model), np.argsort(keys)
     return model._replace(pairs=keys[order], gains=gains[order]), vocabulary, pairs.where("part IS NOT NULL").select("part", "blob")
 
 
@@ -306,35 +378,71 @@ def base_score(counts: np.ndarray, model: Model) -> np.ndarray:
     return np.log10((counts + 0.5) / (model.tokens + 0.5 * (model.types + 1)))
 
 
-def pair_gain(n: np.ndarray, factor: np.ndarray, weight: np.ndarray, times: np.ndarray, model: Model) -> np.ndarray:
-    """log10 of a counted bigram's chance over what backing off would give; ``times`` counts its word alone."""
-    return np.log10(factor * discounted(n, model.pair_discounts)) - np.log10(weight * word_chance(times, model))
+def pair_gain(n: np.ndarray, factor: np.ndarray, times: np.ndarray, model: Model) -> np.ndarray:
+    """log10 of a counted bigram's chance over its word's own; ``times`` counts the word alone."""
+    return np.log10(factor * discounted(n, model.pair_discounts)) - np.log10(word_chance(times, model))
 
 
-def part_tables(words: bytes | None, pairs: list[bytes], model: Model) -> tuple[np.ndarray, ...]:
-    """One part's words with their counts and weights as histories, and its bigram keys with their gains, both sorted."""
-    keys, counts = _columns(words, 2) if words else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
-    if not pairs:
-        return keys, counts, np.ones(len(keys)), np.zeros(0, np.uint64), np.zeros(0)
-    history, short, n, times = (np.concatenate(x) for x in zip(*(_columns(b, 4) for b in pairs)))
-    common = history < _CODES
-    at = np.where(common, history, np.searchsorted(keys, history).astype(np.uint64) + np.uint64(len(model.counts))).astype(np.int64)
-    size = len(model.counts) + len(keys)
-    kept, own = (np.bincount(at, x, size)[len(model.counts) :] for x in (discounted(n, model.pair_discounts), word_chance(times, model)))
-    factor, weight = backed_off(counts, kept, own, model.unseen)
-    gain = pair_gain(n, np.append(model.factors, factor)[at], np.append(model.weights, weight)[at], times, model)
-    pair = _whole_keys(history, short.view(np.uint64))
-    order = np.argsort(pair)
-    return keys, counts, weight, pair[order], gain[order]
+class Part(NamedTuple):
+    """One part of the tables: words and their counts, histories and log10 of their weights, and bigrams by key and their gains. All are sorted."""
+
+    words: np.ndarray
+    counts: np.ndarray
+    histories: np.ndarray
+    weights: np.ndarray
+    pairs: np.ndarray
+    gains: np.ndarray
+
+    @classmethod
+    def read(cls, words: bytes | None, pairs: list[bytes], model: Model) -> Part:
+        keys, counts = _columns(words, 2) if words else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+        if not pairs:
+            return cls(keys, counts, np.zeros(0, np.uint64), np.zeros(0), np.zeros(0, np.uint64), np.zeros(0))
+        first, second, n, times = (np.concatenate(x) for x in zip(*(_columns(b, 4) for b in pairs)))
+        history, word = _split(first, second)
+        known = word < _CODES
+        times = np.where(known, model.counts[np.where(known, word, 0).astype(np.int64)], times)
+        names, at = np.unique(history, return_inverse=True)
+        kept, own = (np.bincount(at, x, len(names)) for x in (discounted(n, model.pair_discounts), word_chance(times, model)))
+        factor, weight = backed_off(_counts(keys, counts, names, model), kept, own, model.unseen)
+        common = names[names < model.common].astype(np.int64)  # these have bigrams in other parts too
+        factor[: len(common)], weight[: len(common)] = model.factors[common], model.weights[common]
+        pair, gain = _pair_keys(history, word), pair_gain(n, factor[at], times, model)
+        order = np.argsort(pair, kind="stable")  # long stretches are in order
+        return cls(keys, counts, names, np.log10(weight), pair[order], gain[order])
+
+    def word_values(self, words: np.ndarray, model: Model) -> tuple[np.ndarray, ...]:
+        """Whether each word is counted, its base score and its own log10 chance."""
+        n = _counts(self.words, self.counts, words, model)
+        return n > 0, base_score(n, model), np.log10(word_chance(n, model))
+
+    def pair_values(self, history: np.ndarray, word: np.ndarray, model: Model) -> np.ndarray:
+        """What each bigram adds to its word's own log10 chance: its gain or, if it isn't counted, its history's weight."""
+        key = _pair_keys(history, word)
+        out, found = _looked_up(self.pairs, self.gains, key)
+        missed = np.flatnonzero(~found)
+        history = history[missed]
+        common = history < model.common
+        out[missed] = np.where(common, np.log10(model.weights)[np.where(common, history, EDGE).astype(np.int64)], _looked_up(self.histories, self.weights, history)[0])
+        return out
+
+
+def _looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Values of the wanted keys, 0 for those that are not among the sorted ``keys``; and which are."""
+    if not len(keys):
+        return np.zeros(len(wanted)), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    found = keys[at] == wanted
+    return np.where(found, values[at], 0.0), found
 
 
 def _text_scores(documents: DataFrame, model: Model, parts: int) -> DataFrame:
-    """Rows of two kinds: what each text scores by common words and bigrams, and packed requests for the others by part."""
+    """Rows of two kinds: what each text scores by known words and common bigrams, and packed requests for the rest by part."""
     key = documents.schema["doc_id"].dataType.simpleString()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = ([], []), 0
-        base, own, weight = base_score(model.counts, model), np.log10(word_chance(model.counts, model)), np.log10(model.weights)
+        held, size = [], 0
+        base, own = base_score(model.counts, model), np.log10(word_chance(model.counts, model))
 
         def record(doc: pa.Array, row: pa.Array, numbers=((), (), (), ()), part=(), pairs=None, blob=()) -> pa.RecordBatch:
             n, m = len(doc), len(blob)
@@ -343,46 +451,45 @@ def _text_scores(documents: DataFrame, model: Model, parts: int) -> DataFrame:
             return pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "n_tokens", "n_known", "base_score", "score", "part", "pairs", "blob"])
 
         def requests(none: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            history, word, row = (np.concatenate(x) for x in zip(*held))
+            held.clear()
+            rare = word >= _CODES
+            asked = [(_part(word[rare], parts), [word[rare], row[rare]]), (_place(history, word, model, parts), [*_joined(history, word), row])]
+            del history, word, row, rare
             for pairs in (False, True):
-                keys, rows = (np.concatenate(x) for x in zip(*held[pairs]))
-                held[pairs].clear()
-                order = np.argsort(keys, kind="stable")  # rows are held in order
-                keys, rows = keys[order], rows[order]
-                first = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (rows[1:] != rows[:-1]))[: len(keys)])
-                times = np.diff(first, append=len(keys))
-                keys, rows = keys[first], rows[first]
-                del order, first
-                found = list(_packed(_part(keys, parts), keys, rows, times))
+                found = list(_tallied(*asked.pop(0)))
                 yield record(none.column("doc_id"), none.column("row"), part=[p for p, _ in found], pairs=pairs, blob=[b for _, b in found])
 
         for rows in slices(batches, limit=SMALL_SLICE):
-            history, word, offsets = _codes(rows.column("text"), model.words)
+            history, word, offsets = _codes(rows.column("text"), model)
             number = rows.column("row").to_numpy()
             token_row = np.repeat(number, np.diff(offsets))
-            pair, gain = _pair_keys(history, word), np.zeros(len(word))
-            asked = np.ones(len(word), bool)
-            if len(model.pairs):
-                at = np.minimum(np.searchsorted(model.pairs, pair), len(model.pairs) - 1)
-                asked = model.pairs[at] != pair
-                gain = np.where(asked, 0.0, model.gains[at])
+            gain, asked = np.zeros(len(word)), np.ones(len(word), bool)
+            common = np.flatnonzero((history < model.common) & (word < model.common))
+            gain[common], found = _looked_up(model.pairs, model.gains, _pair_keys(history[common], word[common]))
+            asked[common] = ~found
             rare = word >= _CODES
-            code, before = np.where(rare, 0, word).astype(np.int64), np.where(history < _CODES, history, 0).astype(np.int64)
-            held[False].append((word[rare], token_row[rare]))
-            held[True].append((pair[asked], token_row[asked]))
+            code = np.where(rare, 0, word).astype(np.int64)
+            held.append((history[asked], word[asked], token_row[asked]))
             size += len(word)
-            score = np.where(rare, 0.0, own[code]) + np.where(before > 0, weight[before], 0.0) + gain
+            score = np.where(rare, 0.0, own[code]) + gain
             numbers = (np.diff(offsets), sums(~rare & (model.counts[code] > 0), offsets), sums(np.where(rare, 0.0, base[code]), offsets), sums(score, offsets))
             yield record(rows.column("doc_id"), rows.column("row"), numbers, part=number % parts)
             if size > _HELD_TOKENS:
                 yield from requests(rows.slice(0, 0))
                 size = 0
-        if held[True]:
+        if held:
             yield from requests(rows.slice(0, 0))
 
     schema = f"doc_id {key}, row long, n_tokens double, n_known double, base_score double, score double, part long, pairs boolean, blob binary"
     return documents.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).mapInArrow(scan, schema)
 
 
+def _sums_by_row(row: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    rows, at = np.unique(row, return_inverse=True)
+    return rows, *(np.bincount(at, v, len(rows)) for v in values)
+
+
 def score_texts(documents: DataFrame, model: Model, vocabulary: DataFrame, pairs: DataFrame, parts: int) -> DataFrame:
     """doc_id, n_tokens, n_known, base_score and score of every text.
 
@@ -393,25 +500,26 @@ def score_texts(documents: DataFrame, model: Model, vocabulary: DataFrame, pairs
 
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
         texts = asked.filter(pc.is_null(asked.column("blob"))).drop_columns(["part", "pairs", "blob"])
-        group, packed = [], []
+        group, packed, found = [], [], []
         wanted = asked.filter(pc.is_valid(asked.column("blob"))).select(["pairs", "blob"]).to_pylist()
         if wanted:
             tables = known.select(["pairs", "blob"]).to_pylist()
-            keys, counts, weight, pair, gain = part_tables(next((t["blob"] for t in tables if not t["pairs"]), None), [t["blob"] for t in tables if t["pairs"]], model)
-            # one entry more, for what is not in the table
-            n, weight, gain = np.append(counts, 0), np.append(np.log10(weight), 0.0), np.append(gain, 0.0)
-            values = {False: np.stack([n > 0, base_score(n, model), np.log10(word_chance(n, model)) + weight]), True: np.stack([np.zeros(len(gain)), np.zeros(len(gain)), gain])}
+            part = Part.read(next((t["blob"] for t in tables if not t["pairs"]), None), [t["blob"] for t in tables if t["pairs"]], model)
         for request in wanted:
-            have = pair if request["pairs"] else keys
-            key, row, times = _columns(request["blob"], 3)
-            at = np.searchsorted(have, key)
-            at = np.where(np.append(have, np.uint64(0))[at] == key, at, len(have))
-            found, inverse = np.unique(row, return_inverse=True)
-            total = [found, *(np.bincount(inverse, v[at] * times, len(found)).view(np.int64) for v in values[request["pairs"]])]
-            cuts = [0, *(np.flatnonzero(np.diff(found // _ROWS_TOGETHER)) + 1).tolist(), len(found)]
+            if request["pairs"]:
+                first, second, row, times = _columns(request["blob"], 4)
+                values = (np.zeros(len(row)), np.zeros(len(row)), part.pair_values(*_split(first, second), model))
+            else:
+                word, row, times = _columns(request["blob"], 3)
+                values = part.word_values(word, model)
+            found.append(_sums_by_row(row, *(v * times for v in values)))
+        if wanted:
+            row, n_known, *scores = _sums_by_row(*(np.concatenate(x) for x in zip(*found)))
+            whole = [row, *(np.rint(v).astype(np.int64) for v in (n_known, *(s * _STEPS for s in scores)))]
+            cuts = [0, *(np.flatnonzero(np.diff(row // _ROWS_TOGETHER)) + 1).tolist(), len(row)]
             for a, b in zip(cuts, cuts[1:]):
-                group.append(int(found[a]) // _ROWS_TOGETHER)
-                packed.append(_blob(*(column[a:b] for column in total)))
+                group.append(int(row[a]) // _ROWS_TOGETHER)
+                packed.append(_blob(*(column[a:b] for column in whole)))
         rows = texts.column("row").to_numpy() // _ROWS_TOGETHER
         columns = {"group": pa.array([*rows.tolist(), *group], pa.int64())}
         for name in texts.column_names:
@@ -426,7 +534,7 @@ def score_texts(documents: DataFrame, model: Model, vocabulary: DataFrame, pairs
         more = np.zeros((3, len(number)))
         for blob in rows.column("sums").drop_null().to_pylist():
             row, *part = _columns(blob, 4)
-            more[:, order[np.searchsorted(number, row.view(np.int64), sorter=order)]] += np.stack(part).view(np.float64)
+            more[:, order[np.searchsorted(number, row.view(np.int64), sorter=order)]] += np.stack(part) / [[1], [_STEPS], [_STEPS]]
         whole = {"n_tokens": texts.column("n_tokens").to_numpy()} | {k: texts.column(k).to_numpy() + m for k, m in zip(names, more)}
         return pa.table({"doc_id": texts.column("doc_id")} | {k: v.round().astype(np.int64) if k.startswith("n_") else v for k, v in whole.items()})
 
