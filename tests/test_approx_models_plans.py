@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -116,6 +117,13 @@ def test_trade_dedup_is_hash_based_and_combines_map_side(spark, sf001):
     assert "partial_min_by" in plan and "partial_max_by" in plan
 
 
+def test_the_rollup_check_shuffles_trades_once_and_holds_no_table_of_them(spark, sf001):
+    plan = _plan(bars.daily_rollup_from_hourly(spark, sf001))
+    # the shuffle of trades stands under both sides of the join and runs once; any others move finished daily bars
+    assert plan.count("Exchange") <= 4 and len(re.findall(r"Exchange hashpartitioning\(ticker#\d+, day#\d+", plan)) == 2
+    assert "HashAggregate" not in plan
+
+
 def test_screen_plan_stays_in_the_jvm(spark, sf001):
     plan = _plan(screens.steady_growth_screen(spark, sf001))
     assert "Python" not in plan and "ArrowEval" not in plan and "SortAggregate" not in plan

daily_rollup_from_hourly: shuffle trades once, by ticker and day

Symptom: the query wrote 5.5 MB of shuffle data for each MB of trades, since trades were dealt out by id to drop copies and then again as partial hourly and daily bars.
Evidence: on 0.10 GB (5.5 million trades), 553 MB of shuffle were written and 736 MB read; of the written ones, 183 MB were trades and 346 MB partial bars. The largest task held 134 MB.
Fix: trades are dealt out by ticker and day, so copies, hourly bars and daily bars are worked out where the trades are, in one sorted pass for each side of the comparison. Only finished daily bars are shuffled again. A ticker with many trades is spread over its days; one day of one ticker is in one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1034 -> 626 s, shuffle 6.77 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 604 -> 268 MB; at 6 GB of input CPU 4814 -> 2706 s, shuffle 46.69 -> 11.58 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 4.47 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 638 -> 268 MB; with hot keys, at 1 GB of input CPU 958 -> 652 s, shuffle 6.15 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 638 -> 268 MB.

@@ -33,7 +33,16 @@ def dedupe_trades(trades: DataFrame) -> DataFrame:
     return trades.groupBy(*keys).agg(F.min("received_at").alias("received_at")).select(*trades.columns)
 
 
-def distinct_trades(trades: DataFrame) -> DataFrame:
+def trades_by_day(trades: DataFrame) -> DataFrame:
+    """The columns that bars need, with each trade's ``day`` and ``hour``; all trades of a ticker and day are in one task.
+
+    Distinct trades, hourly bars and daily bars made from them need no further shuffle. A ticker with many trades is spread over its days.
+    """
+    days = trades.select("trade_id", "ticker", "ts", "seq", "price", "volume", trade_date("ts").alias("day"))
+    return days.repartition("ticker", "day").withColumn("hour", hour_start("ts"))
+
+
+def distinct_trades(trades: DataFrame, *shared: str) -> DataFrame:
     """Trades with each ``trade_id`` once, for aggregates where copies must not count twice.
 
     Copies of a trade are identical rows, so grouping on ``(trade_id, ticker)``
@@ -41,7 +50,14 @@ def distinct_trades(trades: DataFrame) -> DataFrame:
     pruned out of the shuffle; for the numeric and time columns that bars read,
     every buffer is fixed-width, so this is a hash aggregate that combines
     copies map-side.
+
+    ``shared`` names columns by which trades were gathered and that all copies have in common. Grouping on these too leaves trades
+    where they are. They are then sorted once, by ticker, these columns and ``trade_id``; aggregates over them use that order.
     """
+    if shared:
+        keys = ["ticker", *shared, "trade_id"]
+        copy = F.first(F.struct(*[c for c in trades.columns if c not in keys]))
+        return trades.groupBy(*keys).agg(copy.alias("copy")).select(*keys, "copy.*")
     others = [c for c in trades.columns if c not in ("trade_id", "ticker")]
     return trades.groupBy("trade_id", "ticker").agg(*[F.first(c).alias(c) for c in others])
 
@@ -62,42 +78,48 @@ def ohlcv_aggregates() -> list[Column]:
     ]
 
 
-def bars_by(trades: DataFrame, time_col: Column) -> DataFrame:
-    """Bars of already de-duplicated trades grouped by ticker and ``time_col``."""
+def bars_by(trades: DataFrame, time_col: Column, *within: str) -> DataFrame:
+    """Bars of already de-duplicated trades grouped by ticker and ``time_col``; columns ``within`` which a bar lies are kept."""
     return (
-        trades.select("ticker", "ts", "seq", "price", "volume", time_col.alias("time"))
-        .groupBy("ticker", "time")
+        trades.select("ticker", *within, "ts", "seq", "price", "volume", time_col.alias("time"))
+        .groupBy("ticker", *within, "time")
         .agg(*ohlcv_aggregates())
-        .select(*BAR_COLUMNS)
+        .select(*BAR_COLUMNS, *within)
     )
 
 
-def hourly_bars(trades: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Bars per ticker and clock hour ``[h, h+1)``, labelled by the hour's start."""
+def hourly_bars(trades: DataFrame, dedupe: bool = True, by_day: bool = False) -> DataFrame:
+    """Bars per ticker and clock hour ``[h, h+1)``, labelled by the hour's start.
+
+    ``by_day`` is for trades that come from ``trades_by_day``; the bars then keep their ``day``.
+    """
     src = distinct_trades(trades) if dedupe else trades
-    return bars_by(src, hour_start("ts"))
+    return bars_by(src, F.col("hour"), "day") if by_day else bars_by(src, hour_start("ts"))
 
 
-def daily_bars(trades: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Bars per ticker and exchange-local date."""
+def daily_bars(trades: DataFrame, dedupe: bool = True, by_day: bool = False) -> DataFrame:
+    """Bars per ticker and exchange-local date. ``by_day`` is for trades that come from ``trades_by_day``."""
     src = distinct_trades(trades) if dedupe else trades
-    return bars_by(src, trade_date("ts"))
+    return bars_by(src, F.col("day") if by_day else trade_date("ts"))
 
 
 def rollup_to_daily(hourly: DataFrame) -> DataFrame:
-    """Roll hourly bars up to daily ones.
+    """Roll hourly bars up to daily ones, by their ``day`` if they have it.
 
     Open is the open of the earliest hour that has one, close the close of the
-    latest such hour; high, low and volume combine as max, min and sum.
+    latest such hour; high, low and volume combine as max, min and sum. The hours
+    are compared as structs, as trades are, so that bars which are sorted already
+    are rolled up in that order and no table of days is held in memory.
     """
+    filled = lambda c: F.when(F.col(c).isNotNull(), F.struct("time"))
+    dated = hourly if "day" in hourly.columns else hourly.withColumn("day", trade_date("time"))
     return (
-        hourly.withColumn("day", trade_date("time"))
-        .groupBy("ticker", "day")
+        dated.groupBy("ticker", "day")
         .agg(
-            F.min_by("open", F.when(F.col("open").isNotNull(), F.col("time"))).alias("open"),
+            F.min_by("open", filled("open")).alias("open"),
             F.max("high").alias("high"),
             F.min("low").alias("low"),
-            F.max_by("close", F.when(F.col("close").isNotNull(), F.col("time"))).alias("close"),
+            F.max_by("close", filled("close")).alias("close"),
             F.sum("volume").alias("volume"),
         )
         .withColumnRenamed("day", "time")

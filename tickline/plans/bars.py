@@ -27,16 +27,16 @@ def daily_bars_from_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_rollup_from_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly bars rolled up to days, with ``matches`` against bars built directly.
 
-    Both sides aggregate the same de-duplicated trades, so the de-duplication
-    shuffle is planned once and reused.
+    Trades are shuffled once, by ticker and day. Both sides remove copies and build
+    their bars from that shuffle, so only finished daily bars are shuffled again.
     """
-    trades = bar_ops.distinct_trades(read_table(spark, tables_dir, "trades"))
-    rolled = bar_ops.rollup_to_daily(bar_ops.hourly_bars(trades, dedupe=False))
-    direct = bar_ops.daily_bars(trades, dedupe=False)
+    trades = bar_ops.distinct_trades(bar_ops.trades_by_day(read_table(spark, tables_dir, "trades")), "day", "hour")
+    rolled = bar_ops.rollup_to_daily(bar_ops.hourly_bars(trades, dedupe=False, by_day=True))
+    direct = bar_ops.daily_bars(trades, dedupe=False, by_day=True)
     cols = ["open", "high", "low", "close", "volume"]
     d = direct.select(F.col("ticker").alias("_d_ticker"), F.col("time").alias("_d_time"), *[F.col(c).alias(f"_d_{c}") for c in cols])
     # A null-safe key keeps the optimizer from adding a not-null filter to one side
-    # only, so both sides stay identical down to the de-duplication and share it.
+    # only, so both sides stay identical down to the shuffle of trades and share it.
     key = F.col("ticker").eqNullSafe(F.col("_d_ticker")) & F.col("time").eqNullSafe(F.col("_d_time"))
     j = rolled.join(d, key, "left")
     same = F.lit(True)
