@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tickline.operators import bars, quotes
@@ -94,6 +95,23 @@ def test_stream_daily_bars_equal_batch_after_restart(spark, scratch):
     assert got == want
 
 
+def test_stream_daily_bars_sort_trades_once_and_hold_no_table_of_them(spark, scratch, monkeypatch):
+    plans, write = {}, DataFrameWriter.parquet
+
+    def noted(self, path, *args, **options):
+        plans[path] = self._df._jdf.queryExecution().executedPlan().toString()
+        return write(self, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    feed = _feed(spark, os.path.join(scratch, "feed"), trade_rows(), 1)
+    universe = spark.createDataFrame([("AAA",), ("BBB",)], "ticker string")
+    store, table, ckpt = (os.path.join(scratch, x) for x in ("store", "table", "ckpt"))
+    sj.stream_daily_bars(parquet_stream(spark, feed), universe, store, table, ckpt)
+    # copies are dropped and bars begun in one sorted pass; the second sort is of partial bars
+    assert "HashAggregate" not in plans[table] and plans[table].count("Sort [ticker") == 2
+    assert set(spark.read.parquet(store).columns) == {"batch_id", "month", "day", *bars.BAR_TRADE_COLUMNS}
+
+
 def test_live_latest_quote_ignores_late_older_trade(spark, scratch):
     rows = trade_rows()
     src = _feed(spark, os.path.join(scratch, "feed"), rows, 4)

trade_stream_daily_bars: drop copies and begin bars in one sorted pass

Symptom: tasks spilled to disk when each had much data: they held a table of trades to drop copies, and beside it the same trades again to sort them for the bars.
Evidence: on 22 million trades (0.51 GB) with 2 GB of heap for 6 tasks and 64 MB partitions, 2,510 MB were spilled, and a task held up to 453 MB. On 0.10 GB, where nothing spills, the largest task held 134 MB.
Fix: trades are dealt out by ticker and hour and sorted once; copies are dropped and daily bars begun in that order, without a table in memory. A ticker with many trades is spread over its hours. Only the columns that bars need are stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 949 -> 883 s, shuffle 5.98 -> 4.19 GB, spill 0.98 -> 0.00 GB, read 2.01 -> 1.75 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 671 -> 369 MB; at 6 GB of input CPU 3939 -> 2930 s, shuffle 39.90 -> 25.44 GB, spill 6.48 -> 0.00 GB, read 12.13 -> 10.56 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 872 -> 336 MB; with hot keys, at 1 GB of input CPU 956 -> 780 s, shuffle 5.74 -> 4.10 GB, spill 1.14 -> 0.00 GB, read 2.00 -> 1.74 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 671 -> 369 MB.

@@ -21,6 +21,10 @@ from tickline.functions.times import hour_start, trade_date
 from tickline.schemas import BAR_COLUMNS, PRICE_COLUMNS
 
 
+#: What bars need of a trade.
+BAR_TRADE_COLUMNS = ["trade_id", "ticker", "ts", "seq", "price", "volume"]
+
+
 def dedupe_trades(trades: DataFrame) -> DataFrame:
     """One row per trade: the delivery with the earliest ``received_at``.
 
@@ -38,10 +42,19 @@ def trades_by_day(trades: DataFrame) -> DataFrame:
 
     Distinct trades, hourly bars and daily bars made from them need no further shuffle. A ticker with many trades is spread over its days.
     """
-    days = trades.select("trade_id", "ticker", "ts", "seq", "price", "volume", trade_date("ts").alias("day"))
+    days = trades.select(*BAR_TRADE_COLUMNS, trade_date("ts").alias("day"))
     return days.repartition("ticker", "day").withColumn("hour", hour_start("ts"))
 
 
+def trades_by_hour(trades: DataFrame) -> DataFrame:
+    """As ``trades_by_day``, but only the trades of a ticker and hour are sure to be in one task.
+
+    Daily bars then take a second, small shuffle. That suits a feed of few days, in which one day of a ticker may be much.
+    """
+    dealt = trades.select(*BAR_TRADE_COLUMNS).repartition("ticker", hour_start("ts"))
+    return dealt.withColumns({"day": trade_date("ts"), "hour": hour_start("ts")})
+
+
 def distinct_trades(trades: DataFrame, *shared: str) -> DataFrame:
     """Trades with each ``trade_id`` once, for aggregates where copies must not count twice.
 

@@ -225,11 +225,15 @@ def live_hourly_bars(
 def stream_daily_bars(trades: DataFrame, universe: DataFrame, store: str, table: str, checkpoint: str) -> None:
     """Keep a table of daily bars of universe tickers current, partitioned by month.
 
-    Every trade counts, however late it arrives: arrivals are stored under their trade date, and the
-    dates that a batch touches are built again from all of their trades.
+    Every trade counts, however late it arrives: what bars need of the arrivals is stored under their trade date,
+    and the dates that a batch touches are built again from all of their trades.
     """
-    kept = restrict_to_symbols(trades, universe).withColumn("day", trade_date("ts"))
-    build = lambda rows: bar_ops.daily_bars(rows).select(*BAR_COLUMNS)
+    kept = restrict_to_symbols(trades, universe).select(*bar_ops.BAR_TRADE_COLUMNS, trade_date("ts").alias("day"))
+
+    def build(rows: DataFrame) -> DataFrame:
+        once = bar_ops.distinct_trades(bar_ops.trades_by_hour(rows), "day", "hour")
+        return bar_ops.daily_bars(once, dedupe=False, by_day=True)
+
     run_available(kept.writeStream.foreachBatch(day_rebuilder(store, table, "day", "time", build)), checkpoint)
 
 
