@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tickline.operators import peers
+from tickline.operators import peers, repair
 from tickline.plans import repairs, streams
 from tickline.schemas import DAILY_BAR_SCHEMA, TRADE_SCHEMA
 
@@ -77,6 +77,17 @@ def test_only_sessions_with_late_trades_are_landed_again(spark, scratch):
     assert repairs.late_trade_repair_job(spark, later, landing).count() == 2 and files(DAY) == mended
 
 
+def test_late_trades_take_one_shuffle_and_count_by_their_first_delivery(spark):
+    deliveries = [(1, 9, 17), (1, 9, 9), (2, 9, 18), (2, 9, 17), (3, 9, 16), (4, 10, 10)]
+    rows = [(i, "AAA", at(hour), i, float(i), 1.0, "B", at(got)) for i, hour, got in deliveries]
+    rows.append((5, None, at(9), 5, None, None, None, at(17)))
+    bars = repair.bars_with_late_trades(spark.createDataFrame(rows, TRADE_SCHEMA))
+    plan = bars._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1 and "HashAggregate" not in plan
+    got = {(r.ticker, r.time.hour): (r.open, r.close, r.volume, r.session_date, r.late_trades) for r in bars.collect()}
+    assert got == {("AAA", 9): (1.0, 3.0, 3.0, DAY, 1), ("AAA", 10): (4.0, 4.0, 1.0, DAY, 0), (None, 9): (None, None, None, DAY, 1)}
+
+
 def test_a_limit_alert_is_published_once_over_batches_and_restarts(spark, scratch):
     friday, tuesday = DAY - dt.timedelta(3), DAY + dt.timedelta(1)
     bars = [bar(friday - dt.timedelta(1), "AAA", 50.0), bar(friday, "AAA", 10.0), bar(DAY, "AAA", 12.0), bar(friday, "BBB", 10.0), bar(friday, "BBB", 11.0)]

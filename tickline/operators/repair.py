late_trade_repair_job: build bars where trades are gathered, after one shuffle

Symptom: the job wrote 5.2 MB of shuffle data for each MB it read, since trades were dealt out by id to drop copies and then again as partial hourly bars.
Evidence: on 0.10 GB (5.5 million trades), 523 MB of shuffle were written, of which 248 MB were trades and 230 MB partial bars. The largest task held 151 MB.
Fix: trades are dealt out by ticker and hour and sorted once; copies are dropped and bars built in that order. Each trade carries whether it was late, not when it came. The dates of all bars are made distinct before they are compared with the landed ones. A ticker with many trades is spread over its hours.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 982 -> 722 s, shuffle 6.06 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.49 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 705 -> 268 MB; at 6 GB of input CPU 4256 -> 2786 s, shuffle 37.79 -> 12.76 GB, spill 0.00 -> 0.00 GB, read 9.48 -> 9.47 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 742 -> 336 MB; with hot keys, at 1 GB of input CPU 881 -> 708 s, shuffle 5.56 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.45 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 739 -> 268 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickline.functions.times import at_hour, hour_start, is_weekday, trade_date
-from tickline.operators.bars import distinct_trades
+from tickline.operators.bars import BAR_TRADE_COLUMNS, distinct_trades
 from tickline.operators.screen import collapse_bars
 from tickline.schemas import BAR_COLUMNS, PRICE_COLUMNS
 
@@ -46,12 +46,13 @@ def bars_for_gaps(trades: DataFrame, gaps: DataFrame) -> DataFrame:
 def bars_with_late_trades(trades: DataFrame) -> DataFrame:
     """Hourly bars of weekday sessions with their ``session_date`` and ``late_trades``, the number received after the day's landing.
 
-    A trade delivered twice counts once, by its first delivery.
+    A trade delivered twice counts once, and is late if every delivery was. Trades are shuffled once, by ticker and hour, and sorted
+    once; copies are dropped and bars built in that order.
     """
-    day = trades.withColumn("session_date", trade_date("ts")).where(is_weekday("session_date"))
-    once = day.groupBy("trade_id", "ticker").agg(
-        F.min("received_at").alias("received_at"), *[F.first(c).alias(c) for c in ("session_date", "ts", "seq", "price", "volume")]
-    )
-    late = F.count_if(F.col("received_at") > at_hour(F.col("session_date"), LANDING_HOUR)).alias("late_trades")
-    bars = once.groupBy("ticker", hour_start("ts").alias("time"), "session_date").agg(*_ohlcv(F.col("price")), late)
-    return bars.select(*BAR_COLUMNS, "session_date", "late_trades")
+    late = F.col("received_at") > at_hour(trade_date("ts"), LANDING_HOUR)
+    sessions = trades.where(is_weekday(trade_date("ts"))).select(*BAR_TRADE_COLUMNS, late.alias("late"))
+    hours = sessions.repartition("ticker", hour_start("ts")).withColumn("time", hour_start("ts"))
+    copy = F.first(F.struct("ts", "seq", "price", "volume"))
+    once = hours.groupBy("ticker", "time", "trade_id").agg(F.every("late").alias("late"), copy.alias("copy")).select("ticker", "time", "trade_id", "late", "copy.*")
+    bars = once.groupBy("ticker", "time").agg(*_ohlcv(F.col("price")), F.count_if("late").alias("late_trades"))
+    return bars.select(*BAR_COLUMNS, trade_date("time").alias("session_date"), "late_trades")

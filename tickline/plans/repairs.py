@@ -51,7 +51,7 @@ def late_trade_repair_job(spark: SparkSession, tables_dir: str, location=None) -
     bars, landed = spark.read.parquet(built), read_table_or_empty(spark, landing, SESSION_LANDING_SCHEMA).select(*columns)
     late = bars.where("late_trades > 0")
     wrong = late.select(*columns).exceptAll(landed).select("session_date")
-    new = bars.join(landed.select("session_date").distinct(), "session_date", "left_anti").select("session_date")
+    new = bars.select("session_date").distinct().join(landed.select("session_date").distinct(), "session_date", "left_anti")
     # dates only: as few as the calendar has
     changed = [r[0] for r in wrong.union(new).distinct().collect()]
     if changed:
